@@ -1,0 +1,101 @@
+"""Checks of a table against its declaration: columns, primary key and foreign keys."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from labstrata.operators.joins import without
+from labstrata.operators.rows import union_all
+
+
+class SchemaDrift(ValueError):
+    """Rows do not have the columns or types of the table that they are meant for."""
+
+    def __init__(self, table: str, column: str, problem: str):
+        super().__init__(f"{table}: column {column} {problem}")
+        self.column = column
+
+
+class KeyViolation(ValueError):
+    """Rows would leave a table with a null or repeated key."""
+
+
+def require_columns(table: str, offered: StructType, expected: StructType) -> None:
+    """Raise ``SchemaDrift`` unless names and types agree; their order does not matter."""
+    wanted = {field.name: field.dataType.simpleString() for field in expected}
+    for field in offered:
+        found = field.dataType.simpleString()
+        if field.name not in wanted:
+            raise SchemaDrift(table, field.name, "is not expected")
+        if found != (declared := wanted.pop(field.name)):
+            raise SchemaDrift(table, field.name, f"is {found} instead of {declared}")
+    if wanted:
+        raise SchemaDrift(table, next(iter(wanted)), "is missing")
+
+
+def key_profile(rows: DataFrame, key: Sequence[str], nulls_are_values: bool = False) -> DataFrame:
+    """One row that says how far ``key`` is from being a primary key of ``rows``."""
+    incomplete = "false" if nulls_are_values else " OR ".join(f"`{name}` IS NULL" for name in key)
+    groups = rows.groupBy(*key).agg(F.expr("count(*) AS _rows"))
+    return (
+        groups.selectExpr("_rows", f"if({incomplete}, 0, _rows) AS _keyed")
+        .selectExpr(
+            "coalesce(sum(_rows), 0) AS row_count",
+            "coalesce(sum(_rows - _keyed), 0) AS null_key_rows",
+            "count_if(_keyed > 1) AS repeated_keys",
+            "coalesce(sum(greatest(_keyed - 1, 0)), 0) AS surplus_rows",
+            "coalesce(max(_keyed), 0) AS most_rows",
+        )
+        .selectExpr("*", "null_key_rows = 0 AND repeated_keys = 0 AS passed")
+    )
+
+
+def require_key(table: str, rows: DataFrame, key: Sequence[str], nulls_are_values: bool) -> None:
+    """Raise ``KeyViolation`` unless ``key`` identifies every row."""
+    [profile] = key_profile(rows, key, nulls_are_values).collect()
+    if not profile.passed:
+        raise KeyViolation(
+            f"{table}: key ({', '.join(key)}) is null in {profile.null_key_rows} rows "
+            f"and has {profile.repeated_keys} repeated values"
+        )
+
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """Every non-null ``child_value`` must occur as a ``parent_value``; both are SQL expressions."""
+
+    name: str
+    child: DataFrame
+    child_value: str
+    parent: DataFrame
+    parent_value: str
+
+
+def orphans(checks: Sequence[ForeignKey]) -> DataFrame:
+    """One row per check and value without a parent, with the number of child rows that hold it.
+
+    All checks share one aggregation and one join, and a parent that several name is read once.
+    """
+    numbers: dict[tuple[int, str], int] = {}
+    children, parents = [], []
+    for check in checks:
+        identity = (id(check.parent), check.parent_value)
+        if identity not in numbers:
+            numbers[identity] = len(numbers)
+            parents.append(_tagged_values(check.parent, check.parent_value, numbers[identity]))
+        values = _tagged_values(check.child, check.child_value, numbers[identity])
+        children.append(values.withColumn("check_name", F.lit(check.name)))
+    counted = (
+        union_all(children)
+        .groupBy("check_name", "_parent", "missing_value")
+        .agg(F.expr("count(*) AS child_rows"))
+    )
+    return without(counted, union_all(parents), ["_parent", "missing_value"]).drop("_parent")
+
+
+def _tagged_values(rows: DataFrame, value: str, parent: int) -> DataFrame:
+    values = rows.selectExpr(f"{parent} AS _parent", f"CAST({value} AS string) AS missing_value")
+    return values.where("missing_value IS NOT NULL")

@@ -19,7 +19,7 @@ RUNS_TO_TRUST = 10
 
 
 def succeeded_runs(runs: DataFrame, states: DataFrame) -> DataFrame:
-    """Named runs that succeeded, with the seconds that this took and what was known at the start."""
+    """Named runs that succeeded, with how long that took and what was known at the start."""
     spans = states.groupBy("run_record_id").agg(
         F.expr("min(state_time) AS began_at"),
         F.expr("min(state_time) FILTER (WHERE upper(status) = 'SUCCEEDED') AS succeeded_at"),
@@ -72,7 +72,7 @@ class DurationModel:
         return cls(materialize(levels, "duration-model"))
 
     def predict(self, runs: DataFrame) -> DataFrame:
-        """Add ``predicted_seconds``; it is the overall median for a new workflow, 0 if untrained."""
+        """Add ``predicted_seconds``: the overall median for a new workflow, 0 if untrained."""
         overall = self.medians.where("workflow_name IS NULL").select("log_median").scalar()
         workflows = self.medians.where("band IS NULL").selectExpr(
             "workflow_name", "log_median AS usual"

@@ -38,7 +38,7 @@ def parse_verbatim(text: str) -> Column:
 
 
 def object_size(document: str, path: str) -> Column:
-    """The number of fields of the object at ``path``, or -1 if something else or nothing is there."""
+    """The number of fields of the object at ``path``, or -1 if there is no object."""
     fields = f"try_variant_get({document}, '{path}', 'map<string, variant>')"
     return F.expr(f"coalesce(array_size(map_keys({fields})), -1)")
 

@@ -21,6 +21,11 @@ def instant(time: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{time.isoformat(sep=' ')}'")
 
 
+def utc_sql(timestamp: str) -> str:
+    """SQL for the UTC time, without a zone, of a timestamp that has one."""
+    return f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({timestamp}) * INTERVAL 1 MICROSECOND"
+
+
 def seconds_between(start: str, end: str) -> Column:
     """Elapsed seconds with fractions; negative if ``end`` comes first."""
     return F.expr(f"CAST(CAST({end} - {start} AS decimal(20, 6)) AS double)")

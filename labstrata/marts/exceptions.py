@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from labstrata.functions import identifiers as ids
 from labstrata.marts.lims import ID_COLUMNS
-from labstrata.operators.cleaning import any_filled, remove_line_breaks
 from labstrata.operators.ranking import last_per_key, nulls_first
 from labstrata.operators.rows import list_entries, union_all
 from labstrata.plans.model import rebuilt
-from labstrata.sources.schemas import TRACKING_CELLS, text_columns
-from labstrata.staging.landing import tracking_exports
-from labstrata.staging.tracking import TRACKING_ROW, first_seen, tracking_history
+from labstrata.sources.schemas import text_columns
+from labstrata.staging.tracking import TRACKING_ROW, tracked_rows
 from labstrata.vault.hubs import library_hub
 from labstrata.vault.libraries import TRACKING_ATTRIBUTES
 from labstrata.vault.metadata_service import CHANGE_ORDER, current_libraries
@@ -46,7 +44,7 @@ def _latest_rows(history: DataFrame) -> DataFrame:
     return last_per_key(history, ["library_id"], nulls_first("load_datetime", *TRACKING_ROW))
 
 
-@rebuilt(ALIAS_NOTES, [tracking_history])
+@rebuilt(ALIAS_NOTES, [tracked_rows])
 def alias_notes(history: DataFrame) -> DataFrame:
     """Top-up and rerun libraries with their base library and the lab's latest notes."""
     return (
@@ -56,18 +54,16 @@ def alias_notes(history: DataFrame) -> DataFrame:
     )
 
 
-@rebuilt(DO_NOT_SEQUENCE, [tracking_history, tracking_exports])
-def do_not_sequence(history: DataFrame, exports: DataFrame) -> DataFrame:
+@rebuilt(DO_NOT_SEQUENCE, [tracked_rows])
+def do_not_sequence(history: DataFrame) -> DataFrame:
     """Libraries whose latest workbook row is marked do-not-sequence, with aliases resolved.
 
-    Rows without a library id count as one library. Blank rows are among them, although they are
-    never staged, so clearing such a row also clears its mark.
+    Rows without a library id count as one library.
     """
-    blank = remove_line_breaks(exports.where(~any_filled(TRACKING_CELLS)), TRACKING_ROW)
-    latest = _latest_rows(union_all([history, first_seen(blank)]))
     alias = F.when(ids.is_library_alias("library_id"), F.col("library_id"))
     return (
-        latest.where("run RLIKE '(?i)dns' OR comments RLIKE '(?i)dns'")
+        _latest_rows(history)
+        .where("run RLIKE '(?i)dns' OR comments RLIKE '(?i)dns'")
         .withColumn("alias_library_id", alias)
         .withColumn("library_id", F.coalesce(ids.library_id("alias_library_id"), "library_id"))
         .withColumnsRenamed({cell: name for name, cell in ID_COLUMNS.items()})

@@ -23,7 +23,7 @@ def owned_libraries(flat: DataFrame, project_owners: DataFrame, owner: str) -> D
 
 
 def related_libraries(flat: DataFrame, project_owners: DataFrame, owner: str) -> DataFrame:
-    """All rows of every library that ``owner`` owns on some run, or whose project bears its name."""
+    """All rows of each library that ``owner`` owns on a run, or whose project bears its name."""
     named_after = flat.where(flat.project_id.rlike(f"(?iu){re.escape(owner)}"))
     claimed = owned_libraries(flat, project_owners, owner).unionByName(named_after)
     return matching(flat, claimed.where("library_id IS NOT NULL"), ["library_id"])

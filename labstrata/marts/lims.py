@@ -84,7 +84,7 @@ def flatten(sequencings: DataFrame, associations: DataFrame, attributes: DataFra
 def flat_libraries(
     sequencings: DataFrame, runs: DataFrame, associations: DataFrame, attributes: DataFrame
 ) -> DataFrame:
-    """Each library on each sequencing run that did not fail, with its current ids and attributes."""
+    """Each library on each sequencing run that did not fail, with current ids and attributes."""
     failed = (
         runs.groupBy("sequencing_run_id")
         .agg(F.expr("bool_or(status IS NULL OR status = 'SUCCEEDED') AS usable"))

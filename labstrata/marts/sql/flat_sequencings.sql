@@ -18,7 +18,9 @@ folded AS (
         *,
         nullif(regexp_extract(original, 'L\d{7}|L(?:PRJ|CCR|MDX|TGX)\d{6}'), '') AS base,
         if(regexp_matches(original, 'topup|rerun'), original, NULL) AS alias,
-        regexp_extract(sequencing_run_id, '^(\d{6}|\d{8})_(?:A|LH)\d{5}_\d{4}_[A-Z0-9]{10}', 1) AS day
+        regexp_extract(
+            sequencing_run_id, '^(\d{6}|\d{8})_(?:A|LH)\d{5}_\d{4}_[A-Z0-9]{10}', 1
+        ) AS day
     FROM pairs
     QUALIFY 1 = row_number() OVER (
         PARTITION BY is_external, base, sequencing_run_id ORDER BY length(alias) DESC, original

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.functions.times import seconds_between
-from labstrata.operators.joins import lookup, matching, without
+from labstrata.operators.joins import lookup, matching, salted_lookup, without
 from labstrata.operators.rows import union_all
 from labstrata.plans.model import rebuilt
 from labstrata.staging.sites import SITE
@@ -76,7 +76,8 @@ def runs_with_libraries(summaries: DataFrame, links: DataFrame) -> DataFrame:
     """Every workflow run with its libraries, status, start, end and duration."""
     runs, libraries = _for_readers(summaries), links.select(*RUN, "library_id")
     # A left join from the runs could not split a run that has very many libraries.
-    rows = union_all([lookup(libraries, runs, RUN, "inner"), without(runs, libraries, RUN)])
+    linked = salted_lookup(libraries, runs, RUN, spread_by=["library_id"], how="inner")
+    rows = union_all([linked, without(runs, libraries, RUN)])
     return rows.withColumn("workflow_duration", seconds_between("workflow_start", "workflow_end"))
 
 

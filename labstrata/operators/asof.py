@@ -60,6 +60,6 @@ def asof_join(
         sliced.withColumn("_state", F.max("_state").over(so_far))
         .where("_position.is_probe")
         .join(F.broadcast(inherited), [*keys, "_slice"], "left")
-        .withColumn("_state", F.coalesce("_state", "_inherited"))
+        .withColumn("_state", F.greatest("_state", "_inherited"))
         .select(*keys, "_probe.*", "_state.*")
     )

@@ -1,9 +1,12 @@
-"""Key joins whose hot keys adaptive execution can split.
+"""Key joins that share the rows of a hot key between tasks.
 
-Spark splits an oversized join partition only if both sides come straight from a shuffle. A plain
-join to a table that was just grouped by the same key reuses that grouping, and the hot key stays
-in one task. These joins compare keys null-safely, which gives each side a shuffle of its own.
-Null therefore matches null; filter it from ``other`` where it should not.
+Adaptive execution splits an oversized join partition only if both sides come straight from a
+shuffle. A plain join to a table that was just grouped by the same key reuses that grouping, and
+the hot key stays in one task. These joins compare keys null-safely, which gives each side a
+shuffle of its own. Null therefore matches null; filter it from ``other`` where it should not.
+
+Adaptive execution goes by compressed bytes, so it is slow to notice a hot key whose rows look
+alike. ``salted_lookup`` goes by rows, and is for joins that are followed by heavy work per row.
 
 The side that may be hot is always ``rows``. Nothing here forces a broadcast: Spark chooses one
 when ``other`` turns out to be small.
@@ -14,6 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labstrata.session import shuffle_partitions
+
+SAMPLED_SHARE = 0.002
+ROWS_PER_SALT = 5000
+SALTS_PER_PARTITION = 8
+MOST_HOT_KEYS = 100
+
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``other`` to the rows that share its keys."""
@@ -22,6 +32,38 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(other.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())
 
 
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many parts to split each of the most frequent keys, by the hash of the key."""
+    sampled = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys)).count()
+    per_salt = round(ROWS_PER_SALT * SAMPLED_SHARE)
+    hottest = sampled.where(f"count >= {2 * per_salt}").orderBy(F.desc("count")).take(MOST_HOT_KEYS)
+    most = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return {key: min(count // per_salt, most) for key, count in hottest}
+
+
+def salted_lookup(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``lookup``, but split hot keys by a hash of ``spread_by`` and copy their partners.
+
+    Hot keys are found in a sample of ``rows``, or of ``sample`` if that has much the same keys
+    and is cheaper to compute. Which keys are found affects only speed.
+    """
+    hot = _salts_of_hot_keys(rows if sample is None else sample, keys)
+    if not hot:
+        return lookup(rows, other, keys, how)
+    cases = " ".join(f"WHEN {key}L THEN {count}" for key, count in hot.items())
+    salts = F.expr(f"CASE xxhash64({', '.join(keys)}) {cases} ELSE 1 END")
+    rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(rows, other, [*keys, "_salt"], how).drop("_salt")
+
+
 def _keys_of(other: DataFrame, keys: Sequence[str], unique: bool) -> DataFrame:
     found = other.select(*keys)
     return found if unique else found.distinct()

@@ -47,7 +47,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFr
 def earliest_rows(
     rows: DataFrame, keys: Sequence[str], time: str, unless_in: DataFrame | None = None
 ) -> DataFrame:
-    """All rows at their key's earliest ``time``, repeats included, but for keys of ``unless_in``."""
+    """All rows at their key's earliest ``time``, even repeats, but for keys of ``unless_in``."""
     firsts = rows.groupBy(*keys).agg(F.min(time).alias(time))
     if unless_in is not None:
         firsts = without(firsts, unless_in, keys)

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.operators.joins import lookup
+from labstrata.session import shuffle_partitions
 
 ROWS_PER_SAMPLE = 1000
-CUTS_PER_PARTITION = 4
+CUTS_PER_PARTITION = 30
 MOST_CUTS = 2**14 - 1
 
 
@@ -39,8 +40,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], position: str) -> DataFram
     Adds ``_slice``, which is null for keys that were not cut, and ``_next_slice_start``, the
     position of the first row of the key's next slice.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    depth = min(CUTS_PER_PARTITION * partitions, MOST_CUTS).bit_length()
+    depth = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MOST_CUTS).bit_length()
     cuts = _cut_points(rows, keys, position, 2**depth - 1)
 
     # The sample's limit bounds the broadcast. The binary search is unrolled so that it stays in

@@ -1,5 +1,6 @@
-"""Changes and deletions, found by comparing a series of full snapshots."""
+"""New rows and deletions in a series of full snapshots, found for a whole backlog in one pass."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,44 +10,58 @@ from labstrata.functions.times import instant
 from labstrata.operators.joins import lookup
 
 
-def _marks(
-    snapshots: DataFrame, modified: str, mark: datetime | None
-) -> dict[datetime, datetime | None]:
-    """For each snapshot, the time of the last one before it that had a modified row."""
-    newest = snapshots.groupBy("load_datetime").agg(F.max(modified)).collect()
-    marks = {}
-    for taken_at, last_change in sorted(newest):
+def after(rows: DataFrame, column: str, mark: datetime | None) -> DataFrame:
+    """The rows whose ``column`` is later than ``mark``; all rows if there is no mark yet."""
+    return rows if mark is None else rows.where(F.col(column) > instant(mark))
+
+
+def _newest_per_snapshot(rows: DataFrame, taken: str, time: str) -> list[tuple[datetime, datetime]]:
+    """Each snapshot's own time and its greatest ``time``, in order: one pair per snapshot."""
+    newest = rows.groupBy(taken).agg(F.max(time)).dropna()
+    return sorted(map(tuple, newest.collect()))
+
+
+def _past_marks(
+    rows: DataFrame, taken: str, time: str, marks: Mapping[datetime, datetime | None]
+) -> DataFrame:
+    """The rows whose ``time`` is later than the mark of their snapshot, if that has one."""
+    known = [instant(part) for pair in marks.items() if pair[1] for part in pair]
+    is_past = F.col(time) > F.create_map(*known)[F.col(taken)] if known else F.lit(None)
+    return rows.where(F.coalesce(is_past, F.isnotnull(time)))
+
+
+def newer_than_earlier_snapshots(rows: DataFrame, taken: str, time: str) -> DataFrame:
+    """The rows whose ``time`` is later than every ``time`` in snapshots ``taken`` before theirs."""
+    marks, mark = {}, None
+    for taken_at, newest in _newest_per_snapshot(rows, taken, time):
         marks[taken_at] = mark
-        if mark is None or (last_change is not None and last_change > mark):
-            mark = taken_at
-    return marks
+        mark = max(mark or newest, newest)
+    return _past_marks(rows, taken, time, marks)
 
 
 def track_snapshots(
     stored: DataFrame | None, mark: datetime | None, snapshots: DataFrame, key: str, modified: str
 ) -> DataFrame:
-    """The rows to merge into a history for all snapshots after ``mark``, in one pass.
+    """The rows to merge into a history for all snapshots after ``mark``.
 
     A snapshot is the rows with one ``load_datetime``. It adds its distinct rows whose ``modified``
     time is after the last snapshot that added any, which for the stored history is ``mark``. A
     row, stored or added, gets ``is_deleted`` 1 for good once a later snapshot lacks its ``key``.
     """
-    if mark is not None:
-        snapshots = snapshots.where(F.col("load_datetime") > instant(mark))
-    marks = _marks(snapshots, modified, mark)
-    if not marks:
-        return snapshots.withColumn("is_deleted", F.expr("0S"))
+    pending, marks = after(snapshots, "load_datetime", mark), {}
+    for taken_at, newest in _newest_per_snapshot(pending, "load_datetime", modified):
+        marks[taken_at] = mark
+        if mark is None or newest > mark:
+            mark = taken_at
 
-    times = F.array(*map(instant, marks))
-    limits = F.array(*(instant(time) if time else F.lit(None) for time in marks.values()))
-    limit = F.map_from_arrays(times, limits)[F.col("load_datetime")]
-    rows = snapshots.where(F.isnull(limit) | (F.col(modified) > limit)).distinct()
+    rows = _past_marks(pending, "load_datetime", modified, marks).distinct()
     rows = rows.withColumn("_is_new", F.lit(True))
     if stored is not None:
         rows = rows.unionByName(stored.where("is_deleted = 0"), allowMissingColumns=True)
 
     # A key's list holds one time per pending snapshot at most, however many rows it has.
-    presence = snapshots.groupBy(key).agg(F.expr("collect_set(load_datetime) AS _present"))
+    presence = pending.groupBy(key).agg(F.expr("collect_set(load_datetime) AS _present"))
+    times = F.array(*map(instant, marks))
     last_absence = F.array_max(F.array_except(times, F.coalesce("_present", F.array())))
     vanished = F.coalesce(last_absence > F.col("load_datetime"), F.lit(False))
     return (

@@ -11,6 +11,7 @@ from labstrata.operators.joins import matching
 from labstrata.operators.ranking import nulls_last
 from labstrata.operators.rows import union_all
 from labstrata.operators.slicing import with_slices
+from labstrata.session import materialize
 
 OPEN_END = datetime(9999, 12, 31)
 
@@ -50,8 +51,14 @@ def extend_timeline(
     """
     if stored is None:
         return with_validity(new, keys, ties)
-    revisited = matching(stored, new, keys).withColumnsRenamed(
-        {"effective_to": "_was_until", "is_current": "_was_current"}
+    # Written out, the hashes have a known size, so Spark can see when a broadcast spares it the
+    # shuffle of the stored table. A collision merely revisits a key in vain.
+    key_hash = F.xxhash64(*keys).alias("_key")
+    touched = materialize(new.select(key_hash).distinct(), "touched-keys")
+    revisited = (
+        matching(stored.select("*", key_hash), touched, ["_key"], unique=True)
+        .drop("_key")
+        .withColumnsRenamed({"effective_to": "_was_until", "is_current": "_was_current"})
     )
     return (
         with_validity(union_all([revisited, new]), keys, ties)

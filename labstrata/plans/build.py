@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from labstrata.plans.load import Load
 from labstrata.plans.model import REPLACE, Model, lineage
 from labstrata.session import CONCURRENT_JOBS, inheriting
+from labstrata.sources.schemas import SOURCES
 from labstrata.sources.tables import Sources
 from labstrata.warehouse import Layer, Warehouse
 
@@ -49,25 +50,20 @@ class Build:
     ):
         self.warehouse, self.sources, self.time = warehouse, sources, time
         self._replayed, self._check_keys = replayed, check_keys
-        self._known: dict[Model | str, DataFrame] = {}
+        self._known: dict[Model | str, DataFrame | None] = {}
 
-    def read(self, item: Model | str) -> DataFrame:
-        """A source table, or a model's rows: stored ones if there are any, else computed in place."""
+    def read(self, item: Model | str) -> DataFrame | None:
+        """A source table, or a model's rows: the stored ones, or else computed in place."""
         if item not in self._known:
             self._known[item] = self._rows_of(item)
         return self._known[item]
 
     def run(self, models: Iterable[Model], refresh: Collection[Model] = ()) -> None:
-        """Load the models and their reports; independent tables are loaded side by side.
+        """Load the models that are not views; independent tables are loaded side by side.
 
         Those in ``refresh`` are rebuilt as if they had never been loaded.
         """
-        wanted = {
-            table: model in refresh
-            for model in models
-            for table in (model, *model.reports)
-            if table.write
-        }
+        wanted = {model: model in refresh for model in models if model.write}
         order = TopologicalSorter(
             {model: [m for m in lineage(model.upstream) if m in wanted] for model in wanted}
         )
@@ -90,8 +86,10 @@ class Build:
             cause = next(iter(errors.values()))
             raise BuildFailed(errors, [model.name for model in wanted]) from cause
 
-    def _rows_of(self, item: Model | str) -> DataFrame:
+    def _rows_of(self, item: Model | str) -> DataFrame | None:
         if isinstance(item, str):
+            if SOURCES[item].optional and not self.sources.has(item):
+                return None
             return self.sources.read(item, self.time if self._replayed else None)
         stored = self.warehouse.open(item.table)
         if stored.exists:

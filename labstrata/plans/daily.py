@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.marts import exceptions, files, lims
@@ -11,10 +11,9 @@ from labstrata.marts.catalog import CATALOG, PREVIEW, STABLE, catalog_rows
 from labstrata.marts.groups import DEFAULT_GROUP
 from labstrata.operators.rows import literal_rows, union_all
 from labstrata.plans.build import Build
-from labstrata.plans.history import RECORDED_HISTORY, LoadHistory
-from labstrata.plans.model import Model
-from labstrata.plans.replay import scratch_warehouse
-from labstrata.serving.views import publish
+from labstrata.plans.history import LoadHistory
+from labstrata.plans.model import Model, with_reports
+from labstrata.serving.views import publish, rows_of
 from labstrata.sources.tables import Sources
 from labstrata.staging.lims import lims_history
 from labstrata.staging.lists import curated_lists
@@ -24,6 +23,7 @@ from labstrata.vault import (
     costs,
     effectivity,
     hubs,
+    legacy,
     libraries,
     links,
     objects,
@@ -91,6 +91,7 @@ MARTS = {
 }
 CORE = (*STAGING, *VAULT, *MARTS)
 SUPPORTING = (curated_lists, costs.cost_entries, vault_orphans)
+LEGACY = (legacy.portal_attributes, legacy.portal_daily_attributes, legacy.portal_run_details)
 EXTERNAL_MARTS = (lims.external_libraries, lims.extended_cohorts)
 
 PUBLIC_VIEWS = {
@@ -100,6 +101,7 @@ PUBLIC_VIEWS = {
     "bam": files.bam_files,
     "workflow": workflow_marts.runs_with_libraries,
 }
+VIEWS = PUBLIC_VIEWS | {mart.name: mart for mart in (*MARTS, *EXTERNAL_MARTS) if not mart.write}
 
 
 def build_warehouse(
@@ -116,10 +118,11 @@ def build_warehouse(
     those that do not depend on it finish that load, then ``BuildFailed`` is raised and no view is
     published.
     """
-    models = [*CORE, *SUPPORTING, *more_marts]
+    listed = [*CORE, *more_marts, *(model for model in LEGACY if sources.has(*model.inputs))]
+    models = with_reports([*listed, *SUPPORTING])
     stale = set(models) if full_refresh else set()
     runs = [
-        (time, [model for model in models if model.name in names])
+        (time, with_reports(model for model in models if model.name in names))
         for time, names in sorted(history.earlier.items())
     ]
     for time, due in [*runs, (history.present, models)]:
@@ -130,9 +133,14 @@ def build_warehouse(
 
     remarks = {**MARTS, **dict.fromkeys(more_marts, PREVIEW)}
     warehouse.open(CATALOG).replace(catalog_rows(warehouse.spark, remarks))
+    publish_views(warehouse)
+    return row_counts(build, listed)
+
+
+def publish_views(warehouse: Warehouse) -> None:
+    """Give the warehouse's session the public views; any reader's session can call this."""
     for name, mart in PUBLIC_VIEWS.items():
-        publish(build.read(mart), name)
-    return row_counts(build, [*CORE, *more_marts])
+        publish(rows_of(warehouse, mart), name)
 
 
 def row_counts(build: Build, models: Iterable[Model]) -> DataFrame:
@@ -149,8 +157,3 @@ def row_counts(build: Build, models: Iterable[Model]) -> DataFrame:
     )
     tally = union_all([zeros, *ones])
     return tally.groupBy("table_name", "layer").agg(F.expr("sum(one) AS row_count"))
-
-
-def daily_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build a new warehouse through the recorded history of loads and count its tables' rows."""
-    return build_warehouse(scratch_warehouse(spark), Sources(spark, source_dir), RECORDED_HISTORY)

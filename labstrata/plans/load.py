@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 
 from labstrata.functions.times import instant
 from labstrata.operators.joins import matching, without
-
-
-def after(rows: DataFrame, column: str, mark: datetime | None) -> DataFrame:
-    """The rows whose ``column`` is later than ``mark``; all rows if there is no mark yet."""
-    return rows if mark is None else rows.where(F.col(column) > instant(mark))
+from labstrata.operators.snapshots import after
 
 
 @dataclass(frozen=True)

@@ -90,6 +90,11 @@ def view(
     return lambda compute: Model(table, compute, tuple(inputs), shortcut=shortcut)
 
 
+def with_reports(models: Iterable[Model]) -> list[Model]:
+    """The models, each followed by its reports."""
+    return [table for model in models for table in (model, *model.reports)]
+
+
 def lineage(models: Iterable[Model]) -> list[Model]:
     """The models and all that they read, directly or not, each after its inputs."""
     ordered: dict[Model, None] = {}

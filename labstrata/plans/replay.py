@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labstrata.plans.build import Build
 from labstrata.plans.history import RECORDED_HISTORY
-from labstrata.plans.model import Model, lineage
+from labstrata.plans.model import Model, lineage, with_reports
 from labstrata.session import scratch_path
 from labstrata.sources.tables import Sources
 from labstrata.warehouse import Warehouse
@@ -37,9 +37,10 @@ def replay(spark: SparkSession, source_dir: str, model: Model, *also_stored: Mod
     warehouse, sources = scratch_warehouse(spark), Sources(spark, source_dir)
     replayed = [with_shortcuts(item) for item in (model, *also_stored)]
     for time, names in sorted(RECORDED_HISTORY.earlier.items()):
-        Build(warehouse, sources, time, replayed=True).run(m for m in replayed if m.name in names)
+        due = with_reports(item for item in replayed if item.name in names)
+        Build(warehouse, sources, time, replayed=True).run(due)
 
     readers = Counter(item for reader in lineage(replayed) for item in reader.upstream)
     build = Build(warehouse, sources, RECORDED_HISTORY.present)
-    build.run([*replayed, *(item for item, count in readers.items() if count > 1)])
+    build.run([*with_reports(replayed), *(item for item, count in readers.items() if count > 1)])
     return build.read(replayed[0])

@@ -36,12 +36,13 @@ def foreign_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids in the services' tables that point at nothing."""
     read = Sources(spark, source_dir).read
     runs, changes, records = map(read, ("workflow_runs", "library_changes", "metadata_records"))
+    states = read("workflow_states")
     analysed = list_entries(runs, "libraries")
     sequenced = list_entries(read("sequencing_runs"), "libraries")
     external = "external_sample_id"
     return orphans(
         [
-            ForeignKey("state_run", read("workflow_states"), "run_record_id", runs, "run_record_id"),
+            ForeignKey("state_run", states, "run_record_id", runs, "run_record_id"),
             ForeignKey("library_sample", changes, "sample_record_id", records, "record_id"),
             ForeignKey("workflow_library", analysed, "library_id", changes, "library_id"),
             ForeignKey("sequencing_library", sequenced, "library_id", changes, "library_id"),

@@ -10,10 +10,9 @@ Operands only ever become literals, so a request cannot smuggle in SQL.
 
 import json
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 from labstrata.functions.times import as_utc, instant
 
 MOST_REQUEST_BYTES = 10000
-MOST_LEVELS = 100
+MOST_LEVELS = 32
 
 CONNECTIVES = {"and": operator.and_, "or": operator.or_}
 COMPARISONS = {
@@ -73,21 +72,29 @@ def _filled(value: object, kind: type[dict] | type[list]) -> dict | list:
     return value
 
 
+def _joined(connective: Callable[[Column, Column], Column], parts: Sequence[Column]) -> Column:
+    """Join conditions as a balanced tree; a chain of hundreds would overflow Spark's stack."""
+    if len(parts) == 1:
+        return parts[0]
+    half = len(parts) // 2
+    return connective(_joined(connective, parts[:half]), _joined(connective, parts[half:]))
+
+
 def _condition(tree: object, schema: T.StructType, level: int = 1) -> Column:
     if level > MOST_LEVELS:
         raise BadRequest(f"a filter may have at most {MOST_LEVELS} levels")
     parts = []
     for name, value in _filled(tree, dict).items():
         if name in CONNECTIVES:
-            branches = (_condition(branch, schema, level + 1) for branch in _filled(value, list))
-            parts.append(reduce(CONNECTIVES[name], branches))
+            branches = [_condition(branch, schema, level + 1) for branch in _filled(value, list)]
+            parts.append(_joined(CONNECTIVES[name], branches))
         elif name == "not":
             parts.append(~_condition(value, schema, level + 1))
         elif name in schema.names:
             parts += [_test(schema[name], *test) for test in _filled(value, dict).items()]
         else:
             raise BadRequest(f"unknown column {name!r}")
-    return reduce(operator.and_, parts)
+    return _joined(operator.and_, parts)
 
 
 def request_condition(request: str | Mapping, schema: T.StructType) -> Column:

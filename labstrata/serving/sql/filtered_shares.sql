@@ -1,6 +1,7 @@
 -- What each standing share shows.
 SELECT
-    'row_filter' AS share_name, s3_object_id, bucket, object_key, size_bytes, storage_class, attributes
+    'row_filter' AS share_name,
+    s3_object_id, bucket, object_key, size_bytes, storage_class, attributes
 FROM object_events
 WHERE storage_class <> 'DeepArchive'
 UNION ALL

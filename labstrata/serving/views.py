@@ -1,9 +1,36 @@
 """Named views for SQL readers."""
 
+from collections.abc import Callable, Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from labstrata.plans.model import Model
+from labstrata.warehouse import Warehouse
+
 
 def publish(rows: DataFrame, name: str) -> DataFrame:
     """Make ``rows`` the session's view ``name`` and return what its readers see."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def rows_of(warehouse: Warehouse, model: Model) -> DataFrame:
+    """A built table's rows, or a view's rows over built tables; the sources are not needed."""
+    if model.write:
+        return warehouse.open(model.table).read()
+    inputs = (rows_of(warehouse, item) for item in model.inputs)
+    return model.compute(*inputs).select(*model.table.schema.names)
+
+
+def readers(warehouse: Warehouse, views: Iterable[tuple[str, Model]]) -> dict[str, Callable]:
+    """A reader for every stored table, every member of a family, and the named models.
+
+    A member goes by the name of its family and its own, as in ``hub_lab_entities__sample_id``.
+    """
+    found = {name: partial(rows_of, warehouse, model) for name, model in views}
+    for stored in warehouse.tables():
+        found[stored.table.name] = stored.read
+        for member in stored.members():
+            found[f"{stored.table.name}__{member}"] = partial(stored.read, member)
+    return found

@@ -83,12 +83,12 @@ def read_cells(
     files: Sequence[str],
     layout: Layout,
     names: Mapping[str, str],
-    *file_facts: str,
+    *added: str,
 ) -> DataFrame:
     """Read as text the columns whose headers ``names`` maps to column names.
 
     Columns with a blank, repeated or unknown header are dropped; a column name that no header
-    supplies is an error. ``file_facts`` are further SQL expressions over Spark's ``_metadata``.
+    supplies is an error. ``added`` are SQL expressions for further columns.
     """
     columns: list[str] = []
     for place, header in enumerate(layout.headers):
@@ -97,11 +97,11 @@ def read_cells(
     if missing := [header for header, name in names.items() if name not in columns]:
         raise BadExport(f"{files[0]} lacks the headers {missing}")
     cells = csv_reader(spark, text_columns(columns), layout.line_end).csv(list(files))
-    return cells.selectExpr(*dict.fromkeys(names.values()), *file_facts)
+    return cells.selectExpr(*dict.fromkeys(names.values()), *added)
 
 
 def write_csv(rows: DataFrame, path: str, *folders: str) -> None:
-    """Write CSV that ``csv_reader`` reads back unchanged, in a subfolder per value of ``folders``."""
+    """Write CSV that ``csv_reader`` reads back unchanged, partitioned by ``folders``."""
     writer = rows.write.options(**DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     writer.partitionBy(*folders).csv(path, lineSep="\n")
 

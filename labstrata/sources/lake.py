@@ -5,15 +5,29 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from labstrata.operators.contracts import SchemaDrift
+from labstrata.session import shuffle_partitions
 from labstrata.warehouse.files import Folder
 
 log = logging.getLogger(__name__)
 
 DATE_COLUMN = "change_date"
 PARQUET_FILES = "*.parquet"
+INPUT_PARTITIONS_PER_FILE = 4
+
+
+def spread_by_date(changes: DataFrame) -> DataFrame:
+    """Add the date of each change and divide the rows for writing one folder per date.
+
+    A date gets one file per few input partitions that hold it. So a small batch leaves a single
+    file per date, while the date of a full load is shared between as many tasks as it needs.
+    """
+    dated = changes.withColumn(DATE_COLUMN, F.expr("CAST(cdc_timestamp AS date)"))
+    share = F.expr(f"spark_partition_id() div {INPUT_PARTITIONS_PER_FILE}")
+    return dated.repartition(shuffle_partitions(changes.sparkSession), DATE_COLUMN, share)
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Replicas of source systems' tables, loaded from CSV dumps under declared types and constraints."""
+"""Replicas of source systems' tables, loaded from CSV dumps under types and constraints."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace

@@ -33,11 +33,13 @@ class Source(NamedTuple):
 
     That is the rows whose ``arrival`` column is early enough. A table without one was either
     always there in full, or is ``present_only``: a snapshot that says nothing about the past.
+    Models get None for an ``optional`` table that the source folder lacks.
     """
 
     ddl: str
     arrival: str | None = None
     present_only: bool = False
+    optional: bool = False
 
 
 _COMMENTS = """array<struct<comment_id: string, comment_text: string, created_at: timestamp_ntz,
@@ -122,4 +124,8 @@ SOURCES = {
         "landed_at",
     ),
     "curated_pairs": Source("list_name string, left_id string, right_id string, note string"),
+    "portal_lab_metadata": Source(
+        text_columns(TRACKING_CELLS[: TRACKING_CELLS.index("run")]), optional=True
+    ),
+    "portal_lims_rows": Source(text_columns(LIMS_CELLS, run="int", run_date="date"), optional=True),
 }

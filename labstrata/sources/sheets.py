@@ -4,7 +4,7 @@ Each ingestion cleans one export, files the result as CSV and reloads an all-tex
 from which the next build stages what is new.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from labstrata.functions.times import instant
 from labstrata.operators.cleaning import SHEET_PLACEHOLDERS, any_filled, strip_cells
-from labstrata.operators.rows import union_all
+from labstrata.operators.rows import literal_rows, union_all
 from labstrata.session import map_concurrently
 from labstrata.sources.csv_files import (
     BadExport,
@@ -21,7 +21,7 @@ from labstrata.sources.csv_files import (
     keep_as_csv,
     read_cells,
 )
-from labstrata.sources.schemas import LIMS_CELLS, SOURCES, TRACKING_CELLS
+from labstrata.sources.schemas import LIMS_CELLS, SOURCES, TRACKING_CELLS, text_columns
 from labstrata.warehouse import Layer, Table, Warehouse
 from labstrata.warehouse.files import Folder
 
@@ -102,22 +102,26 @@ def columns_lacking(tab: str) -> tuple[str, ...]:
     return TAB_LACKS.get(tab, OTHER_TABS_LACK)
 
 
-def _filled_rows(spark: SparkSession, export: str, names: Mapping[str, str]) -> DataFrame:
-    """The rows of a CSV file, or a folder of them, in which some cell holds something."""
+def _read_sheet(spark: SparkSession, export: str, names: Mapping[str, str], tab: str) -> DataFrame:
+    """The cells of one tab, from a CSV file or a folder of them, with the tab's name."""
     folder = Folder(spark, export)
-    layouts = files_by_layout(spark, folder, csv_files(folder))
-    cells = union_all(read_cells(spark, files, layout, names) for layout, files in layouts.items())
-    return cells.where(any_filled(cells.columns, SHEET_PLACEHOLDERS))
+    return union_all(
+        read_cells(spark, files, layout, names, f"'{tab}' AS sheet_name")
+        for layout, files in files_by_layout(spark, folder, csv_files(folder)).items()
+    )
+
+
+def _cleaned(rows: DataFrame, cells: Sequence[str], exported_at: datetime) -> DataFrame:
+    filled = rows.where(any_filled(cells, SHEET_PLACEHOLDERS))
+    stripped = strip_cells(filled, cells, SHEET_PLACEHOLDERS)
+    return stripped.withColumn("exported_at", instant(exported_at))
 
 
 def ingest_lims_export(warehouse: Warehouse, export: str, exported_at: datetime) -> DataFrame:
-    """Land one export of the sequencing log, a CSV file or a folder of them, and return its rows."""
-    cells = _filled_rows(warehouse.spark, export, LIMS_HEADERS)
-    rows = strip_cells(cells, LIMS_CELLS, SHEET_PLACEHOLDERS).withColumns(
-        {"exported_at": instant(exported_at), "sheet_name": F.lit(LIMS_TAB)}
-    )
+    """Land one export of the sequencing log, a CSV file or a folder, and return its rows."""
+    rows = _read_sheet(warehouse.spark, export, LIMS_HEADERS, LIMS_TAB)
     landing = warehouse.open(LANDED_LIMS)
-    landing.reload(keep_as_csv(warehouse, LANDED_LIMS, rows))
+    landing.reload(keep_as_csv(warehouse, LANDED_LIMS, _cleaned(rows, LIMS_CELLS, exported_at)))
     return landing.read()
 
 
@@ -127,13 +131,6 @@ def workbook_tabs(spark: SparkSession, folder: str) -> dict[str, str]:
     return {path.rpartition("/")[2].removesuffix(".csv"): path for path in paths}
 
 
-def _read_tab(spark: SparkSession, tab: str, export: str) -> DataFrame:
-    lacking = columns_lacking(tab)
-    names = {header: name for header, name in TRACKING_HEADERS.items() if name not in lacking}
-    cells = (f"CAST(NULL AS string) AS {c}" if c in lacking else c for c in TRACKING_CELLS)
-    return _filled_rows(spark, export, names).selectExpr(f"'{tab}' AS sheet_name", *cells)
-
-
 def ingest_tracking_export(
     warehouse: Warehouse, export: Mapping[str, str], exported_at: datetime
 ) -> DataFrame:
@@ -147,15 +144,20 @@ def ingest_tracking_export(
     if not counts:
         raise BadExport(f"none of the tabs {sorted(export)} is a yearly one")
 
-    def counted(tab: str) -> DataFrame:
-        return _read_tab(spark, tab, export[tab]).observe(counts[tab], F.expr("count(*) AS n"))
+    def read_tab(tab: str) -> DataFrame:
+        lacking = columns_lacking(tab)
+        names = {header: name for header, name in TRACKING_HEADERS.items() if name not in lacking}
+        rows = _read_sheet(spark, export[tab], names, tab)
+        return rows.observe(counts[tab], F.expr("count(*) AS n"))
+
+    blank, is_blank = Observation(), ~any_filled(TRACKING_CELLS, SHEET_PLACEHOLDERS)
+    no_rows = literal_rows(spark, [], text_columns(TRACKING_CELLS)).limit(0)
+    tabs = union_all([no_rows, *map_concurrently(spark, read_tab, counts)])
+    tabs = tabs.observe(blank, F.count_if(is_blank).alias("n"))
+    combined = keep_as_csv(warehouse, LANDED_TRACKING, _cleaned(tabs, TRACKING_CELLS, exported_at))
 
-    cells = union_all(map_concurrently(spark, counted, counts))
-    rows = strip_cells(cells, TRACKING_CELLS, SHEET_PLACEHOLDERS)
-    rows = rows.withColumn("exported_at", instant(exported_at))
-    combined = keep_as_csv(warehouse, LANDED_TRACKING, rows)
-    in_tabs, written = sum(count.get["n"] for count in counts.values()), combined.count()
-    if written != in_tabs:
+    in_tabs = sum(count.get["n"] for count in counts.values()) - blank.get["n"]
+    if (written := combined.count()) != in_tabs:
         raise BadExport(f"the tabs hold {in_tabs} rows, but {written} were combined")
 
     landing = warehouse.open(LANDED_TRACKING)

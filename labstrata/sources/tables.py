@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from labstrata.functions.times import instant
 from labstrata.sources.schemas import SOURCES
+from labstrata.warehouse.files import Folder
 
 
 @dataclass(frozen=True)
@@ -17,6 +18,10 @@ class Sources:
     spark: SparkSession
     root: str
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this table."""
+        return bool(Folder(self.spark, self.root).find(f"{name}.parquet"))
+
     def read(self, name: str, as_of: datetime | None = None) -> DataFrame:
         """All rows, or those that had arrived by ``as_of``."""
         source = SOURCES[name]

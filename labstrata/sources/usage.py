@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from labstrata.functions.times import utc_sql
 from labstrata.operators.cleaning import any_filled, strip_cells
 from labstrata.operators.rows import union_all
 from labstrata.sources.csv_files import (
@@ -19,8 +20,7 @@ LANDED_USAGE = Table("usage_report", Layer.LANDING, SOURCES["usage_report"].ddl)
 
 _DELIVERY = (
     "_metadata.file_name AS file_name",
-    "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, "
-    "CAST(unix_micros(_metadata.file_modification_time) AS decimal(20)) / 1000000) AS delivered_at",
+    f"{utc_sql('_metadata.file_modification_time')} AS delivered_at",
 )
 
 

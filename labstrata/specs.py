@@ -6,26 +6,25 @@ them. A statement may read another by its file name.
 """
 
 import re
+from collections.abc import Mapping
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
+def statements_in(root: Path) -> dict[str, str]:
+    """The statements of all packages in ``root``, by file name."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in root.glob("*/sql/*.sql")}
 
-def _needed_by(statement: str) -> dict[str, str]:
-    needed: dict[str, str] = {}
-    for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement):
-        if name in _FILES and name not in needed:
-            text = _FILES[name].read_text(encoding="utf-8")
-            needed.update({**_needed_by(text), name: text})
-    return needed
 
+STATEMENTS = statements_in(Path(__file__).parent)
 
-def complete(statement: str) -> str:
-    """The statement with all others that it reads, as one query over the source tables."""
-    parts = ",\n".join(f"{name} AS (\n{text})" for name, text in _needed_by(statement).items())
-    return f"WITH {parts}\nSELECT * FROM (\n{statement})" if parts else statement
 
+def _read_by(name: str, statements: Mapping[str, str]) -> list[str]:
+    tables = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statements[name])
+    direct = dict.fromkeys(table for table in tables if table in statements)
+    return list(dict.fromkeys(t for table in direct for t in (*_read_by(table, statements), table)))
 
-def spec(name: str) -> str:
-    """The complete statement for the query of this name."""
-    return complete(_FILES[name].read_text(encoding="utf-8"))
+
+def spec(name: str, statements: Mapping[str, str] = STATEMENTS) -> str:
+    """The named statement with all others that it reads, as one query over the source tables."""
+    parts = ",\n".join(f"{part} AS (\n{statements[part]})" for part in _read_by(name, statements))
+    return f"WITH {parts}\nSELECT * FROM (\n{statements[name]})" if parts else statements[name]

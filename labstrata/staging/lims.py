@@ -1,13 +1,12 @@
 """The sequencing log, staged by a high-water mark on the date of the run."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.functions.parsing import counter, iso_date
 from labstrata.operators.cleaning import remove_line_breaks
-from labstrata.plans.load import Load, after
+from labstrata.operators.snapshots import after, newer_than_earlier_snapshots
+from labstrata.plans.load import Load
 from labstrata.plans.model import APPEND, incremental
 from labstrata.sources.schemas import LIMS_CELLS, text_columns
 from labstrata.staging.landing import filled_rows, lims_exports
@@ -41,25 +40,13 @@ def lims_problems(load: Load, exports: DataFrame) -> DataFrame:
     return rows.withColumn("problem", problem).where("problem IS NOT NULL")
 
 
-def _loading_exports(dated: DataFrame) -> DataFrame:
-    """For each run date, the first export to reach it: the only one whose rows for it are loaded."""
-    this_or_later = Window.orderBy(F.desc("run_date")).rowsBetween(Window.unboundedPreceding, 0)
-    first_to_reach = F.min(F.min("exported_at")).over(this_or_later)
-    return dated.groupBy("run_date").agg(first_to_reach.alias("exported_at"))
-
-
-def _dated_after(exports: DataFrame, mark: datetime | None) -> DataFrame:
-    typed = remove_line_breaks(exports, LIMS_CELLS).withColumns(
-        {"run_date": iso_date("run_date"), "run": counter("run")}
-    )
-    return after(typed.withColumn("load_datetime", F.expr(LOGGED_AT)), "load_datetime", mark)
-
-
 @incremental(LIMS_HISTORY, APPEND, [lims_exports], reports=[lims_problems])
 def lims_history(load: Load, exports: DataFrame) -> DataFrame:
     """Sequencing log rows dated after every row of earlier exports; back-dated edits stay out."""
-    dated = _dated_after(exports, load.greatest())
-    # One row per calendar day, however long the log is.
-    loading = F.broadcast(_loading_exports(dated))
-    rows = dated.join(loading, ["run_date", "exported_at"], "left_semi")
-    return rows.withColumn("record_source", F.lit(LIMS_SOURCE))
+    typed = (
+        remove_line_breaks(exports, LIMS_CELLS)
+        .withColumns({"run_date": iso_date("run_date"), "run": counter("run")})
+        .withColumns({"load_datetime": F.expr(LOGGED_AT), "record_source": F.lit(LIMS_SOURCE)})
+    )
+    pending = after(typed, "load_datetime", load.greatest())
+    return newer_than_earlier_snapshots(pending, "exported_at", "load_datetime")

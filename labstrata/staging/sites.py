@@ -33,7 +33,8 @@ STAGED_SITES = Table(
     Layer.EVENTS,
     """portal_run_id string, chrom string, pos int, ref string, alt string, event_id string,
     event_time timestamp_ntz, library_id string, dp int, af double, filter_status string,
-    variant_emitted boolean, load_datetime timestamp_ntz, record_source string, list_position int""",
+    variant_emitted boolean, load_datetime timestamp_ntz, record_source string,
+    list_position int""",
     key=SITE,
     nullable_key=True,
 )

@@ -1,13 +1,18 @@
 """The tracking workbook's full snapshots, kept as a change-only history."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labstrata.operators.cleaning import remove_line_breaks
-from labstrata.plans.load import Load, after
-from labstrata.plans.model import APPEND, incremental, view
+from labstrata.functions.times import instant
+from labstrata.operators.cleaning import any_filled, remove_line_breaks
+from labstrata.operators.rows import union_all
+from labstrata.operators.snapshots import after
+from labstrata.plans.load import Load
+from labstrata.plans.model import APPEND, incremental, rebuilt, view
 from labstrata.sources.schemas import TRACKING_CELLS, text_columns
-from labstrata.staging.landing import filled_rows, tracking_exports
+from labstrata.staging.landing import tracking_exports
 from labstrata.warehouse import Layer, Table
 
 TRACKING_SOURCE = "Library_Tracking_MetaData"
@@ -19,12 +24,21 @@ TRACKING_HISTORY = Table(
     Layer.STAGING,
     f"{text_columns(TRACKING_ROW)}, load_datetime timestamp_ntz, record_source string",
 )
-TRACKED_IDS = Table("tracked_ids", Layer.STAGING, text_columns(TRACKING_IDS))
+TRACKED_ROWS = replace(TRACKING_HISTORY, name="tracked_rows")
+TRACKED_IDS = Table(
+    "tracked_ids", Layer.STAGING, f"{text_columns(TRACKING_IDS)}, load_datetime timestamp_ntz"
+)
 
 
-def first_seen(rows: DataFrame) -> DataFrame:
+def _first_seen(rows: DataFrame) -> DataFrame:
     """Each distinct row, with the earliest export that holds it as its ``load_datetime``."""
-    return rows.groupBy(*TRACKING_ROW).agg(F.expr("min(exported_at) AS load_datetime"))
+    dated = rows.groupBy(*TRACKING_ROW).agg(F.expr("min(load_datetime) AS load_datetime"))
+    return dated.withColumn("record_source", F.lit(TRACKING_SOURCE))
+
+
+def _cleaned(exports: DataFrame) -> DataFrame:
+    rows = remove_line_breaks(exports, TRACKING_ROW)
+    return rows.withColumnRenamed("exported_at", "load_datetime")
 
 
 @incremental(TRACKING_HISTORY, APPEND, [tracking_exports])
@@ -35,22 +49,39 @@ def tracking_history(load: Load, exports: DataFrame) -> DataFrame:
     pass, with the same result as staging them one by one.
     """
     mark = load.greatest()
-    pending = filled_rows(after(exports, "exported_at", mark), TRACKING_CELLS)
-    pending = remove_line_breaks(pending, ["sheet_name"])
-    rows = load.unstored(first_seen(pending), TRACKING_ROW)
-    if mark is None:
-        is_first = F.col("load_datetime") == exports.agg(F.min("exported_at")).scalar()
-        first_export = pending.withColumnRenamed("exported_at", "load_datetime").where(is_first)
-        rows = first_export.unionByName(rows.where(~is_first))
-    return rows.withColumn("record_source", F.lit(TRACKING_SOURCE))
+    pending = _cleaned(after(exports, "exported_at", mark).where(any_filled(TRACKING_CELLS)))
+    if mark is not None:
+        # Grouping stored and pending rows together finds the new ones without a join.
+        return after(_first_seen(union_all([load.stored, pending])), "load_datetime", mark)
+
+    first = exports.agg(F.min("exported_at")).collect()[0][0] or load.time
+    whole = pending.where(F.col("load_datetime") == instant(first))
+    changes = after(_first_seen(pending), "load_datetime", first)
+    return changes.unionByName(whole.withColumn("record_source", F.lit(TRACKING_SOURCE)))
+
+
+@rebuilt(TRACKED_ROWS, [tracking_exports])
+def _exported_rows(exports: DataFrame) -> DataFrame:
+    return _first_seen(_cleaned(exports))
+
+
+@view(TRACKED_ROWS, [tracking_history, tracking_exports], shortcut=_exported_rows)
+def tracked_rows(history: DataFrame, exports: DataFrame) -> DataFrame:
+    """Every row of the workbook with its first export, for readers who ignore repeats.
+
+    Blank rows are never staged, but can be the latest of the rows without a proper library id.
+    """
+    blank = _cleaned(exports.where(~any_filled(TRACKING_CELLS)))
+    return history.unionByName(_first_seen(blank))
 
 
 @view(TRACKED_IDS, [tracking_exports])
 def _exported_ids(exports: DataFrame) -> DataFrame:
-    return remove_line_breaks(exports, TRACKING_IDS)
+    ids = remove_line_breaks(exports, TRACKING_IDS)
+    return ids.withColumnRenamed("exported_at", "load_datetime")
 
 
 @view(TRACKED_IDS, [tracking_history], shortcut=_exported_ids)
 def tracked_ids(history: DataFrame) -> DataFrame:
-    """The ids that have stood together in a workbook row, for readers that ignore repeats."""
+    """The history's ids, for readers who ask only whether, or since when, they stood together."""
     return history

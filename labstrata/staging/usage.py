@@ -9,7 +9,8 @@ from labstrata.functions.usage_metadata import pair_value, reference_fields
 from labstrata.operators.cleaning import remove_line_breaks, strip_cells
 from labstrata.operators.ranking import earliest_rows
 from labstrata.operators.rows import unreadable_rows
-from labstrata.plans.load import Load, after
+from labstrata.operators.snapshots import after
+from labstrata.plans.load import Load
 from labstrata.plans.model import APPEND, incremental
 from labstrata.sources.schemas import SOURCES, USAGE_CELLS, text_columns
 from labstrata.staging.landing import filled_rows, usage_deliveries

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labstrata.operators.ranking import nulls_first, nulls_last
-from labstrata.sources.lake import DATE_COLUMN
+from labstrata.sources.lake import DATE_COLUMN, spread_by_date
 from labstrata.sources.schemas import SOURCES
 from labstrata.streaming.jobs import Streams, merge_winners
 from labstrata.vault.metadata_service import CHANGE_ORDER
@@ -33,15 +33,8 @@ def lake_path(warehouse: Warehouse, feed: str) -> str:
 
 
 def land_changes(streams: Streams, changes: DataFrame, feed: str) -> StreamingQuery:
-    """Land a feed's inserts and updates, exactly once, as GZIP Parquet in a folder per date.
-
-    Rebalancing gathers each date into few files, yet splits the date of a full load between tasks.
-    """
-    dated = (
-        changes.where("op IN ('I', 'U')")
-        .withColumn(DATE_COLUMN, F.expr("CAST(cdc_timestamp AS date)"))
-        .hint("rebalance", DATE_COLUMN)
-    )
+    """Land a feed's inserts and updates, exactly once, as GZIP Parquet in a folder per date."""
+    dated = spread_by_date(changes.where("op IN ('I', 'U')"))
     writer = streams.writer(dated, f"landing_{feed}").partitionBy(DATE_COLUMN)
     return writer.start(lake_path(streams.warehouse, feed), format="parquet", compression="gzip")
 

@@ -1,6 +1,6 @@
 """The six consumers of the event bus, each landing one route's events as flat staging rows."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,7 +14,7 @@ from labstrata.session import run_concurrently
 from labstrata.sources.schemas import SOURCES, text_columns
 from labstrata.staging.sites import STAGED_SITES, report_order, site_reports
 from labstrata.streaming import routes
-from labstrata.streaming.jobs import Streams, append_once, insert_unseen, merge_winners
+from labstrata.streaming.jobs import Sink, Streams, append_once, insert_unseen, merge_winners
 from labstrata.warehouse import Layer, Table
 
 
@@ -51,7 +51,7 @@ def dead_letter_table(name: str) -> Table:
 
 
 def _consume(
-    streams: Streams, events: DataFrame, route: routes.Route, land: Callable[[DataFrame, str], None]
+    streams: Streams, events: DataFrame, route: routes.Route, land: Sink
 ) -> StreamingQuery:
     """Pass a route's accepted events to ``land`` and its rejected ones to its dead letters."""
     dead_letters = streams.warehouse.open(dead_letter_table(f"dead_letters_{route.name}"))

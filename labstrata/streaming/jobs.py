@@ -10,6 +10,8 @@ from labstrata.operators.joins import lookup, matching, without
 from labstrata.operators.ranking import first_per_key, last_per_key
 from labstrata.warehouse import StoredTable, Warehouse
 
+Sink = Callable[[DataFrame, str], None]
+
 
 @dataclass(frozen=True)
 class Streams:
@@ -28,9 +30,7 @@ class Streams:
         checkpoint = self.warehouse.path("checkpoints", job)
         return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
-    def start(
-        self, rows: DataFrame, job: str, sink: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, rows: DataFrame, job: str, sink: Sink, mode: str = "append") -> StreamingQuery:
         """Hand each micro-batch to ``sink``, with a label that is the same if it is replayed."""
         writer = self.writer(rows, job).outputMode(mode)
         return writer.foreachBatch(lambda batch, number: sink(batch, f"{job}-{number}")).start()
@@ -61,7 +61,7 @@ def insert_unseen(target: StoredTable, rows: DataFrame, label: str) -> None:
 def merge_winners(
     target: StoredTable, rows: DataFrame, label: str, order: Column, first_wins: bool = False
 ) -> None:
-    """Keep each key's last row by ``order``, or its first, whenever and however often rows arrive."""
+    """Keep each key's last row by ``order``, or its first, however late or often rows arrive."""
     key = target.table.key
     winners = (first_per_key if first_wins else last_per_key)(rows, key, order)
     if target.exists:

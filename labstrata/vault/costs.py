@@ -7,7 +7,7 @@ from labstrata.functions.hashing import fingerprint, hash_key
 from labstrata.functions.parsing import decimal
 from labstrata.functions.usage_metadata import pair_value, run_reference_part
 from labstrata.operators.cleaning import remove_line_breaks
-from labstrata.operators.joins import lookup
+from labstrata.operators.joins import salted_lookup
 from labstrata.operators.ranking import earliest_rows
 from labstrata.operators.rows import list_entries, unreadable_rows
 from labstrata.plans.load import Load
@@ -20,6 +20,7 @@ from labstrata.warehouse import Layer, Table
 
 # Billing projects whose usage is not charged to workflow runs.
 UNCHARGED_CONTEXTS = ("development", "staging")
+LINE = ("usage_id", "billing_date")
 AMOUNTS = ("total_cost", "compute_cost", "license_cost")
 MONEY = "decimal(10, 2)"
 AMOUNTS_DDL = ", ".join(f"{name} {MONEY}" for name in AMOUNTS)
@@ -53,20 +54,21 @@ def run_usage(load: Load, deliveries: DataFrame) -> DataFrame:
     picked up by the load that sees that bill.
     """
     cleaned = remove_line_breaks(deliveries, USAGE_CELLS)
-    lines = earliest_rows(cleaned, ["usage_id", "billing_date"], "delivered_at")
-    lines = lines.withColumn("execution_id", pair_value("metadata", "id"))
+    cleaned = cleaned.withColumn("execution_id", pair_value("metadata", "id"))
+    lines = earliest_rows(cleaned, LINE, "delivered_at")
     named_run = run_reference_part(pair_value("metadata", "reference"), "portal_run_id")
     runs = lines.groupBy("execution_id").agg(F.max(named_run).alias("portal_run_id"))
 
     charged = lines.where(~F.col("usage_context").isin(*UNCHARGED_CONTEXTS)).withColumns(
         {
-            "usage_line_hk": fingerprint("usage_id", "billing_date"),
+            "usage_line_hk": fingerprint(*LINE),
             "is_license_cost": F.isnotnull(pair_value("metadata", "license")),
         }
     )
+    new = load.unstored(charged, ["usage_line_hk"])
+    named = runs.where("portal_run_id IS NOT NULL")
     rows = (
-        load.unstored(charged, ["usage_line_hk"])
-        .transform(lookup, runs.where("portal_run_id IS NOT NULL"), ["execution_id"], "inner")
+        salted_lookup(new, named, ["execution_id"], LINE, "inner", sample=cleaned)
         .withColumns({**typed_usage(), "workflow_run_hk": hash_key("portal_run_id")})
         .withColumn("hash_diff", fingerprint(*attributes_of(RUN_USAGE)))
     )

@@ -6,7 +6,7 @@ dated mention of a pair is evidence, and holds until the library's next evidence
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.functions.hashing import fingerprint, hash_key, link_key
@@ -19,7 +19,7 @@ from labstrata.plans.model import MERGE, incremental, view
 from labstrata.session import materialize
 from labstrata.sources.schemas import text_columns
 from labstrata.staging.lims import lims_history
-from labstrata.staging.tracking import tracking_history
+from labstrata.staging.tracking import tracked_ids, tracked_rows
 from labstrata.vault.hubs import LIMS_ENTITIES
 from labstrata.vault.metadata_service import IS_EXTERNAL, library_entities
 from labstrata.vault.shapes import LAB
@@ -30,7 +30,7 @@ SPECIMEN_ENTITIES = ("sample_id", "external_sample_id", "external_subject_id")
 SHEET_ONLY_ENTITIES = ("subject_id", "project_owner")
 EVIDENCE = ("entity", "library_id", "entity_id", "effective_from", "record_source")
 
-SHEETS = [tracking_history, lims_history]
+SHEETS = [tracked_rows, lims_history]
 ALL_SOURCES = [*SHEETS, "library_changes", "metadata_records"]
 
 
@@ -68,7 +68,7 @@ def _evidence(
     changes: DataFrame,
     records: DataFrame,
 ) -> DataFrame:
-    """Mentions in both sheets and in the metadata service, whose padded external ids are ignored."""
+    """Mentions in the sheets and the metadata service, whose padded external ids are ignored."""
     from_service = (
         library_entities(changes, records, "cdc_timestamp")
         .where(F.col("entity").isin(*entities))
@@ -89,52 +89,52 @@ def _experiment_evidence(tracking: DataFrame) -> DataFrame:
     return lookup(pairs, starts, ["entity_id"])
 
 
-def _extend(load: Load, evidence: DataFrame, entity_id: str, link: str, identity: Column) -> DataFrame:
+def _extend(
+    load: Load, evidence: DataFrame, entity_id: str = "entity_id", link: str = "link_hk"
+) -> DataFrame:
     """The timeline rows that are new or that new evidence closes.
 
     Evidence is new if it is not stored, rather than if it is recent: the sequencing log dates its
-    rows by the run, which is often before the last load.
+    rows by the run, which is often before the last load. Hashes are added last, since they follow
+    from the evidence and would only be ballast in the shuffles.
     """
     keys = [name for name in ("entity", "library_id") if name in evidence.columns]
-    distinct = evidence.withColumnRenamed("entity_id", entity_id).distinct()
-    new = load.unstored(distinct.withColumn("hash_diff", identity), [*keys, "hash_diff"], True)
-    if load.stored is not None:
-        new = materialize(new, "new-evidence")
-    new = load.stamp(new.withColumn(link, link_key(entity_id, "library_id")))
-    return extend_timeline(load.stored, new, keys, ["record_source", entity_id])
-
-
-def _identity(entity_id: str) -> Column:
-    return fingerprint("record_source", "library_id", entity_id, "effective_from")
+    evidence = evidence.withColumnRenamed("entity_id", entity_id).distinct()
+    new = materialize(load.unstored(evidence, evidence.columns, unique=True), "evidence")
+    stored = None if load.stored is None else load.stored.drop(link, "hash_diff")
+    return extend_timeline(stored, load.stamp(new), keys, ["record_source", entity_id]).withColumns(
+        {
+            link: link_key(entity_id, "library_id"),
+            "hash_diff": fingerprint("record_source", "library_id", entity_id, "effective_from"),
+        }
+    )
 
 
 @incremental(PROJECT_TIMELINE, MERGE, ALL_SOURCES)
 def project_timeline(load: Load, *sources: DataFrame) -> DataFrame:
     """Which project each library belonged to, by both sheets and the metadata service."""
     evidence = _evidence(["project_name"], *sources).drop("entity")
-    return _extend(load, evidence, "project_id", "library_project_hk", _identity("project_id"))
+    return _extend(load, evidence, "project_id", "library_project_hk")
 
 
 @incremental(SPECIMEN_TIMELINES, MERGE, ALL_SOURCES)
 def specimen_timelines(load: Load, *sources: DataFrame) -> DataFrame:
     """The three timelines of a library's sample, external sample and external subject."""
-    evidence = _evidence(SPECIMEN_ENTITIES, *sources)
-    return _extend(load, evidence, "entity_id", "link_hk", _identity("entity_id"))
+    return _extend(load, _evidence(SPECIMEN_ENTITIES, *sources))
 
 
 @incremental(SUBJECT_OWNER_TIMELINES, MERGE, SHEETS)
 def subject_owner_timelines(load: Load, *sheets: DataFrame) -> DataFrame:
     """The two timelines of a library's internal subject and owner, which only the sheets know."""
-    evidence = _sheet_evidence(SHEET_ONLY_ENTITIES, *sheets)
-    return _extend(load, evidence, "entity_id", "link_hk", _identity("entity_id"))
+    return _extend(load, _sheet_evidence(SHEET_ONLY_ENTITIES, *sheets))
 
 
-@incremental(EXPERIMENT_TIMELINE, MERGE, [tracking_history])
+@incremental(EXPERIMENT_TIMELINE, MERGE, [tracked_ids])
 def experiment_timeline(load: Load, tracking: DataFrame) -> DataFrame:
     """Which experiment each library belonged to, in the order in which experiments appeared."""
     evidence = _experiment_evidence(tracking).drop("entity")
-    identity = hash_key("library_id", "experiment_id")
-    return _extend(load, evidence, "experiment_id", "library_experiment_hk", identity)
+    rows = _extend(load, evidence, "experiment_id", "library_experiment_hk")
+    return rows.withColumn("hash_diff", hash_key("library_id", "experiment_id"))
 
 
 @view(CURRENT_ASSOCIATIONS, ALL_SOURCES)
@@ -149,7 +149,9 @@ def _latest_evidence(tracking: DataFrame, *others: DataFrame) -> DataFrame:
     [project_timeline, experiment_timeline, specimen_timelines, subject_owner_timelines],
     shortcut=_latest_evidence,
 )
-def current_associations(projects: DataFrame, experiments: DataFrame, *rest: DataFrame) -> DataFrame:
+def current_associations(
+    projects: DataFrame, experiments: DataFrame, *rest: DataFrame
+) -> DataFrame:
     """The current row of all seven timelines: a library's one id of each kind."""
     timelines = [
         projects.selectExpr("*", "'project_name' AS entity", "project_id AS entity_id"),

@@ -7,9 +7,8 @@ from labstrata.functions.hashing import hash_key
 from labstrata.operators.rows import union_all, unpivot_ids
 from labstrata.plans.load import Load
 from labstrata.plans.model import INSERT_NEW, incremental, merge_updating
-from labstrata.staging.lims import lims_history
 from labstrata.staging.lists import curated_lists
-from labstrata.staging.tracking import tracked_ids
+from labstrata.staging.sheet_ids import logged_runs, sheet_ids
 from labstrata.vault.metadata_service import entity_ids
 from labstrata.vault.shapes import LAB, OBJECT_STORE, WORKFLOW_SYSTEMS, hub
 
@@ -50,31 +49,25 @@ def hub_rows(load: Load, seen: list[DataFrame], hashed: str, record_source: str)
     )
 
 
-@incremental(LIBRARY_HUB, INSERT_NEW, [tracked_ids, lims_history, "library_changes"])
+@incremental(LIBRARY_HUB, INSERT_NEW, [sheet_ids, "library_changes"])
 def library_hub(load: Load, *sources: DataFrame) -> DataFrame:
     """Every library id in the two sheets or the metadata service."""
     seen = [source.select("library_id").where("library_id <> ''") for source in sources]
     return hub_rows(load, seen, "library_hk", LAB)
 
 
-@incremental(ENTITY_HUBS, INSERT_NEW, [tracked_ids, lims_history, "metadata_records"])
-def entity_hubs(load: Load, tracking: DataFrame, lims: DataFrame, records: DataFrame) -> DataFrame:
+@incremental(ENTITY_HUBS, INSERT_NEW, [sheet_ids, "metadata_records"])
+def entity_hubs(load: Load, sheets: DataFrame, records: DataFrame) -> DataFrame:
     """The seven hubs of samples, subjects, projects, owners and experiments, loaded in one pass."""
-    seen = [
-        unpivot_ids(tracking, TRACKING_ENTITIES),
-        unpivot_ids(lims, LIMS_ENTITIES),
-        entity_ids(records),
-    ]
+    seen = [unpivot_ids(sheets, TRACKING_ENTITIES), entity_ids(records)]
     return hub_rows(load, seen, "entity_hk", LAB)
 
 
-@incremental(SEQUENCING_RUN_HUB, INSERT_NEW, [lims_history, "sequencing_runs"])
-def sequencing_run_hub(load: Load, lims: DataFrame, runs: DataFrame) -> DataFrame:
+@incremental(SEQUENCING_RUN_HUB, INSERT_NEW, [logged_runs, "sequencing_runs"])
+def sequencing_run_hub(load: Load, logged: DataFrame, runs: DataFrame) -> DataFrame:
     """Every sequencing run in the sequencing log or the run service, whatever its status."""
-    seen = [
-        source.selectExpr(f"{column} AS sequencing_run_id").where("sequencing_run_id <> ''")
-        for source, column in [(lims, "illumina_id"), (runs, "instrument_run_id")]
-    ]
+    in_service = runs.selectExpr("instrument_run_id AS sequencing_run_id")
+    seen = [logged.select("sequencing_run_id").union(in_service).where("sequencing_run_id <> ''")]
     return hub_rows(load, seen, "sequencing_run_hk", LAB)
 
 

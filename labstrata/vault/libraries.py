@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from labstrata.functions.hashing import hash_key, link_key
 from labstrata.operators.cleaning import tidy_cells
 from labstrata.operators.ranking import first_per_key, last_per_key, nulls_last
-from labstrata.plans.load import Load, after
+from labstrata.operators.snapshots import after
+from labstrata.plans.load import Load
 from labstrata.plans.model import APPEND, incremental
 from labstrata.sources.schemas import text_columns
 from labstrata.staging.lims import lims_history
-from labstrata.staging.tracking import tracking_history
+from labstrata.staging.tracking import tracked_rows
 from labstrata.vault.metadata_service import CHANGE_ORDER, current_libraries
 from labstrata.vault.shapes import satellite
 
@@ -79,7 +80,7 @@ def service_attributes(load: Load, changes: DataFrame) -> DataFrame:
     return load.stamp(load.changed(rows, ["library_hk"]), "metadata_manager")
 
 
-@incremental(TRACKING_SATELLITE, APPEND, [tracking_history])
+@incremental(TRACKING_SATELLITE, APPEND, [tracked_rows])
 def tracking_attributes(load: Load, history: DataFrame) -> DataFrame:
     """Each new combination of a library's latest attributes in the tracking workbook.
 
@@ -112,14 +113,16 @@ def daily_attributes(load: Load, lims: DataFrame) -> DataFrame:
     return rows.withColumn("library_hk", hash_key("library_id"))
 
 
+def on_run_link(lims: DataFrame) -> DataFrame:
+    """Key log rows by the link between their library and their sequencing run."""
+    keyed = lims.withColumn("library_sequencing_run_hk", link_key("illumina_id", "library_id"))
+    return keyed.withColumnRenamed("illumina_id", "sequencing_run_id")
+
+
 @incremental(RUN_DAILY_SATELLITE, APPEND, [lims_history])
 def daily_run_details(load: Load, lims: DataFrame) -> DataFrame:
     """What the sequencing log notes about a library's run on each day that it was sequenced."""
-    return (
-        _row_of_the_day(load, lims.where("illumina_id IS NOT NULL"), RUN_DETAILS)
-        .withColumn("library_sequencing_run_hk", link_key("illumina_id", "library_id"))
-        .withColumnRenamed("illumina_id", "sequencing_run_id")
-    )
+    return on_run_link(_row_of_the_day(load, lims.where("illumina_id IS NOT NULL"), RUN_DETAILS))
 
 
 @incremental(ENTITY_SATELLITES, APPEND, ["metadata_records"])

@@ -7,9 +7,8 @@ from labstrata.functions.hashing import hash_key
 from labstrata.operators.rows import list_entries, union_all, unpivot_ids
 from labstrata.plans.load import Load
 from labstrata.plans.model import INSERT_NEW, MERGE, incremental
-from labstrata.staging.lims import lims_history
-from labstrata.staging.tracking import tracked_ids
-from labstrata.vault.hubs import LIMS_ENTITIES, TRACKING_ENTITIES
+from labstrata.staging.sheet_ids import logged_runs, sheet_ids
+from labstrata.vault.hubs import TRACKING_ENTITIES
 from labstrata.vault.metadata_service import IS_EXTERNAL, library_entities, linked_ids
 from labstrata.vault.shapes import LAB, WORKFLOW_SYSTEMS, link
 
@@ -50,39 +49,25 @@ def link_rows(load: Load, pairs: DataFrame, hashed: str, source: str, **sides: s
     return load.stamp(keyed.withColumn(hashed, hash_key(*sides)), source)
 
 
-@incremental(
-    LIBRARY_ENTITY_LINKS,
-    INSERT_NEW,
-    [tracked_ids, lims_history, "library_changes", "metadata_records"],
-)
+@incremental(LIBRARY_ENTITY_LINKS, INSERT_NEW, [sheet_ids, "library_changes", "metadata_records"])
 def library_entity_links(
-    load: Load, tracking: DataFrame, lims: DataFrame, changes: DataFrame, records: DataFrame
+    load: Load, sheets: DataFrame, changes: DataFrame, records: DataFrame
 ) -> DataFrame:
     """The seven links from libraries to samples, subjects, projects, owners and experiments."""
     from_service = library_entities(changes, records).withColumn(
         "entity_id", F.expr(f"if({IS_EXTERNAL}, trim(entity_id), entity_id)")
     )
-    pairs = union_all(
-        [
-            unpivot_ids(tracking, TRACKING_ENTITIES, "library_id"),
-            unpivot_ids(lims, LIMS_ENTITIES, "library_id"),
-            from_service,
-        ]
-    ).where("library_id <> ''")
+    in_sheets = unpivot_ids(sheets.where("library_id <> ''"), TRACKING_ENTITIES, "library_id")
+    pairs = union_all([in_sheets, from_service])
     return link_rows(load, pairs, "link_hk", LAB, entity_hk="entity_id", library_hk="library_id")
 
 
-@incremental(PROJECT_OWNER_LINK, INSERT_NEW, [tracked_ids, lims_history, "metadata_records"])
-def project_owner_link(
-    load: Load, tracking: DataFrame, lims: DataFrame, records: DataFrame
-) -> DataFrame:
+@incremental(PROJECT_OWNER_LINK, INSERT_NEW, [sheet_ids, "metadata_records"])
+def project_owner_link(load: Load, sheets: DataFrame, records: DataFrame) -> DataFrame:
     """Projects and everyone who has been named as their owner or contact."""
-    in_sheets = [
-        sheet.selectExpr("project_name AS project_id", "project_owner AS owner_id")
-        for sheet in (tracking, lims)
-    ]
+    in_sheets = sheets.selectExpr("project_name AS project_id", "project_owner AS owner_id")
     pairs = (
-        union_all([*in_sheets, linked_ids(records, "project", "project_id", "owner_id")])
+        union_all([in_sheets, linked_ids(records, "project", "project_id", "owner_id")])
         .where("project_id <> '' AND owner_id <> ''")
         .selectExpr("trim(project_id) AS project_id", "trim(owner_id) AS owner_id")
     )
@@ -91,18 +76,15 @@ def project_owner_link(
     )
 
 
-@incremental(INTERNAL_EXTERNAL_LINKS, INSERT_NEW, [tracked_ids, lims_history, "metadata_records"])
-def internal_external_links(
-    load: Load, tracking: DataFrame, lims: DataFrame, records: DataFrame
-) -> DataFrame:
+@incremental(INTERNAL_EXTERNAL_LINKS, INSERT_NEW, [sheet_ids, "metadata_records"])
+def internal_external_links(load: Load, sheets: DataFrame, records: DataFrame) -> DataFrame:
     """The two links from the lab's own subject and sample ids to collaborators' ids."""
     both = """stack(2,
         'subject', subject_id, external_subject_id, 'sample', sample_id, external_sample_id
     ) AS (entity, internal_id, external_id)"""
     subjects = linked_ids(records, "subject", "external_id", "internal_id")
     seen = [
-        tracking.selectExpr(both),
-        lims.selectExpr(both),
+        sheets.selectExpr(both),
         subjects.withColumn("entity", F.lit("subject")),
         records.where("model = 'sample'").selectExpr(
             "model AS entity", "business_id AS internal_id", "external_sample_id AS external_id"
@@ -118,16 +100,13 @@ def internal_external_links(
     )
 
 
-@incremental(LIBRARY_SEQUENCING_RUN_LINK, INSERT_NEW, [lims_history, "sequencing_runs"])
-def library_sequencing_run_link(load: Load, lims: DataFrame, runs: DataFrame) -> DataFrame:
+@incremental(LIBRARY_SEQUENCING_RUN_LINK, INSERT_NEW, [logged_runs, "sequencing_runs"])
+def library_sequencing_run_link(load: Load, logged: DataFrame, runs: DataFrame) -> DataFrame:
     """Libraries and the sequencing runs that carried them."""
-    associations = list_entries(runs, "libraries", "instrument_run_id")
-    pairs = union_all(
-        [
-            lims.selectExpr("library_id", "illumina_id AS sequencing_run_id"),
-            associations.selectExpr("library_id", "instrument_run_id AS sequencing_run_id"),
-        ]
-    ).where("library_id <> '' AND sequencing_run_id <> ''")
+    in_service = list_entries(runs, "libraries", "instrument_run_id").selectExpr(
+        "library_id", "instrument_run_id AS sequencing_run_id"
+    )
+    pairs = union_all([logged, in_service]).where("library_id <> '' AND sequencing_run_id <> ''")
     sides = {"sequencing_run_hk": "sequencing_run_id", "library_hk": "library_id"}
     return link_rows(load, pairs, "library_sequencing_run_hk", LAB, **sides)
 

@@ -49,7 +49,7 @@ def library_entities(changes: DataFrame, records: DataFrame, *keep: str) -> Data
 
 
 def linked_ids(records: DataFrame, model: str, own: str, linked: str) -> DataFrame:
-    """The business id of each record of ``model``, paired with that of each record that it links."""
+    """The business id of each record of ``model``, with that of each record that it links."""
     links = records.where(F.col("model") == model).selectExpr(
         f"business_id AS {own}", "explode(linked_record_ids) AS record_id"
     )

@@ -133,9 +133,9 @@ def sat_object_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sat_object_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The validity timeline of every object version."""
-    return replay(spark, source_dir, objects.version_timeline).drop(
-        *_LOAD_DETAILS, *hubs.OBJECT_NAME, "record_source", "archive_status", "sequencer", "landed_at"
-    )
+    kept_for_loads = (*hubs.OBJECT_NAME, "archive_status", "sequencer", "landed_at")
+    timeline = replay(spark, source_dir, objects.version_timeline)
+    return timeline.drop(*_LOAD_DETAILS, "record_source", *kept_for_loads)
 
 
 def sat_object_tombstones(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,9 +175,8 @@ def sat_variant_sites(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sat_workflow_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Usage lines attributed to workflow runs."""
-    return replay(spark, source_dir, costs.run_usage).drop(
-        *_LOAD_DETAILS, "record_source", "usage_line_hk"
-    )
+    usage = replay(spark, source_dir, costs.run_usage)
+    return usage.drop(*_LOAD_DETAILS, "record_source", "usage_line_hk")
 
 
 def effectivity_project(spark: SparkSession, source_dir: str) -> DataFrame:

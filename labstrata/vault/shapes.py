@@ -13,13 +13,17 @@ WORKFLOW_SYSTEMS = "portal_workflow_manager"
 _AUDIT = "load_datetime timestamp_ntz, record_source string"
 
 
-def hub(name: str, columns: Sequence[str], key: Sequence[str], split_by: str | None = None) -> Table:
+def hub(
+    name: str, columns: Sequence[str], key: Sequence[str], split_by: str | None = None
+) -> Table:
     """A hub: ``columns`` are its business key and hash key."""
     ddl = f"{text_columns(columns)}, {_AUDIT}, last_seen_datetime timestamp_ntz"
     return Table(name, Layer.VAULT, ddl, tuple(key), split_by=split_by)
 
 
-def link(name: str, ids: Sequence[str], hashes: Sequence[str], split_by: str | None = None) -> Table:
+def link(
+    name: str, ids: Sequence[str], hashes: Sequence[str], split_by: str | None = None
+) -> Table:
     """A link. It carries the business keys beside their hashes, which spares readers the hubs."""
     ddl = f"{text_columns([*ids, *hashes])}, {_AUDIT}"
     return Table(name, Layer.VAULT, ddl, tuple(ids), split_by=split_by)

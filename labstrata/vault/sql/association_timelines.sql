@@ -13,4 +13,6 @@ FROM (
     FROM service_entities
     WHERE NOT (entity LIKE 'external%' AND regexp_matches(entity_id, '^ | $'))
 )
-WINDOW mentions AS (PARTITION BY entity, library_id ORDER BY effective_from, record_source, entity_id)
+WINDOW mentions AS (
+    PARTITION BY entity, library_id ORDER BY effective_from, record_source, entity_id
+)

@@ -8,7 +8,9 @@ SELECT
     sha256(library_id || experiment_id) AS hash_diff
 FROM (
     SELECT DISTINCT
-        library_id, experiment_id, min(exported_at) OVER (PARTITION BY experiment_id) AS effective_from
+        library_id,
+        experiment_id,
+        min(exported_at) OVER (PARTITION BY experiment_id) AS effective_from
     FROM clean_tracking
 )
 WHERE library_id <> '' AND experiment_id <> ''

@@ -1,6 +1,6 @@
 -- Each object name with the first and last load that took it.
-WITH taken AS (
-    SELECT bucket, object_key, load_1 AS taken_at FROM object_events JOIN loads ON landed_at <= load_1
+WITH taken (bucket, object_key, taken_at) AS (
+    SELECT bucket, object_key, load_1 FROM object_events JOIN loads ON landed_at <= load_1
     UNION ALL
     SELECT bucket, object_key, load_1 FROM portal_objects JOIN loads ON exported_at <= load_1
     UNION ALL

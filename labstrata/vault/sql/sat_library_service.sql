@@ -9,7 +9,8 @@ current_rows AS (
         load_datetime,
         record_id,
         trim(regexp_replace(
-            COLUMNS('^(library_id|workflow|phenotype|library_type|assay|quality)$'), '[\r\n]', '', 'g'
+            COLUMNS('^(library_id|workflow|phenotype|library_type|assay|quality)$'),
+            '[\r\n]', '', 'g'
         ), ' ')
     FROM library_changes JOIN quarters ON is_last OR cdc_timestamp <= load_datetime
     QUALIFY 1 = row_number() OVER (
@@ -29,5 +30,5 @@ hashed AS (
 SELECT *
 FROM hashed
 SEMI JOIN (
-    SELECT library_hk, min(load_datetime) AS load_datetime FROM hashed GROUP BY library_hk, hash_diff
+    SELECT library_hk, hash_diff, min(load_datetime) AS load_datetime FROM hashed GROUP BY ALL
 ) USING (library_hk, load_datetime)

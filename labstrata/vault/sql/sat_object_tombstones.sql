@@ -1,6 +1,9 @@
 -- Listed objects modified since the last listing that added any, flagged if a later one lacks them.
 WITH RECURSIVE exports AS (
-    SELECT exported_at, max(last_modified_date) AS newest, row_number() OVER (ORDER BY exported_at) n
+    SELECT
+        exported_at,
+        max(last_modified_date) AS newest,
+        row_number() OVER (ORDER BY exported_at) AS n
     FROM portal_objects
     GROUP BY exported_at
 ),
@@ -22,7 +25,9 @@ SELECT DISTINCT
     sha256(concat(bucket, object_key)) AS s3object_hk,
     exported_at AS load_datetime,
     'data_portal_s3object' AS record_source,
-    sha256(to_json([id::TEXT, size_bytes::TEXT, e_tag, last_modified_date::TEXT])::TEXT) AS hash_diff,
+    sha256(to_json([
+        id::TEXT, size_bytes::TEXT, e_tag, last_modified_date::TEXT
+    ])::TEXT) AS hash_diff,
     id, bucket, object_key, size_bytes, e_tag, last_modified_date,
     coalesce(last_absence > exported_at, false)::SMALLINT AS is_deleted
 FROM portal_objects

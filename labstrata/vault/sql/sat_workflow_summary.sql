@@ -2,13 +2,16 @@
 WITH last_states AS (
     SELECT *, min(state_time) OVER (PARTITION BY run_record_id) AS first_time
     FROM workflow_states
-    QUALIFY 1 = row_number() OVER (PARTITION BY run_record_id ORDER BY state_time DESC, state_id DESC)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY run_record_id ORDER BY state_time DESC, state_id DESC
+    )
 ),
 last_comments AS (
     SELECT run_record_id, c.comment_text
     FROM (SELECT run_record_id, unnest(comments) AS c FROM workflow_runs)
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY run_record_id ORDER BY c.created_at DESC, c.comment_id DESC, c.comment_text DESC
+        PARTITION BY run_record_id
+        ORDER BY c.created_at DESC, c.comment_id DESC, c.comment_text DESC
     )
 ),
 managed AS (

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from labstrata.functions.hashing import fingerprint, hash_key, link_key, optional_key
 from labstrata.functions.json_fields import accept_repeated_keys, is_json
-from labstrata.operators.joins import lookup, matching, without
+from labstrata.operators.joins import lookup, matching, salted_lookup, without
 from labstrata.operators.ranking import last_per_key, nulls_first
 from labstrata.operators.rows import union_all, unreadable_rows
-from labstrata.plans.load import Load, after
+from labstrata.operators.snapshots import after
+from labstrata.plans.load import Load
 from labstrata.plans.model import APPEND, INSERT_NEW, MERGE, incremental
 from labstrata.session import materialize
 from labstrata.sources.schemas import text_columns
@@ -112,7 +113,7 @@ def run_states(load: Load, runs: DataFrame, states: DataFrame) -> DataFrame:
     """
     managed = runs.where(IS_MANAGED).drop("landed_at")
     due = load.due_once(states, "state_time", ["state_id"]).select("*", "payload.*")
-    rows = lookup(due, managed, ["run_record_id"])
+    rows = salted_lookup(due, managed, ["run_record_id"], spread_by=["state_id"])
     if load.previous is None:
         rows = union_all([rows, without(managed, due, ["run_record_id"])])
     rows = rows.withColumns(
@@ -167,10 +168,10 @@ def summarize_runs(runs: DataFrame, states: DataFrame, aliases: DataFrame) -> Da
         .drop("portal_run_id")
         .withColumnRenamed("alias_portal_run_id", "portal_run_id")
     )
-    least_trusted_first = {ALIAS_LIST_SOURCE: copies, PORTAL_SOURCE: portal, MANAGER_SOURCE: managed}
+    by_rising_trust = {ALIAS_LIST_SOURCE: copies, PORTAL_SOURCE: portal, MANAGER_SOURCE: managed}
     candidates = union_all(
         rows.selectExpr("*", f"'{source}' AS record_source", f"{trust} AS trust")
-        for trust, (source, rows) in enumerate(least_trusted_first.items())
+        for trust, (source, rows) in enumerate(by_rising_trust.items())
     )
     return last_per_key(candidates, ["portal_run_id"], nulls_first("trust", "run_record_id"))
 

@@ -6,7 +6,6 @@ are never disturbed. A merge writes just the rows that changed; reading lets the
 rows with the same key.
 """
 
-import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -16,7 +15,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from labstrata.operators.contracts import require_columns, require_key
 from labstrata.operators.joins import lookup, without
@@ -87,6 +85,14 @@ class StoredTable:
         rows = self._rows(self._batches)
         return rows if member is None else rows.where(F.col(self.table.split_by) == member)
 
+    def members(self) -> list[str]:
+        """The members of a family that have rows."""
+        if not self.table.split_by:
+            return []
+        folders = self._folder.find(f"batch=*/{self.table.split_by}=*")
+        in_force = tuple(f"{batch.path}/" for batch in self._batches)
+        return sorted({path.rpartition("=")[2] for path in folders if path.startswith(in_force)})
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the table's whole content."""
         self._commit(self._conforming(rows, to_stored=False), FULL, label)
@@ -128,7 +134,7 @@ class StoredTable:
             self._commit(self.read(), FULL, self.last_label)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned batches, which a retention job may remove when readers are done."""
+        """Superseded and abandoned batches, for a retention job to remove when unread."""
         used = {batch.path for batch in self._batches}
         newest = self._batches[-1].number if self._batches else 0
         found = map(Batch.at, self._folder.find("batch=*"))
@@ -138,7 +144,7 @@ class StoredTable:
         require_columns(self.table.name, rows.schema, self.table.schema)
         if to_stored and self._batches:
             recorded = self._folder.read_bytes(f"{self._batches[-1].path}/{MARKER}")
-            require_columns(self.table.name, rows.schema, StructType.fromJson(json.loads(recorded)))
+            require_columns(self.table.name, rows.schema, Table.from_json(recorded).schema)
         declared = self.table.schema.names
         return rows if rows.columns == declared else rows.select(*declared)
 
@@ -154,7 +160,7 @@ class StoredTable:
         if self._check_key and self.table.key:
             at_risk = self._rows(batches) if batch.mode == APPEND else self._scan([batch])
             require_key(self.table.name, at_risk, self.table.key, self.table.nullable_key)
-        self._folder.create(f"{batch.path}/{MARKER}", self.table.schema.json())
+        self._folder.create(f"{batch.path}/{MARKER}", self.table.to_json())
         self._batches = batches
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
@@ -194,3 +200,10 @@ class Warehouse:
     def open(self, table: Table, check_key: bool = False) -> StoredTable:
         """Open a table, whether or not anything is stored for it yet."""
         return StoredTable(self.spark, self.path(table.layer.value, table.name), table, check_key)
+
+    def tables(self) -> list[StoredTable]:
+        """Every stored table, under the declaration that its latest write recorded."""
+        folder = Folder(self.spark, self.root)
+        markers = folder.find(f"*/*/batch=*/{MARKER}")
+        latest = {marker.rpartition("/batch=")[0]: marker for marker in markers}
+        return [self.open(Table.from_json(folder.read_bytes(path))) for path in latest.values()]

@@ -1,13 +1,14 @@
 """The declaration of a table: its layer, columns and key."""
 
-from dataclasses import dataclass
-from enum import Enum
+import json
+from dataclasses import asdict, dataclass
+from enum import StrEnum
 from functools import cached_property
 
 from pyspark.sql.types import StructType
 
 
-class Layer(Enum):
+class Layer(StrEnum):
     """Where a table stands between the sources and the readers; also its top-level folder."""
 
     LANDING = "landing"
@@ -43,3 +44,13 @@ class Table:
     def schema(self) -> StructType:
         """The declared columns; parsing them needs a running Spark session."""
         return StructType.fromDDL(self.ddl)
+
+    def to_json(self) -> str:
+        """The declaration, as it is recorded with every write."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str | bytes) -> "Table":
+        """The inverse of ``to_json``."""
+        fields = json.loads(text)
+        return cls(**{**fields, "layer": Layer(fields["layer"]), "key": tuple(fields["key"])})

@@ -17,7 +17,7 @@ from labstrata.analytics import queries as analytics_queries
 from labstrata.functions.times import as_utc, utc_now
 from labstrata.marts import queries as mart_queries
 from labstrata.marts.groups import group_marts
-from labstrata.operators.contracts import KeyViolation, SchemaDrift
+from labstrata.operators.constraints import KeyViolation, SchemaDrift
 from labstrata.plans import daily
 from labstrata.plans import queries as plan_queries
 from labstrata.plans.build import BuildFailed
@@ -91,7 +91,11 @@ def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     groups = (group_marts(owner, re.sub(r"[^a-z0-9]+", "_", owner.lower())) for owner in args.group)
     more_marts = [*daily.EXTERNAL_MARTS, *(mart for group in groups for mart in group)]
     warehouse, sources = Warehouse(spark, args.warehouse), Sources(spark, args.sources)
-    return daily.build_warehouse(warehouse, sources, history, args.full_refresh, more_marts)
+    refresh = ["*"] if args.full_refresh else args.refresh
+    counts = daily.build_warehouse(warehouse, sources, history, refresh, more_marts)
+    if args.database:
+        daily.register_views(warehouse, args.database)
+    return counts
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -214,8 +218,10 @@ def _parser() -> argparse.ArgumentParser:
     add = command("build", _build, sources, warehouse, result)
     add("--load-time", type=_time, default=utc_now(), help="repeat it to resume a stopped build")
     add("--recorded-history", action="store_true", help="replay the recorded loads instead")
-    add("--full-refresh", action="store_true", help="disregard what is stored")
+    add("--full-refresh", action="store_true", help="rebuild all, even staging, from the sources")
+    add("--refresh", nargs="+", default=[], metavar="TABLE", help="rebuild only these tables")
     add("--group", action="append", default=[], metavar="OWNER", help="add a group's marts")
+    add("--database", help="catalog database for permanent views of the stored public marts")
 
     add = command("ingest", _ingest, warehouse, result)
     add("kind", choices=["usage", "lims", "tracking"])

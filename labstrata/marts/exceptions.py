@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.functions import identifiers as ids
-from labstrata.marts.lims import ID_COLUMNS
+from labstrata.marts.lims import DESCRIPTION_DDL, ID_COLUMNS
 from labstrata.operators.ranking import last_per_key, nulls_first
 from labstrata.operators.rows import list_entries, union_all
 from labstrata.plans.model import rebuilt
-from labstrata.sources.schemas import text_columns
 from labstrata.staging.tracking import TRACKING_ROW, tracked_rows
 from labstrata.vault.hubs import library_hub
-from labstrata.vault.libraries import TRACKING_ATTRIBUTES
 from labstrata.vault.metadata_service import CHANGE_ORDER, current_libraries
 from labstrata.warehouse import Layer, Table
 
@@ -26,7 +24,7 @@ DO_NOT_SEQUENCE = Table(
     "mart_do_not_sequence",
     Layer.MART,
     f"""library_id string, alias_library_id string, sheet_name string, run string, comments string,
-    {text_columns([*ID_COLUMNS, *TRACKING_ATTRIBUTES])}, load_datetime timestamp_ntz""",
+    {DESCRIPTION_DDL}, load_datetime timestamp_ntz""",
     key=("library_id", "alias_library_id"),
     nullable_key=True,
 )
@@ -66,7 +64,7 @@ def do_not_sequence(history: DataFrame) -> DataFrame:
         .where("run RLIKE '(?i)dns' OR comments RLIKE '(?i)dns'")
         .withColumn("alias_library_id", alias)
         .withColumn("library_id", F.coalesce(ids.library_id("alias_library_id"), "library_id"))
-        .withColumnsRenamed({cell: name for name, cell in ID_COLUMNS.items()})
+        .withColumnsRenamed(ID_COLUMNS)
     )
 
 

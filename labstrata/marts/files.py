@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from labstrata.functions import identifiers as ids
 from labstrata.operators.joins import without
 from labstrata.plans.model import rebuilt, view
+from labstrata.session import materialize
 from labstrata.vault.hubs import OBJECT_NAME
 from labstrata.vault.objects import VERSION, live_objects, version_timeline
 from labstrata.warehouse import Layer, Table
@@ -105,11 +106,12 @@ def fastq_history(timeline: DataFrame) -> DataFrame:
     return _under_each_library(files.where("ext2 = 'fastq'"))
 
 
-def _per_run(keys: DataFrame) -> DataFrame:
+def _per_run(objects: DataFrame) -> DataFrame:
+    """The number of non-null keys, and their first output folder, per bucket and workflow run."""
     run = ids.portal_run_id("object_key").alias("portal_run_id")
-    return keys.groupBy("bucket", run).agg(
+    return objects.groupBy("bucket", run).agg(
         F.min(ids.first_match("object_key", OUTPUT_FOLDER)).alias("prefix"),
-        F.expr("count(*) AS key_count"),
+        F.expr("count(object_key) AS key_count"),
     )
 
 
@@ -119,8 +121,12 @@ def output_locations(live: DataFrame, listings: DataFrame) -> DataFrame:
 
     Buckets in which the file service knows nothing live are taken from the last legacy listing.
     """
-    outputs = live.where(live.object_key.rlike(OUTPUT_KEY) & ~live.object_key.rlike(NOT_OUTPUT_KEY))
+    # Other keys are blanked, not dropped, so that the same pass shows which buckets are live.
+    key = live.object_key
+    output_key = F.when(key.rlike(OUTPUT_KEY) & ~key.rlike(NOT_OUTPUT_KEY), key)
+    current = materialize(_per_run(live.withColumn("object_key", output_key)), "outputs")
+
     is_latest = F.col("exported_at") == listings.agg(F.max("exported_at")).scalar()
     listed = listings.where(is_latest).select(*OBJECT_NAME).distinct()
-    rows = _per_run(outputs).unionByName(without(_per_run(listed), live, ["bucket"]))
+    rows = current.where("key_count > 0").union(without(_per_run(listed), current, ["bucket"]))
     return rows.withColumn("cohort_id", ids.cohort_id("prefix"))

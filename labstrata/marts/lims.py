@@ -13,7 +13,7 @@ from labstrata.plans.model import rebuilt, view
 from labstrata.sources.schemas import text_columns
 from labstrata.staging.lims import lims_history
 from labstrata.staging.lists import curated_lists
-from labstrata.vault.effectivity import current_associations, current_ids
+from labstrata.vault.effectivity import current_ids
 from labstrata.vault.libraries import TRACKING_ATTRIBUTES, tracking_attributes
 from labstrata.vault.links import library_sequencing_run_link
 from labstrata.vault.sequencing import finished_runs
@@ -21,16 +21,17 @@ from labstrata.warehouse import Layer, Table
 
 SEQUENCING = ("library_id", "sequencing_run_id")
 
-# The flat table's id columns, and the kind of association that fills each.
+# What readers call each kind of id, in the order of the flat table.
 ID_COLUMNS = {
-    "internal_subject_id": "subject_id",
+    "subject_id": "internal_subject_id",
     "external_subject_id": "external_subject_id",
     "sample_id": "sample_id",
     "external_sample_id": "external_sample_id",
     "experiment_id": "experiment_id",
-    "project_id": "project_name",
-    "owner_id": "project_owner",
+    "project_name": "project_id",
+    "project_owner": "owner_id",
 }
+DESCRIPTION_DDL = text_columns([*ID_COLUMNS.values(), *TRACKING_ATTRIBUTES])
 
 # What the curation team does and does not review.
 UNCURATED_TYPES = ("10X", "BiModal", "exome", "Exome", "MeDIP", "Metagenm", "MethylSeq")
@@ -46,8 +47,7 @@ LIMS = Table(
     "mart_lims",
     Layer.MART,
     f"""library_id string, sequencing_run_id string, sequencing_run_date date,
-    alias_library_id string, {text_columns([*ID_COLUMNS, *TRACKING_ATTRIBUTES])},
-    load_datetime timestamp_ntz""",
+    alias_library_id string, {DESCRIPTION_DDL}, load_datetime timestamp_ntz""",
     key=SEQUENCING,
     nullable_key=True,
 )
@@ -56,7 +56,7 @@ ACCREDITATION = Table(
 )
 
 
-def flatten(sequencings: DataFrame, associations: DataFrame, attributes: DataFrame) -> DataFrame:
+def flatten(sequencings: DataFrame, current: DataFrame, attributes: DataFrame) -> DataFrame:
     """Fold aliases onto their base library and add its current ids and latest attributes.
 
     Where a run carried a library under several ids, the longest alias, which is the latest top-up
@@ -73,16 +73,14 @@ def flatten(sequencings: DataFrame, associations: DataFrame, attributes: DataFra
 
     described = attributes.select("library_id", *TRACKING_ATTRIBUTES, "load_datetime")
     latest = last_per_key(described, ["library_id"], F.col("load_datetime"))
-    libraries = current_ids(associations, **ID_COLUMNS).join(latest, "library_id", "full")
+    libraries = current.withColumnsRenamed(ID_COLUMNS).join(latest, "library_id", "full")
     flat = lookup(winners, libraries.withColumnRenamed("library_id", "original"), ["original"])
     return flat.withColumn("sequencing_run_date", ids.sequencing_run_date("sequencing_run_id"))
 
 
-@rebuilt(
-    LIMS, [library_sequencing_run_link, finished_runs, current_associations, tracking_attributes]
-)
+@rebuilt(LIMS, [library_sequencing_run_link, finished_runs, current_ids, tracking_attributes])
 def flat_libraries(
-    sequencings: DataFrame, runs: DataFrame, associations: DataFrame, attributes: DataFrame
+    sequencings: DataFrame, runs: DataFrame, current: DataFrame, attributes: DataFrame
 ) -> DataFrame:
     """Each library on each sequencing run that did not fail, with current ids and attributes."""
     failed = (
@@ -91,19 +89,16 @@ def flat_libraries(
         .where("NOT usable")
     )
     usable = without(sequencings, failed, ["sequencing_run_id"], unique=True)
-    return flatten(usable, associations, attributes)
+    return flatten(usable, current, attributes)
 
 
-@rebuilt(
-    replace(LIMS, name="mart_external_lims"),
-    [lims_history, current_associations, tracking_attributes],
-)
-def external_libraries(log: DataFrame, associations: DataFrame, attributes: DataFrame) -> DataFrame:
+@rebuilt(replace(LIMS, name="mart_external_lims"), [lims_history, current_ids, tracking_attributes])
+def external_libraries(log: DataFrame, current: DataFrame, attributes: DataFrame) -> DataFrame:
     """Sequencings that the log records under another facility's library id, in the flat shape."""
     external = log.where("external_library_id NOT IN ('', '-') AND library_id <> ''").selectExpr(
         "library_id", "nullif(illumina_id, '') AS sequencing_run_id"
     )
-    return flatten(external, associations, attributes)
+    return flatten(external, current, attributes)
 
 
 @rebuilt(replace(LIMS, name="mart_curation"), [flat_libraries])

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labstrata.marts import exceptions, files, lims, workflows
 from labstrata.marts.groups import DEFAULT_GROUP
-from labstrata.plans.model import Model
 from labstrata.plans.replay import replay
 from labstrata.serving.views import publish
 from labstrata.vault.costs import cost_entries
@@ -13,13 +12,9 @@ from labstrata.vault.sequencing import finished_runs
 from labstrata.vault.workflows import run_summaries
 
 
-def _on_flat_table(spark: SparkSession, source_dir: str, model: Model) -> DataFrame:
-    return replay(spark, source_dir, model, lims.flat_libraries, finished_runs)
-
-
 def mart_lims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each library on each sequencing run that did not fail; published as the view ``lims``."""
-    return publish(_on_flat_table(spark, source_dir, lims.flat_libraries), "lims")
+    return publish(replay(spark, source_dir, lims.flat_libraries, finished_runs), "lims")
 
 
 def mart_external_lims(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,32 +24,33 @@ def mart_external_lims(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_curation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The libraries that the curation team reviews."""
-    return _on_flat_table(spark, source_dir, lims.curation_libraries)
+    return replay(spark, source_dir, lims.curation_libraries, finished_runs)
 
 
 def mart_accreditation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The labelled accreditation cohorts; published as the view ``accreditation``."""
-    return publish(_on_flat_table(spark, source_dir, lims.accreditation_cohorts), "accreditation")
+    cohorts = replay(spark, source_dir, lims.accreditation_cohorts, finished_runs)
+    return publish(cohorts, "accreditation")
 
 
 def mart_accreditation_with_external(spark: SparkSession, source_dir: str) -> DataFrame:
     """The accreditation cohorts together with externally sequenced somatic controls."""
-    return _on_flat_table(spark, source_dir, lims.extended_cohorts)
+    return replay(spark, source_dir, lims.extended_cohorts, finished_runs)
 
 
 def mart_group_lims(spark: SparkSession, source_dir: str) -> DataFrame:
     """The libraries that the default research group owns."""
-    return _on_flat_table(spark, source_dir, DEFAULT_GROUP.libraries)
+    return replay(spark, source_dir, DEFAULT_GROUP.libraries, finished_runs)
 
 
 def mart_group_related_lims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sequencing of the libraries related to the default research group."""
-    return _on_flat_table(spark, source_dir, DEFAULT_GROUP.related)
+    return replay(spark, source_dir, DEFAULT_GROUP.related, finished_runs, lims.flat_libraries)
 
 
 def mart_group_fastq(spark: SparkSession, source_dir: str) -> DataFrame:
     """The live raw read files of the default research group."""
-    return _on_flat_table(spark, source_dir, DEFAULT_GROUP.fastq)
+    return replay(spark, source_dir, DEFAULT_GROUP.fastq, finished_runs)
 
 
 def mart_fastq(spark: SparkSession, source_dir: str) -> DataFrame:

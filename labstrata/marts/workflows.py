@@ -9,7 +9,7 @@ from labstrata.operators.rows import union_all
 from labstrata.plans.model import rebuilt
 from labstrata.staging.sites import SITE
 from labstrata.vault.costs import AMOUNTS_DDL, MONEY, cost_entries, run_usage
-from labstrata.vault.effectivity import current_associations, current_ids
+from labstrata.vault.effectivity import current_ids
 from labstrata.vault.hubs import library_hub
 from labstrata.vault.links import library_workflow_run_link
 from labstrata.vault.workflows import monitored_sites, run_summaries
@@ -103,22 +103,19 @@ def billed_costs(usage: DataFrame, summaries: DataFrame) -> DataFrame:
 
 @rebuilt(
     VARIANT_MONITORING,
-    [monitored_sites, library_workflow_run_link, library_hub, run_summaries, current_associations],
+    [monitored_sites, library_workflow_run_link, library_hub, run_summaries, current_ids],
 )
 def monitored_variants(
     sites: DataFrame,
     links: DataFrame,
     libraries: DataFrame,
     summaries: DataFrame,
-    associations: DataFrame,
+    current: DataFrame,
 ) -> DataFrame:
     """Monitored variant sites with their workflow and the library's subject and experiment."""
     library, analysis = ["library_id"], [*RUN, "library_id"]
-    subjects = current_ids(
-        associations,
-        internal_subject_id="subject_id",
-        external_subject_id="external_subject_id",
-        experiment_id="experiment_id",
+    subjects = current.selectExpr(
+        *library, "subject_id AS internal_subject_id", "external_subject_id", "experiment_id"
     )
     known = libraries.select(*library).join(subjects, library, "left")
     return (

@@ -46,7 +46,7 @@ def asof_join(
     # One row per slice of a hot key, so at most twice the number of cut points.
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
-        sliced.where("_slice IS NOT NULL")
+        sliced.where("_is_cut")
         .groupBy(*keys, "_slice")
         .agg(F.max(F.max("_state")).over(before).alias("_inherited"))
     )

@@ -35,10 +35,11 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], position: str, most: int)
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """Number the slices of each hot key along the ``position`` column, which is unique per key.
+    """Number the slices of each hot key along the ``position`` column.
 
-    Adds ``_slice``, which is null for keys that were not cut, and ``_next_slice_start``, the
-    position of the first row of the key's next slice.
+    Adds ``_is_cut``, ``_slice`` and ``_next_slice_start``, the position of the first row of the
+    key's next slice. Filter on the first only: the optimizer would push a condition on the others
+    through every step of the search, doubling it each time.
     """
     depth = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MOST_CUTS).bit_length()
     cuts = _cut_points(rows, keys, position, 2**depth - 1)
@@ -46,7 +47,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], position: str) -> DataFram
     # The sample's limit bounds the broadcast. The binary search is unrolled so that it stays in
     # generated code, which reads the cut points in place instead of copying them for every row.
     sliced = lookup(rows, F.broadcast(cuts), keys)
-    sliced = sliced.withColumn("_slice", F.expr("if(_cuts IS NULL, NULL, 0)"))
+    sliced = sliced.withColumns({"_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)})
     for step in (2**level for level in reversed(range(depth))):
         passed = f"get(_cuts, _slice + {step - 1}) <= {position}"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))

@@ -11,8 +11,16 @@ from labstrata.operators.joins import lookup
 
 
 def after(rows: DataFrame, column: str, mark: datetime | None) -> DataFrame:
-    """The rows whose ``column`` is later than ``mark``; all rows if there is no mark yet."""
-    return rows if mark is None else rows.where(F.col(column) > instant(mark))
+    """The rows whose ``column`` is later than ``mark``; all rows if there is no mark yet.
+
+    Spark does not skip Parquet row groups by zoneless timestamps. It does skip folders, so where a
+    table is partitioned by ``<column>_date``, the days before the mark are not read at all.
+    """
+    if mark is None:
+        return rows
+    if (day := f"{column}_date") in rows.columns:
+        rows = rows.where(F.col(day) >= instant(mark).cast("date"))
+    return rows.where(F.col(column) > instant(mark))
 
 
 def _newest_per_snapshot(rows: DataFrame, taken: str, time: str) -> list[tuple[datetime, datetime]]:

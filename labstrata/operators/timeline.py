@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labstrata.functions.times import instant
-from labstrata.operators.joins import matching
+from labstrata.operators.joins import salted_lookup
 from labstrata.operators.ranking import nulls_last
 from labstrata.operators.rows import union_all
 from labstrata.operators.slicing import with_slices
@@ -56,7 +56,8 @@ def extend_timeline(
     key_hash = F.xxhash64(*keys).alias("_key")
     touched = materialize(new.select(key_hash).distinct(), "touched-keys")
     revisited = (
-        matching(stored.select("*", key_hash), touched, ["_key"], unique=True)
+        stored.select("*", key_hash)
+        .transform(salted_lookup, touched, ["_key"], ["effective_from", *ties], "left_semi")
         .drop("_key")
         .withColumnsRenamed({"effective_to": "_was_until", "is_current": "_was_current"})
     )

@@ -1,6 +1,7 @@
 """The scheduled build of the whole warehouse: lists, staging, vault and marts, then the views."""
 
 from collections.abc import Iterable, Sequence
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from labstrata.operators.rows import literal_rows, union_all
 from labstrata.plans.build import Build
 from labstrata.plans.history import LoadHistory
 from labstrata.plans.model import Model, with_reports
-from labstrata.serving.views import publish, rows_of
+from labstrata.serving.views import publish, register, rows_of
 from labstrata.sources.tables import Sources
 from labstrata.staging.lims import lims_history
 from labstrata.staging.lists import curated_lists
@@ -108,19 +109,19 @@ def build_warehouse(
     warehouse: Warehouse,
     sources: Sources,
     history: LoadHistory,
-    full_refresh: bool = False,
+    refresh: Sequence[str] = (),
     more_marts: Sequence[Model] = (),
 ) -> DataFrame:
     """Bring the warehouse up to ``history.present`` and return each table's number of rows.
 
-    The same call makes the first build, an incremental one and, with ``full_refresh``, one that
-    disregards what is stored. Loads that a table already has are not repeated. If a table fails,
-    those that do not depend on it finish that load, then ``BuildFailed`` is raised and no view is
-    published.
+    The same call makes the first build and every later one; loads that a table already has are not
+    repeated. Tables whose names match a pattern in ``refresh``, such as ``"*"``, are rebuilt as if
+    nothing were stored. If a table fails, those that do not depend on it finish that load, then
+    ``BuildFailed`` is raised and no view is published.
     """
     listed = [*CORE, *more_marts, *(model for model in LEGACY if sources.has(*model.inputs))]
     models = with_reports([*listed, *SUPPORTING])
-    stale = set(models) if full_refresh else set()
+    stale = {model for model in models if any(fnmatch(model.name, name) for name in refresh)}
     runs = [
         (time, with_reports(model for model in models if model.name in names))
         for time, names in sorted(history.earlier.items())
@@ -143,6 +144,13 @@ def publish_views(warehouse: Warehouse) -> None:
         publish(rows_of(warehouse, mart), name)
 
 
+def register_views(warehouse: Warehouse, database: str) -> None:
+    """Put the stored public marts into a catalog database, for all who share the metastore."""
+    for name, mart in PUBLIC_VIEWS.items():
+        if mart.write:
+            register(warehouse.open(mart.table), database, name)
+
+
 def row_counts(build: Build, models: Iterable[Model]) -> DataFrame:
     """The number of rows that can be read back from each table or view, in a single job."""
     labels = {model: (model.name, model.table.layer.value) for model in models}

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labstrata.operators.contracts import SchemaDrift
+from labstrata.operators.constraints import SchemaDrift
 from labstrata.operators.rows import union_all
 from labstrata.warehouse import StoredTable
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labstrata.operators.contracts import ForeignKey, key_profile, orphans
+from labstrata.operators.constraints import ForeignKey, key_profile, orphans
 from labstrata.operators.rows import list_entries, union_all
 from labstrata.quality.lateness import missed_rows
 from labstrata.quality.reconciliation import reconcile_states

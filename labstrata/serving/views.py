@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from labstrata.plans.model import Model
-from labstrata.warehouse import Warehouse
+from labstrata.warehouse import StoredTable, Warehouse
 
 
 def publish(rows: DataFrame, name: str) -> DataFrame:
@@ -15,6 +15,11 @@ def publish(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def register(stored: StoredTable, database: str, name: str) -> None:
+    """Point a permanent view in the session's catalog at a table's present rows."""
+    stored.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {stored.as_sql()}")
+
+
 def rows_of(warehouse: Warehouse, model: Model) -> DataFrame:
     """A built table's rows, or a view's rows over built tables; the sources are not needed."""
     if model.write:

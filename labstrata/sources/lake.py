@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from labstrata.operators.contracts import SchemaDrift
+from labstrata.operators.constraints import SchemaDrift
 from labstrata.session import shuffle_partitions
 from labstrata.warehouse.files import Folder
 

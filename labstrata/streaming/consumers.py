@@ -10,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labstrata.functions.json_fields import json_field, object_size, parse_verbatim, staging_text
 from labstrata.functions.times import instant, utc_now
-from labstrata.session import run_concurrently
 from labstrata.sources.schemas import SOURCES, text_columns
 from labstrata.staging.sites import STAGED_SITES, report_order, site_reports
 from labstrata.streaming import routes
-from labstrata.streaming.jobs import Sink, Streams, append_once, insert_unseen, merge_winners
+from labstrata.streaming.jobs import Sink, Streams, insert_unseen, merge_winners, split_rejects
 from labstrata.warehouse import Layer, Table
 
 
@@ -56,14 +55,10 @@ def _consume(
     """Pass a route's accepted events to ``land`` and its rejected ones to its dead letters."""
     dead_letters = streams.warehouse.open(dead_letter_table(f"dead_letters_{route.name}"))
 
-    def sink(batch: DataFrame, label: str) -> None:
-        accepted = batch.where("reason IS NULL").select("event_id", "event_time", "detail")
-        run_concurrently(
-            batch.sparkSession,
-            lambda: land(accepted.distinct(), label),
-            lambda: append_once(dead_letters, batch.where("reason IS NOT NULL"), label),
-        )
+    def accept(rows: DataFrame, label: str) -> None:
+        land(rows.select("event_id", "event_time", "detail").distinct(), label)
 
+    sink = split_rejects(accept, dead_letters)
     return streams.start(routes.classify(events.where(route.condition)), route.name, sink)
 
 
@@ -79,7 +74,7 @@ class Consumer:
     def table(self) -> Table:
         """The route's staging table."""
         ddl = f"""event_id string, event_time timestamp_ntz, {text_columns(self.fields)},
-            load_datetime timestamp_ntz, record_source string"""
+            load_datetime timestamp_ntz, record_source string, event_date date"""
         return Table(self.route.name, Layer.EVENTS, ddl, key=("event_id",))
 
     def flatten(self, events: DataFrame) -> DataFrame:
@@ -88,6 +83,7 @@ class Consumer:
             **{name: field.column() for name, field in self.fields.items()},
             "load_datetime": instant(utc_now()),
             "record_source": F.lit(self.route.record_source + self.source_suffix),
+            "event_date": F.expr("CAST(event_time AS date)"),
         }
         parsed = events.withColumn("_verbatim", parse_verbatim("detail"))
         return parsed.withColumns(columns).selectExpr(*self.table.schema.names)
@@ -97,7 +93,7 @@ class Consumer:
         target = streams.warehouse.open(self.table)
 
         def land(accepted: DataFrame, label: str) -> None:
-            insert_unseen(target, self.flatten(accepted), label)
+            insert_unseen(target, self.flatten(accepted), label, "event_date")
 
         return _consume(streams, events, self.route, land)
 

@@ -23,7 +23,8 @@ def _drain(spark: SparkSession, source_dir: str, source: str, job: Job) -> Wareh
 
 
 def _landed(spark: SparkSession, source_dir: str, consumer: consumers.Consumer) -> DataFrame:
-    return _drain(spark, source_dir, "bus_events", consumer.start).open(consumer.table).read()
+    warehouse = _drain(spark, source_dir, "bus_events", consumer.start)
+    return warehouse.open(consumer.table).read().drop("event_date")
 
 
 def stream_workflow_states(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labstrata.operators.rows import union_all
-from labstrata.session import run_concurrently
 from labstrata.sources.schemas import SOURCES
 from labstrata.streaming.consumers import dead_letter_table
-from labstrata.streaming.jobs import Streams, append_once
+from labstrata.streaming.jobs import Streams, append_once, split_rejects
 from labstrata.streaming.routes import classify
 from labstrata.warehouse import Layer, Table, Warehouse
 
@@ -31,15 +30,10 @@ def route_events(streams: Streams, events: DataFrame) -> StreamingQuery:
     """File each delivery under its route, as unrouted, or as a dead letter with the reason."""
     routed, dead_letters = map(streams.warehouse.open, (ROUTED_EVENTS, DEAD_LETTERS))
 
-    def sink(batch: DataFrame, label: str) -> None:
-        passed = batch.where("reason IS NULL").drop("reason").fillna(UNROUTED, ["route"])
-        run_concurrently(
-            batch.sparkSession,
-            lambda: append_once(routed, passed, label),
-            lambda: append_once(dead_letters, batch.where("reason IS NOT NULL"), label),
-        )
+    def accept(rows: DataFrame, label: str) -> None:
+        append_once(routed, rows.fillna(UNROUTED, ["route"]), label)
 
-    return streams.start(classify(events), "routing", sink)
+    return streams.start(classify(events), "routing", split_rejects(accept, dead_letters))
 
 
 def event_outcomes(warehouse: Warehouse) -> DataFrame:

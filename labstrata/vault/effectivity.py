@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from labstrata.functions.hashing import fingerprint, hash_key, link_key
 from labstrata.operators.joins import lookup
-from labstrata.operators.ranking import last_per_key, nulls_first
 from labstrata.operators.rows import union_all, unpivot_ids
 from labstrata.operators.timeline import extend_timeline
 from labstrata.plans.load import Load
@@ -20,7 +19,7 @@ from labstrata.session import materialize
 from labstrata.sources.schemas import text_columns
 from labstrata.staging.lims import lims_history
 from labstrata.staging.tracking import tracked_ids, tracked_rows
-from labstrata.vault.hubs import LIMS_ENTITIES
+from labstrata.vault.hubs import ENTITIES
 from labstrata.vault.metadata_service import IS_EXTERNAL, library_entities
 from labstrata.vault.shapes import LAB
 from labstrata.warehouse import Layer, Table
@@ -28,7 +27,7 @@ from labstrata.warehouse import Layer, Table
 SERVICE_SOURCE = "metadata_manager_historicallibrary"
 SPECIMEN_ENTITIES = ("sample_id", "external_sample_id", "external_subject_id")
 SHEET_ONLY_ENTITIES = ("subject_id", "project_owner")
-EVIDENCE = ("entity", "library_id", "entity_id", "effective_from", "record_source")
+PAIR = ("entity", "library_id", "entity_id")
 
 SHEETS = [tracked_rows, lims_history]
 ALL_SOURCES = [*SHEETS, "library_changes", "metadata_records"]
@@ -48,10 +47,10 @@ PROJECT_TIMELINE = _timeline(
 EXPERIMENT_TIMELINE = _timeline(
     "effectivity_experiment", ["library_id", "experiment_id"], "library_experiment_hk"
 )
-SPECIMEN_TIMELINES = _timeline("effectivity_specimen", EVIDENCE[:3], "link_hk", "entity")
-SUBJECT_OWNER_TIMELINES = _timeline("effectivity_subject_owner", EVIDENCE[:3], "link_hk", "entity")
-CURRENT_ASSOCIATIONS = Table(
-    "current_associations", Layer.VAULT, text_columns(EVIDENCE[:3]), key=EVIDENCE[:2]
+SPECIMEN_TIMELINES = _timeline("effectivity_specimen", PAIR, "link_hk", "entity")
+SUBJECT_OWNER_TIMELINES = _timeline("effectivity_subject_owner", PAIR, "link_hk", "entity")
+CURRENT_IDS = Table(
+    "current_ids", Layer.VAULT, text_columns(["library_id", *ENTITIES]), key=("library_id",)
 )
 
 
@@ -61,21 +60,20 @@ def _sheet_evidence(entities: Sequence[str], *sheets: DataFrame) -> DataFrame:
     return unpivot_ids(rows, entities, *kept).withColumnRenamed("load_datetime", "effective_from")
 
 
-def _evidence(
-    entities: Sequence[str],
-    tracking: DataFrame,
-    lims: DataFrame,
-    changes: DataFrame,
-    records: DataFrame,
-) -> DataFrame:
-    """Mentions in the sheets and the metadata service, whose padded external ids are ignored."""
-    from_service = (
+def _service_evidence(changes: DataFrame, records: DataFrame) -> DataFrame:
+    """Mentions in the metadata service, but for external ids that are padded."""
+    return (
         library_entities(changes, records, "cdc_timestamp")
-        .where(F.col("entity").isin(*entities))
         .where(f"NOT {IS_EXTERNAL} OR entity_id = trim(entity_id)")
         .withColumnRenamed("cdc_timestamp", "effective_from")
         .withColumn("record_source", F.lit(SERVICE_SOURCE))
     )
+
+
+def _evidence(
+    entities: Sequence[str], tracking: DataFrame, lims: DataFrame, *service: DataFrame
+) -> DataFrame:
+    from_service = _service_evidence(*service).where(F.col("entity").isin(*entities))
     return union_all([_sheet_evidence(entities, tracking, lims), from_service])
 
 
@@ -86,7 +84,7 @@ def _experiment_evidence(tracking: DataFrame) -> DataFrame:
     pairs = named.where("library_id <> ''").selectExpr(
         "'experiment_id' AS entity", "library_id", "entity_id", f"'{LAB}' AS record_source"
     )
-    return lookup(pairs, starts, ["entity_id"])
+    return lookup(pairs.distinct(), starts, ["entity_id"])
 
 
 def _extend(
@@ -137,36 +135,42 @@ def experiment_timeline(load: Load, tracking: DataFrame) -> DataFrame:
     return rows.withColumn("hash_diff", hash_key("library_id", "experiment_id"))
 
 
-@view(CURRENT_ASSOCIATIONS, ALL_SOURCES)
-def _latest_evidence(tracking: DataFrame, *others: DataFrame) -> DataFrame:
-    evidence = [_evidence(LIMS_ENTITIES, tracking, *others), _experiment_evidence(tracking)]
-    order = nulls_first("effective_from", "record_source", "entity_id")
-    return last_per_key(union_all(evidence), CURRENT_ASSOCIATIONS.key, order)
+def _in_own_columns(evidence: DataFrame) -> DataFrame:
+    """Move each ``entity_id`` to the column named after its entity, as it stands in the sheets."""
+    cells = (f"if(entity = '{name}', entity_id, NULL) AS {name}" for name in ENTITIES)
+    return evidence.selectExpr("*", *cells)
+
+
+def _latest_ids(mentions: DataFrame) -> DataFrame:
+    latest = (
+        f"max(struct(effective_from, record_source, {name})) FILTER (WHERE {name} <> '').{name}"
+        for name in ENTITIES
+    )
+    per_library = mentions.where("library_id <> ''").groupBy("library_id")
+    return per_library.agg(*map(F.expr, latest)).toDF("library_id", *ENTITIES)
+
+
+@view(CURRENT_IDS, ALL_SOURCES)
+def _latest_mentions(tracking: DataFrame, lims: DataFrame, *service: DataFrame) -> DataFrame:
+    cells = [name for name in ENTITIES if name != "experiment_id"]
+    in_sheets = (
+        sheet.selectExpr("library_id", "load_datetime AS effective_from", "record_source", *cells)
+        for sheet in (tracking, lims)
+    )
+    others = union_all([_service_evidence(*service), _experiment_evidence(tracking)])
+    return _latest_ids(union_all([*in_sheets, _in_own_columns(others)]))
 
 
 @view(
-    CURRENT_ASSOCIATIONS,
+    CURRENT_IDS,
     [project_timeline, experiment_timeline, specimen_timelines, subject_owner_timelines],
-    shortcut=_latest_evidence,
+    shortcut=_latest_mentions,
 )
-def current_associations(
-    projects: DataFrame, experiments: DataFrame, *rest: DataFrame
-) -> DataFrame:
-    """The current row of all seven timelines: a library's one id of each kind."""
+def current_ids(projects: DataFrame, experiments: DataFrame, *families: DataFrame) -> DataFrame:
+    """One row per library with its current id in each of the seven timelines."""
     timelines = [
-        projects.selectExpr("*", "'project_name' AS entity", "project_id AS entity_id"),
-        experiments.selectExpr("*", "'experiment_id' AS entity", "experiment_id AS entity_id"),
-        *rest,
+        projects.withColumnRenamed("project_id", "project_name"),
+        experiments,
+        *map(_in_own_columns, families),
     ]
-    return union_all(timelines).where("is_current = 1")
-
-
-def current_ids(associations: DataFrame, **columns: str) -> DataFrame:
-    """One row per library with its current ids; ``columns`` maps each new column to its entity."""
-    wanted = associations.where(F.col("entity").isin(*columns.values()))
-    return wanted.groupBy("library_id").agg(
-        *(
-            F.expr(f"max(entity_id) FILTER (WHERE entity = '{entity}') AS {name}")
-            for name, entity in columns.items()
-        )
-    )
+    return _latest_ids(union_all(timelines).where("is_current = 1"))

@@ -9,19 +9,12 @@ from labstrata.plans.load import Load
 from labstrata.plans.model import INSERT_NEW, incremental, merge_updating
 from labstrata.staging.lists import curated_lists
 from labstrata.staging.sheet_ids import logged_runs, sheet_ids
+from labstrata.staging.tracking import TRACKING_IDS
 from labstrata.vault.metadata_service import entity_ids
 from labstrata.vault.shapes import LAB, OBJECT_STORE, WORKFLOW_SYSTEMS, hub
 
-# The kinds of id, other than the library, that each sheet has a column for.
-LIMS_ENTITIES = (
-    "sample_id",
-    "external_sample_id",
-    "subject_id",
-    "external_subject_id",
-    "project_name",
-    "project_owner",
-)
-TRACKING_ENTITIES = (*LIMS_ENTITIES, "experiment_id")
+# The seven kinds of id that belong to a library, named after their columns in the sheets.
+ENTITIES = tuple(name for name in TRACKING_IDS if name != "library_id")
 OBJECT_NAME = ("bucket", "object_key")
 
 LIBRARY_HUB = hub("hub_library", ["library_hk", "library_id"], ["library_id"])
@@ -59,7 +52,7 @@ def library_hub(load: Load, *sources: DataFrame) -> DataFrame:
 @incremental(ENTITY_HUBS, INSERT_NEW, [sheet_ids, "metadata_records"])
 def entity_hubs(load: Load, sheets: DataFrame, records: DataFrame) -> DataFrame:
     """The seven hubs of samples, subjects, projects, owners and experiments, loaded in one pass."""
-    seen = [unpivot_ids(sheets, TRACKING_ENTITIES), entity_ids(records)]
+    seen = [unpivot_ids(sheets, ENTITIES), entity_ids(records)]
     return hub_rows(load, seen, "entity_hk", LAB)
 
 

@@ -6,7 +6,7 @@ trim ids that hubs keep as they are, and tables with different marks miss differ
 
 from pyspark.sql import DataFrame
 
-from labstrata.operators.contracts import ForeignKey, orphans
+from labstrata.operators.constraints import ForeignKey, orphans
 from labstrata.plans.model import rebuilt
 from labstrata.vault import (
     costs,

@@ -8,7 +8,7 @@ from labstrata.operators.rows import list_entries, union_all, unpivot_ids
 from labstrata.plans.load import Load
 from labstrata.plans.model import INSERT_NEW, MERGE, incremental
 from labstrata.staging.sheet_ids import logged_runs, sheet_ids
-from labstrata.vault.hubs import TRACKING_ENTITIES
+from labstrata.vault.hubs import ENTITIES
 from labstrata.vault.metadata_service import IS_EXTERNAL, library_entities, linked_ids
 from labstrata.vault.shapes import LAB, WORKFLOW_SYSTEMS, link
 
@@ -57,7 +57,7 @@ def library_entity_links(
     from_service = library_entities(changes, records).withColumn(
         "entity_id", F.expr(f"if({IS_EXTERNAL}, trim(entity_id), entity_id)")
     )
-    in_sheets = unpivot_ids(sheets.where("library_id <> ''"), TRACKING_ENTITIES, "library_id")
+    in_sheets = unpivot_ids(sheets.where("library_id <> ''"), ENTITIES, "library_id")
     pairs = union_all([in_sheets, from_service])
     return link_rows(load, pairs, "link_hk", LAB, entity_hk="entity_id", library_hk="library_id")
 

@@ -7,7 +7,7 @@ from labstrata.functions import identifiers as ids
 from labstrata.functions.hashing import fingerprint, hash_key
 from labstrata.operators.ranking import last_per_key, nulls_last
 from labstrata.operators.rows import union_all
-from labstrata.operators.snapshots import track_snapshots
+from labstrata.operators.snapshots import after, track_snapshots
 from labstrata.operators.timeline import extend_timeline
 from labstrata.plans.load import Load
 from labstrata.plans.model import APPEND, INSERT_NEW, MERGE, incremental, merge_updating, view
@@ -38,7 +38,7 @@ EVENT_HISTORY = satellite(
     number_duplicate_events bigint, attributes string, deleted_date timestamp_ntz,
     deleted_sequencer string, number_reordered bigint, ingest_id string, is_current_state boolean,
     reason string, archive_status string, is_accessible boolean""",
-    key=["s3_object_id", "load_datetime"],
+    key=["s3_object_id"],
 )
 VERSION_TIMELINE = satellite(
     "sat_object_versions",
@@ -122,14 +122,15 @@ def live_objects(timeline: DataFrame) -> DataFrame:
 @incremental(LEGACY_LISTING, MERGE, ["portal_objects"])
 def legacy_listing(load: Load, listings: DataFrame) -> DataFrame:
     """Objects in the legacy portal's listings, flagged once a later listing lacks their id."""
-    described = _keyed(listings).withColumns(
+    mark = load.greatest()
+    described = _keyed(after(listings, "exported_at", mark)).withColumns(
         {
             "hash_diff": fingerprint("id", "size_bytes", "e_tag", "last_modified_date"),
             "record_source": F.lit("data_portal_s3object"),
         }
     )
     snapshots = described.withColumnRenamed("exported_at", "load_datetime")
-    return track_snapshots(load.stored, load.greatest(), snapshots, "id", "last_modified_date")
+    return track_snapshots(load.stored, mark, snapshots, "id", "last_modified_date")
 
 
 def _unmined(load: Load, hub: DataFrame, events: DataFrame, listings: DataFrame) -> DataFrame:

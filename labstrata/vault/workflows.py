@@ -30,7 +30,7 @@ PORTAL_RUNS = satellite(
     """run_record_id string, workflow_name string, run_name string, execution_id string,
     workflow_version string, started_at timestamp_ntz, ended_at timestamp_ntz, end_status string,
     input_json string, output_json string""",
-    key=["run_record_id", "load_datetime"],
+    key=["run_record_id"],
 )
 INVALID_PORTAL_JSON = Table(
     "invalid_portal_json",

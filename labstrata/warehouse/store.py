@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labstrata.operators.contracts import require_columns, require_key
-from labstrata.operators.joins import lookup, without
+from labstrata.operators.constraints import require_columns, require_key
+from labstrata.operators.joins import lookup, matching, without
 from labstrata.operators.ranking import last_per_key
 from labstrata.warehouse.files import Folder
 from labstrata.warehouse.table import Table
@@ -25,10 +25,15 @@ from labstrata.warehouse.table import Table
 MARKER = "_COMMITTED"
 FULL, APPEND, MERGE = "full", "append", "merge"
 
-# Merged rows are folded into a new full batch once there are this many batches of them and they
-# have grown to this share of the table, which keeps both reading and rewriting cheap.
+# A table is rewritten as one batch when its merged rows have grown to a share of it, which is
+# looked at every few merges, and in any case before its folders become too many to list quickly.
 FOLD_AFTER_BATCHES = 8
 FOLD_AFTER_SHARE = 0.2
+MOST_BATCHES = 1000
+
+
+class ConcurrentWrite(RuntimeError):
+    """Someone else has written to a table since it was opened."""
 
 
 class Batch(NamedTuple):
@@ -85,6 +90,12 @@ class StoredTable:
         rows = self._rows(self._batches)
         return rows if member is None else rows.where(F.col(self.table.split_by) == member)
 
+    def as_sql(self) -> str:
+        """A query for the present rows that any session can run; the table must be one batch."""
+        if len(self._batches) != 1:
+            raise ValueError(f"{self.table.name} is not a single batch; build or compact it first")
+        return f"SELECT {', '.join(self.table.schema.names)} FROM parquet.`{self._batches[0].path}`"
+
     def members(self) -> list[str]:
         """The members of a family that have rows."""
         if not self.table.split_by:
@@ -125,8 +136,6 @@ class StoredTable:
                 .select(*rows.columns)
             )
         self._commit(rows, MERGE, label)
-        if self._merges_piled_up():
-            self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as one batch; its rows and its last label stay the same."""
@@ -154,14 +163,24 @@ class StoredTable:
         number = self._batches[-1].number + 1 if self._batches else 1
         name = f"{number:09d}_{mode if self._batches else FULL}_{uuid.uuid4().hex[:8]}_{label}"
         batch = Batch.at(self._folder.qualified(f"batch={name}"))
-        rows.write.parquet(batch.path, partitionBy=self.table.split_by)
-
-        batches = _in_force([*self._batches, batch])
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(batch.path, partitionBy=self.table.split_by)
         if self._check_key and self.table.key:
-            at_risk = self._rows(batches) if batch.mode == APPEND else self._scan([batch])
-            require_key(self.table.name, at_risk, self.table.key, self.table.nullable_key)
+            self._require_key(batch)
+        if self._folder.find(f"batch={number:09d}_*/{MARKER}"):
+            raise ConcurrentWrite(f"{self.table.name} has another writer; this write is void")
         self._folder.create(f"{batch.path}/{MARKER}", self.table.to_json())
-        self._batches = batches
+        self._batches = _in_force([*self._batches, batch])
+        if len(self._batches) >= MOST_BATCHES or self._merges_piled_up():
+            self.compact()
+
+    def _require_key(self, batch: Batch) -> None:
+        """Check the batch's own rows and, if it appends, the stored rows that share their keys."""
+        key = self.table.key
+        keys = self._scan([batch]).select(*key)
+        if batch.mode == APPEND:
+            keys = keys.union(matching(self.read().select(*key), keys, key, unique=True))
+        require_key(self.table.name, keys, key, self.table.nullable_key)
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.table.ddl}, batch string")

@@ -10,8 +10,11 @@ from labstrata.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_sources
 
-# Many tiny jobs never repay the JVM's optimizing compiler.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+# The tests run thousands of tiny jobs side by side, which the optimizing compiler only slows down.
+QUICK_START = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")

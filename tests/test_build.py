@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from labstrata.operators.contracts import KeyViolation, SchemaDrift
+from labstrata.operators.constraints import KeyViolation, SchemaDrift
 from labstrata.plans.build import Build, BuildFailed
 from labstrata.plans.model import APPEND, incremental, rebuilt, view
 from labstrata.sources.tables import Sources

@@ -33,7 +33,7 @@ def home(spark, tmp_path_factory):
         export = write_export(home / f"{day}.csv", LOG_HEADERS, row)
         assert main(["ingest", "lims", export, f"--exported-at={day}T13:10", warehouse]) == 0
         options = [f"--load-time={day}T13:40", "--group=New Group", warehouse, sources]
-        assert main(["build", *options]) == 0
+        assert main(["build", "--database=default", *options]) == 0
     return home
 
 
@@ -59,6 +59,10 @@ def test_build_takes_what_the_stream_staged_once(result):
     assert result("sql", statement) == {7: 1}
 
 
+def test_permanent_views_follow_the_latest_build(spark, home):
+    assert spark.newSession().table("default.lims").count() == 2
+
+
 def test_request(result):
     [row] = result("request", "lims", '{"alias_library_id": {"isNull": false}}')
     assert row[:2] == ("L2400002", RUN)

@@ -10,7 +10,7 @@ from labstrata.plans.history import RECORDED_HISTORY
 from labstrata.serving.views import readers, rows_of
 from labstrata.sources.tables import Sources
 from labstrata.specs import spec
-from labstrata.vault.hubs import TRACKING_ENTITIES, entity_hubs
+from labstrata.vault.hubs import ENTITIES, entity_hubs
 from labstrata.vault.integrity import VAULT_ORPHANS
 from labstrata.warehouse import Warehouse
 from tests.support import assert_matches_sql, run_sql, values
@@ -67,7 +67,7 @@ def test_views_are_not_stored(built):
 
 def test_each_member_of_a_family_is_a_table_of_its_own(built):
     tables = readers(built, [])
-    for entity in TRACKING_ENTITIES:
+    for entity in ENTITIES:
         assert set(values(tables[f"{entity_hubs.name}__{entity}"](), "entity")) == {entity}
 
 

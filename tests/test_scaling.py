@@ -10,10 +10,11 @@ from labstrata.operators.joins import lookup, matching, salted_lookup, without
 from labstrata.operators.timeline import with_validity
 from labstrata.plans.build import Build
 from labstrata.plans.replay import with_shortcuts
+from labstrata.sources.schemas import SOURCES
 from labstrata.sources.tables import Sources
 from labstrata.vault.hubs import library_hub
 from labstrata.vault.objects import version_timeline
-from tests.support import at, settings, values
+from tests.support import at, frame, settings, values
 
 # Makes a few hundred thousand rows look to Spark like too much for a broadcast or for one task.
 AS_IF_LARGE = {
@@ -90,6 +91,23 @@ def test_hub_reads_only_the_columns_that_it_needs(build, plan_of):
     assert set(re.findall(r"(\w+):", read)) == {"library_id", "run_date", "exported_at"}
 
 
+def test_later_load_skips_the_earlier_days_of_a_partitioned_source(spark, warehouse, tmp_path):
+    sources, folder = Sources(spark, str(tmp_path)), tmp_path / "object_events.parquet"
+
+    def land_and_load(day):
+        event = {"s3_object_id": day, "event_time": at(day), "landed_at": at(day)}
+        rows = frame(spark, SOURCES["object_events"].ddl, [event])
+        rows.write.parquet(f"{folder}/landed_at_date={day}")
+        Build(warehouse, sources, at(day)).run([version_timeline])
+
+    land_and_load("2025-01-01")
+    land_and_load("2025-01-02")
+    # A deliberately unreadable file, made up for the test: reading its day would fail the load.
+    (folder / "landed_at_date=2025-01-01" / "broken.parquet").write_text("not Parquet")
+    land_and_load("2025-01-03")
+    assert values(warehouse.open(version_timeline.table).read(), "is_current") == {0: 2, 1: 1}
+
+
 def test_file_mart_over_the_stored_timeline_is_a_filtered_scan(build, plan_of):
     build.run([version_timeline])
     plan = plan_of(build.read(fastq_files))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from labstrata.operators.contracts import KeyViolation, SchemaDrift
+from labstrata.operators.constraints import KeyViolation, SchemaDrift
 from labstrata.sources import sheets
 from labstrata.sources.archive import archive_contents, read_archive
 from labstrata.sources.csv_files import BadExport, csv_reader, write_csv

@@ -6,12 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from labstrata.operators.contracts import KeyViolation, SchemaDrift
+from labstrata.operators.constraints import KeyViolation, SchemaDrift
 from labstrata.quality.drift import offer_batches
 from labstrata.session import scratch_path
 from labstrata.warehouse import Layer, Table
 from labstrata.warehouse.files import Folder
-from labstrata.warehouse.store import FOLD_AFTER_BATCHES
+from labstrata.warehouse.store import FOLD_AFTER_BATCHES, ConcurrentWrite
 from tests.support import frame, values
 
 THINGS = Table("things", Layer.VAULT, "id int, colour string, size int", ("id",), nullable_key=True)
@@ -73,6 +73,14 @@ def test_stop_before_the_commit_changes_nothing(warehouse, things, monkeypatch):
     assert len(table.unused_folders()) == 1
 
 
+def test_writer_that_was_overtaken_fails_instead_of_losing_rows(warehouse, things):
+    slow, quick = warehouse.open(THINGS), warehouse.open(THINGS)
+    quick.append(things((1, "red", 1)))
+    with pytest.raises(ConcurrentWrite):
+        slow.append(things((2, "blue", 2)))
+    assert values(warehouse.open(THINGS).read(), "id") == {1: 1}
+
+
 def test_piled_up_merges_are_folded(warehouse, things):
     table = warehouse.open(THINGS)
     for size in range(FOLD_AFTER_BATCHES + 1):

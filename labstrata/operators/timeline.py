@@ -37,7 +37,27 @@ def with_validity(rows: DataFrame, keys: Sequence[str], ties: Sequence[str]) ->
                 "is_current": is_last.cast("smallint"),
             }
         )
-        .drop("_position", "_slice", "_next_slice_start", "_next")
+        .drop("_position", "_is_cut", "_slice", "_next_slice_start", "_next")
+    )
+
+
+def _still_open(
+    stored: DataFrame, new: DataFrame, keys: Sequence[str], ties: Sequence[str]
+) -> DataFrame:
+    """For each key with new rows, the stored rows that had not ended before the first of them.
+
+    So a key with a long history that gains rows at its end brings back only that end.
+    """
+    # Written out, the hashes have a known size, so Spark can see when a broadcast spares it the
+    # shuffle of the stored table. A collision merely revisits some rows in vain.
+    key_hash = F.xxhash64(*keys).alias("_key")
+    touched = new.groupBy(key_hash).agg(F.expr("min(effective_from) AS _since"))
+    touched = materialize(touched, "touched-keys")
+    return (
+        stored.select("*", key_hash)
+        .transform(salted_lookup, touched, ["_key"], ["effective_from", *ties], "inner")
+        .where("is_current = 1 OR effective_to IS NULL OR effective_to >= _since")
+        .drop("_key", "_since")
     )
 
 
@@ -51,15 +71,8 @@ def extend_timeline(
     """
     if stored is None:
         return with_validity(new, keys, ties)
-    # Written out, the hashes have a known size, so Spark can see when a broadcast spares it the
-    # shuffle of the stored table. A collision merely revisits a key in vain.
-    key_hash = F.xxhash64(*keys).alias("_key")
-    touched = materialize(new.select(key_hash).distinct(), "touched-keys")
-    revisited = (
-        stored.select("*", key_hash)
-        .transform(salted_lookup, touched, ["_key"], ["effective_from", *ties], "left_semi")
-        .drop("_key")
-        .withColumnsRenamed({"effective_to": "_was_until", "is_current": "_was_current"})
+    revisited = _still_open(stored, new, keys, ties).withColumnsRenamed(
+        {"effective_to": "_was_until", "is_current": "_was_current"}
     )
     return (
         with_validity(union_all([revisited, new]), keys, ties)

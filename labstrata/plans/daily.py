@@ -18,7 +18,7 @@ from labstrata.serving.views import publish, register, rows_of
 from labstrata.sources.tables import Sources
 from labstrata.staging.lims import lims_history
 from labstrata.staging.lists import curated_lists
-from labstrata.staging.tracking import tracking_history
+from labstrata.staging.tracking import blank_rows, tracking_history
 from labstrata.staging.usage import usage_history
 from labstrata.vault import (
     costs,
@@ -91,7 +91,7 @@ MARTS = {
     **dict.fromkeys(DEFAULT_GROUP, PREVIEW),
 }
 CORE = (*STAGING, *VAULT, *MARTS)
-SUPPORTING = (curated_lists, costs.cost_entries, vault_orphans)
+SUPPORTING = (curated_lists, blank_rows, costs.cost_entries, vault_orphans)
 LEGACY = (legacy.portal_attributes, legacy.portal_daily_attributes, legacy.portal_run_details)
 EXTERNAL_MARTS = (lims.external_libraries, lims.extended_cohorts)
 

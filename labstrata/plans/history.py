@@ -18,7 +18,7 @@ QUARTERLY_TABLES = frozenset({"sat_library_service"})
 # The tables that were first loaded in October 2025; the rest began with the present load.
 HALF_YEARLY_TABLES = frozenset(
     """
-    stage_lims_rows stage_tracking_changes stage_usage_rows
+    stage_lims_rows stage_tracking_changes stage_usage_rows blank_tracking_rows
     hub_lab_entities hub_library hub_object hub_sequencing_run hub_workflow_run
     link_library_sequencing_run link_library_workflow_run
     sat_library_daily sat_library_run_association sat_library_run_daily sat_library_tracking

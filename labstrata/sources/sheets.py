@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from labstrata.functions.times import instant
 from labstrata.operators.cleaning import SHEET_PLACEHOLDERS, any_filled, strip_cells
-from labstrata.operators.rows import literal_rows, union_all
+from labstrata.operators.rows import union_all
 from labstrata.session import map_concurrently
 from labstrata.sources.csv_files import (
     BadExport,
@@ -21,7 +21,7 @@ from labstrata.sources.csv_files import (
     keep_as_csv,
     read_cells,
 )
-from labstrata.sources.schemas import LIMS_CELLS, SOURCES, TRACKING_CELLS, text_columns
+from labstrata.sources.schemas import LIMS_CELLS, SOURCES, TRACKING_CELLS
 from labstrata.warehouse import Layer, Table, Warehouse
 from labstrata.warehouse.files import Folder
 
@@ -151,8 +151,9 @@ def ingest_tracking_export(
         return rows.observe(counts[tab], F.expr("count(*) AS n"))
 
     blank, is_blank = Observation(), ~any_filled(TRACKING_CELLS, SHEET_PLACEHOLDERS)
-    no_rows = literal_rows(spark, [], text_columns(TRACKING_CELLS)).limit(0)
-    tabs = union_all([no_rows, *map_concurrently(spark, read_tab, counts)])
+    tabs = union_all(map_concurrently(spark, read_tab, counts))
+    in_no_tab = [name for name in TRACKING_CELLS if name not in tabs.columns]
+    tabs = tabs.withColumns(dict.fromkeys(in_no_tab, F.expr("CAST(NULL AS string)")))
     tabs = tabs.observe(blank, F.count_if(is_blank).alias("n"))
     combined = keep_as_csv(warehouse, LANDED_TRACKING, _cleaned(tabs, TRACKING_CELLS, exported_at))
 

@@ -1,6 +1,7 @@
 """The tracking workbook's full snapshots, kept as a change-only history."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +25,23 @@ TRACKING_HISTORY = Table(
     Layer.STAGING,
     f"{text_columns(TRACKING_ROW)}, load_datetime timestamp_ntz, record_source string",
 )
+BLANK_ROWS = replace(TRACKING_HISTORY, name="blank_tracking_rows")
 TRACKED_ROWS = replace(TRACKING_HISTORY, name="tracked_rows")
 TRACKED_IDS = Table(
     "tracked_ids", Layer.STAGING, f"{text_columns(TRACKING_IDS)}, load_datetime timestamp_ntz"
 )
 
 
-def _first_seen(rows: DataFrame) -> DataFrame:
-    """Each distinct row, with the earliest export that holds it as its ``load_datetime``."""
+def _first_seen_after(
+    mark: datetime | None, rows: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """Each distinct row whose earliest export, its ``load_datetime``, is after ``mark``.
+
+    Stored rows are grouped along with the others, which finds the new ones without a join.
+    """
+    rows = rows if stored is None else union_all([stored, rows])
     dated = rows.groupBy(*TRACKING_ROW).agg(F.expr("min(load_datetime) AS load_datetime"))
-    return dated.withColumn("record_source", F.lit(TRACKING_SOURCE))
+    return after(dated, "load_datetime", mark).withColumn("record_source", F.lit(TRACKING_SOURCE))
 
 
 def _cleaned(exports: DataFrame) -> DataFrame:
@@ -51,28 +59,31 @@ def tracking_history(load: Load, exports: DataFrame) -> DataFrame:
     mark = load.greatest()
     pending = _cleaned(after(exports, "exported_at", mark).where(any_filled(TRACKING_CELLS)))
     if mark is not None:
-        # Grouping stored and pending rows together finds the new ones without a join.
-        return after(_first_seen(union_all([load.stored, pending])), "load_datetime", mark)
+        return _first_seen_after(mark, pending, load.stored)
 
     first = exports.agg(F.min("exported_at")).collect()[0][0] or load.time
     whole = pending.where(F.col("load_datetime") == instant(first))
-    changes = after(_first_seen(pending), "load_datetime", first)
+    changes = _first_seen_after(first, pending)
     return changes.unionByName(whole.withColumn("record_source", F.lit(TRACKING_SOURCE)))
 
 
+@incremental(BLANK_ROWS, APPEND, [tracking_exports])
+def blank_rows(load: Load, exports: DataFrame) -> DataFrame:
+    """The blank rows that the history leaves out; one can be the latest row without a library."""
+    mark = load.greatest()
+    pending = _cleaned(after(exports, "exported_at", mark).where(~any_filled(TRACKING_CELLS)))
+    return _first_seen_after(mark, pending, load.stored)
+
+
 @rebuilt(TRACKED_ROWS, [tracking_exports])
 def _exported_rows(exports: DataFrame) -> DataFrame:
-    return _first_seen(_cleaned(exports))
-
+    return _first_seen_after(None, _cleaned(exports))
 
-@view(TRACKED_ROWS, [tracking_history, tracking_exports], shortcut=_exported_rows)
-def tracked_rows(history: DataFrame, exports: DataFrame) -> DataFrame:
-    """Every row of the workbook with its first export, for readers who ignore repeats.
 
-    Blank rows are never staged, but can be the latest of the rows without a proper library id.
-    """
-    blank = _cleaned(exports.where(~any_filled(TRACKING_CELLS)))
-    return history.unionByName(_first_seen(blank))
+@view(TRACKED_ROWS, [tracking_history, blank_rows], shortcut=_exported_rows)
+def tracked_rows(history: DataFrame, blank: DataFrame) -> DataFrame:
+    """Every row of the workbook with its first export, for readers who ignore repeats."""
+    return history.unionByName(blank)
 
 
 @view(TRACKED_IDS, [tracking_exports])

@@ -142,12 +142,10 @@ def _in_own_columns(evidence: DataFrame) -> DataFrame:
 
 
 def _latest_ids(mentions: DataFrame) -> DataFrame:
-    latest = (
-        f"max(struct(effective_from, record_source, {name})) FILTER (WHERE {name} <> '').{name}"
-        for name in ENTITIES
-    )
+    """Each library's last non-empty id of every kind, in the order of the timelines."""
+    latest = "max_by({0}, struct(effective_from, record_source, {0})) FILTER (WHERE {0} <> '')"
     per_library = mentions.where("library_id <> ''").groupBy("library_id")
-    return per_library.agg(*map(F.expr, latest)).toDF("library_id", *ENTITIES)
+    return per_library.agg(*(F.expr(latest.format(name)).alias(name) for name in ENTITIES))
 
 
 @view(CURRENT_IDS, ALL_SOURCES)

@@ -1,5 +1,6 @@
 """Helpers for making source tables and comparing results."""
 
+import csv
 import json
 import uuid
 from collections import Counter
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from labstrata.sources import sheets
 from labstrata.sources.schemas import SOURCES
 
 at = datetime.fromisoformat
@@ -38,6 +40,21 @@ def write_sources(folder, **tables):
     return str(folder)
 
 
+def write_export(path, headers, *rows, line_end="\r\n"):
+    """A CSV file as a spreadsheet writes it; short rows are padded with empty cells."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8-sig") as file:
+        padded = ([*row, *[""] * (len(headers) - len(row))] for row in rows)
+        csv.writer(file, lineterminator=line_end).writerows([headers, *padded])
+    return str(path)
+
+
+def tab_headers(tab):
+    """One header for each column that a tab of the tracking workbook has."""
+    headers = {name: header for header, name in sheets.TRACKING_HEADERS.items()}
+    return [header for name, header in headers.items() if name not in sheets.columns_lacking(tab)]
+
+
 def values(rows, *columns):
     """Some columns of a DataFrame as a multiset of tuples, or of plain values for one column."""
     found = rows.select(*(columns or rows.columns)).collect()

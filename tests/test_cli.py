@@ -3,10 +3,10 @@
 import pytest
 
 from labstrata.cli import main
+from labstrata.sources.schemas import USAGE_CELLS
 from labstrata.sources.sheets import LIMS_HEADERS
 from tests.awkward import awkward_tables
-from tests.support import at, values, write_sources
-from tests.test_sources import write_export
+from tests.support import at, tab_headers, values, write_export, write_sources
 
 RUN = "250403_A90001_0038_BZYSG4E3FR"
 LOG_HEADERS = ["LibraryID", "IlluminaID", "Timestamp", "ProjectOwner", "ProjectName", *LIMS_HEADERS]
@@ -28,6 +28,10 @@ def home(spark, tmp_path_factory):
     warehouse, sources = f"--warehouse={home}/warehouse", f"--sources={home}/sources"
 
     assert main(["stream", "variant_sites", "routing", warehouse, sources]) == 0
+    write_export(home / "workbook/2025.csv", tab_headers("2025"), ["L2400001", " - "], [" "])
+    write_export(home / "bills/march.csv", USAGE_CELLS, ["u1"], [" "])
+    for kind, export in [("tracking", f"{home}/workbook"), ("usage", f"{home}/bills")]:
+        assert main(["ingest", kind, export, "--exported-at=2025-04-01", warehouse]) == 0
     for day, library in [("2025-04-03", "L2400001"), ("2025-04-04", "L2400002_topup")]:
         row = [library, RUN, day, "New Group", "Atlas"]
         export = write_export(home / f"{day}.csv", LOG_HEADERS, row)
@@ -53,6 +57,12 @@ def test_ingested_exports_accumulate_in_the_marts(result):
     assert result("sql", statement) == {"L2400001": 1, "L2400002": 1}
 
 
+def test_ingested_cells_are_cleaned_and_staged_only_once(result):
+    statement = """SELECT sample_id FROM stage_tracking_changes
+        UNION ALL SELECT usage_id FROM stage_usage_rows"""
+    assert result("sql", statement) == {"-": 1, "u1": 1}
+
+
 def test_build_takes_what_the_stream_staged_once(result):
     statement = """SELECT sat.pos FROM sat_variant_sites sat
         JOIN variant_sites staged ON staged.load_datetime = sat.staged_at"""

@@ -63,11 +63,13 @@ def test_timeline_equals_sorting_each_key(spark):
     assert values(rows) == timeline_by_sorting(events)
 
 
-def test_extending_a_timeline_returns_exactly_the_rows_that_change(spark):
+@pytest.mark.parametrize("new_times", [[*DAYS, None], DAYS[-2:], [None]])
+def test_extending_a_timeline_returns_exactly_the_rows_that_change(new_times, spark):
     events = some_events(600)
-    before, after = timeline_by_sorting(events[:550]), timeline_by_sorting(events)
+    old, new = events[::2], [event for event in events[1::2] if event[1] in new_times]
+    before, after = timeline_by_sorting(old), timeline_by_sorting(old + new)
     stored = frame(spark, f"{EVENTS}, effective_to timestamp_ntz, is_current smallint", before)
-    merged = extend_timeline(stored, frame(spark, EVENTS, events[550:]), ["key"], ["tie", "id"])
+    merged = extend_timeline(stored, frame(spark, EVENTS, new), ["key"], ["tie", "id"])
     assert values(merged) == after - before
 
 

@@ -1,6 +1,5 @@
 """Ingestion of CSV exports and dumps, and the readers of archives and change lakes."""
 
-import csv
 import json
 import os
 from collections import Counter
@@ -19,7 +18,7 @@ from labstrata.sources.replica import Replica, load_replica
 from labstrata.sources.schemas import USAGE_CELLS
 from labstrata.sources.usage import LANDED_USAGE, ingest_usage_folder
 from labstrata.warehouse import Layer, Table
-from tests.support import at, frame, values
+from tests.support import at, frame, tab_headers, values, write_export
 
 EXPORTED_AT = at("2025-07-01 13:10")
 PARTS = Replica(
@@ -28,20 +27,6 @@ PARTS = Replica(
 )
 
 
-def write_export(path, headers, *rows, line_end="\r\n"):
-    """A CSV file as a spreadsheet writes it; short rows are padded with empty cells."""
-    path.parent.mkdir(parents=True, exist_ok=True)
-    with path.open("w", newline="", encoding="utf-8-sig") as file:
-        padded = ([*row, *[""] * (len(headers) - len(row))] for row in rows)
-        csv.writer(file, lineterminator=line_end).writerows([headers, *padded])
-    return str(path)
-
-
-def tab_headers(tab):
-    headers = {name: header for header, name in sheets.TRACKING_HEADERS.items()}
-    return [header for name, header in headers.items() if name not in sheets.columns_lacking(tab)]
-
-
 def test_csv_keeps_every_character(spark, tmp_path):
     texts = [None, "", " ", "null", " a ", "a,b", '"', '""', '\\"', "a\\", "#a", "\r", "a\r\nb"]
     texts += ["\n", 'a\0"b', "\N{ZERO WIDTH NO-BREAK SPACE}x", "\N{ALIEN MONSTER}"]

@@ -25,6 +25,7 @@ FASTQ = Table(
     f"""bucket string, object_key string, version_id string, sequencing_run_id string,
     sequencing_run_date date, portal_run_id string, cohort_id string, library_id string, {_FILE}""",
     key=VERSION,
+    looked_up_by=("library_id", "sequencing_run_id"),
 )
 BAM = Table(
     "mart_bam",
@@ -32,6 +33,7 @@ BAM = Table(
     f"""bucket string, object_key string, version_id string, library_id string,
     portal_run_id string, cohort_id string, {_FILE}""",
     key=(*VERSION, "library_id"),
+    looked_up_by=("library_id", "portal_run_id"),
 )
 FASTQ_HISTORY = Table(
     "mart_fastq_history",

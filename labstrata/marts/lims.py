@@ -50,6 +50,7 @@ LIMS = Table(
     alias_library_id string, {DESCRIPTION_DDL}, load_datetime timestamp_ntz""",
     key=SEQUENCING,
     nullable_key=True,
+    looked_up_by=(*SEQUENCING, "internal_subject_id", "sample_id"),
 )
 ACCREDITATION = Table(
     "mart_accreditation", Layer.MART, f"label string, {LIMS.ddl}", key=("label", *SEQUENCING)

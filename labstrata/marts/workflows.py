@@ -32,6 +32,7 @@ WORKFLOW = Table(
     workflow_duration double, workflow_comment string""",
     key=("portal_run_id", "library_id"),
     nullable_key=True,
+    looked_up_by=("portal_run_id", "library_id"),
 )
 WORKFLOW_COST = Table(
     "mart_workflow_cost",

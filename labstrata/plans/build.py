@@ -37,7 +37,8 @@ class Build:
 
     Args:
         replayed: see the sources as they were at ``time``, not as they are now.
-        check_keys: verify the key of each vault table before its load becomes visible.
+        audited: verify that each source has its declared columns, and the key of each vault table
+            before its load becomes visible.
     """
 
     def __init__(
@@ -46,17 +47,23 @@ class Build:
         sources: Sources,
         time: datetime,
         replayed: bool = False,
-        check_keys: bool = False,
+        audited: bool = False,
     ):
         self.warehouse, self.sources, self.time = warehouse, sources, time
-        self._replayed, self._check_keys = replayed, check_keys
-        self._known: dict[Model | str, DataFrame | None] = {}
+        self._replayed, self._audited = replayed, audited
+        self._known: dict[tuple, DataFrame | None] = {}
 
-    def read(self, item: Model | str) -> DataFrame | None:
-        """A source table, or a model's rows: the stored ones, or else computed in place."""
-        if item not in self._known:
-            self._known[item] = self._rows_of(item)
-        return self._known[item]
+    def read(self, item: Model | str, after_label: str | None = None) -> DataFrame | None:
+        """A source table, or a model's rows: the stored ones, or else computed in place.
+
+        With ``after_label``, stored tables, and views of them, give only what later loads wrote.
+        """
+        if isinstance(item, str):
+            after_label = None
+        if (item, after_label) not in self._known:
+            rows = self._source(item) if isinstance(item, str) else self._model(item, after_label)
+            self._known[item, after_label] = rows
+        return self._known[item, after_label]
 
     def run(self, models: Iterable[Model], refresh: Collection[Model] = ()) -> None:
         """Load the models that are not views; independent tables are loaded side by side.
@@ -86,20 +93,24 @@ class Build:
             cause = next(iter(errors.values()))
             raise BuildFailed(errors, [model.name for model in wanted]) from cause
 
-    def _rows_of(self, item: Model | str) -> DataFrame | None:
-        if isinstance(item, str):
-            if SOURCES[item].optional and not self.sources.has(item):
-                return None
-            return self.sources.read(item, self.time if self._replayed else None)
-        stored = self.warehouse.open(item.table)
+    def _source(self, name: str) -> DataFrame | None:
+        if SOURCES[name].optional and not self.sources.has(name):
+            return None
+        if self._audited:
+            self.sources.require_columns(name)
+        return self.sources.read(name, self.time if self._replayed else None)
+
+    def _model(self, model: Model, after_label: str | None) -> DataFrame:
+        stored = self.warehouse.open(model.table)
         if stored.exists:
-            return stored.read()
-        return item.rows(Load(self.time, self._replayed), *map(self.read, item.inputs))
+            return stored.written_after(after_label) if after_label else stored.read()
+        inputs = (self.read(item, None if model.write else after_label) for item in model.inputs)
+        return model.rows(Load(self.time, self._replayed), *inputs)
 
     def _load(self, model: Model, from_scratch: bool) -> None:
-        check_key = self._check_keys and model.table.layer is Layer.VAULT
+        check_key = self._audited and model.table.layer is Layer.VAULT
         target = self.warehouse.open(model.table, check_key)
-        load, write = Load(self.time, self._replayed), model.write
+        load, write, seen = Load(self.time, self._replayed), model.write, None
         if from_scratch:
             write = REPLACE
         elif target.exists:
@@ -108,6 +119,7 @@ class Build:
                 log.info("%s is already loaded as of %s", model.name, previous)
                 return
             load = Load(self.time, self._replayed, previous, target.read())
-        rows = model.rows(load, *map(self.read, model.inputs))
+            seen = target.last_label if model.news_only else None
+        rows = model.rows(load, *(self.read(item, seen) for item in model.inputs))
         write(target, rows, self.time.strftime(LABEL_FORMAT))
         log.info("%s loaded as of %s", model.name, self.time)

@@ -128,7 +128,7 @@ def build_warehouse(
     ]
     for time, due in [*runs, (history.present, models)]:
         replayed = time != history.present
-        build = Build(warehouse, sources, time, replayed, check_keys=True)
+        build = Build(warehouse, sources, time, replayed, audited=True)
         build.run(due, refresh=stale)
         stale -= set(due)
 

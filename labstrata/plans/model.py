@@ -36,6 +36,8 @@ class Model:
         write: how computed rows reach the stored table; None for a view.
         is_incremental: whether ``compute`` takes the ``Load`` before its inputs.
         reports: tables of the rows that this one sets aside or cannot read, loaded along with it.
+        news_only: whether later loads need only the rows that the input models gained since the
+            last load. They may still be given older rows, and source tables always come whole.
         shortcut: for a view, a model with the same rows that is cheaper when nothing is stored.
     """
 
@@ -45,6 +47,7 @@ class Model:
     write: Write | None = None
     is_incremental: bool = False
     reports: tuple["Model", ...] = ()
+    news_only: bool = False
     shortcut: "Model | None" = None
 
     def __repr__(self) -> str:
@@ -72,10 +75,15 @@ class Model:
 
 
 def incremental(
-    table: Table, write: Write, inputs: Sequence[Model | str], reports: Sequence[Model] = ()
+    table: Table,
+    write: Write,
+    inputs: Sequence[Model | str],
+    reports: Sequence[Model] = (),
+    news_only: bool = False,
 ) -> Callable[[Compute], Model]:
     """Declare a table that each load extends."""
-    return lambda compute: Model(table, compute, tuple(inputs), write, True, tuple(reports))
+    options = {"is_incremental": True, "reports": tuple(reports), "news_only": news_only}
+    return lambda compute: Model(table, compute, tuple(inputs), write, **options)
 
 
 def rebuilt(table: Table, inputs: Sequence[Model | str]) -> Callable[[Compute], Model]:

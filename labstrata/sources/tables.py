@@ -5,8 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from labstrata.functions.times import instant
+from labstrata.operators.constraints import SchemaDrift
 from labstrata.sources.schemas import SOURCES
 from labstrata.warehouse.files import Folder
 
@@ -22,6 +24,13 @@ class Sources:
         """Whether the folder holds this table."""
         return bool(Folder(self.spark, self.root).find(f"{name}.parquet"))
 
+    def require_columns(self, name: str) -> None:
+        """Fail if the table lacks a declared column, which ``read`` would fill with nulls."""
+        found = self.spark.read.parquet(f"{self.root}/{name}.parquet").columns
+        for column in StructType.fromDDL(SOURCES[name].ddl).names:
+            if column not in found:
+                raise SchemaDrift(name, column, "is missing")
+
     def read(self, name: str, as_of: datetime | None = None) -> DataFrame:
         """All rows, or those that had arrived by ``as_of``."""
         source = SOURCES[name]

@@ -108,20 +108,20 @@ def _extend(
     )
 
 
-@incremental(PROJECT_TIMELINE, MERGE, ALL_SOURCES)
+@incremental(PROJECT_TIMELINE, MERGE, ALL_SOURCES, news_only=True)
 def project_timeline(load: Load, *sources: DataFrame) -> DataFrame:
     """Which project each library belonged to, by both sheets and the metadata service."""
     evidence = _evidence(["project_name"], *sources).drop("entity")
     return _extend(load, evidence, "project_id", "library_project_hk")
 
 
-@incremental(SPECIMEN_TIMELINES, MERGE, ALL_SOURCES)
+@incremental(SPECIMEN_TIMELINES, MERGE, ALL_SOURCES, news_only=True)
 def specimen_timelines(load: Load, *sources: DataFrame) -> DataFrame:
     """The three timelines of a library's sample, external sample and external subject."""
     return _extend(load, _evidence(SPECIMEN_ENTITIES, *sources))
 
 
-@incremental(SUBJECT_OWNER_TIMELINES, MERGE, SHEETS)
+@incremental(SUBJECT_OWNER_TIMELINES, MERGE, SHEETS, news_only=True)
 def subject_owner_timelines(load: Load, *sheets: DataFrame) -> DataFrame:
     """The two timelines of a library's internal subject and owner, which only the sheets know."""
     return _extend(load, _sheet_evidence(SHEET_ONLY_ENTITIES, *sheets))

@@ -42,21 +42,21 @@ def hub_rows(load: Load, seen: list[DataFrame], hashed: str, record_source: str)
     )
 
 
-@incremental(LIBRARY_HUB, INSERT_NEW, [sheet_ids, "library_changes"])
+@incremental(LIBRARY_HUB, INSERT_NEW, [sheet_ids, "library_changes"], news_only=True)
 def library_hub(load: Load, *sources: DataFrame) -> DataFrame:
     """Every library id in the two sheets or the metadata service."""
     seen = [source.select("library_id").where("library_id <> ''") for source in sources]
     return hub_rows(load, seen, "library_hk", LAB)
 
 
-@incremental(ENTITY_HUBS, INSERT_NEW, [sheet_ids, "metadata_records"])
+@incremental(ENTITY_HUBS, INSERT_NEW, [sheet_ids, "metadata_records"], news_only=True)
 def entity_hubs(load: Load, sheets: DataFrame, records: DataFrame) -> DataFrame:
     """The seven hubs of samples, subjects, projects, owners and experiments, loaded in one pass."""
     seen = [unpivot_ids(sheets, ENTITIES), entity_ids(records)]
     return hub_rows(load, seen, "entity_hk", LAB)
 
 
-@incremental(SEQUENCING_RUN_HUB, INSERT_NEW, [logged_runs, "sequencing_runs"])
+@incremental(SEQUENCING_RUN_HUB, INSERT_NEW, [logged_runs, "sequencing_runs"], news_only=True)
 def sequencing_run_hub(load: Load, logged: DataFrame, runs: DataFrame) -> DataFrame:
     """Every sequencing run in the sequencing log or the run service, whatever its status."""
     in_service = runs.selectExpr("instrument_run_id AS sequencing_run_id")

@@ -80,7 +80,7 @@ def service_attributes(load: Load, changes: DataFrame) -> DataFrame:
     return load.stamp(load.changed(rows, ["library_hk"]), "metadata_manager")
 
 
-@incremental(TRACKING_SATELLITE, APPEND, [tracked_rows])
+@incremental(TRACKING_SATELLITE, APPEND, [tracked_rows], news_only=True)
 def tracking_attributes(load: Load, history: DataFrame) -> DataFrame:
     """Each new combination of a library's latest attributes in the tracking workbook.
 
@@ -106,7 +106,7 @@ def _row_of_the_day(load: Load, lims: DataFrame, attributes: Sequence[str]) -> D
     return rows.withColumn("hash_diff", hash_key("run_date", *attributes))
 
 
-@incremental(DAILY_SATELLITE, APPEND, [lims_history])
+@incremental(DAILY_SATELLITE, APPEND, [lims_history], news_only=True)
 def daily_attributes(load: Load, lims: DataFrame) -> DataFrame:
     """A library's attributes in the sequencing log on each day that it was sequenced."""
     rows = _row_of_the_day(load, lims, LIMS_ATTRIBUTES)
@@ -119,7 +119,7 @@ def on_run_link(lims: DataFrame) -> DataFrame:
     return keyed.withColumnRenamed("illumina_id", "sequencing_run_id")
 
 
-@incremental(RUN_DAILY_SATELLITE, APPEND, [lims_history])
+@incremental(RUN_DAILY_SATELLITE, APPEND, [lims_history], news_only=True)
 def daily_run_details(load: Load, lims: DataFrame) -> DataFrame:
     """What the sequencing log notes about a library's run on each day that it was sequenced."""
     return on_run_link(_row_of_the_day(load, lims.where("illumina_id IS NOT NULL"), RUN_DETAILS))

@@ -49,7 +49,12 @@ def link_rows(load: Load, pairs: DataFrame, hashed: str, source: str, **sides: s
     return load.stamp(keyed.withColumn(hashed, hash_key(*sides)), source)
 
 
-@incremental(LIBRARY_ENTITY_LINKS, INSERT_NEW, [sheet_ids, "library_changes", "metadata_records"])
+@incremental(
+    LIBRARY_ENTITY_LINKS,
+    INSERT_NEW,
+    [sheet_ids, "library_changes", "metadata_records"],
+    news_only=True,
+)
 def library_entity_links(
     load: Load, sheets: DataFrame, changes: DataFrame, records: DataFrame
 ) -> DataFrame:
@@ -62,7 +67,7 @@ def library_entity_links(
     return link_rows(load, pairs, "link_hk", LAB, entity_hk="entity_id", library_hk="library_id")
 
 
-@incremental(PROJECT_OWNER_LINK, INSERT_NEW, [sheet_ids, "metadata_records"])
+@incremental(PROJECT_OWNER_LINK, INSERT_NEW, [sheet_ids, "metadata_records"], news_only=True)
 def project_owner_link(load: Load, sheets: DataFrame, records: DataFrame) -> DataFrame:
     """Projects and everyone who has been named as their owner or contact."""
     in_sheets = sheets.selectExpr("project_name AS project_id", "project_owner AS owner_id")
@@ -76,7 +81,7 @@ def project_owner_link(load: Load, sheets: DataFrame, records: DataFrame) -> Dat
     )
 
 
-@incremental(INTERNAL_EXTERNAL_LINKS, INSERT_NEW, [sheet_ids, "metadata_records"])
+@incremental(INTERNAL_EXTERNAL_LINKS, INSERT_NEW, [sheet_ids, "metadata_records"], news_only=True)
 def internal_external_links(load: Load, sheets: DataFrame, records: DataFrame) -> DataFrame:
     """The two links from the lab's own subject and sample ids to collaborators' ids."""
     both = """stack(2,
@@ -100,7 +105,9 @@ def internal_external_links(load: Load, sheets: DataFrame, records: DataFrame) -
     )
 
 
-@incremental(LIBRARY_SEQUENCING_RUN_LINK, INSERT_NEW, [logged_runs, "sequencing_runs"])
+@incremental(
+    LIBRARY_SEQUENCING_RUN_LINK, INSERT_NEW, [logged_runs, "sequencing_runs"], news_only=True
+)
 def library_sequencing_run_link(load: Load, logged: DataFrame, runs: DataFrame) -> DataFrame:
     """Libraries and the sequencing runs that carried them."""
     in_service = list_entries(runs, "libraries", "instrument_run_id").selectExpr(

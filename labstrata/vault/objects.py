@@ -23,6 +23,7 @@ EVENT_ORDER = ("event_time", "sequencer", "s3_object_id")
 # What the last event of a version must say for the version to be live.
 IS_LIVE = "is_current_state AND event_type <> 'Deleted'"
 
+_OBJECT_NAMES = (object_hub, "object_events", "portal_objects")
 _FILE_NAME = ("filename", "ext1", "ext2", "ext3")
 _VERSION_STATE = tuple(
     """s3_object_id size_bytes e_tag sha256 last_modified_date storage_class attributes ingest_id
@@ -143,7 +144,7 @@ def _unmined(load: Load, hub: DataFrame, events: DataFrame, listings: DataFrame)
     return load.stamp(named.withColumns(ids.extensions("filename")), OBJECT_STORE)
 
 
-@incremental(RUN_IDS, merge_updating(*_FILE_NAME), [object_hub, "object_events", "portal_objects"])
+@incremental(RUN_IDS, merge_updating(*_FILE_NAME), _OBJECT_NAMES, news_only=True)
 def run_ids_in_paths(load: Load, *objects: DataFrame) -> DataFrame:
     """The workflow run, sequencing run, file name and extensions in every object's path."""
     return (
@@ -154,7 +155,7 @@ def run_ids_in_paths(load: Load, *objects: DataFrame) -> DataFrame:
     )
 
 
-@incremental(LIBRARY_IDS, INSERT_NEW, [object_hub, "object_events", "portal_objects"])
+@incremental(LIBRARY_IDS, INSERT_NEW, _OBJECT_NAMES, news_only=True)
 def library_ids_in_paths(load: Load, *objects: DataFrame) -> DataFrame:
     """Every library that an object's path names, for finding all files of a library."""
     named = ids.library_ids("object_key", ids.LIBRARY_ID_OR_UNDETERMINED)

@@ -30,7 +30,7 @@ WORKFLOW_RUN_ALIASES = link(
 )
 
 
-@incremental(LIBRARY_ALIASES, INSERT_NEW, [library_hub])
+@incremental(LIBRARY_ALIASES, INSERT_NEW, [library_hub], news_only=True)
 def library_aliases(load: Load, libraries: DataFrame) -> DataFrame:
     """Top-ups and reruns among the libraries new to the hub, with the base library in their id."""
     pairs = (

@@ -24,6 +24,10 @@ from labstrata.warehouse.table import Table
 
 MARKER = "_COMMITTED"
 FULL, APPEND, MERGE = "full", "append", "merge"
+WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    "parquet.bloom.filter.adaptive.enabled": True,
+}
 
 # A table is rewritten as one batch when its merged rows have grown to a share of it, which is
 # looked at every few merges, and in any case before its folders become too many to list quickly.
@@ -90,6 +94,10 @@ class StoredTable:
         rows = self._rows(self._batches)
         return rows if member is None else rows.where(F.col(self.table.split_by) == member)
 
+    def written_after(self, label: str) -> DataFrame:
+        """The rows of the writes with a greater label; after a compaction, that is all rows."""
+        return self._rows([batch for batch in self._batches if batch.label > label])
+
     def as_sql(self) -> str:
         """A query for the present rows that any session can run; the table must be one batch."""
         if len(self._batches) != 1:
@@ -163,7 +171,8 @@ class StoredTable:
         number = self._batches[-1].number + 1 if self._batches else 1
         name = f"{number:09d}_{mode if self._batches else FULL}_{uuid.uuid4().hex[:8]}_{label}"
         batch = Batch.at(self._folder.qualified(f"batch={name}"))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in self.table.looked_up_by}
+        writer = rows.write.options(**WRITE_OPTIONS, **filters)
         writer.parquet(batch.path, partitionBy=self.table.split_by)
         if self._check_key and self.table.key:
             self._require_key(batch)

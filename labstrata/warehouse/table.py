@@ -31,6 +31,8 @@ class Table:
         nullable_key: whether null counts as an ordinary value in the key.
         split_by: for a family of like tables that one job loads together, the column that names
             the member. Each member is kept in a folder of its own and can be read alone.
+        looked_up_by: columns in which readers search for single values. They get Parquet Bloom
+            filters, so such a search skips nearly all of the table.
     """
 
     name: str
@@ -39,6 +41,7 @@ class Table:
     key: tuple[str, ...] = ()
     nullable_key: bool = False
     split_by: str | None = None
+    looked_up_by: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -53,4 +56,5 @@ class Table:
     def from_json(cls, text: str | bytes) -> "Table":
         """The inverse of ``to_json``."""
         fields = json.loads(text)
-        return cls(**{**fields, "layer": Layer(fields["layer"]), "key": tuple(fields["key"])})
+        tuples = {name: tuple(value) for name, value in fields.items() if isinstance(value, list)}
+        return cls(**{**fields, **tuples, "layer": Layer(fields["layer"])})

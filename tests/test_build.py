@@ -10,7 +10,7 @@ from labstrata.plans.build import Build, BuildFailed
 from labstrata.plans.model import APPEND, incremental, rebuilt, view
 from labstrata.sources.tables import Sources
 from labstrata.warehouse import Layer, Table
-from tests.support import at, values, write_sources
+from tests.support import at, frame, values, write_sources
 
 
 def notes(name):
@@ -64,13 +64,32 @@ def test_refresh_disregards_stored_rows(build, warehouse):
 
 
 def test_load_that_breaks_the_key_never_becomes_visible(build, warehouse):
-    build("2025-01-01", check_keys=True).run([base])
+    build("2025-01-01", audited=True).run([base])
     with pytest.raises(BuildFailed) as failure:
-        build("2025-01-02", check_keys=True).run([base])
+        build("2025-01-02", audited=True).run([base])
     assert isinstance(failure.value.errors["base"], KeyViolation)
     assert values(warehouse.open(base.table).read()) == {"a": 1}
 
 
+def test_source_that_lost_a_column_fails_instead_of_loading_nulls(spark, warehouse, tmp_path):
+    narrow = frame(spark, "list_name string, left_id string, right_id string", [("a", "b", "c")])
+    narrow.write.parquet(f"{tmp_path}/curated_pairs.parquet")
+    with pytest.raises(BuildFailed, match="note is missing"):
+        Build(warehouse, Sources(spark, str(tmp_path)), at("2025-01-01"), audited=True).run([base])
+
+
+def test_table_that_missed_a_build_still_gets_all_news_and_nothing_else(build, warehouse):
+    @incremental(notes("days"), APPEND, ["curated_pairs"])
+    def days(load, pairs):
+        return pairs.selectExpr(f"'{load.time.day}' AS note")
+
+    through_view = view(notes("between"), [days])(unchanged)
+    copy = incremental(notes("copy"), APPEND, [through_view], news_only=True)(base.compute)
+    for day, models in enumerate([[days, copy], [days], [days, copy], [copy]], start=1):
+        build(f"2025-01-0{day}").run(models)
+    assert values(warehouse.open(copy.table).read()) == Counter("123")
+
+
 def test_changed_declaration_needs_a_refresh(build, warehouse):
     build("2025-01-01").run([base])
     wider = replace(base, table=replace(base.table, ddl="note string, left_id string"))

@@ -58,7 +58,7 @@ def loaded_in_steps(spark, awkward_dir, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("steps")))
     sources, models = Sources(spark, awkward_dir), lineage(SAME_ROWS + SAME_BUT_FOR_LOAD_TIMES)
     for day in ["2020-01-01", "2025-07-02", "2026-01-02", "2026-06-01", "2026-06-02"]:
-        Build(warehouse, sources, at(day), replayed=day < "2026-06", check_keys=True).run(models)
+        Build(warehouse, sources, at(day), replayed=day < "2026-06", audited=True).run(models)
     return warehouse
 
 
@@ -76,7 +76,7 @@ def load(spark, warehouse, tmp_path):
 
     def run(day, *models, **tables):
         sources = Sources(spark, write_sources(tmp_path / day, **tables))
-        Build(warehouse, sources, at(day), check_keys=True).run(with_reports(models))
+        Build(warehouse, sources, at(day), audited=True).run(with_reports(models))
         return warehouse.open(models[0].table).read()
 
     return run

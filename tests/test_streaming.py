@@ -9,6 +9,7 @@ import pytest
 
 from labstrata.cli import STREAMING_JOBS
 from labstrata.sources.envelopes import stream_envelopes
+from labstrata.sources.lake import ChangeLake
 from labstrata.sources.tables import Sources
 from labstrata.specs import spec
 from labstrata.staging.sites import STAGED_SITES
@@ -104,6 +105,12 @@ def test_changes_are_landed_once_as_gzip_in_date_folders(spark, streamed, feed_d
     assert list(Path(lake).glob("change_date=2025-10-02/*.gz.parquet"))
 
 
+def test_landed_changes_can_be_scanned_as_a_lake(spark, streamed, feed_dir, tmp_path):
+    lake = ChangeLake(spark, changes.lake_path(streamed, "library_changes"), str(tmp_path))
+    landed = "SELECT * EXCLUDE project_record_ids FROM library_changes WHERE op IN ('I', 'U')"
+    assert_matches_sql(lake.scan().collect(), feed_dir, landed)
+
+
 def test_consumer_reads_envelopes_from_the_bus(spark, warehouse, tmp_path):
     envelope = {
         "id": "e1",

@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from labstrata.operators.constraints import KeyViolation, SchemaDrift
@@ -129,6 +130,15 @@ def test_key_check_refuses_repeats_and_nulls(ids, warehouse, things):
     assert not warehouse.open(strict).exists
 
 
+def test_columns_that_readers_search_get_bloom_filters(spark, warehouse):
+    table = warehouse.open(replace(THINGS, looked_up_by=("id",)))
+    numbers = spark.range(1000, numPartitions=1).selectExpr("CAST(id AS int) AS id")
+    table.replace(numbers.selectExpr("id", "'red' AS colour", "id AS size"))
+    [file] = Path(warehouse.root).rglob("*.parquet")
+    found = f"SELECT path_in_schema FROM parquet_metadata('{file}') WHERE bloom_filter_offset > 0"
+    assert duckdb.sql(found).fetchall() == [("id",)]
+
+
 def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     first, second = scratch_path(spark, "test"), scratch_path(spark, "test")

@@ -11,7 +11,7 @@ from labstrata.operators.ranking import first_per_key, last_per_key, nulls_first
 from labstrata.operators.rows import union_all
 from labstrata.plans.model import rebuilt, view
 from labstrata.sources.schemas import text_columns
-from labstrata.staging.lims import lims_history
+from labstrata.staging.lims import logged_ids
 from labstrata.staging.lists import curated_lists
 from labstrata.vault.effectivity import current_ids
 from labstrata.vault.libraries import TRACKING_ATTRIBUTES, tracking_attributes
@@ -93,7 +93,7 @@ def flat_libraries(
     return flatten(usable, current, attributes)
 
 
-@rebuilt(replace(LIMS, name="mart_external_lims"), [lims_history, current_ids, tracking_attributes])
+@rebuilt(replace(LIMS, name="mart_external_lims"), [logged_ids, current_ids, tracking_attributes])
 def external_libraries(log: DataFrame, current: DataFrame, attributes: DataFrame) -> DataFrame:
     """Sequencings that the log records under another facility's library id, in the flat shape."""
     external = log.where("external_library_id NOT IN ('', '-') AND library_id <> ''").selectExpr(

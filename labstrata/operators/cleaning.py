@@ -23,8 +23,9 @@ def _rewrite(rows: DataFrame, columns: Sequence[str], rule: Callable[[str], str]
 
 
 def _is_filled(name: str, placeholders: Sequence[str]) -> str:
-    listed = ", ".join(f"'{text}'" for text in placeholders)
-    return f"{name} NOT IN ({listed})"
+    # Generates a third less code than NOT IN, which keeps a whole sheet's cleaning within the
+    # largest method that the JVM compiles.
+    return f"find_in_set({name}, '{','.join(placeholders)}') = 0"
 
 
 def _one_line(name: str) -> str:

@@ -7,7 +7,7 @@ from labstrata.functions.parsing import counter, iso_date
 from labstrata.operators.cleaning import remove_line_breaks
 from labstrata.operators.snapshots import after, newer_than_earlier_snapshots
 from labstrata.plans.load import Load
-from labstrata.plans.model import APPEND, incremental
+from labstrata.plans.model import APPEND, incremental, rebuilt, view
 from labstrata.sources.schemas import LIMS_CELLS, text_columns
 from labstrata.staging.landing import filled_rows, lims_exports
 from labstrata.warehouse import Layer, Table
@@ -23,6 +23,13 @@ LIMS_HISTORY = Table(
     f"""{text_columns(LIMS_CELLS, run="int", run_date="date")},
     sheet_name string, load_datetime timestamp_ntz, record_source string""",
 )
+LOGGED_IDS = Table(
+    "logged_ids",
+    Layer.STAGING,
+    """illumina_id string, library_id string, external_library_id string, sample_id string,
+    external_sample_id string, subject_id string, external_subject_id string, project_name string,
+    project_owner string, load_datetime timestamp_ntz, record_source string""",
+)
 LIMS_PROBLEMS = Table(
     "lims_row_problems",
     Layer.REPORTS,
@@ -50,3 +57,14 @@ def lims_history(load: Load, exports: DataFrame) -> DataFrame:
     )
     pending = after(typed, "load_datetime", load.greatest())
     return newer_than_earlier_snapshots(pending, "exported_at", "load_datetime")
+
+
+@rebuilt(LOGGED_IDS, [lims_history])
+def _ids_alone(history: DataFrame) -> DataFrame:
+    return history
+
+
+@view(LOGGED_IDS, [lims_history], shortcut=_ids_alone)
+def logged_ids(history: DataFrame) -> DataFrame:
+    """The history's ids. When nothing is stored, its readers share just these few columns."""
+    return history

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from labstrata.operators.rows import union_all
 from labstrata.plans.model import view
 from labstrata.sources.schemas import text_columns
-from labstrata.staging.lims import lims_history
+from labstrata.staging.lims import logged_ids
 from labstrata.staging.tracking import TRACKING_IDS, tracked_ids
 from labstrata.warehouse import Layer, Table
 
@@ -22,7 +22,7 @@ def _present(sheets: Iterable[DataFrame | None]) -> list[DataFrame]:
     return [sheet for sheet in sheets if sheet is not None]
 
 
-@view(SHEET_IDS, [tracked_ids, lims_history, "portal_lab_metadata", "portal_lims_rows"])
+@view(SHEET_IDS, [tracked_ids, logged_ids, "portal_lab_metadata", "portal_lims_rows"])
 def sheet_ids(*sheets: DataFrame | None) -> DataFrame:
     """The ids that have stood together in a row of any sheet; the logs name no experiment."""
     return union_all(
@@ -31,7 +31,7 @@ def sheet_ids(*sheets: DataFrame | None) -> DataFrame:
     )
 
 
-@view(LOGGED_RUNS, [lims_history, "portal_lims_rows"])
+@view(LOGGED_RUNS, [logged_ids, "portal_lims_rows"])
 def logged_runs(*logs: DataFrame | None) -> DataFrame:
     """The library and the sequencing run of every row of the sequencing logs."""
     pair = ("library_id", "illumina_id AS sequencing_run_id")

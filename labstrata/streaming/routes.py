@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from labstrata.functions.json_fields import (
     accept_repeated_keys,
+    is_json_object,
     object_size,
-    parse_object,
     string_field,
 )
 
@@ -58,15 +58,14 @@ def classify(events: DataFrame) -> DataFrame:
     of_library = string_field("_document", "$.model").rlike(r"(?i)^library\z").eqNullSafe(True)
     reason = (
         F.when(F.isnull("route"), None)
-        .when(F.isnull("_document"), "detail is not a JSON object")
+        .when(~is_json_object("detail"), "detail is not a JSON object")
         .when(is_fastq & (object_size("_document", "$.library") < 0), "library is not an object")
         .when(is_metadata & ~of_library, "model is not library")
         .when(is_metadata & (object_size("_document", "$.data") < 1), "data is not a filled object")
     )
+    document = F.when(is_fastq | is_metadata, F.try_parse_json("detail"))
     return (
-        events.withColumns(
-            {"route": F.expr(f"CASE {routes} END"), "_document": parse_object("detail")}
-        )
+        events.withColumns({"route": F.expr(f"CASE {routes} END"), "_document": document})
         .withColumn("reason", reason)
         .drop("_document")
     )

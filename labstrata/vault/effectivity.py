@@ -17,7 +17,7 @@ from labstrata.plans.load import Load
 from labstrata.plans.model import MERGE, incremental, view
 from labstrata.session import materialize
 from labstrata.sources.schemas import text_columns
-from labstrata.staging.lims import lims_history
+from labstrata.staging.lims import logged_ids
 from labstrata.staging.tracking import tracked_ids, tracked_rows
 from labstrata.vault.hubs import ENTITIES
 from labstrata.vault.metadata_service import IS_EXTERNAL, library_entities
@@ -29,7 +29,7 @@ SPECIMEN_ENTITIES = ("sample_id", "external_sample_id", "external_subject_id")
 SHEET_ONLY_ENTITIES = ("subject_id", "project_owner")
 PAIR = ("entity", "library_id", "entity_id")
 
-SHEETS = [tracked_rows, lims_history]
+SHEETS = [tracked_rows, logged_ids]
 ALL_SOURCES = [*SHEETS, "library_changes", "metadata_records"]
 
 

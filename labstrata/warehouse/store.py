@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from labstrata.operators.constraints import require_columns, require_key
 from labstrata.operators.joins import lookup, matching, without
 from labstrata.operators.ranking import last_per_key
+from labstrata.operators.rows import literal_rows
 from labstrata.warehouse.files import Folder
 from labstrata.warehouse.table import Table
 
@@ -192,10 +193,11 @@ class StoredTable:
         require_key(self.table.name, keys, key, self.table.nullable_key)
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.table.ddl}, batch string")
+        ddl = f"{self.table.ddl}, batch string"
         if not batches:
-            return reader.parquet()
-        return reader.option("basePath", self._folder.path).parquet(*(b.path for b in batches))
+            return literal_rows(self.spark, [], ddl)
+        reader = self.spark.read.schema(ddl).option("basePath", self._folder.path)
+        return reader.parquet(*(batch.path for batch in batches))
 
     def _rows(self, batches: Sequence[Batch]) -> DataFrame:
         settled, merged = _split_at_first_merge(batches)

@@ -10,11 +10,7 @@ from labstrata.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_sources
 
-# The tests run thousands of tiny jobs side by side, which the optimizing compiler only slows down.
-QUICK_START = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g "
-    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
-)
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Sydney",
             "spark.ui.showConsoleProgress": "false",

@@ -210,8 +210,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     sources, warehouse, result = _shared_options()
 
-    def command(name: str, run: Callable, *options: argparse.ArgumentParser) -> Callable:
-        sub = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *options: argparse.ArgumentParser, epilog="") -> Callable:
+        texts = {"help": run.__doc__, "description": run.__doc__, "epilog": epilog}
+        layout = argparse.RawDescriptionHelpFormatter
+        sub = commands.add_parser(name, parents=options, formatter_class=layout, **texts)
         sub.set_defaults(run=run)
         return sub.add_argument
 
@@ -247,8 +249,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--files-per-batch", type=int)
     add("--envelopes", help="folder of JSON envelopes to read instead of bus_events")
 
-    add = command("query", _query, sources, result)
-    add("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in QUERIES.items())
+    add = command("query", _query, sources, result, epilog=f"queries:\n{listing}")
+    add("name", choices=QUERIES, metavar="name", help="one of the queries below")
 
     command("sql", _sql, warehouse, result)("statement")
 

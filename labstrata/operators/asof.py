@@ -10,6 +10,22 @@ from labstrata.operators.slicing import with_slices
 from labstrata.session import materialize
 
 
+def _placed(
+    rows: DataFrame, keys: Sequence[str], time: str, side: str, columns: Sequence[str]
+) -> DataFrame:
+    """Pack ``columns`` into the struct ``side``; at equal times, states come before probes."""
+    listed = ", ".join(columns)
+    position = f"{time} AS time, {side == '_probe'} AS is_probe, xxhash64({listed}) AS spread"
+    return rows.selectExpr(*keys, f"struct({position}) AS _position", f"struct({listed}) AS {side}")
+
+
+def _inherited_states(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last state before each slice of a hot key: at most two rows per cut point."""
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = sliced.where("_is_cut").groupBy(*keys, "_slice")
+    return per_slice.agg(F.max(F.max("_state")).over(before).alias("_inherited"))
+
+
 def asof_join(
     probes: DataFrame,
     states: DataFrame,
@@ -27,30 +43,14 @@ def asof_join(
     probe_columns = [name for name in probes.columns if name not in keys]
     attributes = [name for name in states.columns if name not in (*keys, *state_order)]
 
-    def placed(rows: DataFrame, time: str, side: str, columns: Sequence[str]) -> DataFrame:
-        listed = ", ".join(columns)
-        position = f"{time} AS time, {side == '_probe'} AS is_probe, xxhash64({listed}) AS spread"
-        return rows.selectExpr(
-            *keys, f"struct({position}) AS _position", f"struct({listed}) AS {side}"
-        )
-
     known = states.dropna(subset=[*keys, state_time])
     merged = union_all(
         [
-            placed(known, state_time, "_state", [*state_order, *attributes]),
-            placed(probes, probe_time, "_probe", probe_columns),
+            _placed(known, keys, state_time, "_state", [*state_order, *attributes]),
+            _placed(probes, keys, probe_time, "_probe", probe_columns),
         ]
     )
     sliced = with_slices(materialize(merged, "asof"), keys, "_position")
-
-    # One row per slice of a hot key, so at most twice the number of cut points.
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
-        sliced.where("_is_cut")
-        .groupBy(*keys, "_slice")
-        .agg(F.max(F.max("_state")).over(before).alias("_inherited"))
-    )
-
     so_far = (
         Window.partitionBy(*keys, "_slice")
         .orderBy("_position")
@@ -59,7 +59,7 @@ def asof_join(
     return (
         sliced.withColumn("_state", F.max("_state").over(so_far))
         .where("_position.is_probe")
-        .join(F.broadcast(inherited), [*keys, "_slice"], "left")
+        .join(F.broadcast(_inherited_states(sliced, keys)), [*keys, "_slice"], "left")
         .withColumn("_state", F.greatest("_state", "_inherited"))
         .select(*keys, "_probe.*", "_state.*")
     )

@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labstrata.operators.joins import matching, without
+from labstrata.operators.joins import lookup
+from labstrata.operators.rows import union_all
 
 
 def nulls_first(*columns: str) -> Column:
@@ -45,10 +46,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFr
 
 
 def earliest_rows(
-    rows: DataFrame, keys: Sequence[str], time: str, unless_in: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], time: str, rivals: DataFrame | None = None
 ) -> DataFrame:
-    """All rows at their key's earliest ``time``, even repeats, but for keys of ``unless_in``."""
-    firsts = rows.groupBy(*keys).agg(F.min(time).alias(time))
-    if unless_in is not None:
-        firsts = without(firsts, unless_in, keys)
-    return matching(rows, firsts, [*keys, time], unique=True)
+    """All rows, even repeats, at the earliest ``time`` that their key has here or in ``rivals``."""
+    times = union_all(part.select(*keys, time) for part in (rows, rivals) if part is not None)
+    firsts = times.groupBy(*keys).agg(F.min(time).alias(time))
+    # A semi join would be pushed below computed keys, and recompute them while it sorts.
+    return lookup(rows, firsts, [*keys, time], "inner")

@@ -59,12 +59,17 @@ class Load:
         ahead = self.since_previous(self.stored, column).select(*identity)
         return rows if ahead.isEmpty() else without(rows, ahead, identity)
 
-    def unstored(self, rows: DataFrame, columns: Sequence[str], unique: bool = False) -> DataFrame:
-        """The rows whose ``columns`` no stored row has; ``unique`` if those are the table's key."""
-        return rows if self.stored is None else without(rows, self.stored, columns, unique)
+    def unstored(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows whose ``columns`` no stored row has."""
+        return rows if self.stored is None else without(rows, self.stored, columns)
 
     def changed(self, rows: DataFrame, parent: Sequence[str]) -> DataFrame:
         """All rows of each parent that has a ``hash_diff`` never stored for it."""
         if self.stored is None:
             return rows
-        return matching(rows, self.unstored(rows, [*parent, "hash_diff"]), parent)
+        version = [*parent, "hash_diff"]
+        seen = rows.selectExpr(*version, "true AS is_new").union(
+            self.stored.selectExpr(*version, "false")
+        )
+        versions = seen.groupBy(*version).agg(F.expr("every(is_new) AS is_new"))
+        return matching(rows, versions.where("is_new"), parent)

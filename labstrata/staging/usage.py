@@ -56,10 +56,9 @@ def usage_history(load: Load, deliveries: DataFrame) -> DataFrame:
     """Usage lines from the first delivery that billed them; later amendments are ignored."""
     lines = filled_rows(after(deliveries, "delivered_at", load.greatest()), USAGE_CELLS)
     lines = lines.withColumn("usage_hash", hash_key("usage_id", "billing_date"))
-    new = earliest_rows(lines, ["usage_hash"], "delivered_at", unless_in=load.stored)
-    return new.withColumnRenamed("delivered_at", "load_datetime").withColumns(
-        {**typed_usage(), "record_source": F.lit(USAGE_SOURCE)}
-    )
+    lines = lines.withColumnRenamed("delivered_at", "load_datetime")
+    new = earliest_rows(lines, ["usage_hash"], "load_datetime", rivals=load.stored)
+    return new.withColumns({**typed_usage(), "record_source": F.lit(USAGE_SOURCE)})
 
 
 def parsed_metadata(report: DataFrame) -> DataFrame:

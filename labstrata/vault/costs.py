@@ -46,29 +46,35 @@ UNREADABLE_COSTS = Table(
 )
 
 
+def _run_of_each_execution(lines: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The greatest run that a new line of the execution names, or a stored one was charged to."""
+    named_run = run_reference_part(pair_value("metadata", "reference"), "portal_run_id")
+    named = lines.withColumn("portal_run_id", named_run).select("execution_id", "portal_run_id")
+    if stored is not None:
+        named = named.union(stored.select(*named.columns))
+    runs = named.groupBy("execution_id").agg(F.expr("max(portal_run_id) AS portal_run_id"))
+    return runs.where("portal_run_id IS NOT NULL")
+
+
 @incremental(RUN_USAGE, APPEND, [usage_deliveries])
 def run_usage(load: Load, deliveries: DataFrame) -> DataFrame:
     """Usage lines charged to the workflow run that any line of the same execution names.
 
-    Runs are resolved over all deliveries, so a line whose run is named only in a later bill is
+    A line that is not stored stays pending, so one whose run is named only in a later bill is
     picked up by the load that sees that bill.
     """
-    cleaned = remove_line_breaks(deliveries, USAGE_CELLS)
-    cleaned = cleaned.withColumn("execution_id", pair_value("metadata", "id"))
-    lines = earliest_rows(cleaned, LINE, "delivered_at")
-    named_run = run_reference_part(pair_value("metadata", "reference"), "portal_run_id")
-    runs = lines.groupBy("execution_id").agg(F.max(named_run).alias("portal_run_id"))
-
-    charged = lines.where(~F.col("usage_context").isin(*UNCHARGED_CONTEXTS)).withColumns(
+    cleaned = remove_line_breaks(deliveries, USAGE_CELLS).withColumns(
         {
             "usage_line_hk": fingerprint(*LINE),
+            "execution_id": pair_value("metadata", "id"),
             "is_license_cost": F.isnotnull(pair_value("metadata", "license")),
         }
     )
-    new = load.unstored(charged, ["usage_line_hk"])
-    named = runs.where("portal_run_id IS NOT NULL")
+    lines = earliest_rows(load.unstored(cleaned, ["usage_line_hk"]), LINE, "delivered_at")
+    runs = _run_of_each_execution(lines, load.stored)
     rows = (
-        salted_lookup(new, named, ["execution_id"], LINE, "inner", sample=cleaned)
+        lines.where(~F.col("usage_context").isin(*UNCHARGED_CONTEXTS))
+        .transform(salted_lookup, runs, ["execution_id"], LINE, "inner", sample=cleaned)
         .withColumns({**typed_usage(), "workflow_run_hk": hash_key("portal_run_id")})
         .withColumn("hash_diff", fingerprint(*attributes_of(RUN_USAGE)))
     )

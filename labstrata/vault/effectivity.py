@@ -98,9 +98,12 @@ def _extend(
     """
     keys = [name for name in ("entity", "library_id") if name in evidence.columns]
     evidence = evidence.withColumnRenamed("entity_id", entity_id).distinct()
-    new = materialize(load.unstored(evidence, evidence.columns, unique=True), "evidence")
-    stored = None if load.stored is None else load.stored.drop(link, "hash_diff")
-    return extend_timeline(stored, load.stamp(new), keys, ["record_source", entity_id]).withColumns(
+    stored = None
+    if load.stored is not None:
+        stored = load.stored.drop(link, "hash_diff")
+        evidence = evidence.join(stored, evidence.columns, "left_anti")
+    new = load.stamp(materialize(evidence, "evidence"))
+    return extend_timeline(stored, new, keys, ["record_source", entity_id]).withColumns(
         {
             link: link_key(entity_id, "library_id"),
             "hash_diff": fingerprint("record_source", "library_id", entity_id, "effective_from"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labstrata.functions.hashing import hash_key, link_key
 from labstrata.operators.cleaning import tidy_cells
 from labstrata.operators.ranking import first_per_key, last_per_key, nulls_last
+from labstrata.operators.rows import union_all
 from labstrata.operators.snapshots import after
 from labstrata.plans.load import Load
 from labstrata.plans.model import APPEND, incremental
@@ -87,14 +88,17 @@ def tracking_attributes(load: Load, history: DataFrame) -> DataFrame:
     A library's latest row changes only with an export that stages a row for it, so all pending
     exports are handled at once: pick a row per library and export, then keep each hash's first.
     """
-    pending = after(history, "load_datetime", load.greatest()).where("library_id IS NOT NULL")
+    mark = load.greatest()
+    pending = after(history, "load_datetime", mark).where("library_id IS NOT NULL")
     pending = pending.select("library_id", "load_datetime", "record_source", *TRACKING_ATTRIBUTES)
     rivals = nulls_last(*dict.fromkeys(["phenotype", *TRACKING_ATTRIBUTES]))
     picks = first_per_key(pending, ["library_id", "load_datetime"], rivals)
     picks = picks.withColumn("hash_diff", hash_key(*TRACKING_ATTRIBUTES))
     combination = ["library_id", "hash_diff"]
+    if load.stored is not None:
+        picks = union_all([picks, load.stored.select(*combination, "load_datetime")])
     firsts = first_per_key(picks, combination, F.col("load_datetime"))
-    return load.unstored(firsts, combination).withColumn("library_hk", hash_key("library_id"))
+    return after(firsts, "load_datetime", mark).withColumn("library_hk", hash_key("library_id"))
 
 
 def _row_of_the_day(load: Load, lims: DataFrame, attributes: Sequence[str]) -> DataFrame:

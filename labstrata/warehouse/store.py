@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labstrata.operators.constraints import require_columns, require_key
-from labstrata.operators.joins import lookup, matching, without
+from labstrata.operators.joins import lookup
 from labstrata.operators.ranking import last_per_key
 from labstrata.operators.rows import literal_rows
 from labstrata.warehouse.files import Folder
@@ -114,35 +114,37 @@ class StoredTable:
         return sorted({path.rpartition("=")[2] for path in folders if path.startswith(in_force)})
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the table's whole content."""
-        self._commit(self._conforming(rows, to_stored=False), FULL, label)
+        """Make ``rows`` the table's whole content, whatever columns it had before."""
+        require_columns(self.table.name, rows.schema, self.table.schema)
+        self._commit(rows, FULL, label)
 
     def reload(self, rows: DataFrame, label: str = "") -> None:
         """Replace the content, but refuse to change the stored columns."""
-        self._commit(self._conforming(rows), FULL, label)
+        self._require_columns(rows)
+        self._commit(rows, FULL, label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``."""
-        self._commit(self._conforming(rows), APPEND, label)
+        self._require_columns(rows)
+        self._commit(rows, APPEND, label)
 
     def insert_new(self, rows: DataFrame, label: str = "") -> None:
         """Add the rows whose key is not stored, leaving stored rows as they are."""
-        rows = self._conforming(rows)
+        self._require_columns(rows)
         if self.exists:
-            rows = without(rows, self.read(), self.table.key, unique=True)
+            rows = self._by_key(rows, self.read(), "left_anti")
         self._commit(rows, APPEND, label)
 
     def merge(self, rows: DataFrame, label: str = "", update: Sequence[str] | None = None) -> None:
         """Add rows with a new key; for stored keys take the ``update`` columns, or all of them."""
-        rows = self._conforming(rows)
+        self._require_columns(rows)
         if self.exists and update is not None:
             key = self.table.key
             kept = f"struct({', '.join(c for c in rows.columns if c not in (*key, *update))})"
             rows = (
-                lookup(rows, self.read().selectExpr(*key, f"{kept} AS _kept"), key)
+                self._by_key(rows, self.read().selectExpr(*key, f"{kept} AS _kept"), "left")
                 .selectExpr(*key, *update, f"coalesce(_kept, {kept}) AS _kept")
                 .select(*key, *update, "_kept.*")
-                .select(*rows.columns)
             )
         self._commit(rows, MERGE, label)
 
@@ -158,13 +160,17 @@ class StoredTable:
         found = map(Batch.at, self._folder.find("batch=*"))
         return [batch.path for batch in found if batch.number <= newest and batch.path not in used]
 
-    def _conforming(self, rows: DataFrame, to_stored: bool = True) -> DataFrame:
+    def _by_key(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        """Join on the key; none is hot, so a plain join may reuse the grouping of ``rows``."""
+        if self.table.nullable_key:
+            return lookup(rows, other, self.table.key, how)
+        return rows.join(other, list(self.table.key), how)
+
+    def _require_columns(self, rows: DataFrame) -> None:
         require_columns(self.table.name, rows.schema, self.table.schema)
-        if to_stored and self._batches:
+        if self._batches:
             recorded = self._folder.read_bytes(f"{self._batches[-1].path}/{MARKER}")
             require_columns(self.table.name, rows.schema, Table.from_json(recorded).schema)
-        declared = self.table.schema.names
-        return rows if rows.columns == declared else rows.select(*declared)
 
     def _commit(self, rows: DataFrame, mode: str, label: str) -> None:
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
@@ -173,7 +179,7 @@ class StoredTable:
         name = f"{number:09d}_{mode if self._batches else FULL}_{uuid.uuid4().hex[:8]}_{label}"
         batch = Batch.at(self._folder.qualified(f"batch={name}"))
         filters = {f"parquet.bloom.filter.enabled#{name}": True for name in self.table.looked_up_by}
-        writer = rows.write.options(**WRITE_OPTIONS, **filters)
+        writer = rows.selectExpr(*self.table.schema.names).write.options(**WRITE_OPTIONS, **filters)
         writer.parquet(batch.path, partitionBy=self.table.split_by)
         if self._check_key and self.table.key:
             self._require_key(batch)
@@ -189,7 +195,7 @@ class StoredTable:
         key = self.table.key
         keys = self._scan([batch]).select(*key)
         if batch.mode == APPEND:
-            keys = keys.union(matching(self.read().select(*key), keys, key, unique=True))
+            keys = keys.union(self._by_key(self.read().select(*key), keys, "left_semi"))
         require_key(self.table.name, keys, key, self.table.nullable_key)
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
@@ -203,10 +209,11 @@ class StoredTable:
         settled, merged = _split_at_first_merge(batches)
         rows = self._scan(settled)
         if merged:
-            key, changes = self.table.key, self._scan(merged)
-            once = len(merged) == 1
-            newest = changes if once else last_per_key(changes, key, F.col("batch"))
-            rows = without(rows, changes, key, unique=once).unionByName(newest)
+            changes = self._scan(merged)
+            rows = self._by_key(rows, changes, "left_anti")
+            if len(merged) > 1:
+                changes = last_per_key(changes, self.table.key, F.col("batch"))
+            rows = rows.unionByName(changes)
         return rows.selectExpr(*self.table.schema.names)
 
     def _merges_piled_up(self) -> bool:

@@ -151,7 +151,7 @@ def test_history_survives_sources_that_hold_only_the_latest_export(load):
     }
 
 
-def test_usage_line_waits_until_a_later_bill_names_its_run(load):
+def test_usage_lines_borrow_their_run_from_earlier_and_later_bills(load):
     def line(usage_id, delivered, metadata, cost="1"):
         cells = {"usage_id": usage_id, "metadata": metadata, "cost": cost, "usage_context": "prod"}
         return {"delivered_at": at(delivered), "billing_date": "2025-01-31", **cells}
@@ -164,6 +164,10 @@ def test_usage_line_waits_until_a_later_bill_names_its_run(load):
     stored = load("2025-03-02", costs.run_usage, usage_report=first + later)
     assert values(stored, "usage_id", "cost") == Counter([("1", 1), ("2", 1), ("3", 1)])
 
+    only_new = [line("4", "2025-04-01", "id:y")]
+    stored = load("2025-04-02", costs.run_usage, usage_report=only_new)
+    assert values(stored, "portal_run_id") == {"20250101abcdefgh": 4}
+
 
 def test_summary_revisits_only_changed_runs_and_their_aliases(load):
     def state(name, run, day):

@@ -35,7 +35,7 @@ from labstrata.sources.envelopes import stream_envelopes
 from labstrata.sources.jdbc import Database
 from labstrata.sources.lake import ChangeLake
 from labstrata.sources.replica import OBJECT_EVENTS, Replica, load_replica
-from labstrata.sources.tables import Sources
+from labstrata.sources.tables import FILES_PER_BATCH, Sources
 from labstrata.sources.usage import ingest_usage_folder
 from labstrata.staging import queries as staging_queries
 from labstrata.streaming import changes, consumers, routing
@@ -246,7 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command("stream", _stream, sources, warehouse)
     add("jobs", nargs="+", choices=STREAMING_JOBS)
     add("--interval", help='such as "1 minute"')
-    add("--files-per-batch", type=int)
+    add("--files-per-batch", type=int, default=FILES_PER_BATCH)
     add("--envelopes", help="folder of JSON envelopes to read instead of bus_events")
 
     listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in QUERIES.items())

@@ -66,6 +66,9 @@ def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Apply ``work`` to every item, letting the Spark jobs that it starts overlap."""
+    items = list(items)
+    if len(items) == 1:
+        return [work(*items)]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheriting(spark, work), item) for item in items]
     return [future.result() for future in futures]

@@ -12,6 +12,8 @@ from labstrata.operators.constraints import SchemaDrift
 from labstrata.sources.schemas import SOURCES
 from labstrata.warehouse.files import Folder
 
+FILES_PER_BATCH = 2000
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -39,10 +41,9 @@ class Sources:
             return rows.where(F.col(source.arrival) <= instant(as_of))
         return rows.where("false") if as_of and source.present_only else rows
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, oldest first."""
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The table's files as a stream, oldest first; a long backlog takes several batches."""
         reader = self.spark.readStream.schema(SOURCES[name].ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder, whereas a glob may also match a single file.
         return reader.parquet(f"{self.root}/{name}.{{parquet}}")

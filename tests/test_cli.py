@@ -83,6 +83,20 @@ def test_share(result):
     assert shared == {"New Group": 1}
 
 
+def test_any_declared_table_can_be_replicated(result, tmp_path):
+    dump = write_export(tmp_path / "dump.csv", ["id", "name"], [7, "seven"])
+    declaration = ["--table", "numbers", "id int, name string", "--key", "id"]
+    assert result("replicate", dump, *declaration) == {(7, "seven"): 1}
+
+
+def test_commands_that_need_no_warehouse_print_their_result(home, tmp_path, capsys):
+    (tmp_path / "event.json").write_text('{"detail_type": "Archived"}')
+    assert main(["archive", str(tmp_path)]) == 0
+    assert main(["query", "primary_key_audit", f"--sources={home}/sources"]) == 0
+    printed = capsys.readouterr().out
+    assert "Archived" in printed and "object_events" in printed
+
+
 def test_maintenance_lists_superseded_batches_and_deletes_nothing(home, capsys, result):
     assert main(["maintain", "--compact", "hub_library", f"--warehouse={home}/warehouse"]) == 0
     assert capsys.readouterr().out.count("/hub_library/batch=") == 2

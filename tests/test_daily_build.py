@@ -10,7 +10,7 @@ from labstrata.plans.history import RECORDED_HISTORY
 from labstrata.serving.views import readers, rows_of
 from labstrata.sources.tables import Sources
 from labstrata.specs import spec
-from labstrata.vault.hubs import ENTITIES, entity_hubs
+from labstrata.vault.hubs import ENTITIES, entity_hubs, object_hub
 from labstrata.vault.integrity import VAULT_ORPHANS
 from labstrata.warehouse import Warehouse
 from tests.support import assert_matches_sql, run_sql, values
@@ -18,10 +18,10 @@ from tests.support import assert_matches_sql, run_sql, values
 TABLES = [*daily.CORE, *daily.EXTERNAL_MARTS]
 
 
-def build(warehouse, source_dir):
+def build(warehouse, source_dir, refresh=()):
     sources = Sources(warehouse.spark, source_dir)
     counts = daily.build_warehouse(
-        warehouse, sources, RECORDED_HISTORY, more_marts=daily.EXTERNAL_MARTS
+        warehouse, sources, RECORDED_HISTORY, refresh, daily.EXTERNAL_MARTS
     )
     return {row.table_name: row.row_count for row in counts.collect()}
 
@@ -43,13 +43,12 @@ def test_table_holds_what_its_sql_states(model, built, row_counts, sample_dir):
     assert_matches_sql(rows, sample_dir, spec(model.name))
 
 
-def test_building_again_loads_no_table_twice(built, row_counts, sample_dir):
-    def batches():
-        return {p for p in Path(built.root).glob("*/*/batch=*") if p.parent.name != CATALOG.name}
-
-    before = batches()
-    assert build(built, sample_dir) == row_counts
-    assert batches() == before
+def test_building_again_loads_only_the_tables_to_refresh(built, row_counts, sample_dir):
+    before = set(Path(built.root).glob("*/*/batch=*"))
+    assert build(built, sample_dir, refresh=["hub_ob*"]) == row_counts
+    written = set(Path(built.root).glob("*/*/batch=*")) - before
+    assert {batch.parent.name for batch in written} == {object_hub.name, CATALOG.name}
+    assert_matches_sql(rows_of(built, object_hub).collect(), sample_dir, spec(object_hub.name))
 
 
 def test_any_session_can_get_the_public_views(built, row_counts):

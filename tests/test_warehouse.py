@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pytest
@@ -91,6 +92,17 @@ def test_piled_up_merges_are_folded(warehouse, things):
     assert table.last_label == f"load-{FOLD_AFTER_BATCHES}"
 
 
+def test_table_of_many_small_appends_is_compacted(warehouse, things, monkeypatch):
+    monkeypatch.setattr("labstrata.warehouse.store.MOST_BATCHES", 3)
+    table = warehouse.open(THINGS)
+    for number in range(4):
+        table.append(things((number, "red", 1)), f"load-{number}")
+    assert len(table.unused_folders()) == 3
+    assert values(warehouse.open(THINGS).read(), "id") == Counter(range(4))
+    assert values(table.written_after("load-2"), "id") == {3: 1}
+    assert {2, 3} <= set(values(table.written_after("load-1"), "id"))
+
+
 def test_members_of_a_family_are_kept_apart(warehouse, things):
     family = warehouse.open(replace(THINGS, split_by="colour"))
     family.append(things((1, "red", 1), (2, "blue", 1)))
@@ -139,6 +151,12 @@ def test_columns_that_readers_search_get_bloom_filters(spark, warehouse):
     assert duckdb.sql(found).fetchall() == [("id",)]
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
 def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     first, second = scratch_path(spark, "test"), scratch_path(spark, "test")

@@ -1,4 +1,4 @@
-"""Listings and small text files, through the file systems that the Spark session is set up for."""
+"""Listings and small files, through the file systems that the Spark session is set up for."""
 
 import re
 import uuid
@@ -37,10 +37,10 @@ class Folder:
         with closing(self._fs.open(self._hadoop_path(path))) as stream:
             return bytes(stream.readAllBytes() if most is None else stream.readNBytes(most))
 
-    def create(self, path: str, text: str) -> None:
+    def create(self, path: str, content: str | bytes) -> None:
         """Write a new file that readers see either whole or not at all."""
         draft = self._hadoop_path(f"{path}.{uuid.uuid4().hex}.draft")
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if not self._fs.rename(draft, self._hadoop_path(path)):
             raise OSError(f"could not create {path}")

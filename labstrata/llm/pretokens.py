@@ -8,6 +8,7 @@ each distinct word once.
 import re
 import sys
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +93,9 @@ class WordSplitter:
         points = np.frombuffer(raw.decode().encode("utf-32-le"), "<u4")
         point_offsets = np.flatnonzero(np.append((data & 0xC0) != 0x80, True))
         text_starts = np.searchsorted(point_offsets, text_offsets)
-        specials = np.searchsorted(point_offsets, [m.span() for m in self._specials.finditer(raw)])
+        bounds = pairwise(text_offsets.tolist())
+        spans = [match.span() for text in bounds for match in self._specials.finditer(raw, *text)]
+        specials = np.searchsorted(point_offsets, spans)
 
         is_edge = np.zeros(len(point_offsets), bool)
         is_edge[text_starts] = is_edge[specials] = True

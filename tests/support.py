@@ -64,11 +64,9 @@ def values(rows, *columns):
 def run_sql(source_dir, statement):
     """The columns and rows that DuckDB gives for a statement over a folder of source tables."""
     with duckdb.connect() as database:
-        for name in SOURCES:
-            path = Path(source_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(source_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         result = database.sql(statement)
         return result.columns, result.fetchall()
 

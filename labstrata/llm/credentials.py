@@ -162,10 +162,11 @@ def _links(parts: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:
     wanted = _of_rule([list(rule.partners) for rule in rules])
     secrets = binned(parts.where(roles == SECRET).withColumn("roles", wanted), reach, "secret")
     others = binned(parts.where(roles != SECRET).withColumn("roles", roles), 0, "other")
+    gap = F.expr("greatest(other.start - secret.end, secret.start - other.end)")
     return (
         secrets.join(others.withColumnRenamed("roles", "role"), ["key", "scope", "bin"])
         .where("array_contains(roles, role)")
-        .where(f"greatest(other.start - secret.end, secret.start - other.end) BETWEEN 0 AND {reach}")
+        .where(gap.between(0, reach))
         .selectExpr("key", "stack(2, secret, other.start, other, secret.start) AS (part, partner)")
         .groupBy("key", "part.rule", "part.start")
         .agg(F.sort_array(F.collect_set("partner")).alias("partner_starts"))
@@ -200,7 +201,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = RE
 
 
 def _kept_stretches(spans: DataFrame) -> DataFrame:
-    """Per ``key``, the stretches before and between overlapping spans, and where the rest starts."""
+    """Per ``key``, the stretches before and between its spans, and where the rest starts."""
     earlier = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     stretch = "struct(coalesce(reached, 0) AS start, start AS end)"

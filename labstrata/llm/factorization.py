@@ -89,10 +89,10 @@ def fit_machine(
         batch = random.choice(len(rows), min(BATCH_ROWS, len(rows)), replace=False)
         slopes = machine.gradients(rows.take(batch), labels[batch])
         rate = LEARNING_RATE * min(1, 2 - 2 * step / STEPS)
-        for parameter, slope, penalty, (mean, square) in zip(parameters, slopes, penalties, moments):
-            slope = slope + penalty * parameter
+        for values, slope, penalty, (mean, square) in zip(parameters, slopes, penalties, moments):
+            slope = slope + penalty * values
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             spread = np.sqrt(square / (1 - 0.99**step)) + 1e-8
-            parameter -= rate * mean / (1 - 0.9**step) / spread
+            values -= rate * mean / (1 - 0.9**step) / spread
     return machine

@@ -98,8 +98,8 @@ def _traverse(trie: _Trie, nodes: np.ndarray, budget: int) -> np.ndarray:
         if is_link.any():
             roots = _unite(roots.copy(), *pairs[:, is_link])
             runs = np.cumsum(np.diff(roots, prepend=0) != 0)
-        sizes = last - first
-        larger, smaller = np.where(sizes[0] >= sizes[1], pairs, pairs[::-1])[:, ~is_known & ~is_link]
+        sizes, is_open = last - first, ~is_known & ~is_link
+        larger, smaller = np.where(sizes[0] >= sizes[1], pairs, pairs[::-1])[:, is_open]
         if len(larger):
             children = np.append(trie.left[larger], trie.right[larger])
             stack.append(np.stack([children, np.tile(smaller, 2)]))

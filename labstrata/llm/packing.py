@@ -5,18 +5,20 @@ own, and sequences of equal length form a bucket from which batches are drawn. N
 documents and none needs padding. See Pouransari et al., "Dataset Decomposition" (2024).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.llm.arrays import binary_array, offsets_of
 from labstrata.llm.corpus import plain_texts
-from labstrata.llm.ordering import with_id_ranges, with_total_before
-from labstrata.llm.tasks import map_texts, save_step
+from labstrata.llm.ordering import MOST_RANGES, with_total_before
+from labstrata.llm.tasks import save_step, ship_package, slices
 from labstrata.llm.tokenizing import share_tokenizer, worker_encoder
 
-PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
+PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, place bigint"
 
 
 def binary_pieces(sizes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -28,59 +30,63 @@ def binary_pieces(sizes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarr
     return owners, np.repeat(np.tile(lengths, len(sizes)), counts.ravel())
 
 
-def decompose(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int = 2048) -> DataFrame:
-    """Encode each text, close it with ``end_id`` and cut it into pieces of binary lengths.
+def _places(lengths: np.ndarray, counted: dict[int, int]) -> np.ndarray:
+    """Number the pieces of each length on from those already ``counted``, and count them too."""
+    places = np.empty(len(lengths), np.int64)
+    for length, count in zip(*np.unique(lengths, return_counts=True)):
+        places[lengths == length] = counted.get(length, 0) + np.arange(count)
+        counted[length] = counted.get(length, 0) + count
+    return places
 
-    A piece has ``doc_id``, ``start`` (its document's ids before it), ``length``, ``ids``
-    (little-endian unsigned 32-bit integers) and ``doc_tokens``. Nothing is shuffled.
 
-    A null or empty text gives one piece, the end id. A long text gives as many pieces of
-    ``longest`` ids as fit. Rows with null or repeated ids are cut like any other, other columns
-    are ignored, and an empty table gives no pieces.
-    """
-    if longest < 1 or longest.bit_count() != 1:
-        raise ValueError("the longest sequence must be a power of two")
+def _decompose(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int) -> DataFrame:
+    """The pieces, each with its ``task`` and its ``place`` among that task's of its length."""
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, doc_offsets = worker_encoder(definition.value).encode_ended(batch["text"], end_id)
-        sizes = np.diff(doc_offsets)
-        owners, lengths = binary_pieces(sizes, longest)
-        offsets = offsets_of(lengths)
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(owners),
-                "start": offsets[:-1] - doc_offsets[owners],
-                "length": lengths,
-                "ids": binary_array(ids, offsets),
-                "doc_tokens": sizes[owners],
-            }
-        )
-
-    return map_texts(plain_texts(docs), cut, PIECES)
-
-
-def bucket_by_length(pieces: DataFrame) -> DataFrame:
-    """Make each piece a sequence, and give those of equal length consecutive numbers.
-
-    Adds ``sequence_id`` (from 0 without gaps, by length, then document, then start),
-    ``bucket_position`` (from 0 within its length) and ``offset`` (always 0). Pieces that tie are
-    numbered in any order. Batch ``n`` of a bucket is its rows with ``bucket_position div size``
-    equal to ``n``. A bucket is numbered range by range, so none has to fit into a task.
-    """
-    part = ["length", "id_range"]
-    counted = with_total_before(with_id_ranges(save_step(pieces, "pieces")), part, F.lit(1))
-    firsts = counted.groupBy("length").agg(F.min("total_before").alias("bucket_start"))
-    place = F.row_number().over(Window.partitionBy(*part).orderBy("doc_id", "start"))
-    sequence_id = F.col("total_before") + place - 1
-    return counted.join(F.broadcast(firsts), "length").select(
-        *pieces.columns,
-        sequence_id.alias("sequence_id"),
-        F.lit(0).cast("bigint").alias("offset"),
-        (sequence_id - F.col("bucket_start")).alias("bucket_position"),
-    )
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, counted = worker_encoder(definition.value), {}
+        for batch in slices(batches):
+            ids, doc_offsets = encoder.encode_ended(batch["text"], end_id)
+            sizes = np.diff(doc_offsets)
+            owners, lengths = binary_pieces(sizes, longest)
+            offsets = offsets_of(lengths)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(owners),
+                    "start": offsets[:-1] - doc_offsets[owners],
+                    "length": lengths,
+                    "ids": binary_array(ids, offsets),
+                    "doc_tokens": sizes[owners],
+                    "place": _places(lengths, counted),
+                }
+            )
+
+    ship_package(docs.sparkSession)
+    pieces = plain_texts(docs).coalesce(MOST_RANGES).mapInArrow(cut, PIECES)
+    return pieces.withColumn("task", F.spark_partition_id())
 
 
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int = 2048) -> DataFrame:
-    """Documents as numbered sequences with their ids: ``decompose``, then ``bucket_by_length``."""
-    return bucket_by_length(decompose(docs, tokenizer_file, end_id, longest))
+    """Encode each text, close it with ``end_id`` and cut it into sequences of binary lengths.
+
+    A sequence has ``doc_id``, ``start`` (its document's ids before it), ``length``, ``ids``
+    (little-endian unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` (from 0 without gaps,
+    by length and then in the order of the input), ``offset`` (always 0) and ``bucket_position``
+    (from 0 within its length). Batch ``n`` of a bucket is where ``bucket_position div size`` is
+    ``n``. Tasks number their own pieces, so only their counts are shuffled, never the ids.
+
+    A null or empty text gives one sequence, the end id. A long text gives as many of ``longest``
+    ids as fit. Rows with null or repeated ids are cut like any other, other columns are ignored,
+    and an empty table gives no sequences.
+    """
+    if longest < 1 or longest.bit_count() != 1:
+        raise ValueError("the longest sequence must be a power of two")
+    pieces = save_step(_decompose(docs, tokenizer_file, end_id, longest), "pieces")
+    bucketed = with_total_before(pieces, ["length"], F.lit(1))
+    bucketed = bucketed.withColumnRenamed("total_before", "bucket_start")
+    return with_total_before(bucketed, ["length", "task"], F.lit(1)).selectExpr(
+        *("doc_id", "start", "length", "ids", "doc_tokens"),
+        "total_before + place AS sequence_id",
+        "0L AS offset",
+        "total_before + place - bucket_start AS bucket_position",
+    )

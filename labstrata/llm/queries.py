@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table, reported per document with digests of its output."""
+"""Each corpus operator applied to a whole table, with digests in place of its bulky output."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from labstrata.llm.corpus import keyed_texts, read_table, whole_text
 from labstrata.llm.credentials import STRONG_RULES, find_secrets
 from labstrata.llm.license_templates import FAMILY_NAMES
 from labstrata.llm.licenses import find_licenses, word_count
-from labstrata.llm.packing import bucket_by_length, decompose
+from labstrata.llm.packing import pack
 from labstrata.llm.search import quantize, top_k
 from labstrata.llm.simhash import near_duplicate_groups
 from labstrata.llm.substrings import remove_repeats
@@ -88,22 +88,24 @@ def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def sequence_manifest(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` as sequences of up to 2,048 tokens, with checksums for their ids."""
-    pieces = decompose(docs, tokenizer_path(), end_id=1, longest=2048)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return bucket_by_length(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """``docs`` as sequences of up to 2,048 tokens, each with its ids and their checksum."""
+    sequences = pack(docs, tokenizer_path(), end_id=1, longest=2048)
+    return sequences.selectExpr(
+        *("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"),
+        *("sequence_id", "offset", "bucket_position", "ids"),
+    )
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per piece of a document: its place in the document and its training sequence."""
-    return sequence_manifest(read_table(spark, source_dir, "documents"))
+    return training_sequences(read_table(spark, source_dir, "documents")).drop("ids")
 
 
 def token_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as token files; per document, its place and checksum as read back."""
-    folder = scratch_path(spark, "tokens")
-    write_token_files(read_table(spark, source_dir, "documents"), folder, tokenizer_path(), end_id=0)
+    docs, folder = read_table(spark, source_dir, "documents"), scratch_path(spark, "tokens")
+    write_token_files(docs, folder, tokenizer_path(), end_id=0)
     stored = read_documents(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

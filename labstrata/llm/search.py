@@ -108,10 +108,11 @@ def _search_shard(queries: pa.Table, rows: pa.Table, choose: Chooser, k: int) ->
     asking, stored = _matrices(queries, rows)
     query_ids, row_ids = queries["id"].to_numpy(), rows["id"].to_numpy()
     cutoffs = queries["cutoff"].fill_null(LONG.min).to_numpy()
+    parts = [slice(first, None, SLICES) for first in range(SLICES)]
     step = max(SCORES_PER_STEP // len(rows), 1)
     for first in range(0, len(queries), step):
         block = slice(first, first + step)
-        partial = np.stack([asking[block, s::SLICES] @ stored[:, s::SLICES].T for s in range(SLICES)])
+        partial = np.stack([asking[block, part] @ stored[:, part].T for part in parts])
         at, chosen = choose(partial, cutoffs[block])
         scores = _as_longs(partial[:, at, chosen].sum(axis=0))
         at = at + first

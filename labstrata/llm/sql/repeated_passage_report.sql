@@ -13,7 +13,8 @@ passages AS (
 ),
 judged AS (
     SELECT
-        *, size = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS later
+        *,
+        size = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS later
     FROM passages
 ),
 kept AS (

@@ -58,7 +58,7 @@ LINKED = {
     "postgres://app:hunter2@db.example/x": {("userinfo", "hunter2"), ("url", "db.example")},
     f"{OPAQUE} goes with {ACCESS}": {("opaque", OPAQUE), ("access", ACCESS)},
     f"{ACCESS}{' ' * REACH}{OPAQUE}": {("opaque", OPAQUE), ("access", ACCESS)},
-    f"login=alice {HEX * 100} uid=bob": {("account", "alice"), ("hex", HEX * 100), ("account", "bob")},
+    f"login=ann {HEX * 99} uid=bob": {("account", "ann"), ("hex", HEX * 99), ("account", "bob")},
 }
 UNLINKED = {
     "password=hunter2": set(),

@@ -45,8 +45,8 @@ def test_each_piece_is_a_sequence_and_equal_lengths_are_numbered_together(sequen
     assert sum(map(len, buckets.values())) == len(sequences)
     for rows in buckets.values():
         assert [row.bucket_position for row in rows] == list(range(len(rows)))
-        places = [(row.doc_id is not None, row.doc_id or 0, row.start) for row in rows]
-        assert places == sorted(places)
+    starts = [row.start for row in buckets[256] if row.doc_id == 100]
+    assert starts == list(range(0, 256 * len(starts), 256))
 
 
 def test_other_lengths_are_refused(spark):

@@ -81,9 +81,10 @@ def test_oversized_cells_are_split_without_losing_links(spark):
 @pytest.fixture(scope="module")
 def rows():
     base = prose(0, 400).split()
-    near = [(10 + n, " ".join([*base[: 9 * n], "edit", *base[9 * n + n // 4 :]])) for n in range(40)]
+    edits = ([*base[: 9 * n], "edit", *base[9 * n + n // 4 :]] for n in range(40))
+    near = [(10 + n, " ".join(words)) for n, words in enumerate(edits)]
     distinct = [(100 + n, prose(n + 1, n)) for n in range(1, 30)]
-    copies = [(200 + n, "One two\nTHREE four five" if n else "one two three four five") for n in range(50)]
+    copies = list(enumerate(["one two three four five", *["One two\nTHREE four five"] * 49], 200))
     return [*near, *distinct, *copies, (None, copies[0][1]), (1, prose(99, 70_000)), *ODD_ROWS]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labstrata.llm.corpus import read_table
 from labstrata.llm.credentials import redact_secrets
-from labstrata.llm.queries import sequence_manifest, toxicity_model
+from labstrata.llm.queries import toxicity_model, training_sequences
 from labstrata.llm.simhash import drop_near_duplicates
 from labstrata.llm.substrings import remove_repeats
 from labstrata.llm.tasks import save_step
@@ -38,7 +38,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each document into sequences of binary lengths up to 2,048; a row is one sequence."""
-    return sequence_manifest(docs)
+    return training_sequences(docs)
 
 
 STAGES = [

@@ -4,10 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labstrata.analytics import durations, identity, storage
+from labstrata.analytics import attribution, durations, identity, storage
+from labstrata.plans.history import RECORDED_HISTORY, LoadHistory
 from labstrata.plans.replay import replay
 from labstrata.sources.tables import Sources
 from labstrata.staging.tracking import tracked_ids
+from labstrata.vault.effectivity import subject_owner_timelines
+from labstrata.vault.links import library_workflow_run_link
 from labstrata.vault.objects import live_objects
 
 TRAINED_UNTIL = datetime(2025, 10, 1)
@@ -18,10 +21,12 @@ def _succeeded_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return durations.succeeded_runs(read("workflow_runs"), read("workflow_states"))
 
 
-def subject_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def subject_identity_clusters(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The cluster of every internal subject id, and how many ids of each kind it holds."""
     records = Sources(spark, source_dir).read("metadata_records")
-    return identity.subject_clusters(replay(spark, source_dir, tracked_ids), records)
+    return identity.subject_clusters(replay(spark, source_dir, history, tracked_ids), records)
 
 
 def run_alias_roots(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,10 +41,27 @@ def library_state_at_run_time(spark: SparkSession, source_dir: str) -> DataFrame
     return identity.libraries_at_run_time(read("workflow_runs"), read("library_changes"))
 
 
-def storage_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+def subject_file_manifest(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
+    """Every subject's live files, as the manifest for a data release."""
+    inputs = (library_workflow_run_link, subject_owner_timelines)
+    return replay(spark, source_dir, history, attribution.subject_files, *inputs)
+
+
+def project_cost_allocation(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
+    """The billed cost of workflow runs, charged back to projects month by month."""
+    return replay(spark, source_dir, history, attribution.project_costs, library_workflow_run_link)
+
+
+def storage_by_project(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Live storage per project and storage class."""
     read = Sources(spark, source_dir).read
-    live = replay(spark, source_dir, live_objects)
+    live = replay(spark, source_dir, history, live_objects)
     return storage.project_storage(live, read("library_changes"), read("metadata_records"))
 
 

@@ -12,6 +12,7 @@ from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from labstrata.analytics import queries as analytics_queries
 from labstrata.functions.times import as_utc, utc_now
@@ -25,8 +26,10 @@ from labstrata.plans.history import RECORDED_HISTORY, LoadHistory
 from labstrata.quality import queries as quality_queries
 from labstrata.serving import queries as serving_queries
 from labstrata.serving.filters import BadRequest, answer
+from labstrata.serving.publication import attach_catalog, model_sql, publish_catalog
+from labstrata.serving.requests import serve_request
 from labstrata.serving.shares import Share
-from labstrata.serving.views import publish, readers
+from labstrata.serving.views import publish, readers, rows_of
 from labstrata.session import get_session
 from labstrata.sources import sheets
 from labstrata.sources.archive import archive_contents, read_archive
@@ -41,6 +44,7 @@ from labstrata.staging import queries as staging_queries
 from labstrata.streaming import changes, consumers, routing
 from labstrata.streaming import queries as streaming_queries
 from labstrata.streaming.jobs import Streams
+from labstrata.streaming.replication import SERVICE_FEEDS, Feed
 from labstrata.vault import queries as vault_queries
 from labstrata.warehouse import Layer, Table, Warehouse
 
@@ -85,16 +89,19 @@ STREAMING_JOBS = {
 }
 
 
+def _history(args: Arguments) -> LoadHistory:
+    return RECORDED_HISTORY if args.recorded_history else LoadHistory({}, args.load_time)
+
+
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load staging, vault and marts; the first and every later build are the same command."""
-    history = RECORDED_HISTORY if args.recorded_history else LoadHistory({}, args.load_time)
     groups = (group_marts(owner, re.sub(r"[^a-z0-9]+", "_", owner.lower())) for owner in args.group)
     more_marts = [*daily.EXTERNAL_MARTS, *(mart for group in groups for mart in group)]
     warehouse, sources = Warehouse(spark, args.warehouse), Sources(spark, args.sources)
     refresh = ["*"] if args.full_refresh else args.refresh
-    counts = daily.build_warehouse(warehouse, sources, history, refresh, more_marts)
+    counts = daily.build_warehouse(warehouse, sources, _history(args), refresh, more_marts)
     if args.database:
-        daily.register_views(warehouse, args.database)
+        publish_catalog(warehouse, args.database, daily.PUBLIC_VIEWS)
     return counts
 
 
@@ -138,13 +145,31 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         else:
             rows = Sources(spark, args.sources).stream(source, args.files_per_batch)
         running.append(start(streams, rows))
+    _await(running)
+
+
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Land the change feeds of any tables and keep a current replica of each."""
+    streams = Streams(Warehouse(spark, args.warehouse), args.interval)
+    read = partial(Sources(spark, args.sources).stream, files_per_batch=args.files_per_batch)
+    feeds = SERVICE_FEEDS
+    if args.feeds:
+        feeds = [Feed(**definition) for definition in json.loads(args.feeds.read_text())]
+    started = (feed.start(streams, read(feed.name, ddl=feed.ddl)) for feed in feeds)
+    _await([job for jobs in started for job in jobs])
+
+
+def _await(running: list[StreamingQuery]) -> None:
     while running:
         running = [job for job in running if not job.awaitTermination(1)]
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compute one table, audit or analysis straight from the sources."""
-    return QUERIES[args.name](spark, args.sources)
+    query = QUERIES[args.name]
+    if "history" in inspect.signature(query).parameters:
+        query = partial(query, history=_history(args))
+    return query(spark, args.sources)
 
 
 def _readers(spark: SparkSession, args: Arguments) -> dict[str, Callable[[], DataFrame]]:
@@ -160,6 +185,8 @@ def _table(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run Spark SQL over the warehouse's tables and views."""
+    if args.database:
+        attach_catalog(Warehouse(spark, args.warehouse), args.database)
     mentioned = set(re.findall(r"\w+", args.statement.lower()))
     for name, read in _readers(spark, args).items():
         if name in mentioned:
@@ -172,9 +199,26 @@ def _request(spark: SparkSession, args: Arguments) -> DataFrame:
     return answer(_table(spark, args), args.filter)
 
 
+def _page(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Answer a consumer's JSON request for some columns and an ordered page of a published mart."""
+    warehouse = Warehouse(spark, args.warehouse)
+    marts = {name: partial(rows_of, warehouse, mart) for name, mart in daily.PUBLIC_VIEWS.items()}
+    page = serve_request(marts, args.request)
+    log.info("the whole answer has %d rows", page.total_count)
+    return page.rows
+
+
 def _share(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Give only some columns and rows of a table."""
-    return Share(args.table, args.allow, args.deny, args.where).restrict(_table(spark, args))
+    """Give only some columns and rows of a table, or publish them under a lasting name."""
+    if not args.publish:
+        return Share(args.table, args.allow, args.deny, args.where).restrict(_table(spark, args))
+    (database, name), warehouse = args.publish, Warehouse(spark, args.warehouse)
+    known = {model.name: model for model in daily.CORE} | daily.PUBLIC_VIEWS
+    if args.table not in known:
+        raise BadRequest(f"{args.table} cannot be published; these can: {sorted(known)}")
+    share = Share(name, args.allow, args.deny, args.where)
+    publish_catalog(warehouse, database, {}, [(share, model_sql(warehouse, known[args.table]))])
+    return spark.table(f"`{database}`.`{name}`")
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -197,18 +241,23 @@ def _time(text: str) -> datetime:
 
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    sources, warehouse, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    groups = tuple(argparse.ArgumentParser(add_help=False) for _ in range(5))
+    sources, warehouse, result, loads, pace = groups
     sources.add_argument("--sources", required=True, help="folder of the source tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     result.add_argument("--output", help="new folder for the whole result as Parquet")
     result.add_argument("--show", type=int, default=70, help="rows to print without --output")
-    return sources, warehouse, result
+    loads.add_argument("--load-time", type=_time, default=utc_now(), help="repeat it to resume")
+    loads.add_argument("--recorded-history", action="store_true", help="replay the recorded loads")
+    pace.add_argument("--interval", help='such as "1 minute"')
+    pace.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    return groups
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("labstrata", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    sources, warehouse, result = _shared_options()
+    sources, warehouse, result, loads, pace = _shared_options()
 
     def command(name: str, run: Callable, *options: argparse.ArgumentParser, epilog="") -> Callable:
         texts = {"help": run.__doc__, "description": run.__doc__, "epilog": epilog}
@@ -217,13 +266,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub.add_argument
 
-    add = command("build", _build, sources, warehouse, result)
-    add("--load-time", type=_time, default=utc_now(), help="repeat it to resume a stopped build")
-    add("--recorded-history", action="store_true", help="replay the recorded loads instead")
+    add = command("build", _build, sources, warehouse, result, loads)
     add("--full-refresh", action="store_true", help="rebuild all, even staging, from the sources")
     add("--refresh", nargs="+", default=[], metavar="TABLE", help="rebuild only these tables")
     add("--group", action="append", default=[], metavar="OWNER", help="add a group's marts")
-    add("--database", help="catalog database for permanent views of the stored public marts")
+    add("--database", help="catalog database for permanent views of the public marts")
 
     add = command("ingest", _ingest, warehouse, result)
     add("kind", choices=["usage", "lims", "tracking"])
@@ -243,17 +290,22 @@ def _parser() -> argparse.ArgumentParser:
     add("root")
     add("--catalog", required=True, help="folder for what scans have learned")
 
-    add = command("stream", _stream, sources, warehouse)
+    add = command("stream", _stream, sources, warehouse, pace)
     add("jobs", nargs="+", choices=STREAMING_JOBS)
-    add("--interval", help='such as "1 minute"')
-    add("--files-per-batch", type=int, default=FILES_PER_BATCH)
     add("--envelopes", help="folder of JSON envelopes to read instead of bus_events")
 
+    add = command("follow", _follow, sources, warehouse, pace)
+    add("--feeds", type=Path, help="JSON list of objects with name, ddl, key, order and dated_by")
+
     listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in QUERIES.items())
-    add = command("query", _query, sources, result, epilog=f"queries:\n{listing}")
+    add = command("query", _query, sources, result, loads, epilog=f"queries:\n{listing}")
     add("name", choices=QUERIES, metavar="name", help="one of the queries below")
 
-    command("sql", _sql, warehouse, result)("statement")
+    add = command("sql", _sql, warehouse, result)
+    add("statement")
+    add("--database", help="also see the views that were published as this database")
+
+    command("page", _page, warehouse, result)("request")
 
     add = command("request", _request, warehouse, result)
     add("table")
@@ -264,6 +316,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--allow", nargs="+", metavar="COLUMN")
     add("--deny", nargs="+", default=[], metavar="COLUMN")
     add("--where", default="true")
+    add("--publish", nargs=2, metavar=("DATABASE", "NAME"), help="make it a permanent view")
 
     add = command("export", _export, warehouse)
     add("table")

@@ -8,6 +8,9 @@ LIBRARY_ID = r"L\d{7}|L(?:PRJ|CCR|MDX|TGX)\d{6}"
 LIBRARY_ID_OR_UNDETERMINED = LIBRARY_ID + "|Undetermined"
 PORTAL_RUN_ID = r"\d{8}[a-zA-Z0-9]{8}"
 SEQUENCING_RUN_ID = r"(\d{6}|\d{8})_(?:A|LH)\d{5}_\d{4}_[A-Z0-9]{10}"
+PORTAL_RUN_FOLDER = f"(?<=/){PORTAL_RUN_ID}(?=/)"
+SEQUENCING_RUN_FOLDER = f"(?<=/){SEQUENCING_RUN_ID}(?=/)"
+LEADING_FOLDERS = r"(?s)^.+[/\\]"
 COHORT_FOLDER = r"(?s)(?<=byob-icav2/).+?(?=/)"
 ALIAS_MARK = "topup|rerun"
 
@@ -34,12 +37,12 @@ def is_library_alias(text: Column | str) -> Column:
 
 def portal_run_id(path: Column | str) -> Column:
     """The first folder of the path that is named like a workflow run."""
-    return first_match(path, f"(?<=/){PORTAL_RUN_ID}(?=/)")
+    return first_match(path, PORTAL_RUN_FOLDER)
 
 
 def sequencing_run_id(path: Column | str) -> Column:
     """The first folder of the path that is named like a sequencing run."""
-    return first_match(path, f"(?<=/){SEQUENCING_RUN_ID}(?=/)")
+    return first_match(path, SEQUENCING_RUN_FOLDER)
 
 
 def sequencing_run_date(run_id: Column | str) -> Column:
@@ -57,7 +60,7 @@ def cohort_id(path: Column | str) -> Column:
 
 def file_name(path: Column | str) -> Column:
     """What follows the last slash or backslash, unless that is the path's first character."""
-    return F.regexp_replace(path, r"(?s)^.+[/\\]", "")
+    return F.regexp_replace(path, LEADING_FOLDERS, "")
 
 
 def extension(name: Column | str, from_end: int = 1) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labstrata.functions import identifiers as ids
 from labstrata.operators.joins import without
-from labstrata.plans.model import rebuilt, view
+from labstrata.plans.model import rebuilt, sql_view
 from labstrata.session import materialize
 from labstrata.vault.hubs import OBJECT_NAME
 from labstrata.vault.objects import VERSION, live_objects, version_timeline
@@ -101,11 +101,25 @@ def bam_files(live: DataFrame) -> DataFrame:
     return _under_each_library(files)
 
 
-@view(FASTQ_HISTORY, [version_timeline])
-def fastq_history(timeline: DataFrame) -> DataFrame:
+@sql_view(FASTQ_HISTORY, [version_timeline])
+def fastq_history(timeline: str) -> str:
     """Every state that a raw read file has been in, with the period for which it held."""
-    files = _with_path_facts(timeline.where("contains(object_key, 'fastq.')"))
-    return _under_each_library(files.where("ext2 = 'fastq'"))
+    libraries = f"regexp_extract_all(object_key, r'{ids.LIBRARY_ID_OR_UNDETERMINED}', 0)"
+    return f"""
+        SELECT *, explode(array_distinct({libraries})) AS library_id
+        FROM (
+            SELECT
+                *,
+                regexp_substr(object_key, r'{ids.PORTAL_RUN_FOLDER}') AS portal_run_id,
+                regexp_substr(object_key, r'{ids.SEQUENCING_RUN_FOLDER}') AS sequencing_run_id,
+                regexp_substr(object_key, r'{ids.COHORT_FOLDER}') AS cohort_id,
+                regexp_replace(object_key, r'{ids.LEADING_FOLDERS}', '') AS filename,
+                split_part(filename, '.', -1) AS ext1,
+                split_part(filename, '.', -2) AS ext2,
+                split_part(filename, '.', -3) AS ext3
+            FROM {timeline}
+            WHERE contains(object_key, 'fastq.'))
+        WHERE ext2 = 'fastq'"""
 
 
 def _per_run(objects: DataFrame) -> DataFrame:

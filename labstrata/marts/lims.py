@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.functions import identifiers as ids
+from labstrata.operators.cleaning import SHEET_PLACEHOLDERS, remove_line_breaks, strip_cells
 from labstrata.operators.joins import lookup, matching, without
 from labstrata.operators.ranking import first_per_key, last_per_key, nulls_first
 from labstrata.operators.rows import union_all
-from labstrata.plans.model import rebuilt, view
-from labstrata.sources.schemas import text_columns
-from labstrata.staging.lims import logged_ids
+from labstrata.plans.model import rebuilt, sql_view, view
+from labstrata.sources.schemas import SOURCES, text_columns
 from labstrata.staging.lists import curated_lists
 from labstrata.vault.effectivity import current_ids
+from labstrata.vault.hubs import sequencing_run_hub
 from labstrata.vault.libraries import TRACKING_ATTRIBUTES, tracking_attributes
 from labstrata.vault.links import library_sequencing_run_link
 from labstrata.vault.sequencing import finished_runs
@@ -52,6 +53,12 @@ LIMS = Table(
     nullable_key=True,
     looked_up_by=(*SEQUENCING, "internal_subject_id", "sample_id"),
 )
+EXTERNAL_LIMS = replace(LIMS, name="mart_external_lims")
+EXTERNAL_REGISTER = Table(
+    "external_register",
+    Layer.LISTS,
+    f"{SOURCES['external_sequencing'].ddl}, base_library_id string",
+)
 ACCREDITATION = Table(
     "mart_accreditation", Layer.MART, f"label string, {LIMS.ddl}", key=("label", *SEQUENCING)
 )
@@ -93,13 +100,30 @@ def flat_libraries(
     return flatten(usable, current, attributes)
 
 
-@rebuilt(replace(LIMS, name="mart_external_lims"), [logged_ids, current_ids, tracking_attributes])
-def external_libraries(log: DataFrame, current: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Sequencings that the log records under another facility's library id, in the flat shape."""
-    external = log.where("external_library_id NOT IN ('', '-') AND library_id <> ''").selectExpr(
-        "library_id", "nullif(illumina_id, '') AS sequencing_run_id"
+@rebuilt(EXTERNAL_REGISTER, ["external_sequencing", sequencing_run_hub])
+def external_register(entries: DataFrame, own_runs: DataFrame) -> DataFrame:
+    """The register of outside sequencing, cleaned, less the lab's own runs entered by mistake."""
+    cells = [*SEQUENCING, "accreditation_cohort"]
+    named = (
+        remove_line_breaks(strip_cells(entries, cells, SHEET_PLACEHOLDERS), cells)
+        .withColumn("sequencing_run_id", F.expr("nullif(sequencing_run_id, '')"))
+        .withColumn("base_library_id", ids.library_id("library_id"))
+        .where("base_library_id IS NOT NULL")
     )
-    return flatten(external, current, attributes)
+    return without(named, own_runs, ["sequencing_run_id"], unique=True)
+
+
+def _by_base_library(register: DataFrame) -> DataFrame:
+    return register.withColumn("library_id", F.col("base_library_id"))
+
+
+@rebuilt(EXTERNAL_LIMS, [external_register, current_ids, tracking_attributes])
+def external_libraries(register: DataFrame, current: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Each library on each outside provider's run that the register lists, in the flat shape."""
+    entered = F.expr("date(min(sequenced_at)) AS entered")
+    dates = _by_base_library(register).groupBy(*SEQUENCING).agg(entered)
+    flat = lookup(flatten(register, current, attributes), dates, SEQUENCING)
+    return flat.withColumn("sequencing_run_date", F.coalesce("entered", "sequencing_run_date"))
 
 
 @rebuilt(replace(LIMS, name="mart_curation"), [flat_libraries])
@@ -113,25 +137,24 @@ def curation_libraries(flat: DataFrame) -> DataFrame:
     )
 
 
-def _cohort_members(lists: DataFrame) -> DataFrame:
-    return lists.where(lists.list_name.isin(*COHORTS)).selectExpr(
-        "list_name AS label", "left_id AS library_id", "right_id AS sequencing_run_id"
-    )
-
-
-@view(ACCREDITATION, [flat_libraries, curated_lists])
-def accreditation_cohorts(flat: DataFrame, lists: DataFrame) -> DataFrame:
+@sql_view(ACCREDITATION, [flat_libraries, curated_lists])
+def accreditation_cohorts(flat: str, lists: str) -> str:
     """The labelled accreditation cohorts, picked by curated pairs of a library and a run."""
-    return flat.join(_cohort_members(lists).distinct(), list(SEQUENCING))
+    return f"""
+        SELECT * FROM {flat} JOIN (
+            SELECT DISTINCT list_name AS label, left_id AS library_id, right_id AS sequencing_run_id
+            FROM {lists}
+            WHERE list_name IN {COHORTS}
+        ) USING (library_id, sequencing_run_id)"""
 
 
 @view(
     replace(ACCREDITATION, name="mart_accreditation_with_external", nullable_key=True),
-    [accreditation_cohorts, external_libraries, curated_lists],
+    [accreditation_cohorts, external_libraries, external_register],
 )
-def extended_cohorts(cohorts: DataFrame, external: DataFrame, lists: DataFrame) -> DataFrame:
-    """The accreditation cohorts, plus every external sequencing of a somatic control library."""
-    controls = _cohort_members(lists).where(f"label = '{EXTERNAL_COHORT}' AND library_id <> ''")
-    added = matching(external, controls, ["library_id"]).withColumn("label", F.lit(EXTERNAL_COHORT))
+def extended_cohorts(cohorts: DataFrame, external: DataFrame, register: DataFrame) -> DataFrame:
+    """The accreditation cohorts, plus the outside sequencings that the register enrols."""
+    enrolled = _by_base_library(register).where(f"accreditation_cohort = '{EXTERNAL_COHORT}'")
+    added = matching(external, enrolled, SEQUENCING).withColumn("label", F.lit(EXTERNAL_COHORT))
     rows = union_all([cohorts.selectExpr("*", "0 AS rank"), added.selectExpr("*", "1 AS rank")])
     return first_per_key(rows, ACCREDITATION.key, F.col("rank"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labstrata.marts import exceptions, files, lims, workflows
 from labstrata.marts.groups import DEFAULT_GROUP
+from labstrata.plans.history import RECORDED_HISTORY, LoadHistory
 from labstrata.plans.replay import replay
 from labstrata.serving.views import publish
 from labstrata.vault.costs import cost_entries
@@ -12,98 +13,138 @@ from labstrata.vault.sequencing import finished_runs
 from labstrata.vault.workflows import run_summaries
 
 
-def mart_lims(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_lims(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Each library on each sequencing run that did not fail; published as the view ``lims``."""
-    return publish(replay(spark, source_dir, lims.flat_libraries, finished_runs), "lims")
+    return publish(replay(spark, source_dir, history, lims.flat_libraries, finished_runs), "lims")
 
 
-def mart_external_lims(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_external_lims(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Externally sequenced libraries, in the shape of the flat library table."""
-    return replay(spark, source_dir, lims.external_libraries)
+    return replay(spark, source_dir, history, lims.external_libraries)
 
 
-def mart_curation(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_curation(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The libraries that the curation team reviews."""
-    return replay(spark, source_dir, lims.curation_libraries, finished_runs)
+    return replay(spark, source_dir, history, lims.curation_libraries, finished_runs)
 
 
-def mart_accreditation(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_accreditation(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The labelled accreditation cohorts; published as the view ``accreditation``."""
-    cohorts = replay(spark, source_dir, lims.accreditation_cohorts, finished_runs)
+    cohorts = replay(spark, source_dir, history, lims.accreditation_cohorts, finished_runs)
     return publish(cohorts, "accreditation")
 
 
-def mart_accreditation_with_external(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_accreditation_with_external(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The accreditation cohorts together with externally sequenced somatic controls."""
-    return replay(spark, source_dir, lims.extended_cohorts, finished_runs)
+    return replay(spark, source_dir, history, lims.extended_cohorts, finished_runs)
 
 
-def mart_group_lims(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_group_lims(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The libraries that the default research group owns."""
-    return replay(spark, source_dir, DEFAULT_GROUP.libraries, finished_runs)
+    return replay(spark, source_dir, history, DEFAULT_GROUP.libraries, finished_runs)
 
 
-def mart_group_related_lims(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_group_related_lims(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Every sequencing of the libraries related to the default research group."""
-    return replay(spark, source_dir, DEFAULT_GROUP.related, finished_runs, lims.flat_libraries)
+    inputs = (finished_runs, lims.flat_libraries)
+    return replay(spark, source_dir, history, DEFAULT_GROUP.related, *inputs)
 
 
-def mart_group_fastq(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_group_fastq(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The live raw read files of the default research group."""
-    return replay(spark, source_dir, DEFAULT_GROUP.fastq, finished_runs)
+    return replay(spark, source_dir, history, DEFAULT_GROUP.fastq, finished_runs)
 
 
-def mart_fastq(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_fastq(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The live raw read files."""
-    return replay(spark, source_dir, files.fastq_files)
+    return replay(spark, source_dir, history, files.fastq_files)
 
 
-def mart_fastq_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_fastq_history(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Every state of every raw read file; published as the view ``fastq_history``."""
-    return publish(replay(spark, source_dir, files.fastq_history), "fastq_history")
+    return publish(replay(spark, source_dir, history, files.fastq_history), "fastq_history")
 
 
-def mart_bam(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_bam(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The live alignments and their indexes."""
-    return replay(spark, source_dir, files.bam_files)
+    return replay(spark, source_dir, history, files.bam_files)
 
 
-def mart_output_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_output_locations(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Each workflow run's output folder and number of files."""
-    return replay(spark, source_dir, files.output_locations)
+    return replay(spark, source_dir, history, files.output_locations)
 
 
-def mart_workflow(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_workflow(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Every workflow run with its libraries, status and duration."""
     inputs = (library_workflow_run_link, run_summaries)
-    return replay(spark, source_dir, workflows.runs_with_libraries, *inputs)
+    return replay(spark, source_dir, history, workflows.runs_with_libraries, *inputs)
 
 
-def mart_workflow_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_workflow_cost(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The billing office's cost entries by workflow run."""
-    return replay(spark, source_dir, workflows.entered_costs, cost_entries)
+    return replay(spark, source_dir, history, workflows.entered_costs, cost_entries)
 
 
-def mart_workflow_cost_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_workflow_cost_report(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Billed cost per workflow run and billing project."""
-    return replay(spark, source_dir, workflows.billed_costs)
+    return replay(spark, source_dir, history, workflows.billed_costs)
 
 
-def mart_variant_monitoring(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_variant_monitoring(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Monitored variant sites with their workflow, subject and experiment."""
-    return replay(spark, source_dir, workflows.monitored_variants, library_workflow_run_link)
+    mart = workflows.monitored_variants
+    return replay(spark, source_dir, history, mart, library_workflow_run_link)
 
 
-def mart_library_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_library_aliases(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Top-up and rerun libraries with the lab's latest notes."""
-    return replay(spark, source_dir, exceptions.alias_notes)
+    return replay(spark, source_dir, history, exceptions.alias_notes)
 
 
-def mart_do_not_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_do_not_sequence(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Libraries marked do-not-sequence."""
-    return replay(spark, source_dir, exceptions.do_not_sequence)
+    return replay(spark, source_dir, history, exceptions.do_not_sequence)
 
 
-def mart_library_services(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_library_services(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Which services know each library."""
-    return replay(spark, source_dir, exceptions.library_services)
+    return replay(spark, source_dir, history, exceptions.library_services)

@@ -9,9 +9,7 @@ pairs AS (
     SELECT false AS is_external, library_id AS original, sequencing_run_id
     FROM link_library_sequencing_run ANTI JOIN failed USING (sequencing_run_id)
     UNION
-    SELECT true, library_id, nullif(illumina_id, '')
-    FROM counted_lims
-    WHERE external_library_id NOT IN ('', '-') AND library_id <> ''
+    SELECT true, library_id, sequencing_run_id FROM external_entries
 ),
 folded AS (
     SELECT

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labstrata.session import shuffle_partitions
+from labstrata.session import materialize, shuffle_partitions
 
 SAMPLED_SHARE = 0.002
 ROWS_PER_SALT = 5000
@@ -81,3 +81,18 @@ def without(
 ) -> DataFrame:
     """The rows whose keys do not occur in ``other``. ``unique`` is as for ``matching``."""
     return lookup(rows, _keys_of(other, keys, unique), keys, "left_anti")
+
+
+def narrowed(stored: DataFrame, news: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``matching``, for a large table and news that are usually few.
+
+    Their keys are written out first. Spark then knows their size when it plans the join, and if
+    they are small enough to broadcast, ``stored`` is scanned but not shuffled.
+    """
+    return matching(stored, materialize(_keys_of(news, keys, False), "keys"), keys, unique=True)
+
+
+def unseen(news: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``without``, but of ``stored`` only what ``narrowed`` would give is shuffled."""
+    news = materialize(news, "offered")
+    return without(news, matching(stored, news, keys, unique=True), keys)

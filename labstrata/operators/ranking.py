@@ -1,16 +1,19 @@
-"""The winning rows of each key.
+"""The winning rows of each key, and the positions of sorted rows.
 
 Winners are found by aggregation, never by a ranking window: every input task reduces its share of
 a hot key to one row before the shuffle.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labstrata.operators.joins import lookup
-from labstrata.operators.rows import union_all
+from labstrata.session import materialize
+
+# An increasing id holds the task's number above so many bits of the row's number within it.
+_ROW_BITS = 33
 
 
 def nulls_first(*columns: str) -> Column:
@@ -45,11 +48,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFr
     return _winners(rows, keys, order, F.min_by)
 
 
-def earliest_rows(
-    rows: DataFrame, keys: Sequence[str], time: str, rivals: DataFrame | None = None
-) -> DataFrame:
-    """All rows, even repeats, at the earliest ``time`` that their key has here or in ``rivals``."""
-    times = union_all(part.select(*keys, time) for part in (rows, rivals) if part is not None)
-    firsts = times.groupBy(*keys).agg(F.min(time).alias(time))
-    # A semi join would be pushed below computed keys, and recompute them while it sorts.
-    return lookup(rows, firsts, [*keys, time], "inner")
+def with_positions(ordered: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Sorted rows with their position from 1 in the column ``name``, and their number.
+
+    Each task numbers its own range of the order. Only the ranges' sizes are collected.
+    """
+    counted = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()), "sorted")
+    task = F.shiftright("_id", _ROW_BITS).cast("int")
+    sizes = dict(counted.groupBy(task).count().collect())
+    before = [0, *accumulate(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))]
+    skipped = F.expr(f"array({', '.join(f'{count}L' for count in before)})")[task]
+    position = skipped + F.col("_id") % 2**_ROW_BITS + 1
+    return counted.withColumn(name, position).drop("_id"), before[-1]

@@ -71,11 +71,12 @@ def extend_timeline(
     """
     if stored is None:
         return with_validity(new, keys, ties)
+    new = materialize(new, "new-states")
     revisited = _still_open(stored, new, keys, ties).withColumnsRenamed(
         {"effective_to": "_was_until", "is_current": "_was_current"}
     )
     return (
-        with_validity(union_all([revisited, new]), keys, ties)
+        with_validity(union_all([materialize(revisited, "open-states"), new]), keys, ties)
         .where("NOT (effective_to <=> _was_until AND is_current <=> _was_current)")
         .drop("_was_until", "_was_current")
     )

@@ -1,14 +1,16 @@
 """A build loads tables at one load time, each after those it reads."""
 
+import hashlib
 import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from datetime import datetime
+from functools import cache, partial
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 
-from labstrata.plans.load import Load
+from labstrata.plans.load import LABEL_FORMAT, Load
 from labstrata.plans.model import REPLACE, Model, lineage
 from labstrata.session import CONCURRENT_JOBS, inheriting
 from labstrata.sources.schemas import SOURCES
@@ -17,8 +19,6 @@ from labstrata.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
 
-LABEL_FORMAT = "%Y%m%dT%H%M%S.%f"
-
 
 class BuildFailed(RuntimeError):
     """Some tables could not be loaded, and those that depend on them were not attempted."""
@@ -39,6 +39,7 @@ class Build:
         replayed: see the sources as they were at ``time``, not as they are now.
         audited: verify that each source has its declared columns, and the key of each vault table
             before its load becomes visible.
+        skip_unchanged: leave a table alone if nothing it reads has changed since its last load.
     """
 
     def __init__(
@@ -48,9 +49,13 @@ class Build:
         time: datetime,
         replayed: bool = False,
         audited: bool = False,
+        skip_unchanged: bool = False,
     ):
         self.warehouse, self.sources, self.time = warehouse, sources, time
         self._replayed, self._audited = replayed, audited
+        # The same files show a replayed load other rows than they showed the one before it.
+        self._skip_unchanged = skip_unchanged and not replayed
+        self._source_version = cache(lambda name: sources.has(name) and sources.version(name))
         self._known: dict[tuple, DataFrame | None] = {}
 
     def read(self, item: Model | str, after_label: str | None = None) -> DataFrame | None:
@@ -76,6 +81,7 @@ class Build:
         )
         order.prepare()
         self._known.clear()
+        self._source_version.cache_clear()
         running: dict[Future, Model] = {}
         errors: dict[str, BaseException] = {}
         with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
@@ -107,19 +113,30 @@ class Build:
         inputs = (self.read(item, None if model.write else after_label) for item in model.inputs)
         return model.rows(Load(self.time, self._replayed), *inputs)
 
+    def _version(self, item: Model | str) -> str:
+        if isinstance(item, str):
+            return self._source_version(item)
+        return self.warehouse.open(item.table).summary.version or self._inputs_digest(item)
+
+    def _inputs_digest(self, model: Model) -> str:
+        """Stays the same while the model's declaration and all that it reads do."""
+        versions = [model.table.to_json(), *map(self._version, model.inputs)]
+        return hashlib.sha256(repr(versions).encode()).hexdigest()
+
     def _load(self, model: Model, from_scratch: bool) -> None:
         check_key = self._audited and model.table.layer is Layer.VAULT
-        target = self.warehouse.open(model.table, check_key)
-        load, write, seen = Load(self.time, self._replayed), model.write, None
+        inputs = self._inputs_digest(model) if self._skip_unchanged else ""
+        target = self.warehouse.open(model.table, check_key, inputs)
+        label = self.time.strftime(LABEL_FORMAT)
+        load, write, read = Load(self.time, self._replayed), model.write, self.read
         if from_scratch:
             write = REPLACE
         elif target.exists:
-            previous = datetime.strptime(target.last_label, LABEL_FORMAT)
-            if previous >= self.time:
-                log.info("%s is already loaded as of %s", model.name, previous)
+            if target.last_label >= label or (inputs and inputs == target.summary.inputs):
+                log.info("%s is up to date", model.name)
                 return
-            load = Load(self.time, self._replayed, previous, target.read())
-            seen = target.last_label if model.news_only else None
-        rows = model.rows(load, *(self.read(item, seen) for item in model.inputs))
-        write(target, rows, self.time.strftime(LABEL_FORMAT))
+            news = partial(self.read, after_label=target.last_label)
+            load = Load(self.time, self._replayed, target, news)
+            read = news if model.news_only else read
+        write(target, model.rows(load, *map(read, model.inputs)), label)
         log.info("%s loaded as of %s", model.name, self.time)

@@ -14,11 +14,11 @@ from labstrata.operators.rows import literal_rows, union_all
 from labstrata.plans.build import Build
 from labstrata.plans.history import LoadHistory
 from labstrata.plans.model import Model, with_reports
-from labstrata.serving.views import publish, register, rows_of
+from labstrata.serving.views import publish, rows_of
 from labstrata.sources.tables import Sources
 from labstrata.staging.lims import lims_history
 from labstrata.staging.lists import curated_lists
-from labstrata.staging.tracking import blank_rows, tracking_history
+from labstrata.staging.tracking import tracking_history
 from labstrata.staging.usage import usage_history
 from labstrata.vault import (
     costs,
@@ -32,7 +32,7 @@ from labstrata.vault import (
     sequencing,
     workflows,
 )
-from labstrata.vault.integrity import vault_orphans
+from labstrata.vault.integrity import SIDE_ORPHANS, core_orphans
 from labstrata.warehouse import Warehouse
 
 STAGING = (tracking_history, lims_history, usage_history)
@@ -77,6 +77,7 @@ MARTS = {
     lims.flat_libraries: STABLE,
     lims.accreditation_cohorts: STABLE,
     lims.curation_libraries: PREVIEW,
+    lims.external_libraries: PREVIEW,
     files.fastq_files: STABLE,
     files.fastq_history: STABLE,
     files.bam_files: STABLE,
@@ -91,9 +92,9 @@ MARTS = {
     **dict.fromkeys(DEFAULT_GROUP, PREVIEW),
 }
 CORE = (*STAGING, *VAULT, *MARTS)
-SUPPORTING = (curated_lists, blank_rows, costs.cost_entries, vault_orphans)
+SUPPORTING = (curated_lists, lims.external_register, costs.cost_entries, core_orphans)
 LEGACY = (legacy.portal_attributes, legacy.portal_daily_attributes, legacy.portal_run_details)
-EXTERNAL_MARTS = (lims.external_libraries, lims.extended_cohorts)
+EXTERNAL_MARTS = (lims.extended_cohorts,)
 
 PUBLIC_VIEWS = {
     "lims": lims.flat_libraries,
@@ -101,10 +102,21 @@ PUBLIC_VIEWS = {
     "fastq_history": files.fastq_history,
     "bam": files.bam_files,
     "workflow": workflow_marts.runs_with_libraries,
+    "accreditation": lims.accreditation_cohorts,
 }
 VIEWS = PUBLIC_VIEWS | {mart.name: mart for mart in (*MARTS, *EXTERNAL_MARTS) if not mart.write}
 
 
+def _legacy_satellites(sources: Sources) -> list[Model]:
+    return [model for model in LEGACY if sources.has(*model.inputs)]
+
+
+def side_tables(sources: Sources) -> list[Model]:
+    """The satellites beside the vault's core that these sources feed, and their orphan reports."""
+    satellites = [costs.cost_entries, *_legacy_satellites(sources)]
+    return [*satellites, *map(SIDE_ORPHANS.get, satellites)]
+
+
 def build_warehouse(
     warehouse: Warehouse,
     sources: Sources,
@@ -114,21 +126,25 @@ def build_warehouse(
 ) -> DataFrame:
     """Bring the warehouse up to ``history.present`` and return each table's number of rows.
 
-    The same call makes the first build and every later one; loads that a table already has are not
-    repeated. Tables whose names match a pattern in ``refresh``, such as ``"*"``, are rebuilt as if
-    nothing were stored. If a table fails, those that do not depend on it finish that load, then
-    ``BuildFailed`` is raised and no view is published.
+    The same call makes the first build and every later one. Loads that a table already has are not
+    repeated, and a table whose inputs have not changed is left alone. Tables whose names match a
+    pattern in ``refresh``, such as ``"*"``, are rebuilt as if nothing were stored. If a table
+    fails, those that do not depend on it finish that load, then ``BuildFailed`` is raised and no
+    view is published.
     """
-    listed = [*CORE, *more_marts, *(model for model in LEGACY if sources.has(*model.inputs))]
-    models = with_reports([*listed, *SUPPORTING])
+    listed = [*CORE, *more_marts, *_legacy_satellites(sources)]
+    models = with_reports([*listed, *SUPPORTING, *side_tables(sources)])
     stale = {model for model in models if any(fnmatch(model.name, name) for name in refresh)}
+    # A rebuilt parent may have lost rows, so all of its children are checked again.
+    reports = (core_orphans, *SIDE_ORPHANS.values())
+    stale |= {report for report in reports if stale.intersection(report.inputs)}
     runs = [
         (time, with_reports(model for model in models if model.name in names))
         for time, names in sorted(history.earlier.items())
     ]
     for time, due in [*runs, (history.present, models)]:
         replayed = time != history.present
-        build = Build(warehouse, sources, time, replayed, audited=True)
+        build = Build(warehouse, sources, time, replayed, audited=True, skip_unchanged=True)
         build.run(due, refresh=stale)
         stale -= set(due)
 
@@ -144,13 +160,6 @@ def publish_views(warehouse: Warehouse) -> None:
         publish(rows_of(warehouse, mart), name)
 
 
-def register_views(warehouse: Warehouse, database: str) -> None:
-    """Put the stored public marts into a catalog database, for all who share the metastore."""
-    for name, mart in PUBLIC_VIEWS.items():
-        if mart.write:
-            register(warehouse.open(mart.table), database, name)
-
-
 def row_counts(build: Build, models: Iterable[Model]) -> DataFrame:
     """The number of rows that can be read back from each table or view, in a single job."""
     labels = {model: (model.name, model.table.layer.value) for model in models}

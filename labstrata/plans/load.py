@@ -1,15 +1,19 @@
 """What an incremental load knows about itself, and the ways in which it can find new rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.functions.times import instant
-from labstrata.operators.joins import matching, without
+from labstrata.operators.joins import matching, unseen, without
 from labstrata.operators.snapshots import after
+from labstrata.warehouse import StoredTable
+
+LABEL_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
 @dataclass(frozen=True)
@@ -19,14 +23,35 @@ class Load:
     Attributes:
         time: when the load happens; all tables of a build share it.
         replayed: whether the load lies in the past and sees the sources as they were then.
-        previous: the time of the stored table's last load, its high-water mark.
-        stored: the table's rows so far. Like ``previous``, it is None on a first load.
+        target: the table as stored so far; None on a first load.
+        news: gives the rows that an input model gained since the last load, and maybe older ones.
+        member: the member of a family that ``stored`` and the marks are about, if just one.
     """
 
     time: datetime
     replayed: bool = False
-    previous: datetime | None = None
-    stored: DataFrame | None = None
+    target: StoredTable | None = None
+    news: Callable[..., DataFrame] | None = None
+    member: str | None = None
+
+    def of_member(self, member: str) -> "Load":
+        """This load as one member of a family sees it, with a mark of its own."""
+        return replace(self, member=member)
+
+    @cached_property
+    def stored(self) -> DataFrame | None:
+        """The table's rows so far; None on a first load."""
+        return self.target and self.target.read(self.member)
+
+    @cached_property
+    def mark(self) -> datetime | None:
+        """The high-water mark: the greatest stored ``load_datetime``, else the first load's time.
+
+        A load that stores nothing leaves it in place, so a stalled feed keeps its backlog.
+        """
+        if self.target is None:
+            return None
+        return self.greatest() or datetime.strptime(self.target.summary.first_label, LABEL_FORMAT)
 
     def stamp(self, rows: DataFrame, record_source: str | None = None) -> DataFrame:
         """Add ``load_datetime`` and, unless the rows bring their own, ``record_source``."""
@@ -34,18 +59,20 @@ class Load:
         return rows.withColumns({"load_datetime": instant(self.time), **source})
 
     def greatest(self, column: str = "load_datetime") -> datetime | None:
-        """The greatest stored value: the mark of tables whose rows are dated by their source."""
-        return None if self.stored is None else self.stored.agg(F.max(column)).collect()[0][0]
+        """The greatest stored time: the mark of tables whose rows are dated by their source."""
+        if self.target and self.member:
+            return self.stored.agg(F.max(column)).first()[0]
+        return self.target and self.target.greatest(column)
 
-    def since_previous(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose ``column`` is later than the last load; all rows on a first load."""
-        return after(rows, column, self.previous)
+    def past_mark(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` is later than the mark; all rows on a first load."""
+        return after(rows, column, self.mark)
 
     def due(self, rows: DataFrame, column: str) -> DataFrame:
-        """Like ``since_previous``, but a replayed load leaves out what had not happened yet."""
+        """Like ``past_mark``, but a replayed load leaves out what had not happened yet."""
         if self.replayed:
             rows = rows.where(F.isnull(column) | (F.col(column) <= instant(self.time)))
-        return self.since_previous(rows, column)
+        return self.past_mark(rows, column)
 
     def due_once(self, rows: DataFrame, column: str, identity: Sequence[str]) -> DataFrame:
         """Like ``due``, for tables that only append.
@@ -53,15 +80,14 @@ class Load:
         A row dated ahead of the load that took it is due again, so such rows are looked up by
         ``identity`` among the few stored rows past the mark.
         """
-        rows = self.due(rows, column)
-        if self.stored is None:
+        rows, newest = self.due(rows, column), self.greatest(column)
+        if newest is None or newest <= self.mark:
             return rows
-        ahead = self.since_previous(self.stored, column).select(*identity)
-        return rows if ahead.isEmpty() else without(rows, ahead, identity)
+        return without(rows, self.past_mark(self.stored, column), identity)
 
     def unstored(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The rows whose ``columns`` no stored row has."""
-        return rows if self.stored is None else without(rows, self.stored, columns)
+        return rows if self.stored is None else unseen(rows, self.stored, columns)
 
     def changed(self, rows: DataFrame, parent: Sequence[str]) -> DataFrame:
         """All rows of each parent that has a ``hash_diff`` never stored for it."""

@@ -5,9 +5,10 @@ so every model can be called and tested without a warehouse.
 """
 
 import inspect
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame
 
@@ -39,6 +40,7 @@ class Model:
         news_only: whether later loads need only the rows that the input models gained since the
             last load. They may still be given older rows, and source tables always come whole.
         shortcut: for a view, a model with the same rows that is cheaper when nothing is stored.
+        statement: for a view defined in SQL, its query as a function of its inputs' names.
     """
 
     table: Table
@@ -49,6 +51,7 @@ class Model:
     reports: tuple["Model", ...] = ()
     news_only: bool = False
     shortcut: "Model | None" = None
+    statement: Callable[..., str] | None = None
 
     def __repr__(self) -> str:
         return f"Model({self.name})"
@@ -98,6 +101,22 @@ def view(
     return lambda compute: Model(table, compute, tuple(inputs), shortcut=shortcut)
 
 
+def sql_view(table: Table, inputs: Sequence[Model]) -> Callable[[Callable[..., str]], Model]:
+    """Declare a view by its SQL, so that it can also be published in a catalog."""
+
+    def declare(statement: Callable[..., str]) -> Model:
+        @wraps(statement)
+        def compute(*tables: DataFrame) -> DataFrame:
+            named = {f"input_{place}": rows for place, rows in enumerate(tables)}
+            # Braces in the statement itself must not be taken for placeholders.
+            text = statement(*named).replace("{", "{{").replace("}", "}}")
+            return tables[0].sparkSession.sql(re.sub(r"\binput_\d+\b", r"{\g<0>}", text), **named)
+
+        return Model(table, compute, tuple(inputs), statement=statement)
+
+    return declare
+
+
 def with_reports(models: Iterable[Model]) -> list[Model]:
     """The models, each followed by its reports."""
     return [table for model in models for table in (model, *model.reports)]

@@ -1,13 +1,24 @@
-"""The whole build, run on a folder of source tables into a new warehouse."""
+"""The whole build and the whole vault, run on a folder of source tables into a new warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labstrata.plans.daily import build_warehouse
-from labstrata.plans.history import RECORDED_HISTORY
-from labstrata.plans.replay import scratch_warehouse
+from labstrata.plans.daily import STAGING, build_warehouse, side_tables
+from labstrata.plans.history import RECORDED_HISTORY, LoadHistory
+from labstrata.plans.replay import replay, scratch_warehouse
 from labstrata.sources.tables import Sources
+from labstrata.vault.integrity import core_orphans
 
 
-def daily_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every table of a warehouse built through the recorded loads, with its number of rows."""
-    return build_warehouse(scratch_warehouse(spark), Sources(spark, source_dir), RECORDED_HISTORY)
+def daily_warehouse_build(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
+    """Every table of a newly built warehouse, with its number of rows."""
+    return build_warehouse(scratch_warehouse(spark), Sources(spark, source_dir), history)
+
+
+def vault_orphans(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
+    """The hash keys in the vault's links and satellites that their parent hub or link lacks."""
+    stored = [*STAGING, *core_orphans.upstream, *side_tables(Sources(spark, source_dir))]
+    return replay(spark, source_dir, history, core_orphans, *stored)

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from labstrata.plans.build import Build
-from labstrata.plans.history import RECORDED_HISTORY
+from labstrata.plans.history import LoadHistory
 from labstrata.plans.model import Model, lineage, with_reports
 from labstrata.session import scratch_path
 from labstrata.sources.tables import Sources
@@ -27,20 +27,32 @@ def with_shortcuts(model: Model) -> Model:
     return replace(model, inputs=tuple(inputs))
 
 
-def replay(spark: SparkSession, source_dir: str, model: Model, *also_stored: Model) -> DataFrame:
-    """Run the recorded loads of ``model`` and return the table that they leave.
+def replay_build(
+    spark: SparkSession, source_dir: str, history: LoadHistory, *models: Model
+) -> Build:
+    """Take ``models`` through the loads of ``history`` and return the last of those builds.
 
-    What the model reads is computed in place, unless several readers share it. ``also_stored``
-    names upstream tables to load like the model itself: above all those that leave late rows out,
-    since their content depends on the earlier loads.
+    What they read is computed in place, unless several readers share it.
     """
     warehouse, sources = scratch_warehouse(spark), Sources(spark, source_dir)
-    replayed = [with_shortcuts(item) for item in (model, *also_stored)]
-    for time, names in sorted(RECORDED_HISTORY.earlier.items()):
-        due = with_reports(item for item in replayed if item.name in names)
+    replayed = [with_shortcuts(model) for model in models]
+    for time, names in sorted(history.earlier.items()):
+        due = with_reports(model for model in replayed if model.name in names)
         Build(warehouse, sources, time, replayed=True).run(due)
 
     readers = Counter(item for reader in lineage(replayed) for item in reader.upstream)
-    build = Build(warehouse, sources, RECORDED_HISTORY.present)
+    build = Build(warehouse, sources, history.present)
     build.run([*with_reports(replayed), *(item for item, count in readers.items() if count > 1)])
-    return build.read(replayed[0])
+    return build
+
+
+def replay(
+    spark: SparkSession, source_dir: str, history: LoadHistory, model: Model, *also_stored: Model
+) -> DataFrame:
+    """Take ``model`` through the loads of ``history`` and return the table that they leave.
+
+    ``also_stored`` names upstream tables to load like the model itself: above all those that leave
+    late rows out, since their content depends on the earlier loads.
+    """
+    build = replay_build(spark, source_dir, history, model, *also_stored)
+    return build.read(with_shortcuts(model))

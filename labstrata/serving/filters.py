@@ -10,7 +10,9 @@ Operands only ever become literals, so a request cannot smuggle in SQL.
 
 import json
 import operator
-from collections.abc import Callable, Mapping, Sequence
+import reprlib
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -21,9 +23,9 @@ from pyspark.sql import types as T
 from labstrata.functions.times import as_utc, instant
 
 MOST_REQUEST_BYTES = 10000
-MOST_LEVELS = 32
+# Filters up to this depth stay plain conditions, which Spark can push into the scan.
+LEVELS_AS_TREE = 8
 
-CONNECTIVES = {"and": operator.and_, "or": operator.or_}
 COMPARISONS = {
     "equalTo": operator.eq,
     "notEqualTo": operator.ne,
@@ -38,27 +40,36 @@ class BadRequest(ValueError):
     """A request is too large, malformed, or asks for something that is not allowed."""
 
 
-def _literal(value: object, field: T.StructField) -> Column:
+def _number(value: int | Decimal) -> Column:
+    """An exact literal if Spark has a type for it, else the nearest double."""
+    if isinstance(value, int) and abs(value) < 2**63:
+        return F.lit(value)
+    _, digits, exponent = (value := Decimal(value)).as_tuple()
+    if max(len(digits), len(digits) + exponent, -exponent) > 38:
+        return F.lit(float(value))
+    return F.lit(Decimal(f"{value:f}"))
+
+
+def _literal(value: object, target: T.StructField) -> Column:
     try:
-        match field.dataType, value:
+        match target.dataType, value:
             case (T.BooleanType(), bool()) | (T.StringType(), str()):
                 return F.lit(value)
             case T.NumericType(), int() | Decimal() if not isinstance(value, bool):
-                if abs(value) < 2**63:
-                    return F.lit(value)
+                return _number(value)
             case T.DateType(), str():
                 return F.lit(date.fromisoformat(value).isoformat()).cast("date")
             case T.TimestampNTZType(), str():
                 return instant(as_utc(datetime.fromisoformat(value)))
     except ValueError as error:
-        raise BadRequest(f"{field.name}: {error}") from error
-    raise BadRequest(f"{field.name} cannot be compared with {value!r}")
+        raise BadRequest(f"{target.name}: {error}") from error
+    raise BadRequest(f"{target.name} cannot be compared with {value!r}")
 
 
-def _test(field: T.StructField, name: str, operand: object) -> Column:
-    column = F.col(f"`{field.name}`")
+def _test(target: T.StructField, name: str, operand: object) -> Column:
+    column = F.col(f"`{target.name}`")
     if name in COMPARISONS:
-        return COMPARISONS[name](column, _literal(operand, field))
+        return COMPARISONS[name](column, _literal(operand, target))
     if name != "isNull":
         raise BadRequest(f"operator {name!r} is not allowed")
     if not isinstance(operand, bool):
@@ -66,47 +77,95 @@ def _test(field: T.StructField, name: str, operand: object) -> Column:
     return column.isNull() if operand else column.isNotNull()
 
 
-def _filled(value: object, kind: type[dict] | type[list]) -> dict | list:
+def filled(value: object, kind: type[dict] | type[list]) -> dict | list:
+    """Refuse anything but a non-empty object or list."""
     if not isinstance(value, kind) or not value:
-        raise BadRequest(f"expected a non-empty {kind.__name__} instead of {value!r}")
+        raise BadRequest(f"expected a non-empty {kind.__name__} instead of {reprlib.repr(value)}")
     return value
 
 
-def _joined(connective: Callable[[Column, Column], Column], parts: Sequence[Column]) -> Column:
+@dataclass
+class _Group:
+    """Conditions of which all must hold or, unless ``every``, any one."""
+
+    every: bool
+    tests: list[Column] = field(default_factory=list)
+    groups: list["_Group"] = field(default_factory=list)
+    height: int = 0
+
+
+def _groups(tree: object, schema: T.StructType) -> _Group:
+    """Move negations down to the tests and merge like connectives, without recursion."""
+    opened = [_Group(every=True)]
+
+    def inside(group: _Group, every: bool, parts: int) -> _Group:
+        if parts > 1 and every != group.every:
+            opened.append(_Group(every))
+            group.groups.append(opened[-1])
+            return opened[-1]
+        return group
+
+    pending = [(tree, False, opened[0])]
+    while pending:
+        entries, negated, group = pending.pop()
+        group = inside(group, not negated, len(filled(entries, dict)))
+        for name, value in entries.items():
+            if name == "not":
+                pending.append((value, not negated, group))
+            elif name in ("and", "or"):
+                inner = inside(group, (name == "and") != negated, len(filled(value, list)))
+                pending += [(branch, negated, inner) for branch in value]
+            elif name in schema.names:
+                tests = [_test(schema[name], *test) for test in filled(value, dict).items()]
+                inner = inside(group, not negated, len(tests))
+                inner.tests += [~test if negated else test for test in tests]
+            else:
+                raise BadRequest(f"unknown column {name!r}")
+    for group in reversed(opened):
+        group.height = 1 + max((inner.height for inner in group.groups), default=0)
+    return opened[0]
+
+
+def _joined(every: bool, parts: Sequence[Column]) -> Column:
     """Join conditions as a balanced tree; a chain of hundreds would overflow Spark's stack."""
-    if len(parts) == 1:
-        return parts[0]
-    half = len(parts) // 2
-    return connective(_joined(connective, parts[:half]), _joined(connective, parts[half:]))
-
-
-def _condition(tree: object, schema: T.StructType, level: int = 1) -> Column:
-    if level > MOST_LEVELS:
-        raise BadRequest(f"a filter may have at most {MOST_LEVELS} levels")
-    parts = []
-    for name, value in _filled(tree, dict).items():
-        if name in CONNECTIVES:
-            branches = [_condition(branch, schema, level + 1) for branch in _filled(value, list)]
-            parts.append(_joined(CONNECTIVES[name], branches))
-        elif name == "not":
-            parts.append(~_condition(value, schema, level + 1))
-        elif name in schema.names:
-            parts += [_test(schema[name], *test) for test in _filled(value, dict).items()]
-        else:
-            raise BadRequest(f"unknown column {name!r}")
-    return _joined(operator.and_, parts)
-
-
-def request_condition(request: str | Mapping, schema: T.StructType) -> Column:
-    """Check a request, given as JSON text or as a mapping, and turn it into a condition."""
-    text = request if isinstance(request, str) else json.dumps(request, ensure_ascii=False)
+    if len(parts) < 2:
+        return parts[0] if parts else F.lit(every)
+    one, other = (_joined(every, half) for half in (parts[0::2], parts[1::2]))
+    return one & other if every else one | other
+
+
+def _condition(group: _Group) -> Column:
+    """The group as a condition. A long descent becomes the branches of one flat CASE."""
+    cases = None
+    while group.height > LEVELS_AS_TREE:
+        *others, deepest = sorted(group.groups, key=lambda inner: inner.height)
+        holds = _joined(group.every, [*group.tests, *map(_condition, others)]).eqNullSafe(True)
+        when = F.when if cases is None else cases.when
+        cases, group = when(holds != group.every, not group.every), deepest
+    rest = _joined(group.every, [*group.tests, *map(_condition, group.groups)])
+    return rest if cases is None else cases.otherwise(rest)
+
+
+def parse_request(request: str | Mapping) -> object:
+    """The content of a request, given as JSON text or as a mapping, if it is not too large."""
+    compact = {"ensure_ascii": False, "separators": (",", ":")}
+    text = request if isinstance(request, str) else json.dumps(request, **compact)
     if len(text.encode()) > MOST_REQUEST_BYTES:
         raise BadRequest(f"a request may have at most {MOST_REQUEST_BYTES} bytes")
     try:
-        tree = json.loads(text, parse_float=Decimal)
-    except (ValueError, RecursionError) as error:
+        return json.loads(text, parse_float=Decimal, parse_int=lambda digits: int(Decimal(digits)))
+    except (ValueError, ArithmeticError, RecursionError) as error:
         raise BadRequest(f"the request is not valid JSON: {error}") from error
-    return _condition(tree, schema)
+
+
+def filter_condition(tree: object, schema: T.StructType) -> Column:
+    """Check a parsed filter of any depth and turn it into a condition."""
+    return _condition(_groups(tree, schema))
+
+
+def request_condition(request: str | Mapping, schema: T.StructType) -> Column:
+    """Check a request that is just a filter, and turn it into a condition."""
+    return filter_condition(parse_request(request), schema)
 
 
 def answer(rows: DataFrame, request: str | Mapping) -> DataFrame:

@@ -1,14 +1,27 @@
-"""The standing requests on the file inventory and the standing shares of the file log."""
+"""The standing requests and shares, and the catalog that consumers see."""
+
+import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labstrata.operators.rows import union_all
-from labstrata.plans.replay import replay
+from labstrata.plans.daily import PUBLIC_VIEWS
+from labstrata.plans.history import RECORDED_HISTORY, LoadHistory
+from labstrata.plans.replay import replay, replay_build
 from labstrata.serving.filters import answer_all
+from labstrata.serving.publication import catalog_contents, publish_catalog
+from labstrata.serving.requests import answer_request
 from labstrata.serving.shares import Share, publish_shares
+from labstrata.serving.views import rows_of
+from labstrata.session import map_concurrently, scratch_path
 from labstrata.sources.tables import Sources
-from labstrata.vault.objects import VERSION, live_objects
+from labstrata.staging.lists import curated_lists
+from labstrata.vault.links import library_workflow_run_link
+from labstrata.vault.objects import VERSION, live_objects, version_timeline
+from labstrata.vault.sequencing import finished_runs
+from labstrata.vault.workflows import run_summaries
 
 INVENTORY_REQUESTS = {
     "large_hot": {
@@ -32,6 +45,27 @@ INVENTORY_REQUESTS = {
     },
 }
 
+ORDERED_REQUESTS = {
+    "newest_clinical": {
+        "mart": "lims",
+        "filter": {"workflow": {"equalTo": "clinical"}},
+        "columns": ["library_id", "sequencing_run_id"],
+        "order": ["-sequencing_run_date", "library_id", "sequencing_run_id"],
+    },
+    "largest_reads": {
+        "mart": "fastq",
+        "columns": ["library_id", "bucket", "object_key", "size_bytes"],
+        "order": ["-size_bytes", "bucket", "object_key", "version_id"],
+    },
+    "unsuccessful_runs": {
+        "mart": "workflow",
+        "filter": {"workflow_status": {"notEqualTo": "SUCCEEDED"}},
+        "columns": ["portal_run_id", "library_id", "workflow_status"],
+        "order": ["workflow_name", "-workflow_end", "portal_run_id", "library_id"],
+    },
+}
+_BEHIND_THE_MARTS = (finished_runs, library_workflow_run_link, run_summaries)
+
 SHARED_COLUMNS = "s3_object_id bucket object_key size_bytes storage_class attributes".split()
 FILE_LOG_SHARES = (
     Share("allow_list", allow=["s3_object_id", "bucket", "size_bytes"]),
@@ -40,9 +74,11 @@ FILE_LOG_SHARES = (
 )
 
 
-def filter_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+def filter_requests(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The live object versions that each standing request asks for."""
-    answers = answer_all(replay(spark, source_dir, live_objects), INVENTORY_REQUESTS)
+    answers = answer_all(replay(spark, source_dir, history, live_objects), INVENTORY_REQUESTS)
     details = ("size_bytes", "storage_class", "last_modified_date")
     return answers.select("request_name", "s3_object_id", *VERSION, *details)
 
@@ -53,3 +89,38 @@ def filtered_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     views = publish_shares(shared, FILE_LOG_SHARES)
     visible = union_all(rows.withColumn("share_name", F.lit(name)) for name, rows in views.items())
     return visible.select("share_name", *SHARED_COLUMNS)
+
+
+def ordered_requests(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
+    """The whole answers to the standing ordered requests, with each row's position."""
+    asked = {each["mart"]: PUBLIC_VIEWS[each["mart"]] for each in ORDERED_REQUESTS.values()}
+    build = replay_build(spark, source_dir, history, *asked.values(), *_BEHIND_THE_MARTS)
+    marts = {name: partial(rows_of, build.warehouse, mart) for name, mart in asked.items()}
+
+    def labelled(name: str) -> DataFrame:
+        found = answer_request(marts, ORDERED_REQUESTS[name])
+        return found.numbered.selectExpr(
+            f"'{name}' AS request_name",
+            "row_position",
+            f"{found.total_count}L AS total_count",
+            "* EXCEPT (row_position)",
+        )
+
+    return union_all(map_concurrently(spark, labelled, ORDERED_REQUESTS))
+
+
+def published_catalog(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
+    """Publish the marts and shares in a new database; count what another session sees there."""
+    stored = [*PUBLIC_VIEWS.values(), *_BEHIND_THE_MARTS, version_timeline, curated_lists]
+    build = replay_build(spark, source_dir, history, *stored)
+    shared = f"SELECT {', '.join(SHARED_COLUMNS)} FROM ({build.sources.as_sql('object_events')})"
+    database = f"published_{uuid.uuid4().hex}"
+    publish_catalog(build.warehouse, database, PUBLIC_VIEWS, [(s, shared) for s in FILE_LOG_SHARES])
+
+    folder = scratch_path(spark, "catalog-contents")
+    catalog_contents(spark.newSession(), database).write.parquet(folder)
+    return spark.read.parquet(folder)

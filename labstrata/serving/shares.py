@@ -23,12 +23,20 @@ class Share:
     deny: Sequence[str] = ()
     row_filter: str = "true"
 
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """The visible part of ``rows``. A misspelt column is an error, not a leak."""
-        if unknown := sorted({*(self.allow or ()), *self.deny} - set(rows.columns)):
+    def _visible(self, columns: Sequence[str]) -> list[str]:
+        """The columns to show. A misspelt column is an error, not a leak."""
+        if unknown := sorted({*(self.allow or ()), *self.deny} - set(columns)):
             raise ValueError(f"share {self.name} names unknown columns {unknown}")
-        visible = set(rows.columns) - set(self.deny) if self.allow is None else self.allow
-        return rows.where(self.row_filter).select(*(c for c in rows.columns if c in visible))
+        visible = set(columns) - set(self.deny) if self.allow is None else self.allow
+        return [f"`{name}`" for name in columns if name in visible]
+
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The visible part of ``rows``."""
+        return rows.where(self.row_filter).select(*self._visible(rows.columns))
+
+    def as_sql(self, query: str, columns: Sequence[str]) -> str:
+        """A query for the visible part of another, which has these ``columns``."""
+        return f"SELECT {', '.join(self._visible(columns))} FROM ({query}) WHERE {self.row_filter}"
 
 
 def publish_shares(rows: DataFrame, shares: Iterable[Share]) -> dict[str, DataFrame]:

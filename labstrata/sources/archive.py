@@ -7,15 +7,17 @@ from labstrata.functions.json_fields import accept_repeated_keys, object_size
 
 DOCUMENT_DDL = """event_id string, detail_type string, event_source string,
     event_time timestamp_ntz, account_id string, cloud_region string, detail variant"""
+JSON_FILES = "*.{json,jsonl,ndjson}{,.gz,.bz2}"
 
 
 def read_archive(spark: SparkSession, root: str, one_per_file: bool = False) -> DataFrame:
-    """Every document in the files below ``root``, with its nested ``detail`` as a variant.
+    """Every document in the JSON files below ``root``, with its nested ``detail`` as a variant.
 
-    Files hold a document on each line, unless ``one_per_file`` says that they span lines.
+    Files hold a document on each line, unless ``one_per_file`` says that they span lines. Other
+    files are passed over; a malformed document fails the read rather than count as an event.
     """
     accept_repeated_keys(spark)
-    reader = spark.read.schema(DOCUMENT_DDL)
+    reader = spark.read.schema(DOCUMENT_DDL).options(pathGlobFilter=JSON_FILES, mode="FAILFAST")
     return reader.json(root, multiLine=one_per_file, recursiveFileLookup=True)
 
 

@@ -18,7 +18,7 @@ from labstrata.sources.schemas import text_columns
 from labstrata.warehouse import Table, Warehouse
 from labstrata.warehouse.files import Folder
 
-HEADER_BYTES = 16384
+USUAL_HEADER_BYTES = 16384
 DIALECT = {
     "header": True,
     "escape": '"',
@@ -49,14 +49,15 @@ def csv_files(folder: Folder) -> list[str]:
 
 def layout_of(folder: Folder, file: str) -> Layout:
     """Read a file's header as it is written, with blank and repeated names."""
-    start = folder.read_bytes(file, HEADER_BYTES)
-    text = io.StringIO(start.decode("utf-8-sig", errors="replace"), newline="")
-    headers = next(csv.reader(text), [])
-    line = text.getvalue()[: text.tell()]
-    line_end = line[len(line.rstrip("\r\n")) :]
-    if not line_end and len(start) == HEADER_BYTES:
-        raise BadExport(f"the header of {file} is longer than {HEADER_BYTES} bytes")
-    return Layout(tuple(headers), line_end or "\n")
+    size = USUAL_HEADER_BYTES
+    while True:
+        start = folder.read_bytes(file, size)
+        text = io.StringIO(start.decode("utf-8-sig", errors="replace"), newline="")
+        headers = next(csv.reader(text), [])
+        line = text.getvalue()[: text.tell()]
+        if len(start) < size or len(line) < len(text.getvalue()):
+            return Layout(tuple(headers), line[len(line.rstrip("\r\n")) :] or "\n")
+        size *= 2
 
 
 def files_by_layout(

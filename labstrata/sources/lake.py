@@ -19,13 +19,13 @@ PARQUET_FILES = "*.parquet"
 INPUT_PARTITIONS_PER_FILE = 4
 
 
-def spread_by_date(changes: DataFrame) -> DataFrame:
+def spread_by_date(changes: DataFrame, time: str = "cdc_timestamp") -> DataFrame:
     """Add the date of each change and divide the rows for writing one folder per date.
 
     A date gets one file per few input partitions that hold it. So a small batch leaves a single
     file per date, while the date of a full load is shared between as many tasks as it needs.
     """
-    dated = changes.withColumn(DATE_COLUMN, F.expr("CAST(cdc_timestamp AS date)"))
+    dated = changes.withColumn(DATE_COLUMN, F.col(time).cast("date"))
     share = F.expr(f"spark_partition_id() div {INPUT_PARTITIONS_PER_FILE}")
     return dated.repartition(shuffle_partitions(changes.sparkSession), DATE_COLUMN, share)
 

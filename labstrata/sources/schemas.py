@@ -124,6 +124,10 @@ SOURCES = {
         "landed_at",
     ),
     "curated_pairs": Source("list_name string, left_id string, right_id string, note string"),
+    "external_sequencing": Source(
+        """entry_id bigint, library_id string, sequencing_run_id string, provider string,
+        accreditation_cohort string, sequenced_at timestamp_ntz"""
+    ),
     "portal_lab_metadata": Source(
         text_columns(TRACKING_CELLS[: TRACKING_CELLS.index("run")]), optional=True
     ),

@@ -33,6 +33,18 @@ class Sources:
             if column not in found:
                 raise SchemaDrift(name, column, "is missing")
 
+    def version(self, name: str) -> str:
+        """A digest of the names, sizes and times of the table's files; no file is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(f"{self.root}/{name}.parquet")
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+    def as_sql(self, name: str) -> str:
+        """A query that any session can run for the table's rows at that time."""
+        path = Folder(self.spark, self.root).qualified(f"{name}.parquet")
+        columns = StructType.fromDDL(SOURCES[name].ddl).names
+        return f"SELECT {', '.join(columns)} FROM parquet.`{path}`"
+
     def read(self, name: str, as_of: datetime | None = None) -> DataFrame:
         """All rows, or those that had arrived by ``as_of``."""
         source = SOURCES[name]
@@ -41,9 +53,12 @@ class Sources:
             return rows.where(F.col(source.arrival) <= instant(as_of))
         return rows.where("false") if as_of and source.present_only else rows
 
-    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The table's files as a stream, oldest first; a long backlog takes several batches."""
-        reader = self.spark.readStream.schema(SOURCES[name].ddl)
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH, ddl: str = "") -> DataFrame:
+        """The table's files as a stream, oldest first; a long backlog takes several batches.
+
+        ``ddl`` gives the columns of a table that is not among the declared sources.
+        """
+        reader = self.spark.readStream.schema(ddl or SOURCES[name].ddl)
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder, whereas a glob may also match a single file.
         return reader.parquet(f"{self.root}/{name}.{{parquet}}")

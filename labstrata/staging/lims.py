@@ -8,6 +8,7 @@ from labstrata.operators.cleaning import remove_line_breaks
 from labstrata.operators.snapshots import after, newer_than_earlier_snapshots
 from labstrata.plans.load import Load
 from labstrata.plans.model import APPEND, incremental, rebuilt, view
+from labstrata.session import materialize
 from labstrata.sources.schemas import LIMS_CELLS, text_columns
 from labstrata.staging.landing import filled_rows, lims_exports
 from labstrata.warehouse import Layer, Table
@@ -26,9 +27,9 @@ LIMS_HISTORY = Table(
 LOGGED_IDS = Table(
     "logged_ids",
     Layer.STAGING,
-    """illumina_id string, library_id string, external_library_id string, sample_id string,
-    external_sample_id string, subject_id string, external_subject_id string, project_name string,
-    project_owner string, load_datetime timestamp_ntz, record_source string""",
+    """illumina_id string, library_id string, sample_id string, external_sample_id string,
+    subject_id string, external_subject_id string, project_name string, project_owner string,
+    load_datetime timestamp_ntz, record_source string""",
 )
 LIMS_PROBLEMS = Table(
     "lims_row_problems",
@@ -56,6 +57,9 @@ def lims_history(load: Load, exports: DataFrame) -> DataFrame:
         .withColumns({"load_datetime": F.expr(LOGGED_AT), "record_source": F.lit(LIMS_SOURCE)})
     )
     pending = after(typed, "load_datetime", load.greatest())
+    if load.stored is not None:
+        # Few rows are past the mark, and what follows reads them twice.
+        pending = materialize(pending, "pending")
     return newer_than_earlier_snapshots(pending, "exported_at", "load_datetime")
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labstrata.plans.history import RECORDED_HISTORY, LoadHistory
 from labstrata.plans.replay import replay
 from labstrata.sources.tables import Sources
 from labstrata.staging.lims import lims_history
@@ -9,19 +10,25 @@ from labstrata.staging.tracking import tracking_history
 from labstrata.staging.usage import parsed_metadata, usage_history
 
 
-def stage_tracking_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_tracking_changes(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The change-only history of the tracking workbook."""
-    return replay(spark, source_dir, tracking_history)
+    return replay(spark, source_dir, history, tracking_history)
 
 
-def stage_lims_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_lims_rows(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The typed history of the sequencing log."""
-    return replay(spark, source_dir, lims_history)
+    return replay(spark, source_dir, history, lims_history)
 
 
-def stage_usage_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_usage_rows(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The typed history of usage lines."""
-    return replay(spark, source_dir, usage_history)
+    return replay(spark, source_dir, history, usage_history)
 
 
 def usage_metadata_parse(spark: SparkSession, source_dir: str) -> DataFrame:

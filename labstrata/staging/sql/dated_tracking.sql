@@ -1,4 +1,2 @@
--- Each distinct workbook row with the earliest export that holds it.
-SELECT * EXCLUDE exported_at, min(exported_at) AS load_datetime
-FROM clean_tracking
-GROUP BY ALL
+-- Each distinct staged workbook row with the earliest export that holds it.
+SELECT DISTINCT * EXCLUDE record_source FROM stage_tracking_changes

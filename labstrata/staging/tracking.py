@@ -25,7 +25,6 @@ TRACKING_HISTORY = Table(
     Layer.STAGING,
     f"{text_columns(TRACKING_ROW)}, load_datetime timestamp_ntz, record_source string",
 )
-BLANK_ROWS = replace(TRACKING_HISTORY, name="blank_tracking_rows")
 TRACKED_ROWS = replace(TRACKING_HISTORY, name="tracked_rows")
 TRACKED_IDS = Table(
     "tracked_ids", Layer.STAGING, f"{text_columns(TRACKING_IDS)}, load_datetime timestamp_ntz"
@@ -45,7 +44,7 @@ def _first_seen_after(
 
 
 def _cleaned(exports: DataFrame) -> DataFrame:
-    rows = remove_line_breaks(exports, TRACKING_ROW)
+    rows = remove_line_breaks(exports.where(any_filled(TRACKING_CELLS)), TRACKING_ROW)
     return rows.withColumnRenamed("exported_at", "load_datetime")
 
 
@@ -57,7 +56,7 @@ def tracking_history(load: Load, exports: DataFrame) -> DataFrame:
     pass, with the same result as staging them one by one.
     """
     mark = load.greatest()
-    pending = _cleaned(after(exports, "exported_at", mark).where(any_filled(TRACKING_CELLS)))
+    pending = _cleaned(after(exports, "exported_at", mark))
     if mark is not None:
         return _first_seen_after(mark, pending, load.stored)
 
@@ -67,23 +66,15 @@ def tracking_history(load: Load, exports: DataFrame) -> DataFrame:
     return changes.unionByName(whole.withColumn("record_source", F.lit(TRACKING_SOURCE)))
 
 
-@incremental(BLANK_ROWS, APPEND, [tracking_exports])
-def blank_rows(load: Load, exports: DataFrame) -> DataFrame:
-    """The blank rows that the history leaves out; one can be the latest row without a library."""
-    mark = load.greatest()
-    pending = _cleaned(after(exports, "exported_at", mark).where(~any_filled(TRACKING_CELLS)))
-    return _first_seen_after(mark, pending, load.stored)
-
-
 @rebuilt(TRACKED_ROWS, [tracking_exports])
 def _exported_rows(exports: DataFrame) -> DataFrame:
     return _first_seen_after(None, _cleaned(exports))
 
 
-@view(TRACKED_ROWS, [tracking_history, blank_rows], shortcut=_exported_rows)
-def tracked_rows(history: DataFrame, blank: DataFrame) -> DataFrame:
+@view(TRACKED_ROWS, [tracking_history], shortcut=_exported_rows)
+def tracked_rows(history: DataFrame) -> DataFrame:
     """Every row of the workbook with its first export, for readers who ignore repeats."""
-    return history.unionByName(blank)
+    return history
 
 
 @view(TRACKED_IDS, [tracking_exports])

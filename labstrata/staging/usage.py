@@ -7,11 +7,11 @@ from labstrata.functions.hashing import hash_key
 from labstrata.functions.parsing import decimal, leading_date
 from labstrata.functions.usage_metadata import pair_value, reference_fields
 from labstrata.operators.cleaning import remove_line_breaks, strip_cells
-from labstrata.operators.ranking import earliest_rows
+from labstrata.operators.joins import lookup
 from labstrata.operators.rows import unreadable_rows
-from labstrata.operators.snapshots import after
 from labstrata.plans.load import Load
 from labstrata.plans.model import APPEND, incremental
+from labstrata.session import materialize
 from labstrata.sources.schemas import SOURCES, USAGE_CELLS, text_columns
 from labstrata.staging.landing import filled_rows, usage_deliveries
 from labstrata.warehouse import Layer, Table
@@ -47,17 +47,24 @@ def typed_usage() -> dict[str, Column]:
 @incremental(UNREADABLE_USAGE, APPEND, [usage_deliveries])
 def unreadable_usage(load: Load, deliveries: DataFrame) -> DataFrame:
     """Usage lines with an amount or date that cannot be read."""
-    pending = after(deliveries, "delivered_at", load.greatest("delivered_at"))
-    return unreadable_rows(remove_line_breaks(pending, list(USAGE_TYPES)), typed_usage())
+    rows = unreadable_rows(remove_line_breaks(deliveries, list(USAGE_TYPES)), typed_usage())
+    return load.unstored(rows, UNREADABLE_USAGE.schema.names)
 
 
 @incremental(USAGE_HISTORY, APPEND, [usage_deliveries], reports=[unreadable_usage])
 def usage_history(load: Load, deliveries: DataFrame) -> DataFrame:
-    """Usage lines from the first delivery that billed them; later amendments are ignored."""
-    lines = filled_rows(after(deliveries, "delivered_at", load.greatest()), USAGE_CELLS)
+    """Usage lines from the first delivery that billed them; later amendments are ignored.
+
+    A line is new if its hash is not stored, however old the delivery that brings it. Hashes are
+    compared first, so of the lines themselves only the new ones are cleaned and typed.
+    """
+    lines = filled_rows(deliveries, USAGE_CELLS).withColumnRenamed("delivered_at", "load_datetime")
     lines = lines.withColumn("usage_hash", hash_key("usage_id", "billing_date"))
-    lines = lines.withColumnRenamed("delivered_at", "load_datetime")
-    new = earliest_rows(lines, ["usage_hash"], "load_datetime", rivals=load.stored)
+    firsts = lines.groupBy("usage_hash").agg(F.min("load_datetime").alias("load_datetime"))
+    if load.stored is not None:
+        firsts = materialize(load.unstored(firsts, ["usage_hash"]), "new-hashes")
+    # A semi join would be pushed below the hash, and recompute it while it sorts.
+    new = lookup(lines, firsts, firsts.columns, "inner")
     return new.withColumns({**typed_usage(), "record_source": F.lit(USAGE_SOURCE)})
 
 

@@ -32,11 +32,16 @@ def lake_path(warehouse: Warehouse, feed: str) -> str:
     return warehouse.path("lake", feed)
 
 
+def land_by_date(streams: Streams, changes: DataFrame, feed: str, time: str) -> StreamingQuery:
+    """Land a feed's rows, exactly once, as GZIP Parquet in a folder per date of ``time``."""
+    writer = streams.writer(spread_by_date(changes, time), f"landing_{feed}")
+    lake = lake_path(streams.warehouse, feed)
+    return writer.partitionBy(DATE_COLUMN).start(lake, format="parquet", compression="gzip")
+
+
 def land_changes(streams: Streams, changes: DataFrame, feed: str) -> StreamingQuery:
-    """Land a feed's inserts and updates, exactly once, as GZIP Parquet in a folder per date."""
-    dated = spread_by_date(changes.where("op IN ('I', 'U')"))
-    writer = streams.writer(dated, f"landing_{feed}").partitionBy(DATE_COLUMN)
-    return writer.start(lake_path(streams.warehouse, feed), format="parquet", compression="gzip")
+    """Land the inserts and updates of a feed that marks each row with its operation."""
+    return land_by_date(streams, changes.where("op IN ('I', 'U')"), feed, "cdc_timestamp")
 
 
 def landed_summary(spark: SparkSession, lake: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """What the streaming jobs share: where they keep their progress, and sinks that bear replays."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from labstrata.operators.joins import lookup, matching, without
+from labstrata.operators.joins import lookup, unseen
 from labstrata.operators.ranking import first_per_key, last_per_key
-from labstrata.session import run_concurrently
+from labstrata.session import materialize, run_concurrently
 from labstrata.warehouse import StoredTable, Warehouse
 
 Sink = Callable[[DataFrame, str], None]
@@ -44,7 +44,7 @@ def append_once(target: StoredTable, rows: DataFrame, label: str) -> None:
         target.append(rows, label)
 
 
-def split_rejects(accept: Sink, dead_letters: StoredTable) -> Sink:
+def split_rejects(accept: Sink, dead_letters: StoredTable, reason: str = "reason") -> Sink:
     """A sink that files rows with a ``reason`` as dead letters and hands the rest to ``accept``."""
 
     def sink(batch: DataFrame, label: str) -> None:
@@ -52,8 +52,8 @@ def split_rejects(accept: Sink, dead_letters: StoredTable) -> Sink:
         try:
             run_concurrently(
                 batch.sparkSession,
-                lambda: accept(batch.where("reason IS NULL").drop("reason"), label),
-                lambda: append_once(dead_letters, batch.where("reason IS NOT NULL"), label),
+                lambda: accept(batch.where(F.isnull(reason)).drop(reason), label),
+                lambda: append_once(dead_letters, batch.where(F.isnotnull(reason)), label),
             )
         finally:
             batch.unpersist()
@@ -61,15 +61,6 @@ def split_rejects(accept: Sink, dead_letters: StoredTable) -> Sink:
     return sink
 
 
-def _rivals(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows with a key of the micro-batch.
-
-    Joined in this direction, a small batch's keys are sent to the table's files, so the table is
-    scanned but not shuffled.
-    """
-    return matching(stored, rows, key, unique=True)
-
-
 def insert_unseen(target: StoredTable, rows: DataFrame, label: str, day: str) -> None:
     """Append the rows, one per key, whose key is not stored.
 
@@ -78,7 +69,7 @@ def insert_unseen(target: StoredTable, rows: DataFrame, label: str, day: str) ->
     if target.exists:
         key, days = target.table.key, [row[day] for row in rows.select(day).distinct().collect()]
         same_days = target.read().where(F.col(day).isin(days))
-        rows = without(rows, _rivals(same_days, rows, key), key, unique=True)
+        rows = unseen(rows, same_days, key)
     target.append(rows, label)
 
 
@@ -89,7 +80,8 @@ def merge_winners(
     key = target.table.key
     winners = (first_per_key if first_wins else last_per_key)(rows, key, order)
     if target.exists:
-        standing = _rivals(target.read(), winners, key).select(*key, order.alias("_standing"))
+        winners = materialize(winners, "winners")
+        standing = target.with_keys_of(winners).select(*key, order.alias("_standing"))
         winners = (
             lookup(winners.withColumn("_order", order), standing, key)
             .where(f"_standing IS NULL OR _order {'<' if first_wins else '>'} _standing")

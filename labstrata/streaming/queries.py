@@ -6,11 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from labstrata.operators.rows import union_all
 from labstrata.plans.replay import scratch_warehouse
 from labstrata.sources.tables import Sources
 from labstrata.staging.sites import STAGED_SITES
 from labstrata.streaming import changes, consumers, routing
 from labstrata.streaming.jobs import Streams
+from labstrata.streaming.replication import SERVICE_FEEDS
 from labstrata.warehouse import Warehouse
 
 Job = Callable[[Streams, DataFrame], StreamingQuery]
@@ -86,3 +88,28 @@ def cdc_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = "library_changes"
     warehouse = _drain(spark, source_dir, feed, partial(changes.land_changes, feed=feed))
     return changes.landed_summary(spark, changes.lake_path(warehouse, feed))
+
+
+def cdc_replicate_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The key, last change and some values of each row in the replicas of three services."""
+    warehouse, sources = scratch_warehouse(spark), Sources(spark, source_dir)
+    started = [feed.start(Streams(warehouse), sources.stream(feed.name)) for feed in SERVICE_FEEDS]
+    for job in (job for jobs in started for job in jobs):
+        job.awaitTermination()
+    replicas = union_all(
+        warehouse.open(feed.replica)
+        .read()
+        .selectExpr(
+            "*",
+            f"'{feed.name}' AS table_name",
+            *(f"{name} AS key_{place}" for place, name in enumerate(feed.key, 1)),
+            f"{feed.order[0]} AS changed_at",
+            f"string({feed.order[1]}) AS change_id",
+        )
+        for feed in SERVICE_FEEDS
+    )
+    return replicas.selectExpr(
+        *"table_name key_1 key_2 changed_at change_id e_tag size_bytes status".split(),
+        "payload.payload_data",
+        "array_size(libraries) AS library_count",
+    )

@@ -6,28 +6,25 @@ from pyspark.sql import functions as F
 from labstrata.functions.hashing import fingerprint, hash_key
 from labstrata.functions.parsing import decimal
 from labstrata.functions.usage_metadata import pair_value, run_reference_part
-from labstrata.operators.cleaning import remove_line_breaks
-from labstrata.operators.joins import salted_lookup
-from labstrata.operators.ranking import earliest_rows
+from labstrata.operators.joins import narrowed, salted_lookup
 from labstrata.operators.rows import list_entries, unreadable_rows
 from labstrata.plans.load import Load
 from labstrata.plans.model import APPEND, incremental
-from labstrata.sources.schemas import USAGE_CELLS, text_columns
-from labstrata.staging.landing import usage_deliveries
-from labstrata.staging.usage import USAGE_SOURCE, typed_usage
+from labstrata.session import materialize
+from labstrata.sources.schemas import text_columns
+from labstrata.staging.usage import USAGE_SOURCE, usage_history
 from labstrata.vault.shapes import attributes_of, satellite
 from labstrata.warehouse import Layer, Table
 
 # Billing projects whose usage is not charged to workflow runs.
 UNCHARGED_CONTEXTS = ("development", "staging")
-LINE = ("usage_id", "billing_date")
 AMOUNTS = ("total_cost", "compute_cost", "license_cost")
 MONEY = "decimal(10, 2)"
 AMOUNTS_DDL = ", ".join(f"{name} {MONEY}" for name in AMOUNTS)
 
 RUN_USAGE = satellite(
     "sat_workflow_usage",
-    "workflow_run_hk string, portal_run_id string, usage_line_hk string",
+    "workflow_run_hk string, portal_run_id string, usage_hash string",
     """usage_id string, billing_date date, execution_id string, usage_context string,
     usage_context_type string, user_name string, product string, usage_type_description string,
     quantity decimal(38, 20), usage_unit string, price_per_unit decimal(25, 20),
@@ -42,43 +39,43 @@ COST_ENTRIES = satellite(
 UNREADABLE_COSTS = Table(
     "unreadable_cost_entries",
     Layer.REPORTS,
-    f"portal_run_id string, entered_at timestamp_ntz, unreadable string, {text_columns(AMOUNTS)}",
+    f"""portal_run_id string, entered_at timestamp_ntz, unreadable string, {text_columns(AMOUNTS)},
+    load_datetime timestamp_ntz""",
 )
 
 
-def _run_of_each_execution(lines: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The greatest run that a new line of the execution names, or a stored one was charged to."""
+def _with_execution(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("execution_id", pair_value("metadata", "id"))
+
+
+def _run_of_each_execution(lines: DataFrame) -> DataFrame:
+    """The greatest run that a line of the execution names."""
     named_run = run_reference_part(pair_value("metadata", "reference"), "portal_run_id")
-    named = lines.withColumn("portal_run_id", named_run).select("execution_id", "portal_run_id")
-    if stored is not None:
-        named = named.union(stored.select(*named.columns))
-    runs = named.groupBy("execution_id").agg(F.expr("max(portal_run_id) AS portal_run_id"))
+    runs = lines.groupBy("execution_id").agg(F.max(named_run).alias("portal_run_id"))
     return runs.where("portal_run_id IS NOT NULL")
 
 
-@incremental(RUN_USAGE, APPEND, [usage_deliveries])
-def run_usage(load: Load, deliveries: DataFrame) -> DataFrame:
+@incremental(RUN_USAGE, APPEND, [usage_history])
+def run_usage(load: Load, history: DataFrame) -> DataFrame:
     """Usage lines charged to the workflow run that any line of the same execution names.
 
-    A line that is not stored stays pending, so one whose run is named only in a later bill is
-    picked up by the load that sees that bill.
+    Later loads revisit the executions with newly staged lines. So a line whose run is named only
+    in a later bill waits in staging, and is charged by the load that sees that bill.
     """
-    cleaned = remove_line_breaks(deliveries, USAGE_CELLS).withColumns(
-        {
-            "usage_line_hk": fingerprint(*LINE),
-            "execution_id": pair_value("metadata", "id"),
-            "is_license_cost": F.isnotnull(pair_value("metadata", "license")),
-        }
-    )
-    lines = earliest_rows(load.unstored(cleaned, ["usage_line_hk"]), LINE, "delivered_at")
-    runs = _run_of_each_execution(lines, load.stored)
+    lines = _with_execution(history)
+    if load.stored is not None:
+        news = _with_execution(load.news(usage_history))
+        lines = materialize(narrowed(lines, news, ["execution_id"]), "revisited-lines")
     rows = (
         lines.where(~F.col("usage_context").isin(*UNCHARGED_CONTEXTS))
-        .transform(salted_lookup, runs, ["execution_id"], LINE, "inner", sample=cleaned)
-        .withColumns({**typed_usage(), "workflow_run_hk": hash_key("portal_run_id")})
+        .transform(
+            salted_lookup, _run_of_each_execution(lines), ["execution_id"], ["usage_hash"], "inner"
+        )
+        .withColumn("is_license_cost", F.isnotnull(pair_value("metadata", "license")))
+        .withColumn("workflow_run_hk", hash_key("portal_run_id"))
         .withColumn("hash_diff", fingerprint(*attributes_of(RUN_USAGE)))
     )
-    return load.stamp(rows, USAGE_SOURCE)
+    return load.stamp(load.unstored(rows, ["usage_hash"]), USAGE_SOURCE)
 
 
 def _amounts() -> dict[str, Column]:
@@ -89,7 +86,7 @@ def _amounts() -> dict[str, Column]:
 def unreadable_costs(load: Load, runs: DataFrame) -> DataFrame:
     """Cost entries with an amount that cannot be read."""
     rows = unreadable_rows(list_entries(runs, "cost_entries", "portal_run_id"), _amounts())
-    return load.due_once(rows, "entered_at", UNREADABLE_COSTS.schema.names)
+    return load.stamp(load.due_once(rows, "entered_at", ["portal_run_id", "entered_at", *AMOUNTS]))
 
 
 @incremental(COST_ENTRIES, APPEND, ["workflow_runs"], reports=[unreadable_costs])

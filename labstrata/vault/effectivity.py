@@ -5,6 +5,7 @@ dated mention of a pair is evidence, and holds until the library's next evidence
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +45,9 @@ def _timeline(name: str, pair: Sequence[str], link: str, split_by: str | None =
 PROJECT_TIMELINE = _timeline(
     "effectivity_project", ["library_id", "project_id"], "library_project_hk"
 )
-EXPERIMENT_TIMELINE = _timeline(
-    "effectivity_experiment", ["library_id", "experiment_id"], "library_experiment_hk"
+EXPERIMENT_TIMELINE = replace(
+    _timeline("effectivity_experiment", ["library_id", "experiment_id"], "library_experiment_hk"),
+    key=("library_id", "experiment_id"),
 )
 SPECIMEN_TIMELINES = _timeline("effectivity_specimen", PAIR, "link_hk", "entity")
 SUBJECT_OWNER_TIMELINES = _timeline("effectivity_subject_owner", PAIR, "link_hk", "entity")
@@ -98,12 +100,13 @@ def _extend(
     """
     keys = [name for name in ("entity", "library_id") if name in evidence.columns]
     evidence = evidence.withColumnRenamed("entity_id", entity_id).distinct()
-    stored = None
-    if load.stored is not None:
+    if load.stored is None:
+        stored, new = None, materialize(evidence, "evidence")
+    else:
         stored = load.stored.drop(link, "hash_diff")
-        evidence = evidence.join(stored, evidence.columns, "left_anti")
-    new = load.stamp(materialize(evidence, "evidence"))
-    return extend_timeline(stored, new, keys, ["record_source", entity_id]).withColumns(
+        new = load.unstored(evidence, load.target.table.key)
+    rows = extend_timeline(stored, load.stamp(new), keys, ["record_source", entity_id])
+    return rows.withColumns(
         {
             link: link_key(entity_id, "library_id"),
             "hash_diff": fingerprint("record_source", "library_id", entity_id, "effective_from"),

@@ -70,10 +70,10 @@ def sequencing_run_hub(load: Load, logged: DataFrame, runs: DataFrame) -> DataFr
 def workflow_run_hub(load: Load, runs: DataFrame, states: DataFrame, lists: DataFrame) -> DataFrame:
     """Workflow runs and their aliases; later loads see only runs active since the last one."""
     active = [runs]
-    if load.previous:
-        changed = load.since_previous(states, "state_time").select("run_record_id").distinct()
+    if load.mark:
+        changed = load.past_mark(states, "state_time").select("run_record_id").distinct()
         active = [
-            load.since_previous(runs.where("origin = 'portal'"), "started_at"),
+            load.past_mark(runs.where("origin = 'portal'"), "started_at"),
             runs.where("origin = 'manager'").join(changed, "run_record_id", "left_semi"),
         ]
     listed = (
@@ -89,7 +89,7 @@ def workflow_run_hub(load: Load, runs: DataFrame, states: DataFrame, lists: Data
 def object_hub(load: Load, events: DataFrame, listing: DataFrame) -> DataFrame:
     """Names of stored objects; later loads see only objects touched since the last one."""
     seen = [
-        load.since_previous(events, "event_time").select(*OBJECT_NAME),
-        load.since_previous(listing, "last_modified_date").select(*OBJECT_NAME),
+        load.past_mark(events, "event_time").select(*OBJECT_NAME),
+        load.past_mark(listing, "last_modified_date").select(*OBJECT_NAME),
     ]
     return hub_rows(load, seen, "s3object_hk", OBJECT_STORE)

@@ -1,17 +1,27 @@
-"""The vault's foreign keys, and the report of rows whose parent is missing.
+"""The vault's foreign keys, and the reports of rows whose parent is missing.
 
 Orphans are reported rather than refused, because the load rules themselves produce some: links
 trim ids that hubs keep as they are, and tables with different marks miss different late rows.
 """
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from labstrata.operators.constraints import ForeignKey, orphans
-from labstrata.plans.model import rebuilt
+from labstrata.marts.workflows import entered_costs
+from labstrata.operators.joins import matching, unseen, without
+from labstrata.operators.rows import union_all
+from labstrata.plans.load import Load
+from labstrata.plans.model import REPLACE, Model, incremental
+from labstrata.session import materialize
+from labstrata.sources.schemas import text_columns
 from labstrata.vault import (
     costs,
     effectivity,
     hubs,
+    legacy,
     libraries,
     links,
     objects,
@@ -22,92 +32,153 @@ from labstrata.vault import (
 from labstrata.vault.metadata_service import ENTITY_BY_MODEL
 from labstrata.warehouse import Layer, Table
 
+PARENT_ROW = ("parent_table", "parent_entity", "missing_hk")
+ORPHAN = ("child_table", "child_column", *PARENT_ROW)
+NO_ENTITY = "string(NULL)"
 
-def _comment_on(source: str) -> str:
-    return f"if(record_source = '{source}', run_hk, NULL)"
-
-
-# For each parent and its key, the children and their expressions that must match that key.
-# In a family of tables, the member's name is part of the key.
-FOREIGN_KEYS = {
-    (hubs.library_hub, "library_hk"): [
-        (links.library_entity_links, "library_hk"),
-        (links.library_sequencing_run_link, "library_hk"),
-        (links.library_workflow_run_link, "library_hk"),
-        (same_as.library_aliases, "base_library_hk"),
-        (same_as.library_aliases, "alias_library_hk"),
-        (libraries.service_attributes, "library_hk"),
-        (libraries.tracking_attributes, "library_hk"),
-        (libraries.daily_attributes, "library_hk"),
-    ],
-    (hubs.entity_hubs, "entity || ':' || entity_hk"): [
-        (links.library_entity_links, "entity || ':' || entity_hk"),
-        (links.project_owner_link, "'project_name:' || project_hk"),
-        (links.project_owner_link, "'project_owner:' || owner_hk"),
-        (links.internal_external_links, "entity || '_id:' || internal_hk"),
-        (links.internal_external_links, "'external_' || entity || '_id:' || external_hk"),
-        (libraries.entity_attributes, f"{ENTITY_BY_MODEL} || ':' || entity_hk"),
-    ],
-    (hubs.sequencing_run_hub, "sequencing_run_hk"): [
-        (links.library_sequencing_run_link, "sequencing_run_hk"),
-        (sequencing.finished_runs, "sequencing_run_hk"),
-        (sequencing.sample_sheets, "sequencing_run_hk"),
-        (sequencing.run_comments, _comment_on(sequencing.SEQUENCING_COMMENTS)),
-    ],
-    (hubs.workflow_run_hub, "workflow_run_hk"): [
-        (links.library_workflow_run_link, "workflow_run_hk"),
-        (same_as.workflow_run_aliases, "base_workflow_run_hk"),
-        (same_as.workflow_run_aliases, "alias_workflow_run_hk"),
-        (workflows.portal_runs, "workflow_run_hk"),
-        (workflows.run_states, "workflow_run_hk"),
-        (workflows.run_summaries, "workflow_run_hk"),
-        (costs.run_usage, "workflow_run_hk"),
-        (costs.cost_entries, "workflow_run_hk"),
-        (sequencing.run_comments, _comment_on(sequencing.WORKFLOW_COMMENTS)),
-    ],
-    (hubs.object_hub, "s3object_hk"): [
-        (objects.event_history, "s3object_hk"),
-        (objects.version_timeline, "s3object_hk"),
-        (objects.legacy_listing, "s3object_hk"),
-        (objects.run_ids_in_paths, "s3object_hk"),
-        (objects.library_ids_in_paths, "s3object_hk"),
-    ],
-    (links.library_entity_links, "entity || ':' || link_hk"): [
-        (effectivity.project_timeline, "'project_name:' || library_project_hk"),
-        (effectivity.experiment_timeline, "'experiment_id:' || library_experiment_hk"),
-        (effectivity.specimen_timelines, "entity || ':' || link_hk"),
-        (effectivity.subject_owner_timelines, "entity || ':' || link_hk"),
-    ],
-    (links.library_sequencing_run_link, "library_sequencing_run_hk"): [
-        (libraries.daily_run_details, "library_sequencing_run_hk"),
-        (sequencing.library_associations, "library_sequencing_run_hk"),
-    ],
-    (links.library_workflow_run_link, "library_workflow_run_hk"): [
-        (workflows.monitored_sites, "library_workflow_run_hk"),
-    ],
-}
-_INVOLVED = list(
-    dict.fromkeys(
-        model for parent, children in FOREIGN_KEYS.items() for model, _ in (parent, *children)
-    )
-)
 
-VAULT_ORPHANS = Table(
-    "vault_orphans",
-    Layer.REPORTS,
-    "check_name string, missing_value string, child_rows bigint",
-    key=("check_name", "missing_value"),
+class Parent(NamedTuple):
+    """A hub or link and its hash key. In a family, ``entity`` is the column naming the member."""
+
+    model: Model
+    key: str
+    entity: str = NO_ENTITY
+
+
+class Reference(NamedTuple):
+    """A child's hash key that must occur in a parent.
+
+    Attributes:
+        column: the child's name for it, if that is not the parent's.
+        entity: a SQL expression for the member of the parent's family that is meant.
+        value: a SQL expression for the hash, if the child does not simply store it.
+    """
+
+    child: Model
+    parent: Parent
+    column: str | None = None
+    entity: str = NO_ENTITY
+    value: str | None = None
+
+
+LIBRARY = Parent(hubs.library_hub, "library_hk")
+ENTITY = Parent(hubs.entity_hubs, "entity_hk", "entity")
+SEQUENCING_RUN = Parent(hubs.sequencing_run_hub, "sequencing_run_hk")
+WORKFLOW_RUN = Parent(hubs.workflow_run_hub, "workflow_run_hk")
+OBJECT = Parent(hubs.object_hub, "s3object_hk")
+LIBRARY_ENTITY = Parent(links.library_entity_links, "link_hk", "entity")
+SEQUENCED = Parent(links.library_sequencing_run_link, "library_sequencing_run_hk")
+ANALYSED = Parent(links.library_workflow_run_link, "library_workflow_run_hk")
+
+
+def _comments_on(parent: Parent, source: str) -> Reference:
+    value = f"if(record_source = '{source}', run_hk, NULL)"
+    return Reference(sequencing.run_comments, parent, "run_hk", value=value)
+
+
+REFERENCES = (
+    Reference(links.library_entity_links, LIBRARY),
+    Reference(links.library_entity_links, ENTITY, entity="entity"),
+    Reference(links.project_owner_link, ENTITY, "project_hk", "'project_name'"),
+    Reference(links.project_owner_link, ENTITY, "owner_hk", "'project_owner'"),
+    Reference(links.internal_external_links, ENTITY, "internal_hk", "entity || '_id'"),
+    Reference(
+        links.internal_external_links, ENTITY, "external_hk", "'external_' || entity || '_id'"
+    ),
+    Reference(links.library_sequencing_run_link, LIBRARY),
+    Reference(links.library_sequencing_run_link, SEQUENCING_RUN),
+    Reference(links.library_workflow_run_link, LIBRARY),
+    Reference(links.library_workflow_run_link, WORKFLOW_RUN),
+    Reference(same_as.library_aliases, LIBRARY, "base_library_hk"),
+    Reference(same_as.library_aliases, LIBRARY, "alias_library_hk"),
+    Reference(same_as.workflow_run_aliases, WORKFLOW_RUN, "base_workflow_run_hk"),
+    Reference(same_as.workflow_run_aliases, WORKFLOW_RUN, "alias_workflow_run_hk"),
+    Reference(effectivity.project_timeline, LIBRARY_ENTITY, "library_project_hk", "'project_name'"),
+    Reference(
+        effectivity.experiment_timeline, LIBRARY_ENTITY, "library_experiment_hk", "'experiment_id'"
+    ),
+    Reference(effectivity.specimen_timelines, LIBRARY_ENTITY, entity="entity"),
+    Reference(effectivity.subject_owner_timelines, LIBRARY_ENTITY, entity="entity"),
+    Reference(libraries.service_attributes, LIBRARY),
+    Reference(libraries.tracking_attributes, LIBRARY),
+    Reference(libraries.daily_attributes, LIBRARY),
+    Reference(libraries.daily_run_details, SEQUENCED),
+    Reference(libraries.entity_attributes, ENTITY, entity=ENTITY_BY_MODEL),
+    Reference(sequencing.finished_runs, SEQUENCING_RUN),
+    Reference(sequencing.sample_sheets, SEQUENCING_RUN),
+    Reference(sequencing.library_associations, SEQUENCED),
+    _comments_on(SEQUENCING_RUN, sequencing.SEQUENCING_COMMENTS),
+    _comments_on(WORKFLOW_RUN, sequencing.WORKFLOW_COMMENTS),
+    Reference(workflows.portal_runs, WORKFLOW_RUN),
+    Reference(workflows.run_states, WORKFLOW_RUN),
+    Reference(workflows.run_summaries, WORKFLOW_RUN),
+    Reference(workflows.monitored_sites, ANALYSED),
+    Reference(costs.run_usage, WORKFLOW_RUN),
+    Reference(entered_costs, WORKFLOW_RUN, value="sha2(portal_run_id, 256)"),
+    Reference(objects.event_history, OBJECT),
+    Reference(objects.version_timeline, OBJECT),
+    Reference(objects.legacy_listing, OBJECT),
+    Reference(objects.run_ids_in_paths, OBJECT),
+    Reference(objects.library_ids_in_paths, OBJECT),
 )
 
 
-@rebuilt(VAULT_ORPHANS, _INVOLVED)
-def vault_orphans(*tables: DataFrame) -> DataFrame:
-    """Hash keys in links and satellites that their parent table does not hold."""
-    rows = dict(zip(_INVOLVED, tables, strict=True))
-    return orphans(
-        [
-            ForeignKey(f"{child.name} > {parent.name}", rows[child], value, rows[parent], key)
-            for (parent, key), children in FOREIGN_KEYS.items()
-            for child, value in children
-        ]
+def _made_references(references: Sequence[Reference], read: Callable) -> DataFrame:
+    """One row per child row and reference whose hash is not null."""
+    parts = (
+        read(child).selectExpr(
+            f"'{child.name}' AS child_table",
+            f"'{column or parent.key}' AS child_column",
+            f"'{parent.model.name}' AS parent_table",
+            f"{entity} AS parent_entity",
+            f"{value or column or parent.key} AS missing_hk",
+        )
+        for child, parent, column, entity, value in references
+    )
+    return union_all(parts).where("missing_hk IS NOT NULL")
+
+
+def _parent_rows(references: Sequence[Reference], read: Callable) -> DataFrame:
+    return union_all(
+        read(model).selectExpr(f"'{model.name}'", entity, key).toDF(*PARENT_ROW)
+        for model, key, entity in dict.fromkeys(reference.parent for reference in references)
+    )
+
+
+def orphan_report(name: str, references: Sequence[Reference]) -> Model:
+    """The table of the hashes that ``references`` miss, with the child rows that hold each."""
+    ddl = f"{text_columns(ORPHAN)}, child_rows bigint"
+    ends = (model for each in references for model in (each.child, each.parent.model))
+    involved = list(dict.fromkeys(ends))
+
+    @incremental(Table(name, Layer.REPORTS, ddl, ORPHAN, nullable_key=True), REPLACE, involved)
+    def report(load: Load, *tables: DataFrame) -> DataFrame:
+        """Hash keys in links and satellites that their parent table does not hold.
+
+        Parents never lose rows, so a later load looks up only new child rows and earlier orphans.
+        """
+        read = dict(zip(involved, tables, strict=True)).get
+        made, parents = _made_references(references, read), _parent_rows(references, read)
+        count = F.expr("count(*) AS child_rows")
+        if load.stored is None:
+            return without(made.groupBy(*ORPHAN).agg(count), parents, PARENT_ROW, unique=True)
+        suspects = union_all([_made_references(references, load.news), load.stored])
+        missing = unseen(suspects.select(*PARENT_ROW).distinct(), parents, PARENT_ROW)
+        orphaned = matching(made, materialize(missing, "missing"), PARENT_ROW, unique=True)
+        return orphaned.groupBy(*ORPHAN).agg(count)
+
+    return report
+
+
+core_orphans = orphan_report("vault_orphans", REFERENCES)
+
+# Satellites beside the vault's core, which a warehouse need not have, each with its own report.
+SIDE_ORPHANS = {
+    reference.child: orphan_report(f"{reference.child.name}_orphans", [reference])
+    for reference in (
+        Reference(costs.cost_entries, WORKFLOW_RUN),
+        Reference(legacy.portal_attributes, LIBRARY),
+        Reference(legacy.portal_daily_attributes, LIBRARY),
+        Reference(legacy.portal_run_details, SEQUENCED),
     )
+}

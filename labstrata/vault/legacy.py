@@ -11,34 +11,43 @@ from pyspark.sql import functions as F
 
 from labstrata.functions.hashing import hash_key
 from labstrata.operators.cleaning import tidy_cells
+from labstrata.operators.ranking import first_per_key, nulls_last
 from labstrata.operators.snapshots import after
 from labstrata.plans.load import Load
-from labstrata.plans.model import APPEND, incremental
+from labstrata.plans.model import APPEND, INSERT_NEW, incremental
 from labstrata.staging.lims import LOGGED_AT
 from labstrata.vault import libraries
 from labstrata.vault.libraries import LIMS_ATTRIBUTES, RUN_DETAILS, TRACKING_ATTRIBUTES
 
-PORTAL_ATTRIBUTES = replace(libraries.TRACKING_SATELLITE, name="sat_library_portal", key=())
+PORTAL_ATTRIBUTES = replace(
+    libraries.TRACKING_SATELLITE, name="sat_library_portal", key=("library_hk", "hash_diff")
+)
 PORTAL_DAILY = replace(libraries.DAILY_SATELLITE, name="sat_library_portal_daily")
-PORTAL_RUN_DETAILS = replace(libraries.RUN_DAILY_SATELLITE, name="sat_library_run_portal", key=())
+PORTAL_RUN_DETAILS = replace(
+    libraries.RUN_DAILY_SATELLITE,
+    name="sat_library_run_portal",
+    key=("library_sequencing_run_hk", "hash_diff"),
+)
 
 
 def _as_staged(log: DataFrame) -> DataFrame:
-    """The portal's dated log rows in the shape of the staged sequencing log."""
+    """The portal's dated log rows that name a library, in the shape of the staged log."""
     texts = ["library_id", *LIMS_ATTRIBUTES, *(name for name in RUN_DETAILS if name != "run")]
-    return tidy_cells(log.dropna(subset=["library_id", "run_date"]), texts).withColumns(
+    rows = tidy_cells(log.where("run_date IS NOT NULL"), texts).where("library_id <> ''")
+    return rows.withColumns(
         {"load_datetime": F.expr(LOGGED_AT), "record_source": F.lit("data_portal_limsrow")}
     )
 
 
-@incremental(PORTAL_ATTRIBUTES, APPEND, ["portal_lab_metadata"])
+@incremental(PORTAL_ATTRIBUTES, INSERT_NEW, ["portal_lab_metadata"])
 def portal_attributes(load: Load, metadata: DataFrame) -> DataFrame:
     """Each new combination of a library's attributes in the legacy portal."""
-    named = metadata.where("library_id IS NOT NULL")
-    rows = tidy_cells(named, ["library_id", *TRACKING_ATTRIBUTES]).withColumns(
+    named = tidy_cells(metadata, ["library_id", *TRACKING_ATTRIBUTES]).where("library_id <> ''")
+    rows = named.withColumns(
         {"library_hk": hash_key("library_id"), "hash_diff": hash_key(*TRACKING_ATTRIBUTES)}
     )
-    return load.stamp(load.changed(rows, ["library_hk"]), "data_portal_labmetadata")
+    distinct = first_per_key(rows, PORTAL_ATTRIBUTES.key, nulls_last(*TRACKING_ATTRIBUTES))
+    return load.stamp(distinct, "data_portal_labmetadata")
 
 
 @incremental(PORTAL_DAILY, APPEND, ["portal_lims_rows"])
@@ -49,6 +58,8 @@ def portal_daily_attributes(load: Load, log: DataFrame) -> DataFrame:
 
 @incremental(PORTAL_RUN_DETAILS, APPEND, ["portal_lims_rows"])
 def portal_run_details(load: Load, log: DataFrame) -> DataFrame:
-    """The run details of every row of the legacy portal's log, however many share a day."""
-    rows = after(_as_staged(log), "load_datetime", load.greatest()).where("illumina_id IS NOT NULL")
-    return libraries.on_run_link(rows).withColumn("hash_diff", hash_key("run_date", *RUN_DETAILS))
+    """The distinct run details in the legacy portal's log, however many share a day."""
+    pending = after(_as_staged(log), "load_datetime", load.greatest()).where("illumina_id <> ''")
+    rows = libraries.on_run_link(pending)
+    rows = rows.withColumn("hash_diff", hash_key("run_date", *RUN_DETAILS))
+    return first_per_key(rows, PORTAL_RUN_DETAILS.key, nulls_last(*RUN_DETAILS))

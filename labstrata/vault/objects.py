@@ -12,7 +12,7 @@ from labstrata.operators.timeline import extend_timeline
 from labstrata.plans.load import Load
 from labstrata.plans.model import APPEND, INSERT_NEW, MERGE, incremental, merge_updating, view
 from labstrata.sources.schemas import text_columns
-from labstrata.vault.hubs import OBJECT_NAME, object_hub
+from labstrata.vault.hubs import OBJECT_NAME
 from labstrata.vault.shapes import OBJECT_STORE, attributes_of, satellite
 from labstrata.warehouse import Layer, Table
 
@@ -23,7 +23,6 @@ EVENT_ORDER = ("event_time", "sequencer", "s3_object_id")
 # What the last event of a version must say for the version to be live.
 IS_LIVE = "is_current_state AND event_type <> 'Deleted'"
 
-_OBJECT_NAMES = (object_hub, "object_events", "portal_objects")
 _FILE_NAME = ("filename", "ext1", "ext2", "ext3")
 _VERSION_STATE = tuple(
     """s3_object_id size_bytes e_tag sha256 last_modified_date storage_class attributes ingest_id
@@ -69,7 +68,8 @@ LEGACY_LISTING = satellite(
 RUN_IDS = satellite(
     "sat_object_run_ids",
     "bucket string, object_key string, s3object_hk string",
-    text_columns(["portal_run_id", "sequencing_run_id", *_FILE_NAME]),
+    f"""portal_run_id string, sequencing_run_id string, {text_columns(_FILE_NAME)},
+    exported_at timestamp_ntz""",
     key=OBJECT_NAME,
 )
 LIBRARY_IDS = satellite(
@@ -134,33 +134,33 @@ def legacy_listing(load: Load, listings: DataFrame) -> DataFrame:
     return track_snapshots(load.stored, mark, snapshots, "id", "last_modified_date")
 
 
-def _unmined(load: Load, hub: DataFrame, events: DataFrame, listings: DataFrame) -> DataFrame:
-    """The objects new to the hub; on a first load, every object that either source names."""
-    if load.previous:
-        names = load.since_previous(hub, "load_datetime").select(*OBJECT_NAME)
-    else:
-        names = union_all(rows.select(*OBJECT_NAME) for rows in (events, listings)).distinct()
-    named = _keyed(names).withColumn("filename", ids.file_name("object_key"))
-    return load.stamp(named.withColumns(ids.extensions("filename")), OBJECT_STORE)
+@incremental(RUN_IDS, merge_updating(*_FILE_NAME), ["object_events", "portal_objects"])
+def run_ids_in_paths(load: Load, events: DataFrame, listings: DataFrame) -> DataFrame:
+    """The workflow run, sequencing run, file name and extensions in every object's path.
 
-
-@incremental(RUN_IDS, merge_updating(*_FILE_NAME), _OBJECT_NAMES, news_only=True)
-def run_ids_in_paths(load: Load, *objects: DataFrame) -> DataFrame:
-    """The workflow run, sequencing run, file name and extensions in every object's path."""
+    Later loads find new objects by when they arrived, so they also see those too late for the hub.
+    """
+    arrived = [
+        load.past_mark(events, "landed_at").select(*OBJECT_NAME),
+        after(listings, "exported_at", load.greatest("exported_at")),
+    ]
+    names = union_all(arrived).groupBy(*OBJECT_NAME).agg(F.max("exported_at").alias("exported_at"))
     return (
-        _unmined(load, *objects)
+        load.stamp(_keyed(load.unstored(names, OBJECT_NAME)), OBJECT_STORE)
+        .withColumn("filename", ids.file_name("object_key"))
+        .withColumns(ids.extensions("filename"))
         .withColumn("portal_run_id", ids.portal_run_id("object_key"))
         .withColumn("sequencing_run_id", ids.sequencing_run_id("object_key"))
         .withColumn("hash_diff", hash_key("s3object_hk", "portal_run_id", "sequencing_run_id"))
     )
 
 
-@incremental(LIBRARY_IDS, INSERT_NEW, _OBJECT_NAMES, news_only=True)
-def library_ids_in_paths(load: Load, *objects: DataFrame) -> DataFrame:
+@incremental(LIBRARY_IDS, INSERT_NEW, [run_ids_in_paths], news_only=True)
+def library_ids_in_paths(load: Load, examined: DataFrame) -> DataFrame:
     """Every library that an object's path names, for finding all files of a library."""
     named = ids.library_ids("object_key", ids.LIBRARY_ID_OR_UNDETERMINED)
     return (
-        _unmined(load, *objects)
+        load.stamp(examined)
         .withColumn("library_id", F.explode(named))
         .withColumn("hash_diff", hash_key("s3object_hk", "library_id"))
     )

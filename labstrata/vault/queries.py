@@ -5,6 +5,7 @@ Columns that a table keeps only for its later loads are left out of the results.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labstrata.plans.history import RECORDED_HISTORY, LoadHistory
 from labstrata.plans.replay import replay
 from labstrata.vault import (
     costs,
@@ -21,179 +22,251 @@ from labstrata.vault import (
 _LOAD_DETAILS = ("load_datetime", "hash_diff")
 
 
-def hub_library(spark: SparkSession, source_dir: str) -> DataFrame:
+def hub_library(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Every library id that any source has known."""
-    return replay(spark, source_dir, hubs.library_hub)
+    return replay(spark, source_dir, history, hubs.library_hub)
 
 
-def hub_lab_entities(spark: SparkSession, source_dir: str) -> DataFrame:
+def hub_lab_entities(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Every sample, subject, project, owner and experiment that any source has known."""
-    return replay(spark, source_dir, hubs.entity_hubs)
+    return replay(spark, source_dir, history, hubs.entity_hubs)
 
 
-def hub_sequencing_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def hub_sequencing_run(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Every sequencing run that the log or the run service has known."""
-    return replay(spark, source_dir, hubs.sequencing_run_hub)
+    return replay(spark, source_dir, history, hubs.sequencing_run_hub)
 
 
-def hub_workflow_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def hub_workflow_run(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Workflow run ids, with when each was first and last seen."""
-    return replay(spark, source_dir, hubs.workflow_run_hub)
+    return replay(spark, source_dir, history, hubs.workflow_run_hub)
 
 
-def hub_object(spark: SparkSession, source_dir: str) -> DataFrame:
+def hub_object(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Names of stored objects, with when each was first and last seen."""
-    return replay(spark, source_dir, hubs.object_hub)
+    return replay(spark, source_dir, history, hubs.object_hub)
 
 
-def link_library_entities(spark: SparkSession, source_dir: str) -> DataFrame:
+def link_library_entities(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Libraries paired with their samples, subjects, projects, owners and experiments."""
-    return replay(spark, source_dir, links.library_entity_links)
+    return replay(spark, source_dir, history, links.library_entity_links)
 
 
-def link_project_owner(spark: SparkSession, source_dir: str) -> DataFrame:
+def link_project_owner(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Projects paired with their owners and contacts."""
-    return replay(spark, source_dir, links.project_owner_link)
+    return replay(spark, source_dir, history, links.project_owner_link)
 
 
-def link_internal_external(spark: SparkSession, source_dir: str) -> DataFrame:
+def link_internal_external(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The lab's subject and sample ids paired with collaborators' ids."""
-    return replay(spark, source_dir, links.internal_external_links)
+    return replay(spark, source_dir, history, links.internal_external_links)
 
 
-def link_library_sequencing_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def link_library_sequencing_run(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Libraries paired with the sequencing runs that carried them."""
-    return replay(spark, source_dir, links.library_sequencing_run_link)
+    return replay(spark, source_dir, history, links.library_sequencing_run_link)
 
 
-def link_library_workflow_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def link_library_workflow_run(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Libraries paired with the workflow runs that analysed them."""
-    return replay(spark, source_dir, links.library_workflow_run_link)
+    return replay(spark, source_dir, history, links.library_workflow_run_link)
 
 
-def same_as_library(spark: SparkSession, source_dir: str) -> DataFrame:
+def same_as_library(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Top-up and rerun libraries paired with their base library."""
-    return replay(spark, source_dir, same_as.library_aliases)
+    return replay(spark, source_dir, history, same_as.library_aliases)
 
 
-def same_as_workflow_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def same_as_workflow_run(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Workflow runs paired with their hand-listed aliases."""
-    return replay(spark, source_dir, same_as.workflow_run_aliases)
+    return replay(spark, source_dir, history, same_as.workflow_run_aliases)
 
 
-def sat_library_service(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_library_service(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The history of library attributes in the metadata service."""
-    return replay(spark, source_dir, libraries.service_attributes)
+    return replay(spark, source_dir, history, libraries.service_attributes)
 
 
-def sat_library_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_library_tracking(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The history of library attributes in the tracking workbook."""
-    return replay(spark, source_dir, libraries.tracking_attributes)
+    return replay(spark, source_dir, history, libraries.tracking_attributes)
 
 
-def sat_library_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_library_daily(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Library attributes per sequencing day."""
-    return replay(spark, source_dir, libraries.daily_attributes)
+    return replay(spark, source_dir, history, libraries.daily_attributes)
 
 
-def sat_library_run_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_library_run_daily(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The sequencing log's run details per library and day."""
-    return replay(spark, source_dir, libraries.daily_run_details)
+    return replay(spark, source_dir, history, libraries.daily_run_details)
 
 
-def sat_metadata_entities(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_metadata_entities(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The history of project, contact, subject and individual descriptions."""
-    return replay(spark, source_dir, libraries.entity_attributes)
+    return replay(spark, source_dir, history, libraries.entity_attributes)
 
 
-def sat_sequencing_run_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_sequencing_run_detail(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Finished sequencing runs."""
-    return replay(spark, source_dir, sequencing.finished_runs)
+    return replay(spark, source_dir, history, sequencing.finished_runs)
 
 
-def sat_library_run_association(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_library_run_association(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The run service's associations of libraries with sequencing runs."""
-    return replay(spark, source_dir, sequencing.library_associations)
+    return replay(spark, source_dir, history, sequencing.library_associations)
 
 
-def sat_sample_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_sample_sheets(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The sample sheets of sequencing runs."""
-    return replay(spark, source_dir, sequencing.sample_sheets)
+    return replay(spark, source_dir, history, sequencing.sample_sheets)
 
 
-def sat_run_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_run_comments(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Comments on workflow runs and sequencing runs."""
-    return replay(spark, source_dir, sequencing.run_comments)
+    return replay(spark, source_dir, history, sequencing.run_comments)
 
 
-def sat_object_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_object_history(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The file service's events."""
-    return replay(spark, source_dir, objects.event_history)
+    return replay(spark, source_dir, history, objects.event_history)
 
 
-def sat_object_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_object_versions(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The validity timeline of every object version."""
     kept_for_loads = (*hubs.OBJECT_NAME, "archive_status", "sequencer", "landed_at")
-    timeline = replay(spark, source_dir, objects.version_timeline)
+    timeline = replay(spark, source_dir, history, objects.version_timeline)
     return timeline.drop(*_LOAD_DETAILS, "record_source", *kept_for_loads)
 
 
-def sat_object_tombstones(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_object_tombstones(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The legacy listing's objects, with those that vanished flagged."""
-    return replay(spark, source_dir, objects.legacy_listing)
+    return replay(spark, source_dir, history, objects.legacy_listing)
 
 
-def sat_object_run_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_object_run_ids(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Run ids, file names and extensions mined from object paths."""
-    return replay(spark, source_dir, objects.run_ids_in_paths)
+    return replay(spark, source_dir, history, objects.run_ids_in_paths).drop("exported_at")
 
 
-def sat_object_library_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_object_library_ids(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Library ids mined from object paths."""
-    return replay(spark, source_dir, objects.library_ids_in_paths)
+    return replay(spark, source_dir, history, objects.library_ids_in_paths)
 
 
-def sat_portal_workflow(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_portal_workflow(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The legacy portal's workflow runs."""
-    return replay(spark, source_dir, workflows.portal_runs)
+    return replay(spark, source_dir, history, workflows.portal_runs)
 
 
-def sat_workflow_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_workflow_detail(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Every state of every managed workflow run."""
-    return replay(spark, source_dir, workflows.run_states)
+    return replay(spark, source_dir, history, workflows.run_states)
 
 
-def sat_workflow_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_workflow_summary(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """One current summary per workflow run."""
-    return replay(spark, source_dir, workflows.run_summaries).drop(*_LOAD_DETAILS)
+    return replay(spark, source_dir, history, workflows.run_summaries).drop(*_LOAD_DETAILS)
 
 
-def sat_variant_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_variant_sites(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Variant monitoring sites per workflow run."""
-    return replay(spark, source_dir, workflows.monitored_sites).drop("staged_at")
+    return replay(spark, source_dir, history, workflows.monitored_sites).drop("staged_at")
 
 
-def sat_workflow_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+def sat_workflow_usage(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """Usage lines attributed to workflow runs."""
-    usage = replay(spark, source_dir, costs.run_usage)
-    return usage.drop(*_LOAD_DETAILS, "record_source", "usage_line_hk")
+    usage = replay(spark, source_dir, history, costs.run_usage)
+    return usage.drop(*_LOAD_DETAILS, "record_source", "usage_hash")
 
 
-def effectivity_project(spark: SparkSession, source_dir: str) -> DataFrame:
+def effectivity_project(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The timeline of each library's project."""
-    return replay(spark, source_dir, effectivity.project_timeline).drop(*_LOAD_DETAILS)
+    return replay(spark, source_dir, history, effectivity.project_timeline).drop(*_LOAD_DETAILS)
 
 
-def effectivity_specimen(spark: SparkSession, source_dir: str) -> DataFrame:
+def effectivity_specimen(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The timelines of each library's sample, external sample and external subject."""
-    return replay(spark, source_dir, effectivity.specimen_timelines).drop(*_LOAD_DETAILS, "link_hk")
+    timelines = replay(spark, source_dir, history, effectivity.specimen_timelines)
+    return timelines.drop(*_LOAD_DETAILS, "link_hk")
 
 
-def effectivity_subject_owner(spark: SparkSession, source_dir: str) -> DataFrame:
+def effectivity_subject_owner(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The timelines of each library's internal subject and owner."""
-    return replay(spark, source_dir, effectivity.subject_owner_timelines).drop(*_LOAD_DETAILS)
+    timelines = replay(spark, source_dir, history, effectivity.subject_owner_timelines)
+    return timelines.drop(*_LOAD_DETAILS)
 
 
-def effectivity_experiment(spark: SparkSession, source_dir: str) -> DataFrame:
+def effectivity_experiment(
+    spark: SparkSession, source_dir: str, history: LoadHistory = RECORDED_HISTORY
+) -> DataFrame:
     """The timeline of each library's experiment."""
-    return replay(spark, source_dir, effectivity.experiment_timeline).drop("load_datetime")
+    return replay(spark, source_dir, history, effectivity.experiment_timeline).drop("load_datetime")

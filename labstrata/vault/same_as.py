@@ -34,7 +34,7 @@ WORKFLOW_RUN_ALIASES = link(
 def library_aliases(load: Load, libraries: DataFrame) -> DataFrame:
     """Top-ups and reruns among the libraries new to the hub, with the base library in their id."""
     pairs = (
-        load.since_previous(libraries, "load_datetime")
+        load.past_mark(libraries, "load_datetime")
         .where(is_library_alias("library_id"))
         .selectExpr("library_id AS alias_library_id", "library_hk AS alias_library_hk")
         .withColumn("base_library_id", library_id("alias_library_id"))

@@ -1,6 +1,6 @@
 """Satellites of sequencing runs, and the comments on runs of both kinds.
 
-All are appended by high-water mark: a row that reaches the warehouse after a load has passed its
+All are appended by high-water mark: a row that reaches the warehouse after the mark has passed its
 own time stays out. ``quality.lateness`` measures how often that happens.
 """
 
@@ -25,7 +25,7 @@ RUN_DETAILS = satellite(
     """sequence_id string, status string, start_time timestamp_ntz, end_time timestamp_ntz,
     reagent_barcode string, flowcell_barcode string, ica_project_id string, sequence_run_id string,
     experiment_name string""",
-    key=["sequence_id", "load_datetime"],
+    key=["sequence_id"],
 )
 UNNAMED_RUNS = Table(
     "unnamed_sequencing_runs",
@@ -65,7 +65,7 @@ def unnamed_runs(load: Load, runs: DataFrame) -> DataFrame:
     return load.stamp(runs.where("end_time IS NOT NULL AND instrument_run_id IS NULL"))
 
 
-@incremental(RUN_DETAILS, APPEND, ["sequencing_runs"], reports=[unnamed_runs])
+@incremental(RUN_DETAILS, INSERT_NEW, ["sequencing_runs"], reports=[unnamed_runs])
 def finished_runs(load: Load, runs: DataFrame) -> DataFrame:
     """Sequencing runs as they stood when they ended, whatever their status."""
     rows = (
@@ -74,8 +74,7 @@ def finished_runs(load: Load, runs: DataFrame) -> DataFrame:
         .withColumn("sequencing_run_hk", hash_key("sequencing_run_id"))
         .withColumn("hash_diff", fingerprint(*attributes_of(RUN_DETAILS)))
     )
-    due = load.due_once(rows, "end_time", ["hash_diff"])
-    return load.stamp(due, "sequence_run_manager_sequence")
+    return load.stamp(load.due(rows, "end_time"), "sequence_run_manager_sequence")
 
 
 @incremental(LIBRARY_ASSOCIATIONS, APPEND, ["sequencing_runs"])
@@ -120,5 +119,9 @@ def run_comments(load: Load, workflow_runs: DataFrame, sequencing_runs: DataFram
     on_sequencing = _comments(
         _named(sequencing_runs), "sequencing_run_id", SEQUENCING_COMMENTS, ["comment_text"]
     )
-    rows = union_all([on_workflows, on_sequencing])
-    return load.stamp(load.due_once(rows, "created_at", ["run_hk", "hash_diff"]))
+    members = {WORKFLOW_COMMENTS: on_workflows, SEQUENCING_COMMENTS: on_sequencing}
+    due = (
+        load.of_member(source).due_once(rows, "created_at", ["run_hk", "hash_diff"])
+        for source, rows in members.items()
+    )
+    return load.stamp(union_all(due))

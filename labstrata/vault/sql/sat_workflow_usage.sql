@@ -1,15 +1,11 @@
--- First-delivered usage lines with the run that their execution names.
-WITH counted AS (
-    SELECT * FROM typed_usage
-    QUALIFY delivered_at = min(delivered_at) OVER (PARTITION BY usage_id, billing_text)
-),
-attributed AS (
+-- Staged usage lines with the run that their execution names.
+WITH attributed AS (
     SELECT
-        counted.*,
+        staged.*,
         execution_id,
         license IS NOT NULL AS is_license_cost,
         max(portal_run_id) OVER (PARTITION BY execution_id) AS run
-    FROM counted LEFT JOIN usage_metadata_parse USING (metadata)
+    FROM stage_usage_rows staged LEFT JOIN usage_metadata_parse USING (metadata)
 )
 SELECT
     sha256(run) AS workflow_run_hk, run AS portal_run_id, usage_id, billing_date, execution_id,

@@ -79,7 +79,7 @@ def _valid_json(runs: DataFrame) -> dict[str, Column]:
 @incremental(INVALID_PORTAL_JSON, INSERT_NEW, ["workflow_runs"])
 def invalid_portal_json(load: Load, runs: DataFrame) -> DataFrame:
     """Portal runs whose input or output is not valid JSON, with the text as it came."""
-    landed = load.since_previous(runs.where(IS_PORTAL), "landed_at")
+    landed = load.past_mark(runs.where(IS_PORTAL), "landed_at")
     return load.stamp(unreadable_rows(landed, _valid_json(runs)))
 
 
@@ -114,7 +114,7 @@ def run_states(load: Load, runs: DataFrame, states: DataFrame) -> DataFrame:
     managed = runs.where(IS_MANAGED).drop("landed_at")
     due = load.due_once(states, "state_time", ["state_id"]).select("*", "payload.*")
     rows = salted_lookup(due, managed, ["run_record_id"], spread_by=["state_id"])
-    if load.previous is None:
+    if load.stored is None:
         rows = union_all([rows, without(managed, due, ["run_record_id"])])
     rows = rows.withColumns(
         {
@@ -183,14 +183,14 @@ def _touched_runs(load: Load, runs: DataFrame, states: DataFrame, aliases: DataF
     ) AS changed_at"""
     direct = union_all(
         [
-            load.since_previous(runs.selectExpr("portal_run_id", last_change), "changed_at"),
-            matching(runs, load.since_previous(states, "landed_at"), ["run_record_id"]),
+            load.past_mark(runs.selectExpr("portal_run_id", last_change), "changed_at"),
+            matching(runs, load.past_mark(states, "landed_at"), ["run_record_id"]),
         ]
     ).selectExpr("portal_run_id AS base_portal_run_id")
     renamed = union_all(
         [
             matching(aliases, direct, ["base_portal_run_id"]),
-            load.since_previous(aliases, "load_datetime"),
+            load.past_mark(aliases, "load_datetime"),
         ]
     )
     return direct.union(renamed.select("alias_portal_run_id")).toDF("portal_run_id").distinct()
@@ -202,7 +202,7 @@ def run_summaries(load: Load, runs: DataFrame, states: DataFrame, aliases: DataF
 
     A revisited run is summarized from all of its states, so its start does not drift forward.
     """
-    if load.previous is None:
+    if load.stored is None:
         rows = summarize_runs(runs, states, aliases)
     else:
         touched = materialize(_touched_runs(load, runs, states, aliases), "touched-runs")

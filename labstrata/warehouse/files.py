@@ -44,3 +44,8 @@ class Folder:
             stream.write(content.encode() if isinstance(content, str) else content)
         if not self._fs.rename(draft, self._hadoop_path(path)):
             raise OSError(f"could not create {path}")
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a folder, making the target's parent first."""
+        self._fs.mkdirs(self._hadoop_path(target).getParent())
+        self._fs.rename(self._hadoop_path(source), self._hadoop_path(target))

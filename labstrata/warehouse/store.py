@@ -1,65 +1,41 @@
 """Append, merge and replace on plain Parquet, safe against a stop at any moment.
 
-Every write puts its rows into a new batch folder, which counts only once a marker file stands in
-it. Nothing is overwritten or deleted, so a stopped write leaves the table as it was and readers
-are never disturbed. A merge writes just the rows that changed; reading lets them override older
-rows with the same key.
+Every write puts its rows into a new batch folder, which counts only once it is in the table's
+commit log. Nothing is overwritten or deleted, so a stopped write leaves the table as it was and
+readers are never disturbed. A merge writes just the rows that changed; reading lets them override
+older rows with the same key.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
 from itertools import takewhile
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from labstrata.operators.constraints import require_columns, require_key
-from labstrata.operators.joins import lookup
+from labstrata.operators.joins import lookup, matching
 from labstrata.operators.ranking import last_per_key
 from labstrata.operators.rows import literal_rows
+from labstrata.session import materialize
 from labstrata.warehouse.files import Folder
+from labstrata.warehouse.log import APPEND, FULL, LOG, MERGE, Batch, CommitLog, Summary, in_force
 from labstrata.warehouse.table import Table
 
-MARKER = "_COMMITTED"
-FULL, APPEND, MERGE = "full", "append", "merge"
 WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
     "parquet.bloom.filter.adaptive.enabled": True,
 }
 
-# A table is rewritten as one batch when its merged rows have grown to a share of it, which is
-# looked at every few merges, and in any case before its folders become too many to list quickly.
-FOLD_AFTER_BATCHES = 8
-FOLD_AFTER_SHARE = 0.2
-MOST_BATCHES = 1000
-
-
-class ConcurrentWrite(RuntimeError):
-    """Someone else has written to a table since it was opened."""
-
-
-class Batch(NamedTuple):
-    """One write. ``label`` names the load or micro-batch that made it."""
-
-    path: str
-    number: int
-    mode: str
-    label: str
-
-    @classmethod
-    def at(cls, path: str) -> "Batch":
-        """The batch that a folder's name describes."""
-        number, mode, _attempt, label = path.rpartition("/batch=")[2].split("_", 3)
-        return cls(path, int(number), mode, label)
-
-
-def _in_force(batches: Sequence[Batch]) -> list[Batch]:
-    """The last full batch and all after it."""
-    start = max((place for place, batch in enumerate(batches) if batch.mode == FULL), default=0)
-    return list(batches[start:])
+# So many recent batches of one tier are folded into one of the next. A row is thus rewritten a
+# logarithmic number of times, and a table has a logarithmic number of batches.
+BATCHES_PER_FOLD = 8
+# Instead of that, the whole table is rewritten if its merged rows have grown to this share of it.
+COMPACT_AFTER_SHARE = 0.2
 
 
 def _split_at_first_merge(batches: Sequence[Batch]) -> tuple[list[Batch], list[Batch]]:
@@ -71,14 +47,18 @@ class StoredTable:
     """A table as it stood when it was opened, plus the writes made through this object.
 
     A table has one writer at a time. Every write first checks the rows against the declared and
-    the stored columns; with ``check_key`` it also checks the key before it commits.
+    the stored columns; with ``check_key`` it also checks the key before it commits. ``inputs`` is
+    noted in the summary of each write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: Table, check_key: bool = False):
-        self.spark, self.table, self._check_key = spark, table, check_key
+    def __init__(
+        self, spark: SparkSession, path: str, table: Table, check_key: bool = False, inputs=""
+    ):
+        self.spark, self.table, self._check_key, self._inputs = spark, table, check_key, inputs
         self._folder = Folder(spark, path)
-        markers = self._folder.find(f"batch=*/{MARKER}")
-        self._batches = _in_force([Batch.at(marker.rpartition("/")[0]) for marker in markers])
+        self._log = CommitLog(self._folder)
+        self._batches = in_force(self._log.batches())
+        self.summary = self._log.summary(self._batches[-1]) if self._batches else Summary()
 
     @property
     def exists(self) -> bool:
@@ -90,28 +70,57 @@ class StoredTable:
         """The label of the latest write."""
         return self._batches[-1].label if self._batches else None
 
+    def greatest(self, column: str) -> datetime | None:
+        """The greatest value written to a time column, known without a scan."""
+        text = self.summary.greatest.get(column)
+        return text and datetime.fromisoformat(text)
+
     def read(self, member: str | None = None) -> DataFrame:
         """The table's rows, or those of one member of a family."""
         rows = self._rows(self._batches)
         return rows if member is None else rows.where(F.col(self.table.split_by) == member)
 
+    def with_keys_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with ``rows``, which should have been written out.
+
+        Spark then knows their size, and sends few keys to the table's files instead of shuffling
+        the table. Merges are resolved for those keys alone.
+        """
+        return self._rows(self._batches, lambda scan: matching(scan, rows, self.table.key, True))
+
     def written_after(self, label: str) -> DataFrame:
-        """The rows of the writes with a greater label; after a compaction, that is all rows."""
+        """The rows of the writes with a greater label, and any that were folded in with them."""
         return self._rows([batch for batch in self._batches if batch.label > label])
 
-    def as_sql(self) -> str:
-        """A query for the present rows that any session can run; the table must be one batch."""
-        if len(self._batches) != 1:
-            raise ValueError(f"{self.table.name} is not a single batch; build or compact it first")
-        return f"SELECT {', '.join(self.table.schema.names)} FROM parquet.`{self._batches[0].path}`"
+    def as_sql(self, merged: bool = False) -> str:
+        """A query that any session can run for the rows committed at that time.
+
+        ``merged`` says that the table is or may later be merged into.
+        """
+        columns = ", ".join(self.table.schema.names)
+        files = f"parquet.`{self._folder.qualified('')}`"
+        if self._log.summary(self._log.batches()[0]).declaration != self.summary.declaration:
+            files += " WITH (mergeSchema = true)"
+        batches = self._log.in_force_sql()
+        if not merged:
+            return f"SELECT {columns} FROM {files} WHERE array_contains({batches}, batch)"
+        same = " AND ".join(f"base.{name} <=> later.{name}" for name in self.table.key)
+        later = f"SELECT * FROM {files} WHERE array_position({batches}, batch) > 1"
+        return f"""
+            SELECT {columns} FROM (SELECT * FROM {files} WHERE batch = {batches}[0]) base
+            LEFT ANTI JOIN ({later}) later ON {same}
+            UNION ALL
+            SELECT newest.* FROM (
+                SELECT max_by(struct({columns}), batch) AS newest FROM ({later})
+                GROUP BY {", ".join(self.table.key)})"""
 
     def members(self) -> list[str]:
         """The members of a family that have rows."""
         if not self.table.split_by:
             return []
         folders = self._folder.find(f"batch=*/{self.table.split_by}=*")
-        in_force = tuple(f"{batch.path}/" for batch in self._batches)
-        return sorted({path.rpartition("=")[2] for path in folders if path.startswith(in_force)})
+        counting = tuple(f"{self._path(batch)}/" for batch in self._batches)
+        return sorted({path.rpartition("=")[2] for path in folders if path.startswith(counting)})
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the table's whole content, whatever columns it had before."""
@@ -132,17 +141,19 @@ class StoredTable:
         """Add the rows whose key is not stored, leaving stored rows as they are."""
         self._require_columns(rows)
         if self.exists:
-            rows = self._by_key(rows, self.read(), "left_anti")
+            rows = materialize(rows, "offered")
+            rows = self._by_key(rows, self.with_keys_of(rows), "left_anti")
         self._commit(rows, APPEND, label)
 
     def merge(self, rows: DataFrame, label: str = "", update: Sequence[str] | None = None) -> None:
         """Add rows with a new key; for stored keys take the ``update`` columns, or all of them."""
         self._require_columns(rows)
         if self.exists and update is not None:
-            key = self.table.key
+            key, rows = self.table.key, materialize(rows, "offered")
             kept = f"struct({', '.join(c for c in rows.columns if c not in (*key, *update))})"
+            standing = self.with_keys_of(rows).selectExpr(*key, f"{kept} AS _kept")
             rows = (
-                self._by_key(rows, self.read().selectExpr(*key, f"{kept} AS _kept"), "left")
+                self._by_key(rows, standing, "left")
                 .selectExpr(*key, *update, f"coalesce(_kept, {kept}) AS _kept")
                 .select(*key, *update, "_kept.*")
             )
@@ -151,14 +162,20 @@ class StoredTable:
     def compact(self) -> None:
         """Rewrite the table as one batch; its rows and its last label stay the same."""
         if len(self._batches) > 1:
-            self._commit(self.read(), FULL, self.last_label)
+            self._fold(self._batches, FULL)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned batches, for a retention job to remove when unread."""
-        used = {batch.path for batch in self._batches}
+        """Superseded and abandoned folders, for a retention job to remove when unread."""
         newest = self._batches[-1].number if self._batches else 0
-        found = map(Batch.at, self._folder.find("batch=*"))
-        return [batch.path for batch in found if batch.number <= newest and batch.path not in used]
+        found = (Batch.named(path.rpartition("=")[2]) for path in self._folder.find("batch=*"))
+        unused = [batch for batch in found if batch.number <= newest and batch not in self._batches]
+        # The commit after one that counts stays too, so that a stale writer cannot claim it again.
+        kept = {batch.number + step for batch in self._batches for step in (0, 1)}
+        commits = (batch.number for batch in self._log.batches() if batch.number <= newest)
+        return [*map(self._path, unused), *(self._log.entry(n) for n in commits if n not in kept)]
+
+    def _path(self, batch: Batch) -> str:
+        return self._folder.qualified(f"batch={batch.name}")
 
     def _by_key(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         """Join on the key; none is hot, so a plain join may reuse the grouping of ``rows``."""
@@ -168,34 +185,73 @@ class StoredTable:
 
     def _require_columns(self, rows: DataFrame) -> None:
         require_columns(self.table.name, rows.schema, self.table.schema)
-        if self._batches:
-            recorded = self._folder.read_bytes(f"{self._batches[-1].path}/{MARKER}")
-            require_columns(self.table.name, rows.schema, Table.from_json(recorded).schema)
+        if self.exists:
+            recorded = Table.from_json(self.summary.declaration)
+            require_columns(self.table.name, rows.schema, recorded.schema)
+
+    def _next_batch(self, mode: str, label: str) -> Batch:
+        number = self._batches[-1].number + 1 if self._batches else 1
+        return Batch(number, 0 if mode == FULL else number, 0, mode, uuid.uuid4().hex[:8], label)
+
+    def _write(self, rows: DataFrame, batch: Batch) -> tuple[int, dict[str, str]]:
+        """Write a batch's files; give its number of rows and the greatest of each time column."""
+        times = [field.name for field in self.table.schema if field.dataType == TimestampNTZType()]
+        measures = ["count(1) AS _rows", *(f"string(max({name})) AS {name}" for name in times)]
+        observation = Observation()
+        rows = rows.select(*self.table.schema.names).observe(observation, *map(F.expr, measures))
+        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in self.table.looked_up_by}
+        writer = rows.write.options(**WRITE_OPTIONS, **filters)
+        writer.parquet(self._path(batch), partitionBy=self.table.split_by)
+        measured = observation.get
+        return measured["_rows"], {name: measured[name] for name in times if measured[name]}
+
+    def _record(self, batch: Batch, size: int, summary: Summary) -> None:
+        batches, sizes = in_force([*self._batches, batch]), {**summary.rows, batch.name: size}
+        summary = replace(summary, rows={each.name: sizes[each.name] for each in batches})
+        self._log.commit(batch, summary)
+        self._batches, self.summary = batches, summary
 
     def _commit(self, rows: DataFrame, mode: str, label: str) -> None:
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
             raise ValueError(f"label {label!r} cannot be part of a folder name")
-        number = self._batches[-1].number + 1 if self._batches else 1
-        name = f"{number:09d}_{mode if self._batches else FULL}_{uuid.uuid4().hex[:8]}_{label}"
-        batch = Batch.at(self._folder.qualified(f"batch={name}"))
-        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in self.table.looked_up_by}
-        writer = rows.selectExpr(*self.table.schema.names).write.options(**WRITE_OPTIONS, **filters)
-        writer.parquet(batch.path, partitionBy=self.table.split_by)
-        if self._check_key and self.table.key:
+        batch = self._next_batch(mode if self.exists else FULL, label)
+        size, greatest = self._write(rows, batch)
+        if size and self._check_key and self.table.key:
             self._require_key(batch)
-        if self._folder.find(f"batch={number:09d}_*/{MARKER}"):
-            raise ConcurrentWrite(f"{self.table.name} has another writer; this write is void")
-        self._folder.create(f"{batch.path}/{MARKER}", self.table.to_json())
-        self._batches = _in_force([*self._batches, batch])
-        if len(self._batches) >= MOST_BATCHES or self._merges_piled_up():
-            self.compact()
+
+        before = Summary(first_label=label) if batch.mode == FULL else self.summary
+        for name, time in before.greatest.items():
+            greatest[name] = max(time, greatest.get(name, time))
+        version = batch.name if size or batch.mode == FULL else before.version
+        about = {"declaration": self.table.to_json(), "inputs": self._inputs}
+        self._record(batch, size, replace(before, greatest=greatest, version=version, **about))
+        self._fold_recent()
+
+    def _fold(self, batches: Sequence[Batch], mode: str) -> None:
+        """Replace the last ``batches`` by one with the same effect."""
+        batch = self._next_batch(mode, self.last_label)
+        batch = batch._replace(replaces_from=batches[0].replaces_from, tier=batches[0].tier + 1)
+        self._record(batch, self._write(self._rows(batches), batch)[0], self.summary)
+
+    def _fold_recent(self) -> None:
+        while len(recent := self._batches[1:][-BATCHES_PER_FOLD:]) == BATCHES_PER_FOLD:
+            if recent[0].tier != recent[-1].tier:
+                return
+            settled, merged = (
+                sum(self.summary.rows[batch.name] for batch in part)
+                for part in _split_at_first_merge(self._batches)
+            )
+            if merged > COMPACT_AFTER_SHARE * settled:
+                self.compact()
+            else:
+                self._fold(recent, MERGE if any(b.mode == MERGE for b in recent) else APPEND)
 
     def _require_key(self, batch: Batch) -> None:
         """Check the batch's own rows and, if it appends, the stored rows that share their keys."""
         key = self.table.key
         keys = self._scan([batch]).select(*key)
         if batch.mode == APPEND:
-            keys = keys.union(self._by_key(self.read().select(*key), keys, "left_semi"))
+            keys = keys.union(self.with_keys_of(keys).select(*key))
         require_key(self.table.name, keys, key, self.table.nullable_key)
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
@@ -203,25 +259,22 @@ class StoredTable:
         if not batches:
             return literal_rows(self.spark, [], ddl)
         reader = self.spark.read.schema(ddl).option("basePath", self._folder.path)
-        return reader.parquet(*(batch.path for batch in batches))
-
-    def _rows(self, batches: Sequence[Batch]) -> DataFrame:
-        settled, merged = _split_at_first_merge(batches)
-        rows = self._scan(settled)
+        return reader.parquet(*map(self._path, batches))
+
+    def _rows(
+        self, batches: Sequence[Batch], narrow: Callable[[DataFrame], DataFrame] = lambda scan: scan
+    ) -> DataFrame:
+        filled = [batch for batch in batches if self.summary.rows[batch.name]]
+        settled, merged = _split_at_first_merge(filled)
+        rows = narrow(self._scan(settled))
         if merged:
-            changes = self._scan(merged)
+            changes = narrow(self._scan(merged))
             rows = self._by_key(rows, changes, "left_anti")
             if len(merged) > 1:
                 changes = last_per_key(changes, self.table.key, F.col("batch"))
             rows = rows.unionByName(changes)
         return rows.selectExpr(*self.table.schema.names)
 
-    def _merges_piled_up(self) -> bool:
-        settled, merged = _split_at_first_merge(self._batches)
-        if not merged or len(merged) % FOLD_AFTER_BATCHES:
-            return False
-        return self._scan(merged).count() >= FOLD_AFTER_SHARE * self._scan(settled).count()
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -234,13 +287,14 @@ class Warehouse:
         """A path below the root."""
         return "/".join([str(self.root).rstrip("/"), *parts])
 
-    def open(self, table: Table, check_key: bool = False) -> StoredTable:
+    def open(self, table: Table, check_key: bool = False, inputs: str = "") -> StoredTable:
         """Open a table, whether or not anything is stored for it yet."""
-        return StoredTable(self.spark, self.path(table.layer.value, table.name), table, check_key)
+        path = self.path(table.layer.value, table.name)
+        return StoredTable(self.spark, path, table, check_key, inputs)
 
     def tables(self) -> list[StoredTable]:
         """Every stored table, under the declaration that its latest write recorded."""
-        folder = Folder(self.spark, self.root)
-        markers = folder.find(f"*/*/batch=*/{MARKER}")
-        latest = {marker.rpartition("/batch=")[0]: marker for marker in markers}
-        return [self.open(Table.from_json(folder.read_bytes(path))) for path in latest.values()]
+        paths = Folder(self.spark, self.root).find(f"*/*/{LOG}")
+        logs = (CommitLog(Folder(self.spark, path.removesuffix(LOG))) for path in paths)
+        summaries = (log.summary(batch) for log in logs for batch in log.batches()[-1:])
+        return [self.open(Table.from_json(summary.declaration)) for summary in summaries]

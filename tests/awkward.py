@@ -346,12 +346,18 @@ def _curated_pairs(dice):
     return aliases + aliases[:3] + members
 
 
+def _external_entry(dice, number):
+    run = dice.maybe(["out", " out\n", "240101_LH90009_0001_OUTSIDE000", *BLANKS], SEQUENCING_RUNS)
+    cohort = dice.maybe(BLANKS, ["control_somatic", " control_somatic"])
+    return number, dice.library(), run, dice.text(), cohort, dice.maybe(TIMES, chance=0.5)
+
+
 def _resent(dice, rows):
     return rows + dice.choices(rows, k=len(rows) // 5)
 
 
 def awkward_tables(seed):
-    """The rows of all twelve source tables."""
+    """The rows of all thirteen source tables."""
     dice = Dice(seed)
     return {
         "tracking_sheet": _exports(dice, lambda _: _tracking_row(dice), 30),
@@ -366,4 +372,5 @@ def awkward_tables(seed):
         "workflow_states": [_workflow_state(dice, n) for n in range(150)],
         "sequencing_runs": [_sequencing_run(dice, n) for n in range(25)],
         "curated_pairs": _curated_pairs(dice),
+        "external_sequencing": [_external_entry(dice, n) for n in range(80)],
     }

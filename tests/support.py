@@ -71,14 +71,15 @@ def run_sql(source_dir, statement):
         return result.columns, result.fetchall()
 
 
+def _canonical(name, value):
+    """JSON lists of libraries may be spelled freely, and sums of doubles added in any order."""
+    if name == "libraries":
+        return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
+    return round(value, 5) if name.endswith("_cost") and isinstance(value, float) else value
+
+
 def _comparable(columns, row):
-    """The row with its JSON list of libraries, whose spelling is free, in one fixed spelling."""
-    return tuple(
-        json.dumps(json.loads(value, parse_int=float), sort_keys=True)
-        if name == "libraries"
-        else value
-        for name, value in zip(columns, row, strict=True)
-    )
+    return tuple(_canonical(name, value) for name, value in zip(columns, row, strict=True))
 
 
 def assert_matches_sql(rows, source_dir, statement):

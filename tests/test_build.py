@@ -98,3 +98,15 @@ def test_changed_declaration_needs_a_refresh(build, warehouse):
     assert isinstance(failure.value.errors["base"], SchemaDrift)
     build("2025-01-02").run([wider], refresh=[wider])
     assert values(warehouse.open(wider.table).read()) == {("a", None): 1}
+
+
+def test_table_is_loaded_again_only_once_something_it_reads_has_changed(build, warehouse, tmp_path):
+    copy = rebuilt(notes("copy"), [view(notes("between"), [base])(unchanged)])(unchanged)
+
+    def labels(day):
+        build(day, skip_unchanged=True).run([base, copy])
+        return {warehouse.open(model.table).last_label[:8] for model in (base, copy)}
+
+    assert labels("2025-01-01") == labels("2025-01-02") == {"20250101"}
+    write_sources(tmp_path, curated_pairs=[{"note": "b"}])
+    assert labels("2025-01-03") == {"20250103"}

@@ -1,5 +1,7 @@
 """A day in the life of the warehouse, through the command line."""
 
+import json
+
 import pytest
 
 from labstrata.cli import main
@@ -71,6 +73,7 @@ def test_build_takes_what_the_stream_staged_once(result):
 
 def test_permanent_views_follow_the_latest_build(spark, home):
     assert spark.newSession().table("default.lims").count() == 2
+    assert spark.newSession().table("default.fastq_history").isEmpty()
 
 
 def test_request(result):
@@ -83,6 +86,33 @@ def test_share(result):
     assert shared == {"New Group": 1}
 
 
+def test_page(result):
+    request = '{"mart": "lims", "columns": ["library_id"], "order": ["-library_id"], "offset": 1}'
+    assert result("page", request) == {"L2400001": 1}
+
+
+def test_share_can_be_published_for_other_sessions(spark, result):
+    result("share", "lims", "--allow", "owner_id", "--publish", "partners", "owners")
+    assert values(spark.newSession().table("partners.owners")) == {"New Group": 2}
+
+
+def test_query_is_one_load_at_the_given_time(spark, tmp_path):
+    event = {"s3_object_id": "1", "event_time": at("2025-01-01"), "landed_at": at("2026-12-01")}
+    sources = write_sources(tmp_path, object_events=[event])
+    options = [f"--sources={sources}", f"--output={tmp_path}/o"]
+    assert main(["query", "sat_object_history", "--load-time=2026-12-02", *options]) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/o"), "load_datetime") == {at("2026-12-02"): 1}
+
+
+def test_feeds_are_followed_by_their_definitions(spark, home, tmp_path, result):
+    feed = {"name": "bus_events", "ddl": "event_id string, event_time timestamp_ntz"}
+    feed |= {"key": ["event_id"], "order": ["event_time"], "dated_by": "event_time"}
+    (tmp_path / "feeds.json").write_text(json.dumps([feed]))
+    folders = [f"--warehouse={home}/warehouse", f"--sources={home}/sources"]
+    assert main(["follow", f"--feeds={tmp_path}/feeds.json", *folders]) == 0
+    assert result("sql", "SELECT event_id FROM current_bus_events") == {"e1": 1}
+
+
 def test_any_declared_table_can_be_replicated(result, tmp_path):
     dump = write_export(tmp_path / "dump.csv", ["id", "name"], [7, "seven"])
     declaration = ["--table", "numbers", "id int, name string", "--key", "id"]

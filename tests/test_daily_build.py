@@ -1,19 +1,21 @@
 """The whole build on realistic tables, through the recorded history of loads."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from labstrata.marts.catalog import CATALOG
 from labstrata.plans import daily
-from labstrata.plans.history import RECORDED_HISTORY
+from labstrata.plans.history import RECORDED_HISTORY, LoadHistory
 from labstrata.serving.views import readers, rows_of
 from labstrata.sources.tables import Sources
 from labstrata.specs import spec
+from labstrata.vault.costs import cost_entries
 from labstrata.vault.hubs import ENTITIES, entity_hubs, object_hub
-from labstrata.vault.integrity import VAULT_ORPHANS
+from labstrata.vault.integrity import SIDE_ORPHANS, core_orphans
 from labstrata.warehouse import Warehouse
-from tests.support import assert_matches_sql, run_sql, values
+from tests.support import assert_matches_sql, values
 
 TABLES = [*daily.CORE, *daily.EXTERNAL_MARTS]
 
@@ -47,7 +49,8 @@ def test_building_again_loads_only_the_tables_to_refresh(built, row_counts, samp
     before = set(Path(built.root).glob("*/*/batch=*"))
     assert build(built, sample_dir, refresh=["hub_ob*"]) == row_counts
     written = set(Path(built.root).glob("*/*/batch=*")) - before
-    assert {batch.parent.name for batch in written} == {object_hub.name, CATALOG.name}
+    expected = {object_hub.name, core_orphans.name, CATALOG.name}
+    assert {batch.parent.name for batch in written} == expected
     assert_matches_sql(rows_of(built, object_hub).collect(), sample_dir, spec(object_hub.name))
 
 
@@ -77,18 +80,17 @@ def test_catalog_describes_every_mart(built):
 
 
 def test_orphans_are_reported(built, sample_dir):
-    report = built.open(VAULT_ORPHANS).read()
-    _, unknown_libraries = run_sql(
-        sample_dir,
-        f"""SELECT library_hk, count(*)
-        FROM ({spec("link_library_workflow_run")})
-        ANTI JOIN ({spec("hub_library")}) USING (library_hk)
-        GROUP BY ALL""",
-    )
-    found = report.where("check_name = 'link_library_workflow_run > hub_library'")
-    assert unknown_libraries
-    assert set(values(found, "missing_value", "child_rows")) == set(unknown_libraries)
-    assert report.where("check_name LIKE 'effectivity%'").isEmpty()
+    report = built.open(core_orphans.table).read().collect()
+    assert report and built.open(SIDE_ORPHANS[cost_entries].table).exists
+    assert_matches_sql(report, sample_dir, spec(core_orphans.name))
+
+
+def test_day_without_news_loads_nothing(built, row_counts, sample_dir):
+    before = set(Path(built.root).glob("*/*/batch=*"))
+    next_day = LoadHistory({}, RECORDED_HISTORY.present + timedelta(days=1))
+    daily.build_warehouse(built, Sources(built.spark, sample_dir), next_day)
+    written = set(Path(built.root).glob("*/*/batch=*")) - before
+    assert {batch.parent.name for batch in written} == {CATALOG.name}
 
 
 def test_recorded_history_names_only_known_tables():

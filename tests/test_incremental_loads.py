@@ -21,6 +21,7 @@ from labstrata.vault import (
     sequencing,
     workflows,
 )
+from labstrata.vault.integrity import OBJECT, Reference, orphan_report
 from labstrata.warehouse import Warehouse
 from tests.support import assert_matches_sql, at, values, write_sources
 
@@ -49,6 +50,8 @@ SAME_BUT_FOR_LOAD_TIMES = [
     same_as.library_aliases,
     same_as.workflow_run_aliases,
     workflows.monitored_sites,
+    objects.run_ids_in_paths,
+    objects.library_ids_in_paths,
 ]
 
 
@@ -123,18 +126,107 @@ def test_late_event_is_slotted_in_and_only_its_neighbour_is_rewritten(load, spar
     assert values(written, "s3_object_id") == Counter("ab")
 
 
-def test_paths_are_mined_only_for_objects_new_to_the_hub(load):
+def test_paths_are_mined_once_even_for_objects_too_late_for_the_hub(load, warehouse):
     models = objects.library_ids_in_paths, objects.run_ids_in_paths, hubs.object_hub
     first = [file_event("1", "2025-01-01", "2025-01-01", key="L2400001.bam")]
     load("2025-01-10", *models, object_events=first, portal_objects=[])
     later = [
         file_event("2", "2025-01-11", "2025-01-11", key="L2400001.bam"),
-        file_event("3", "2025-01-11", "2025-01-11", key="L2400002.bam"),
+        file_event("3", "2025-01-02", "2025-01-11", key="L2400002.bam"),
     ]
-    stored = load("2025-01-20", *models, object_events=first + later, portal_objects=[])
-    assert values(stored, "library_id", "load_datetime") == Counter(
-        [("L2400001", at("2025-01-10")), ("L2400002", at("2025-01-20"))]
-    )
+    listed = [(1, "b", "L2400003.bam", 1, at("2024-01-01"), "tag", at("2025-01-09"))]
+    stored = load("2025-01-20", *models, object_events=first + later, portal_objects=listed)
+    assert dict(values(stored, "library_id", "load_datetime").elements()) == {
+        "L2400001": at("2025-01-10"),
+        "L2400002": at("2025-01-20"),
+        "L2400003": at("2025-01-20"),
+    }
+    assert (stored.count(), warehouse.open(hubs.OBJECT_HUB).read().count()) == (3, 1)
+
+
+BY_MARK = [
+    hubs.object_hub,
+    hubs.workflow_run_hub,
+    links.library_workflow_run_link,
+    objects.event_history,
+    workflows.portal_runs,
+    workflows.run_states,
+    sequencing.run_comments,
+    sequencing.sample_sheets,
+    sequencing.finished_runs,
+    sequencing.library_associations,
+    costs.cost_entries,
+]
+
+
+def news_of_every_kind(name, time, landed):
+    """Source rows that give each table in ``BY_MARK`` something dated ``time``."""
+    event = file_event(name, time, landed, key=name)
+    time = at(time)
+    shared = {
+        "libraries": [{"library_id": name, "association_date": time}],
+        "comments": [{"comment_id": name, "created_at": time}],
+        "landed_at": at(landed),
+    }
+    workflow_run = {"run_record_id": name, "portal_run_id": name, "origin": "portal"}
+    workflow_run |= {"started_at": time, "cost_entries": [{"entered_at": time}]}
+    sequencing_run = {"sequence_id": name, "instrument_run_id": name, "end_time": time}
+    sequencing_run |= {"sample_sheets": [{"association_timestamp": time}]}
+    return {
+        "object_events": [event],
+        "workflow_runs": [workflow_run | shared],
+        "workflow_states": [(name, name, "READY", time)],
+        "sequencing_runs": [sequencing_run | shared],
+        "portal_objects": [],
+        "curated_pairs": [],
+    }
+
+
+def test_load_during_an_outage_does_not_cost_the_backlog(load, warehouse):
+    def sizes():
+        return {model.name: warehouse.open(model.table).read().count() for model in BY_MARK}
+
+    first = news_of_every_kind("first", "2025-01-01", "2025-01-01")
+    load("2025-01-02", *BY_MARK, **first)
+    load("2025-01-05", *BY_MARK, **first)
+    before = sizes()
+    load("2025-01-07", *BY_MARK, **news_of_every_kind("backlog", "2025-01-03", "2025-01-06"))
+    assert all(before.values()) and sizes() == {name: 2 * size for name, size in before.items()}
+
+
+def test_each_kind_of_comment_has_its_own_mark(load):
+    def comments(day, on_workflow, on_sequencing):
+        tables = {
+            name: news_of_every_kind(f"{name} {time}", time, day)[name]
+            for name, time in [("workflow_runs", on_workflow), ("sequencing_runs", on_sequencing)]
+        }
+        return load(day, sequencing.run_comments, **tables)
+
+    comments("2025-01-02", "2025-01-01", "2025-01-01")
+    comments("2025-01-05", "2025-01-04", "2025-01-01")
+    latest = comments("2025-01-07", "2025-01-03", "2025-01-03").where("day(load_datetime) = 7")
+    assert values(latest, "comment_id") == {"sequencing_runs 2025-01-03": 1}
+
+
+def test_run_that_ends_again_is_stored_once(load):
+    for day, ended in [("2025-01-02", "2025-01-01"), ("2025-01-05", "2025-01-04")]:
+        stored = load(day, sequencing.finished_runs, **news_of_every_kind("run", ended, ended))
+    assert values(stored, "end_time") == {at("2025-01-01"): 1}
+
+
+def test_orphans_are_counted_across_loads_until_their_parent_arrives(load):
+    report = orphan_report("orphans", [Reference(objects.version_timeline, OBJECT)])
+    models, events = (report, objects.version_timeline, hubs.object_hub), []
+
+    def orphans(day, time, key):
+        events.append(file_event(day, time, day, key))
+        return values(load(day, *models, object_events=events, portal_objects=[]), "child_rows")
+
+    assert orphans("2025-01-10", "2025-01-09", "on time") == {}
+    assert orphans("2025-01-11", "2025-01-01", "late") == {1: 1}
+    assert orphans("2025-01-12", "2025-01-02", "late") == {2: 1}
+    assert orphans("2025-01-13", "2025-01-13", "unrelated") == {2: 1}
+    assert orphans("2025-01-14", "2025-01-14", "late") == {}
 
 
 def test_history_survives_sources_that_hold_only_the_latest_export(load):
@@ -151,23 +243,37 @@ def test_history_survives_sources_that_hold_only_the_latest_export(load):
     }
 
 
-def test_usage_lines_borrow_their_run_from_earlier_and_later_bills(load):
-    def line(usage_id, delivered, metadata, cost="1"):
-        cells = {"usage_id": usage_id, "metadata": metadata, "cost": cost, "usage_context": "prod"}
-        return {"delivered_at": at(delivered), "billing_date": "2025-01-31", **cells}
+def line(usage_id, delivered, metadata=None, cost="1"):
+    cells = {"usage_id": usage_id, "metadata": metadata, "cost": cost, "usage_context": "prod"}
+    return {"delivered_at": at(delivered), "billing_date": "2025-01-31", **cells}
+
+
+def test_new_usage_line_is_staged_once_however_old_its_delivery(load, warehouse):
+    load("2025-02-02", usage.usage_history, usage_report=[line("1", "2025-02-01", cost="?")])
+    later = [line("2", "2025-02-01"), line("0", "2025-01-15", cost="?"), line("1", "2025-01-15")]
+    for day in ("2025-02-03", "2025-02-04"):
+        stored = load(day, usage.usage_history, usage_report=later)
+    assert values(stored, "usage_id", "cost") == Counter([("0", None), ("1", None), ("2", 1)])
+    assert values(warehouse.open(usage.UNREADABLE_USAGE).read(), "usage_id") == Counter("01")
 
+
+def test_usage_lines_borrow_their_run_from_bills_supplied_alone(load, spark, warehouse, tmp_path):
+    models = costs.run_usage, usage.usage_history
     names_run = f"reference:a--b--c--d--20250101abcdefgh-{'0' * 36}"
     first = [line("1", "2025-02-01", "id:x"), line("2", "2025-02-01", f"id:y|{names_run}")]
-    assert values(load("2025-02-02", costs.run_usage, usage_report=first), "usage_id") == {"2": 1}
+    assert values(load("2025-02-02", *models, usage_report=first), "usage_id") == {"2": 1}
 
     later = [line("3", "2025-03-01", f"id:x|{names_run}"), line("2", "2025-03-01", "id:y", "9")]
-    stored = load("2025-03-02", costs.run_usage, usage_report=first + later)
+    stored = load("2025-03-02", *models, usage_report=later)
     assert values(stored, "usage_id", "cost") == Counter([("1", 1), ("2", 1), ("3", 1)])
 
-    only_new = [line("4", "2025-04-01", "id:y")]
-    stored = load("2025-04-02", costs.run_usage, usage_report=only_new)
+    stored = load("2025-04-02", *models, usage_report=[line("4", "2025-04-01", "id:y")])
     assert values(stored, "portal_run_id") == {"20250101abcdefgh": 4}
 
+    without_bills = Build(warehouse, Sources(spark, str(tmp_path)), at("2025-04-03"))
+    without_bills.run([costs.run_usage], refresh=[costs.run_usage])
+    assert values(without_bills.read(costs.run_usage), "usage_id") == Counter("1234")
+
 
 def test_summary_revisits_only_changed_runs_and_their_aliases(load):
     def state(name, run, day):
@@ -247,7 +353,7 @@ def test_unusable_rows_are_reported_once(load, warehouse):
 
 def test_portal_attributes_ignore_a_return_to_earlier_values(load):
     for day, quality in [("2025-01-01", "good"), ("2025-01-02", " poor\n"), ("2025-01-03", "good")]:
-        rows = [{"library_id": "L2400001", "quality": quality}, {"quality": quality}]
+        rows = [{"library_id": "L2400001", "quality": quality}, {"library_id": " "}] * 2
         stored = load(day, legacy.portal_attributes, portal_lab_metadata=rows)
     assert values(stored, "quality", "load_datetime") == Counter(
         [("good", at("2025-01-01")), ("poor", at("2025-01-02"))]

@@ -1,8 +1,10 @@
 """The shape of the work: hot keys are split, and scans read no more than they need."""
 
 import re
+import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from labstrata.marts.files import fastq_files
@@ -12,9 +14,13 @@ from labstrata.plans.build import Build
 from labstrata.plans.replay import with_shortcuts
 from labstrata.sources.schemas import SOURCES
 from labstrata.sources.tables import Sources
-from labstrata.vault.hubs import library_hub
-from labstrata.vault.objects import version_timeline
-from tests.support import at, frame, settings, values
+from labstrata.staging.usage import usage_history
+from labstrata.streaming.jobs import merge_winners
+from labstrata.vault.costs import run_usage
+from labstrata.vault.hubs import library_hub, object_hub
+from labstrata.vault.objects import event_history, run_ids_in_paths, version_timeline
+from labstrata.warehouse import Layer, Table
+from tests.support import at, frame, settings, values, write_sources
 
 # Makes a few hundred thousand rows look to Spark like too much for a broadcast or for one task.
 AS_IF_LARGE = {
@@ -113,3 +119,72 @@ def test_file_mart_over_the_stored_timeline_is_a_filtered_scan(build, plan_of):
     plan = plan_of(build.read(fastq_files))
     assert "Exchange" not in plan
     assert "EqualTo(is_current,1)" in plan and "StringContains(object_key,fastq.)" in plan
+
+
+def shuffled_stored_scans(plan):
+    """The scans of full or merged batches that reach a shuffle before any broadcast join."""
+    above = []
+    for line in plan.splitlines():
+        node = line.lstrip(" :+-")
+        above = [(depth, name) for depth, name in above if depth < len(line) - len(node)]
+        if node.startswith(("Exchange", "BroadcastHashJoin")):
+            above.append((len(line) - len(node), node.split()[0]))
+        elif re.match("FileScan.*_(full|merge)_", node) and above and above[-1][1] == "Exchange":
+            yield node
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """Runs some work and gives the stored tables that the plans of its writes shuffle whole."""
+    found, write = [], DataFrameWriter.parquet
+
+    def explained(writer, *arguments, **options):
+        plan = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "simple")
+        found.extend(shuffled_stored_scans(plan))
+        write(writer, *arguments, **options)
+
+    def run(work):
+        found.clear()
+        # The stored tables of these tests are too large to broadcast, and their news are not.
+        limits = {"spark.sql.autoBroadcastJoinThreshold": "30k"}
+        limits["spark.sql.maxMetadataStringLength"] = "5000"
+        with settings(spark, limits):
+            work()
+        return found
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    return run
+
+
+def test_small_load_does_not_shuffle_the_stored_tables(spark, warehouse, tmp_path, shuffled):
+    models = [version_timeline, event_history, object_hub, run_ids_in_paths]
+    models += [usage_history, run_usage]
+
+    def load(day, size):
+        times = dict.fromkeys(["event_time", "landed_at", "delivered_at"], at(day))
+        usual = {"bucket": "b", "version_id": "v", "billing_date": day, **times}
+        rows = [
+            usual | {"s3_object_id": f"{day} {n}", "object_key": n, "usage_id": n, "metadata": n}
+            for n in (f"id:{uuid.uuid5(uuid.NAMESPACE_OID, str(n))}" for n in range(size))
+        ]
+        folder = write_sources(tmp_path / day, object_events=rows, usage_report=rows)
+        sources = Sources(spark, write_sources(folder, portal_objects=[]))
+        return shuffled(lambda: Build(warehouse, sources, at(day), audited=True).run(models))
+
+    assert load("2025-01-01", 20_000)
+    assert not load("2025-01-02", 5)
+    assert not load("2025-01-03", 5)
+    assert warehouse.open(version_timeline.table).read().where("is_current = 0").count() == 10
+
+
+def test_small_micro_batch_shuffles_neither_table_nor_merges(spark, warehouse, shuffled):
+    target = warehouse.open(Table("latest", Layer.REPLICA, "name string, step int", ("name",)))
+
+    def upsert(step, size):
+        rows = spark.range(size).selectExpr("md5(string(id)) AS name", f"{step} AS step")
+        return shuffled(lambda: merge_winners(target, rows, str(step), F.col("step")))
+
+    upsert(1, 20_000)
+    assert upsert(2, 10_000)
+    assert not upsert(3, 5)
+    assert values(target.read(), "step") == {1: 10_000, 2: 9995, 3: 5}

@@ -3,12 +3,15 @@
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import product
+from random import Random
 
 import pytest
 
-from labstrata.serving.filters import MOST_LEVELS, MOST_REQUEST_BYTES, BadRequest, answer
+from labstrata.serving.filters import MOST_REQUEST_BYTES, BadRequest, answer
+from labstrata.serving.requests import answer_request, serve_request
 from labstrata.serving.shares import Share, publish_shares
-from tests.support import at, frame, values
+from tests.support import at, frame, settings, values
 
 
 def negated(times):
@@ -38,8 +41,12 @@ def files(spark):
         ('{"seen": {"equalTo": "2025-01-02T10:00+10:00"}}', "b"),
         ({"name": {"equalTo": "a' OR '1' = '1"}}, ""),
         ({"or": [{"size": {"equalTo": size}} for size in range(2, 350)]}, "b"),
-        (negated(MOST_LEVELS - 1), "b"),
+        (negated(1000), "a"),
+        (negated(1201), "b"),
+        ({"size": {"lessThan": 10**30}, "cost": {"greaterThan": -(2**63)}}, "ab"),
+        ('{"cost": {"lessThan": 1e400, "greaterThan": 1e-50}, "size": {"lessThan": 2e0}}', "a"),
     ],
+    ids=lambda tree: str(tree)[:40],
 )
 def test_request_returns_the_rows_for_which_it_is_true(tree, names, files):
     assert values(answer(files, tree), "name") == Counter(names)
@@ -59,10 +66,9 @@ def test_request_returns_the_rows_for_which_it_is_true(tree, names, files):
         {"name": {"isNull": None}},
         {"size": {"equalTo": "1"}},
         {"size": {"equalTo": True}},
-        {"size": {"equalTo": 10**30}},
         {"day": {"equalTo": "soon"}},
         {"name": {"equalTo": "é" * (MOST_REQUEST_BYTES // 2)}},
-        negated(1000),
+        negated(MOST_REQUEST_BYTES // 8),
         "[]",
         "{",
     ],
@@ -73,6 +79,63 @@ def test_bad_request_is_rejected(tree, files):
         answer(files, tree)
 
 
+@pytest.mark.parametrize("levels", [3, 12, 270])
+def test_filter_of_any_depth_follows_three_valued_logic(levels, spark):
+    random, rows = Random(levels), list(product([None, *range(levels + 1)], [None, 0, 1]))
+    # True, unknown and false as 1, 0 and -1, so that "and" is the minimum and "not" the negation.
+    text, truth = '{"y":{"equalTo":1}}', {(x, y): {None: 0, 0: -1, 1: 1}[y] for x, y in rows}
+    for level in range(levels):
+        equal = {row: 0 if row[0] is None else 1 if row[0] == level else -1 for row in rows}
+        if random.random() < 0.7:
+            text = f'{{"x":{{"notEqualTo":{level}}},"not":{text}}}'
+            truth = {row: min(-equal[row], -truth[row]) for row in rows}
+        else:
+            text = f'{{"or":[{{"x":{{"equalTo":{level}}}}},{text}]}}'
+            truth = {row: max(equal[row], truth[row]) for row in rows}
+    found = answer(frame(spark, "x int, y int", rows).repartition(2), text)
+    assert values(found) == Counter(row for row in rows if truth[row] == 1)
+
+
+def test_ordered_answer_holds_only_its_columns_and_places_nulls(files):
+    request = {"mart": "files", "columns": ["name"], "order": ["-size"]}
+    page = serve_request({"files": lambda: files}, request)
+    assert (page.rows.collect(), page.total_count) == ([("c",), ("b",), ("a",)], 3)
+    request |= {"order": ["live"], "filter": {"name": {"notEqualTo": "a"}}, "offset": 1, "size": 9}
+    page = serve_request({"files": lambda: files}, request)
+    assert (page.rows.collect(), page.total_count) == ([("c",)], 2)
+
+
+def test_any_page_is_served_from_an_order_spread_over_tasks(spark):
+    numbers = spark.range(5000).selectExpr("id % 3 AS rest", "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = answer_request({"n": lambda: numbers}, {"mart": "n", "order": ["-rest"]})
+    expected = sorted(((n % 3, n) for n in range(5000)), key=lambda row: (-row[0], row[1]))
+    assert len(found.numbered.inputFiles()) > 1
+    for offset, size in [(0, 5000), (1660, 20), (4990, 100), (10**30, 1), (7, 0)]:
+        assert found.page(offset, size).rows.collect() == expected[offset : offset + size]
+
+
+@pytest.mark.parametrize(
+    "fields",
+    [
+        {"mart": "secrets"},
+        {"mart": None},
+        {"columns": ["weight"]},
+        {"columns": []},
+        {"order": ["+size"]},
+        {"filter": {}},
+        {"limit": 1},
+        {"offset": -1},
+        {"size": "1"},
+        {"columns": ["name"] * MOST_REQUEST_BYTES},
+    ],
+    ids=lambda fields: str(fields)[:30],
+)
+def test_bad_ordered_request_is_rejected(fields, files):
+    with pytest.raises(BadRequest):
+        serve_request({"files": lambda: files}, {"mart": "files"} | fields)
+
+
 def test_shared_views_lack_their_hidden_columns_and_rows(spark, files):
     shares = [
         Share("narrow", allow=["size", "name"], deny=["name"]),

@@ -12,12 +12,19 @@ import pytest
 from labstrata.operators.constraints import KeyViolation, SchemaDrift
 from labstrata.sources import sheets
 from labstrata.sources.archive import archive_contents, read_archive
-from labstrata.sources.csv_files import BadExport, csv_reader, write_csv
+from labstrata.sources.csv_files import (
+    USUAL_HEADER_BYTES,
+    BadExport,
+    csv_reader,
+    layout_of,
+    write_csv,
+)
 from labstrata.sources.lake import ChangeLake
 from labstrata.sources.replica import Replica, load_replica
 from labstrata.sources.schemas import USAGE_CELLS
 from labstrata.sources.usage import LANDED_USAGE, ingest_usage_folder
 from labstrata.warehouse import Layer, Table
+from labstrata.warehouse.files import Folder
 from tests.support import at, frame, tab_headers, values, write_export
 
 EXPORTED_AT = at("2025-07-01 13:10")
@@ -144,10 +151,24 @@ def test_archive_is_read_at_every_depth(indent, spark, tmp_path):
         event = {"event_id": str(number % 3), "event_time": "2025-01-01T23:59:59", "detail": detail}
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(json.dumps(event, indent=indent))
+    (tmp_path / "a/README.txt").write_text("two\nlines\n")
     documents = read_archive(spark, str(tmp_path), one_per_file=bool(indent))
     assert values(archive_contents(documents)) == {(None, None, date(2025, 1, 1), 4, 3, 2): 1}
 
 
+def test_malformed_document_fails_the_read(spark, tmp_path):
+    # A deliberately cut-off document, made up for the test.
+    (tmp_path / "events.jsonl").write_text('{"event_id": "1"}\n{"event_id": \n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        archive_contents(read_archive(spark, str(tmp_path))).collect()
+
+
+@pytest.mark.parametrize("size", [USUAL_HEADER_BYTES - 6, 3 * USUAL_HEADER_BYTES])
+def test_header_of_any_length_is_read_to_its_end(size, spark, tmp_path):
+    file = write_export(tmp_path / "wide.csv", headers := ("a", "b" * size), ["1", "2"])
+    assert layout_of(Folder(spark, str(tmp_path)), file) == (headers, "\r\n")
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return ChangeLake(spark, str(tmp_path / "lake"), str(tmp_path / "catalog"))

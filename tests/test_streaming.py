@@ -15,10 +15,11 @@ from labstrata.specs import spec
 from labstrata.staging.sites import STAGED_SITES
 from labstrata.streaming import changes, consumers, routing
 from labstrata.streaming.jobs import Streams
+from labstrata.streaming.replication import Feed
 from labstrata.streaming.routes import ROUTES
 from labstrata.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, at, values, write_sources
+from tests.support import assert_matches_sql, at, frame, values, write_sources
 
 FEEDS = ("bus_events", "library_changes", "object_events")
 TABLES = {
@@ -130,3 +131,26 @@ def test_consumer_reads_envelopes_from_the_bus(spark, warehouse, tmp_path):
     assert values(landed, "event_time", "coverage", "assay", "quality", "action") == {
         (at("2025-01-01"), "0.0001", "None", "", "None"): 1
     }
+
+
+def test_any_defined_table_is_replicated_across_a_replayed_batch(spark, warehouse, tmp_path):
+    ddl = "name string, step int, reason array<int>, sent timestamp_ntz"
+    feed = Feed("gadgets", ddl, key=["name"], order=["step"], dated_by="sent")
+
+    def deliver(day, *changes):
+        rows = frame(spark, ddl, [(*change, at(day)) for change in changes])
+        rows.write.parquet(f"{tmp_path}/gadgets.parquet", mode="append")
+        changes = Sources(spark, str(tmp_path)).stream(feed.name, ddl=ddl)
+        for job in feed.start(Streams(warehouse), changes):
+            job.awaitTermination()
+
+    deliver("2025-01-01", ("a", 2, [2]), ("", 1, [1]), (None, 1, []))
+    forget_last_batch(warehouse)
+    deliver("2025-01-02", ("a", 1, [1]), ("", 3, None), ("", 3, None))
+
+    replica, rejects = (warehouse.open(table).read() for table in (feed.replica, feed.rejects))
+    assert {row.name: row.reason for row in replica.collect()} == {"a": [2], "": None}
+    assert (replica.count(), rejects.count()) == (2, 1)
+    landed = spark.read.parquet(changes.lake_path(warehouse, feed.name))
+    assert sorted(values(landed, "change_date").values()) == [3, 3]
+    assert all(file.endswith(".gz.parquet") for file in landed.inputFiles())

@@ -1,5 +1,6 @@
 """Writes to stored tables, and what a stop in the middle of one leaves."""
 
+import shutil
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -13,8 +14,9 @@ from labstrata.quality.drift import offer_batches
 from labstrata.session import scratch_path
 from labstrata.warehouse import Layer, Table
 from labstrata.warehouse.files import Folder
-from labstrata.warehouse.store import FOLD_AFTER_BATCHES, ConcurrentWrite
-from tests.support import frame, values
+from labstrata.warehouse.log import ConcurrentWrite
+from labstrata.warehouse.store import BATCHES_PER_FOLD
+from tests.support import at, frame, values
 
 THINGS = Table("things", Layer.VAULT, "id int, colour string, size int", ("id",), nullable_key=True)
 
@@ -56,7 +58,8 @@ def test_readers_keep_the_rows_that_they_opened(warehouse, things):
     before = table.read()
     table.replace(things((2, "blue", 2)))
     assert (values(before, "id"), values(table.read(), "id")) == ({1: 1}, {2: 1})
-    assert len(table.unused_folders()) == 1
+    batch, commit = table.unused_folders()
+    assert "/batch=000000001_" in batch and commit.endswith("/_log/000000001")
 
 
 def test_stop_before_the_commit_changes_nothing(warehouse, things, monkeypatch):
@@ -85,22 +88,73 @@ def test_writer_that_was_overtaken_fails_instead_of_losing_rows(warehouse, thing
 
 def test_piled_up_merges_are_folded(warehouse, things):
     table = warehouse.open(THINGS)
-    for size in range(FOLD_AFTER_BATCHES + 1):
+    for size in range(BATCHES_PER_FOLD + 1):
         table.merge(things((size % 2, "red", size)), f"load-{size}")
-    assert values(table.read(), "size") == Counter([FOLD_AFTER_BATCHES, FOLD_AFTER_BATCHES - 1])
+    assert values(table.read(), "size") == Counter([BATCHES_PER_FOLD, BATCHES_PER_FOLD - 1])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
-    assert table.last_label == f"load-{FOLD_AFTER_BATCHES}"
+    assert table.last_label == f"load-{BATCHES_PER_FOLD}"
+
 
+def test_folding_small_appends_leaves_old_files_untouched(warehouse, things, monkeypatch):
+    monkeypatch.setattr("labstrata.warehouse.store.BATCHES_PER_FOLD", 3)
+    table, folders = warehouse.open(THINGS), []
+    for number in range(11):
+        table.append(things((number, "red", 1)), f"load-{number:02d}")
+        folders.append({Path(file).parent for file in table.read().inputFiles()})
+    assert list(map(len, folders)) == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert folders[0] < folders[10] and folders[3] < folders[8]
+    assert values(warehouse.open(THINGS).read(), "id") == Counter(range(11))
+    assert values(table.written_after("load-09"), "id") == {10: 1}
+    assert {9, 10} <= set(values(table.written_after("load-08"), "id"))
 
-def test_table_of_many_small_appends_is_compacted(warehouse, things, monkeypatch):
-    monkeypatch.setattr("labstrata.warehouse.store.MOST_BATCHES", 3)
+
+def test_folding_few_merges_keeps_the_base_and_what_they_override(warehouse, things, monkeypatch):
+    monkeypatch.setattr("labstrata.warehouse.store.BATCHES_PER_FOLD", 2)
     table = warehouse.open(THINGS)
-    for number in range(4):
-        table.append(things((number, "red", 1)), f"load-{number}")
-    assert len(table.unused_folders()) == 3
-    assert values(warehouse.open(THINGS).read(), "id") == Counter(range(4))
-    assert values(table.written_after("load-2"), "id") == {3: 1}
-    assert {2, 3} <= set(values(table.written_after("load-1"), "id"))
+    table.merge(things(*((number, "red", 0) for number in range(50))))
+    base = set(table.read().inputFiles())
+    for size in (1, 2, 3):
+        table.merge(things((0, "red", size), (size, "red", size)))
+    assert base < set(table.read().inputFiles())
+    assert values(warehouse.open(THINGS).read(), "size") == {0: 46, 1: 1, 2: 1, 3: 2}
+
+
+def test_exactly_one_of_two_interleaved_writers_commits(warehouse, things, monkeypatch):
+    table, move = warehouse.open(THINGS), Folder.move
+    table.append(things((1, "red", 1)))
+    table.append(things((2, "red", 1)))
+
+    def compact_at_the_last_moment(*arguments):
+        monkeypatch.setattr(Folder, "move", move)
+        warehouse.open(THINGS).compact()
+        move(*arguments)
+
+    monkeypatch.setattr(Folder, "move", compact_at_the_last_moment)
+    with pytest.raises(ConcurrentWrite):
+        table.append(things((3, "red", 1)))
+    warehouse.open(THINGS).append(things((3, "red", 1)))
+    assert values(warehouse.open(THINGS).read(), "id") == Counter([1, 2, 3])
+
+
+def test_retention_neither_loses_rows_nor_lets_a_stale_writer_in(warehouse, things):
+    table = warehouse.open(THINGS)
+    table.replace(things((1, "red", 1)))
+    stale = warehouse.open(THINGS)
+    table.replace(things((2, "red", 1)))
+    table.replace(things((3, "red", 1)))
+    for folder in table.unused_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    with pytest.raises(ConcurrentWrite):
+        stale.append(things((4, "red", 1)))
+    assert values(warehouse.open(THINGS).read(), "id") == {3: 1}
+
+
+def test_commits_record_the_greatest_times(spark, warehouse):
+    timed = Table("timed", Layer.VAULT, "seen timestamp_ntz, never timestamp_ntz")
+    for times in (["2025-10-05 02:30:00.25"], [], ["2025-10-05 02:30"]):
+        warehouse.open(timed).append(frame(spark, timed.ddl, [(at(time),) for time in times]))
+    table = warehouse.open(timed)
+    assert (table.greatest("seen"), table.greatest("never")) == (at("2025-10-05 02:30:00.25"), None)
 
 
 def test_members_of_a_family_are_kept_apart(warehouse, things):

@@ -7,7 +7,7 @@ lost executor costs one pass at most. No pass produces more edges than it was gi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labstrata.operators.joins import lookup
+from labstrata.operators.joins import lookup, matching, without
 from labstrata.operators.rows import union_all
 from labstrata.session import materialize
 
@@ -85,6 +85,11 @@ def nearest_goals(steps: DataFrame, goals: DataFrame) -> DataFrame:
     )
     paths = materialize(first_steps, "paths")
     may_improve = "bool_or(arrived AND is_new) AND bool_or(NOT arrived)"
+    finished = []
     while paths.selectExpr(may_improve).collect()[0][0]:
-        paths = materialize(_advance(paths), "paths")
-    return paths.where("arrived").selectExpr("node", "target AS goal", "hops")
+        # Only the nodes at either end of an unfinished path are carried into the next pass.
+        frontier = paths.where("NOT arrived").selectExpr("explode(array(node, target)) AS node")
+        finished.append(without(paths, frontier, ["node"]))
+        paths = materialize(_advance(matching(paths, frontier, ["node"])), "paths")
+    arrived = union_all([*finished, paths]).where("arrived")
+    return arrived.selectExpr("node", "target AS goal", "hops")

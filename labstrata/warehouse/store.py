@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from itertools import takewhile
+from threading import Thread
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,16 @@ WRITE_OPTIONS = {
 BATCHES_PER_FOLD = 8
 # Instead of that, the whole table is rewritten if its merged rows have grown to this share of it.
 COMPACT_AFTER_SHARE = 0.2
+SECONDS_TO_OBSERVE = 30
+
+
+def _observed(observation: Observation) -> dict:
+    """What a finished write measured; nothing if Spark, being busy, dropped the event for it."""
+    measured = {}
+    waiter = Thread(target=lambda: measured.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(SECONDS_TO_OBSERVE)
+    return measured
 
 
 def _split_at_first_merge(batches: Sequence[Batch]) -> tuple[list[Batch], list[Batch]]:
@@ -202,7 +213,7 @@ class StoredTable:
         filters = {f"parquet.bloom.filter.enabled#{name}": True for name in self.table.looked_up_by}
         writer = rows.write.options(**WRITE_OPTIONS, **filters)
         writer.parquet(self._path(batch), partitionBy=self.table.split_by)
-        measured = observation.get
+        measured = _observed(observation) or self._scan([batch]).selectExpr(*measures).first()
         return measured["_rows"], {name: measured[name] for name in times if measured[name]}
 
     def _record(self, batch: Batch, size: int, summary: Summary) -> None:

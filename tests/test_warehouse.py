@@ -149,7 +149,10 @@ def test_retention_neither_loses_rows_nor_lets_a_stale_writer_in(warehouse, thin
     assert values(warehouse.open(THINGS).read(), "id") == {3: 1}
 
 
-def test_commits_record_the_greatest_times(spark, warehouse):
+@pytest.mark.parametrize("is_observed", [True, False])
+def test_commits_record_the_greatest_times(is_observed, spark, warehouse, monkeypatch):
+    if not is_observed:
+        monkeypatch.setattr("labstrata.warehouse.store._observed", lambda observation: {})
     timed = Table("timed", Layer.VAULT, "seen timestamp_ntz, never timestamp_ntz")
     for times in (["2025-10-05 02:30:00.25"], [], ["2025-10-05 02:30"]):
         warehouse.open(timed).append(frame(spark, timed.ddl, [(at(time),) for time in times]))

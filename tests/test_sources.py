@@ -4,6 +4,7 @@ import json
 import os
 from collections import Counter
 from datetime import date
+from unittest.mock import MagicMock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,6 +20,7 @@ from labstrata.sources.csv_files import (
     layout_of,
     write_csv,
 )
+from labstrata.sources.jdbc import Database
 from labstrata.sources.lake import ChangeLake
 from labstrata.sources.replica import Replica, load_replica
 from labstrata.sources.schemas import USAGE_CELLS
@@ -201,3 +203,16 @@ def test_lake_refuses_a_changed_type(lake, tmp_path):
     land(tmp_path, "2025-01-02", id="one")
     with pytest.raises(SchemaDrift, match="id changed its type"):
         lake.scan()
+
+
+def test_database_read_is_split_into_ranges_only_if_the_table_has_rows():
+    # A stand-in for the session, so that no database is needed.
+    session, database = MagicMock(), Database("jdbc:made-up", connections=3)
+    reader = session.read.format.return_value.options.return_value
+    for span in [(None, None), (5, 9)]:
+        reader.load.return_value.first.return_value = span
+        database.read(session, "files", ["name"], "size > 0", split_on="size")
+    reader.options.assert_called_once_with(
+        partitionColumn="size", lowerBound="5", upperBound="9", numPartitions=3
+    )
+    reader.options.return_value.load.return_value.where.assert_called_once_with("size > 0")

@@ -62,10 +62,10 @@ def _sheet_evidence(entities: Sequence[str], *sheets: DataFrame) -> DataFrame:
     return unpivot_ids(rows, entities, *kept).withColumnRenamed("load_datetime", "effective_from")
 
 
-def _service_evidence(changes: DataFrame, records: DataFrame) -> DataFrame:
+def _service_evidence(changes: DataFrame, records: DataFrame, every_change: bool) -> DataFrame:
     """Mentions in the metadata service, but for external ids that are padded."""
     return (
-        library_entities(changes, records, "cdc_timestamp")
+        library_entities(changes, records, every_change)
         .where(f"NOT {IS_EXTERNAL} OR entity_id = trim(entity_id)")
         .withColumnRenamed("cdc_timestamp", "effective_from")
         .withColumn("record_source", F.lit(SERVICE_SOURCE))
@@ -75,7 +75,8 @@ def _service_evidence(changes: DataFrame, records: DataFrame) -> DataFrame:
 def _evidence(
     entities: Sequence[str], tracking: DataFrame, lims: DataFrame, *service: DataFrame
 ) -> DataFrame:
-    from_service = _service_evidence(*service).where(F.col("entity").isin(*entities))
+    mentions = _service_evidence(*service, every_change=True)
+    from_service = mentions.where(F.col("entity").isin(*entities))
     return union_all([_sheet_evidence(entities, tracking, lims), from_service])
 
 
@@ -161,7 +162,8 @@ def _latest_mentions(tracking: DataFrame, lims: DataFrame, *service: DataFrame)
         sheet.selectExpr("library_id", "load_datetime AS effective_from", "record_source", *cells)
         for sheet in (tracking, lims)
     )
-    others = union_all([_service_evidence(*service), _experiment_evidence(tracking)])
+    in_service = _service_evidence(*service, every_change=False)
+    others = union_all([in_service, _experiment_evidence(tracking)])
     return _latest_ids(union_all([*in_sheets, _in_own_columns(others)]))
 
 

@@ -59,7 +59,8 @@ def library_entity_links(
     load: Load, sheets: DataFrame, changes: DataFrame, records: DataFrame
 ) -> DataFrame:
     """The seven links from libraries to samples, subjects, projects, owners and experiments."""
-    from_service = library_entities(changes, records).withColumn(
+    mentioned = library_entities(changes, records).drop("cdc_timestamp")
+    from_service = mentioned.withColumn(
         "entity_id", F.expr(f"if({IS_EXTERNAL}, trim(entity_id), entity_id)")
     )
     in_sheets = unpivot_ids(sheets.where("library_id <> ''"), ENTITIES, "library_id")

@@ -32,20 +32,27 @@ def entity_ids(records: DataFrame, *keep: str) -> DataFrame:
     return records.selectExpr(*keep, ids).where("entity IS NOT NULL AND entity_id <> ''")
 
 
-def library_entities(changes: DataFrame, records: DataFrame, *keep: str) -> DataFrame:
-    """``(library_id, entity, entity_id)`` for the sample, subject and projects of each change."""
+def library_entities(changes: DataFrame, records: DataFrame, every_change=False) -> DataFrame:
+    """``(library_id, cdc_timestamp, entity, entity_id)`` for the records that changes point at.
+
+    Unless ``every_change`` is wanted, only a library's last mention of a record enters the join.
+    """
     pointers = """inline(array(
         struct('sample' AS model, array(sample_record_id) AS record_ids),
         struct('subject' AS model, array(subject_record_id) AS record_ids),
         struct('project' AS model, project_record_ids AS record_ids)
     ))"""
+    change = ("library_id", "cdc_timestamp")
     pointed_at = (
         changes.where("library_id <> ''")
-        .selectExpr("library_id", *keep, pointers)
-        .selectExpr("library_id", *keep, "model", "explode(record_ids) AS record_id")
+        .selectExpr(*change, pointers)
+        .selectExpr(*change, "model", "explode(record_ids) AS record_id")
     )
+    if not every_change:
+        last = F.max("cdc_timestamp").alias("cdc_timestamp")
+        pointed_at = pointed_at.groupBy("library_id", "model", "record_id").agg(last)
     resolved = pointed_at.join(records.drop("model"), "record_id")
-    return entity_ids(resolved, "library_id", *keep)
+    return entity_ids(resolved, *change)
 
 
 def linked_ids(records: DataFrame, model: str, own: str, linked: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Work in the order of ``doc_id`` without bringing all rows into one task."""
+"""Running totals over ordered parts, without bringing all rows into one task."""
 
 from collections.abc import Sequence
 
@@ -15,25 +15,6 @@ def range_count(rows: DataFrame) -> int:
     return min(shuffle_partitions(rows.sparkSession), MOST_RANGES)
 
 
-def with_id_ranges(rows: DataFrame) -> DataFrame:
-    """Add ``id_range``, which rises with ``doc_id`` and cuts the rows into parts of like size.
-
-    Null ids fall into the lowest range. The ids are read once to find the cut points.
-    """
-    parts = range_count(rows)
-    shares = ", ".join(f"{part / parts}D" for part in range(parts))
-    quantiles = F.expr(f"percentile_approx(doc_id, array({shares}), {max(10 * parts, 1000)})")
-    cuts = sorted(set(rows.agg(quantiles).first()[0] or [0]))
-    table = f"array({', '.join(f'{cut}L' for cut in cuts)})"
-
-    # A binary search, unrolled so that it stays in generated code.
-    ranged = rows.withColumn("id_range", F.lit(0))
-    for step in (2**level for level in reversed(range(len(cuts).bit_length()))):
-        passed = f"get({table}, id_range + {step - 1}) <= doc_id"
-        ranged = ranged.withColumn("id_range", F.expr(f"id_range + if({passed}, {step}, 0)"))
-    return ranged
-
-
 def with_total_before(rows: DataFrame, parts: Sequence[str], amount: Column) -> DataFrame:
     """Add ``total_before``, the sum of ``amount`` over all parts that sort before a row's own.
 

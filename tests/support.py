@@ -2,6 +2,7 @@
 
 import csv
 import json
+import math
 import uuid
 from collections import Counter
 from contextlib import contextmanager
@@ -75,7 +76,10 @@ def _canonical(name, value):
     """JSON lists of libraries may be spelled freely, and sums of doubles added in any order."""
     if name == "libraries":
         return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
-    return round(value, 5) if name.endswith("_cost") and isinstance(value, float) else value
+    if name.endswith("_cost") and isinstance(value, float):
+        # Amounts often lie exactly between two decimal steps, but never between multiples of pi.
+        return round(value / math.pi, 6)
+    return value
 
 
 def _comparable(columns, row):

@@ -7,7 +7,7 @@ or a section of a configuration file. Only offsets are shuffled, never the secre
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -45,13 +45,14 @@ class Rule:
         return reduce(or_, map(text.contains, self.hints)) & text.rlike(self.pattern)
 
 
-def _assigned(names: str, value: str) -> str:
-    return rf"""(?i:{names})["']?\x20*[:=]\x20*["']?({value})"""
+def _assignment(kind: str, role: str, names: str, value: str, **options) -> Rule:
+    """The rule for a ``value`` that is assigned to one of ``names``, written in either case."""
+    pattern = rf"""(?i:{names})["']?\x20*[:=]\x20*["']?({value})"""
+    return Rule(kind, role, pattern, hints=(":", "="), **options)
 
 
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _BASE64 = "[A-Za-z0-9+/]"
-_SIGNS = (":", "=")
 _BOTH = (IDENTIFIER, ENDPOINT)
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
 _ACCOUNT_NAMES = r"\b(?:user(?:_?name|_?id)?|login|uid)|client_?id|key_?id"
@@ -59,36 +60,27 @@ _OPAQUE = (
     rf"(?<!{_BASE64})(?={_BASE64}{{40}}(?!{_BASE64}))"
     rf"(?={_BASE64}*[A-Z])(?={_BASE64}*[a-z])(?={_BASE64}*[0-9+/])({_BASE64}+)"
 )
+_SHORT_VALUE = rf"""(?!{_VALUE}{{12}})[^\s"',;]{{4,}}"""
+_ADDRESS = r"[\w.-]{3,}(?::\d+)?"
 
 # Parts that are reported wherever they stand.
 STRONG_RULES = (
-    Rule("assign", SECRET, _assigned(_SECRET_NAMES, f"{_VALUE}+"), 12, False, _BOTH, _SIGNS),
+    _assignment("assign", SECRET, _SECRET_NAMES, f"{_VALUE}+", shortest=12, partners=_BOTH),
     Rule("access", IDENTIFIER, "(AKIA[A-Z0-9]{14,})", hints=("AKIA",)),
     Rule("hex", SECRET, "([0-9a-f]{16,})", partners=(IDENTIFIER,)),
 )
 
 # Parts that mean nothing alone.
-WEAK_RULES = (
-    Rule(
-        "password",
-        SECRET,
-        _assigned(f"{_SECRET_NAMES}|pwd", rf"""(?!{_VALUE}{{12}})[^\s"',;]{{4,}}"""),
-        weak=True,
-        partners=_BOTH,
-        hints=_SIGNS,
-    ),
-    Rule("opaque", SECRET, _OPAQUE, weak=True, partners=(IDENTIFIER,)),
-    Rule("userinfo", SECRET, r"://[^\s/:@]*:([^\s/@]+)(?=@)", 1, True, _BOTH, ("://",)),
-    Rule("account", IDENTIFIER, _assigned(_ACCOUNT_NAMES, r"[\w.@-]+"), 3, True, hints=_SIGNS),
-    Rule("url", ENDPOINT, r"://(?:[^\s/@]*@)?([\w.-]+(?::\d+)?)", 3, True, hints=("://",)),
-    Rule(
-        "host",
-        ENDPOINT,
-        _assigned("host(?:name)?|server|endpoint", r"(?!\w+://)[\w.-]+(?::\d+)?"),
-        shortest=3,
-        weak=True,
-        hints=_SIGNS,
-    ),
+WEAK_RULES = tuple(
+    replace(rule, weak=True)
+    for rule in (
+        _assignment("password", SECRET, f"{_SECRET_NAMES}|pwd", _SHORT_VALUE, partners=_BOTH),
+        Rule("opaque", SECRET, _OPAQUE, partners=(IDENTIFIER,)),
+        Rule("userinfo", SECRET, r"://[^\s/:@]*:([^\s/@]+)(?=@)", partners=_BOTH, hints=("://",)),
+        _assignment("account", IDENTIFIER, _ACCOUNT_NAMES, r"[\w.@-]{3,}"),
+        Rule("url", ENDPOINT, rf"://(?:[^\s/@]*@)?({_ADDRESS})", hints=("://",)),
+        _assignment("host", ENDPOINT, "host(?:name)?|server|endpoint", rf"(?!\w+://){_ADDRESS}"),
+    )
 )
 
 RULES = (*STRONG_RULES, *WEAK_RULES)

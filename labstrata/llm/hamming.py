@@ -11,6 +11,7 @@ nodes and node pairs; tasks take the rest, and return a spanning forest rather t
 """
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from labstrata.llm.tasks import bucket_count, save_step, ship_package
 from labstrata.operators.joins import lookup, without
 from labstrata.operators.rows import union_all
 
+# More blocks make smaller cells but more masks, and each mask copies every fingerprint.
 USUAL_CELL_ROWS = 256
+MOST_MASKS = 70
 MOST_CELL_ROWS = 2**15
 ROWS_PER_BUCKET = 2**18
 PAIRS_PER_STEP = 2**18
@@ -32,7 +35,10 @@ _SELF = -1
 def _agreement_masks(n_fingerprints: int, budget: int) -> list[int]:
     """Bit masks such that any two fingerprints within the budget are equal under one of them."""
     blocks = budget + 1
-    while blocks < 2 * budget and n_fingerprints >> 64 - 64 * budget // blocks > USUAL_CELL_ROWS:
+    while comb(blocks + 1, budget) <= MOST_MASKS:
+        agreeing_bits = 64 - 64 * budget // blocks
+        if n_fingerprints >> agreeing_bits <= USUAL_CELL_ROWS:
+            break
         blocks += 1
     masks = [sum(1 << bit for bit in range(first, 64, blocks)) for first in range(blocks)]
     return [sum(chosen) for chosen in combinations(masks, blocks - budget)]

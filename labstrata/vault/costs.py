@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from labstrata.functions.hashing import fingerprint, hash_key
 from labstrata.functions.parsing import decimal
 from labstrata.functions.usage_metadata import pair_value, run_reference_part
-from labstrata.operators.joins import narrowed, salted_lookup
+from labstrata.operators.joins import lookup, narrowed, salted_lookup
 from labstrata.operators.rows import list_entries, unreadable_rows
 from labstrata.plans.load import Load
 from labstrata.plans.model import APPEND, incremental
@@ -62,16 +62,17 @@ def run_usage(load: Load, history: DataFrame) -> DataFrame:
     Later loads revisit the executions with newly staged lines. So a line whose run is named only
     in a later bill waits in staging, and is charged by the load that sees that bill.
     """
-    lines = _with_execution(history)
-    if load.stored is not None:
-        news = _with_execution(load.news(usage_history))
-        lines = materialize(narrowed(lines, news, ["execution_id"]), "revisited-lines")
+    lines, execution = _with_execution(history), ["execution_id"]
+    charged = lines.where(~F.col("usage_context").isin(*UNCHARGED_CONTEXTS))
+    if load.stored is None:
+        runs = _run_of_each_execution(lines)
+        charged = salted_lookup(charged, runs, execution, ["usage_hash"], "inner")
+    else:
+        revisited = narrowed(lines, _with_execution(load.news(usage_history)), execution)
+        runs = materialize(_run_of_each_execution(revisited), "named-runs")
+        charged = lookup(charged, runs, execution, "inner")
     rows = (
-        lines.where(~F.col("usage_context").isin(*UNCHARGED_CONTEXTS))
-        .transform(
-            salted_lookup, _run_of_each_execution(lines), ["execution_id"], ["usage_hash"], "inner"
-        )
-        .withColumn("is_license_cost", F.isnotnull(pair_value("metadata", "license")))
+        charged.withColumn("is_license_cost", F.isnotnull(pair_value("metadata", "license")))
         .withColumn("workflow_run_hk", hash_key("portal_run_id"))
         .withColumn("hash_diff", fingerprint(*attributes_of(RUN_USAGE)))
     )

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from labstrata.llm.corpus import plain_texts
 from labstrata.llm.merges import Vocabulary
 from labstrata.llm.pretokens import WordSplitter
-from labstrata.llm.tasks import map_texts, shared_file, ship_package, slices
+from labstrata.llm.tasks import map_texts, save_step, shared_file, ship_package, slices
 from labstrata.llm.tokenizing import share_tokenizer
 from labstrata.llm.transducer import Transducer, compile_lexicon
 
@@ -82,7 +82,8 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str, most_words: int = LEXICO
         .orderBy(F.desc("count"), "word")
         .limit(most_words)
     )
-    lexicon = {bytes(word): ids for word, ids in frequent.select("word", merged("word")).collect()}
+    entries = save_step(frequent, "frequent-words").select("word", merged("word"))
+    lexicon = {bytes(word): ids for word, ids in entries.collect()}
     lexicon |= {special: [number] for special, number in specials.items()}
     return shared_file(spark, "lexicon.fst", compile_lexicon(lexicon))
 

@@ -27,6 +27,7 @@ from labstrata.llm.transducer import Transducer, compile_lexicon
 LEXICON_WORDS = 100_000
 LONGEST_LEXICON_WORD = 64
 MOST_PENDING_COUNTS = 2**20
+ENCODED_BYTES = 2**22
 
 
 @lru_cache(maxsize=1)
@@ -95,13 +96,18 @@ def _encode_words(lexicon: Transducer, vocabulary: Vocabulary, words: pa.Array)
     return pa.concat_arrays([known, unseen]).take(places)
 
 
-def encode(docs: DataFrame, tokenizer_file: str, lexicon_file: str | None = None) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_file: str, lexicon_file: str | None = None, decoded: bool = False
+) -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole text, with no special tokens added.
 
-    Without a ``lexicon_file`` one is built from ``docs``. A special token's string in a text gives
-    that token's id. A null or empty text gives no ids, and a word of any length is merged in
-    n log n steps. Every row gives one row, whether its id is null or repeated; other columns are
-    ignored, and an empty table gives no rows. Tokenizers other than byte-level BPE are refused.
+    Without a ``lexicon_file`` one is built from ``docs``. With ``decoded``, the ``text`` that the
+    ids spell is added in the same pass, for checking the round trip.
+
+    A special token's string in a text gives that token's id. A null or empty text gives no ids,
+    and a word of any length is merged in n log n steps. Every row gives one row, whether its id is
+    null or repeated; other columns are ignored, and an empty table gives no rows. Tokenizers other
+    than byte-level BPE are refused.
     """
     spark = docs.sparkSession
     lexicon_file = lexicon_file or build_lexicon(docs, tokenizer_file)
@@ -112,9 +118,11 @@ def encode(docs: DataFrame, tokenizer_file: str, lexicon_file: str | None = None
         splitter, vocabulary = _parsed(definition.value)
         lexicon = Transducer(SparkFiles.get(lexicon_file.rpartition("/")[2]))
         ids = splitter.encode(batch["text"], partial(_encode_words, lexicon, vocabulary))
-        return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        return rows.append_column("text", vocabulary.spell(ids)) if decoded else rows
 
-    return map_texts(plain_texts(docs), encode_batch, "doc_id bigint, ids array<int>", 2**22)
+    schema = "doc_id bigint, ids array<int>" + (", text string" if decoded else "")
+    return map_texts(plain_texts(docs), encode_batch, schema, ENCODED_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, rows_per_slice: int = 512) -> DataFrame:

@@ -136,8 +136,8 @@ def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text they decode to."""
-    encoded = bpe.encode(read_table(spark, source_dir, "documents"), tokenizer_path())
-    return bpe.decode(encoded, tokenizer_path()).select(
+    docs = read_table(spark, source_dir, "documents")
+    return bpe.encode(docs, tokenizer_path(), decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -45,7 +45,7 @@ _MEMBER = np.dtype([("doc_id", "<i8"), ("edition", "<i8"), ("n_words", "<i8")])
 _VERDICT = np.dtype([("slot", "<u4"), ("is_later", "?")])
 
 # A parcel holds windows on the way to a bucket and verdicts on the way back. One per batch lists
-# the batch's ``members`` instead, beside the verdicts that the batch reached alone.
+# the batch's ``members`` instead, beside a bitmap of the windows that it settled alone.
 _PARCELS = "bucket bigint, batch binary, members binary, content binary"
 _FINDINGS = f"key {KEY_TYPE}, later binary, candidates binary, n_candidates bigint"
 
@@ -61,6 +61,10 @@ def _positions(bitmap: bytes) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)))
 
 
+def _bitmap(bits: np.ndarray) -> bytes:
+    return np.packbits(bits).tobytes()
+
+
 def _differs(rows: np.ndarray, fields: Iterable[str]) -> np.ndarray:
     """Whether each row differs in one of ``fields`` from the row before it."""
     changed = np.any([rows[field][1:] != rows[field][:-1] for field in fields], axis=0)
@@ -115,14 +119,15 @@ def _post(level: _Level, buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     """A batch's parcels. The batch is named by its content, so a repeated task posts the same."""
     members, windows = _windows_of(batch, level.length)
     is_settled = _occurrences(windows)[0] >= 2
-    settled = _verdicts(windows["slot"][is_settled], True)
+    settled = np.zeros(members["n_words"].sum(), bool)
+    settled[windows["slot"][is_settled]] = True
 
     routes = windows["route"] % buckets
     asked = np.flatnonzero(~is_settled)
     asked = asked[np.argsort(routes[asked], kind="stable")]
     targets, sizes = np.unique(routes[asked], return_counts=True)
     sent = windows if level.is_exact else windows[list(_SHORT.names)].astype(_SHORT)
-    contents = [binary_array(sent[asked], offsets_of(sizes)), pa.array([settled.tobytes()])]
+    contents = [binary_array(sent[asked], offsets_of(sizes)), pa.array([_bitmap(settled)])]
 
     name = xxh3_128_digest(members.tobytes())
     return pa.record_batch(
@@ -155,8 +160,11 @@ def _judge(level: _Level, parcels: pa.Table) -> pa.Table:
 
 def _extend(level: _Level, parcels: pa.Table) -> pa.Table:
     """Per member with a repeat: its windows that also start earlier, and the next candidates."""
-    members = np.frombuffer(parcels["members"].drop_null()[0].as_py(), _MEMBER)
-    verdicts = flat_bytes(parcels["content"].combine_chunks())[0].view(_VERDICT)
+    own, *_ = parcels.filter(parcels["members"].is_valid()).to_pylist()
+    answers = parcels["content"].filter(parcels["members"].is_null()).combine_chunks()
+    settled = _verdicts(_positions(own["content"]), True)
+    verdicts = np.concatenate([settled, flat_bytes(answers)[0].view(_VERDICT)])
+    members = np.frombuffer(own["members"], _MEMBER)
     offsets = offsets_of(members["n_words"])
     repeats, is_later = np.zeros((2, offsets[-1]), bool)
     repeats[verdicts["slot"]] = True
@@ -170,8 +178,8 @@ def _extend(level: _Level, parcels: pa.Table) -> pa.Table:
     return pa.table(
         {
             "key": pa.record_batch(key).to_struct_array(),
-            "later": pa.array([np.packbits(is_later[s]).tobytes() for s in spans], pa.binary()),
-            "candidates": pa.array([np.packbits(c).tobytes() for c in candidates], pa.binary()),
+            "later": pa.array([_bitmap(is_later[span]) for span in spans], pa.binary()),
+            "candidates": pa.array(map(_bitmap, candidates), pa.binary()),
             "n_candidates": pa.array([bits.sum() for bits in candidates], pa.int64()),
         }
     )

@@ -35,6 +35,8 @@ from labstrata.operators.rows import union_all
 LONGEST_FIRST_WINDOW = 8
 WINDOWS_PER_BUCKET = 2**20
 BYTES_PER_WORD = 6
+# Once under this share of the texts have candidates left, later levels read a copy of just those.
+COPIED_SHARE = 0.25
 
 # A window's ``slot`` is the number of its first word among all words of its batch.
 _SHORT = np.dtype([("slot", "<u4"), ("name", "<u4")])
@@ -198,19 +200,20 @@ def _run_level(pending: DataFrame, level: _Level, n_windows: int) -> DataFrame:
 def _double(docs: DataFrame, levels: Iterable[_Level]) -> Iterator[tuple[int, DataFrame]]:
     """Each level's window length and findings, until no candidates survive."""
     texts = keyed_texts(docs).where("key.doc_id IS NOT NULL")
-    n_windows = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD
+    n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    n_windows = (n_bytes or 0) // BYTES_PER_WORD
     pending = texts.withColumn("candidates", F.lit(None).cast("binary"))
-    for depth, level in enumerate(levels):
-        if depth == 1:
-            # From here on only the texts that outlived the first level are read.
-            pending = save_step(pending, "repeating-texts")
-            texts = pending.drop("candidates")
+    for level in levels:
         found = _run_level(pending, level, n_windows)
         yield level.length, found
-        n_windows = found.agg(F.sum("n_candidates")).first()[0]
-        if not n_windows:
+        surviving = found.where("n_candidates > 0")
+        n_surviving, n_windows = surviving.agg(F.count("*"), F.sum("n_candidates")).first()
+        if not n_surviving:
             return
-        pending = texts.join(found.where("n_candidates > 0").select("key", "candidates"), "key")
+        pending = texts.join(surviving.select("key", "candidates"), "key")
+        if n_surviving < COPIED_SHARE * n_texts:
+            pending = save_step(pending, "repeating-texts")
+            texts, n_texts = pending.drop("candidates"), n_surviving
 
 
 def longest_repeats(docs: DataFrame, shortest: int = 5) -> DataFrame:

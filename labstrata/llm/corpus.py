@@ -38,7 +38,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Each row of ``docs`` as the struct ``row``, beside the ``findings`` for its ``key``."""
-    return docs.select(_row_key(), F.struct("*").alias("row")).join(findings, "key", how)
+    # In the type of a stored key, so that what follows can reuse the join's partitioning.
+    key = _row_key().cast(KEY_TYPE).alias("key")
+    return docs.select(key, F.struct("*").alias("row")).join(findings, "key", how)
 
 
 def with_text(row: Column, text: Column, columns: list[str]) -> Column:

@@ -79,6 +79,6 @@ def drop_near_duplicates(
     """
     rows = _grouped(docs, shingle_words, most_bits)
     first = F.min(F.struct(F.isnull("key.doc_id"), "key")).key.alias("key")
-    kept = with_findings(docs, rows.groupBy("group").agg(first).select("key"), "left_semi")
+    kept = with_findings(docs, rows.groupBy("group").agg(first).select("key"), "inner")
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return kept.withColumn("copy", copy).where("copy = 1").select("row.*")

@@ -143,7 +143,11 @@ def _post(level: _Level, buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _judge(level: _Level, parcels: pa.Table) -> pa.Table:
-    """Replace the windows in a bucket's parcels by verdicts on those that repeat."""
+    """Replace the windows in a bucket's parcels by verdicts on those that repeat.
+
+    The more buckets there are, the fewer windows a parcel holds, so on a large corpus most parcels
+    have no repeat. Those get no answer.
+    """
     is_asking = parcels["members"].is_null()
     asking = parcels.filter(is_asking)
     layout = _FULL if level.is_exact else _SHORT
@@ -157,6 +161,7 @@ def _judge(level: _Level, parcels: pa.Table) -> pa.Table:
     bounds = offsets_of(repeats)[offsets // layout.itemsize]
     answers = binary_array(_verdicts(windows["slot"][repeats], is_later), bounds)
     answered = asking.drop_columns("content").append_column("content", answers)
+    answered = answered.filter(pa.array(np.diff(bounds) > 0))
     return pa.concat_tables([answered, parcels.filter(parcels["members"].is_valid())])
 
 

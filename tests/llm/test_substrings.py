@@ -83,3 +83,15 @@ def test_hot_passage_sends_two_windows_per_batch_to_its_bucket():
     batch = pa.RecordBatch.from_pylist([row | {"candidates": None} for row in rows])
     asking, _ = substrings._post(substrings._Level(5, 10, False), 64, batch).to_pylist()
     assert len(asking["content"]) == 2 * substrings._SHORT.itemsize
+
+
+def test_only_parcels_with_a_repeat_are_answered():
+    rows = [
+        {"key": {"doc_id": n, "edition": 0}, "text": f"{prose(n, 500)} a b c d e"} for n in range(2)
+    ]
+    batch = pa.RecordBatch.from_pylist([row | {"candidates": None} for row in rows])
+    level = substrings._Level(5, 10, False)
+    posted = pa.table(substrings._post(level, 2**20, batch))
+    answers = [row for row in substrings._judge(level, posted).to_pylist() if not row["members"]]
+    assert len(posted) > 900
+    assert [len(row["content"]) for row in answers] == [2 * substrings._VERDICT.itemsize]

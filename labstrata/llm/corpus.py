@@ -2,6 +2,9 @@
 
 An operator needs only the columns ``doc_id`` and ``text``. It carries a caller's other columns
 inside one struct, so their names never meet its own.
+
+Spark does not check that a string is UTF-8, and crawled text often is not. Every operator reads
+broken bytes as U+FFFD; a row that it does not rewrite keeps them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +18,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def readable(text: Column) -> Column:
+    """``text`` with null read as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
+
+
 def whole_text() -> Column:
-    """A row's text, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """A row's readable text."""
+    return readable(F.col("text")).alias("text")
 
 
 def _row_key() -> Column:

@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labstrata.llm.corpus import keyed_texts, with_findings, with_text
+from labstrata.llm.corpus import keyed_texts, readable, with_findings, with_text
 from labstrata.session import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -222,7 +222,7 @@ def redact_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
         return F.array_join(F.transform(parts, lambda part: F.array_join(part, "")), mask)
 
     # Splitting once keeps this linear; each substring would count code points from the start.
-    text = F.transform(F.array(F.split("row.text", "")), masked)[0]
+    text = F.transform(F.array(F.split(readable(F.col("row.text")), "")), masked)[0]
     found = with_findings(docs, _kept_stretches(spans)).select(
         "row", F.when(F.isnotnull("rest"), text).alias("masked")
     )

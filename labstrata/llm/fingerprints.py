@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labstrata.llm.arrays import flat_bytes
-from labstrata.llm.corpus import plain_texts
+from labstrata.llm.corpus import plain_texts, readable
 from labstrata.llm.tasks import ship_package, slices
 
 SKETCH_NAMES = 64
@@ -122,7 +122,7 @@ def fingerprint(text: Column, size: int = SKETCH_NAMES) -> Column:
         return pa.array(prints, pa.string())
 
     ship_package(SparkSession.active())
-    return parse(F.coalesce(text, F.lit("")))
+    return parse(readable(text))
 
 
 def fingerprint_documents(docs: DataFrame, size: int = SKETCH_NAMES) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from labstrata.llm.arrays import binary_array, flat_bytes, offsets_of
-from labstrata.llm.corpus import KEY_TYPE, keyed_texts, with_findings, with_text
+from labstrata.llm.corpus import KEY_TYPE, keyed_texts, readable, with_findings, with_text
 from labstrata.llm.tasks import bucket_count, map_texts, save_step, ship_package
 from labstrata.llm.words import Words
 from labstrata.operators.rows import union_all
@@ -277,10 +277,11 @@ def remove_repeats(docs: DataFrame, window: int = 20, counts: str | None = None)
     @F.arrow_udf("n_words bigint, n_removed bigint, text string")
     def cut(texts: pa.Array, later: pa.Array) -> pa.Array:
         pairs = zip(texts.cast(pa.large_binary()), later)
-        return pa.array([_cut(a.as_py() or b"", b.as_py(), window) for a, b in pairs], fields)
+        return pa.array([_cut(a.as_py(), b.as_py(), window) for a, b in pairs], fields)
 
     ship_package(docs.sparkSession)
-    result = with_findings(docs, found).select("row", cut("row.text", "later").alias("cut"))
+    left = cut(readable(F.col("row.text")), "later")
+    result = with_findings(docs, found).select("row", left.alias("cut"))
     changed = with_text(F.col("row"), F.col("cut.text"), docs.columns)
     row = F.when(F.col("cut.n_removed") > 0, changed).otherwise(F.col("row"))
     if counts:

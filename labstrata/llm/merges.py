@@ -2,6 +2,7 @@
 
 import heapq
 import json
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from labstrata.llm.arrays import flat_bytes, list_array, offsets_of
 
 LONGEST_IN_STEP = 48
 NO_RULE = np.iinfo(np.int64).max
+LOW_BITS = 2**32 - 1
 
 
 def _byte_alphabet() -> list[str]:
@@ -27,18 +29,20 @@ class Vocabulary:
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         ids, alphabet = parsed["model"]["vocab"], _byte_alphabet()
+        byte_of = {sign: byte for byte, sign in enumerate(alphabet)}
         self._byte_ids = np.array([ids[sign] for sign in alphabet])
         self.specials = {token["content"].encode(): token["id"] for token in parsed["added_tokens"]}
 
         # A rule holds its rank above the id that it makes, so the smallest rule applies first.
-        self._rules = {}
+        self._rules, self._may_join = {}, np.zeros((256, 256), bool)
         for rank, pair in enumerate(parsed["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self._rules[ids[left] << 32 | ids[right]] = rank << 32 | ids[left + right]
+            if left[-1] in byte_of and right[0] in byte_of:
+                self._may_join[byte_of[left[-1]], byte_of[right[0]]] = True
         self._pair_index = pd.Index(list(self._rules), dtype=np.int64)
         self._rule_table = np.array([*self._rules.values(), NO_RULE])
 
-        byte_of = {sign: byte for byte, sign in enumerate(alphabet)}
         spellings = {number: special for special, number in self.specials.items()}
         for token, number in ids.items():
             if number not in spellings:
@@ -46,37 +50,52 @@ class Vocabulary:
         self._spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 2)])
 
     def _merge_long(self, symbols: list[int]) -> list[int]:
-        """Merge one word of any length, with a heap over a linked list."""
-        size = len(symbols)
-        after, before = list(range(1, size + 2)), list(range(-1, size))
+        """Merge one stretch of any length, with a heap of ranks and places over a linked list."""
+        size, heap = len(symbols), []
+        after, before = array("i", range(1, size + 1)), array("i", range(-1, size))
+        # No rule holds -1, which stands for a symbol merged away and for what lies past both ends.
+        symbols = [*symbols, -1]
 
         def rule_at(left: int) -> int:
-            if left < 0 or after[left] >= size or symbols[left] < 0:
-                return NO_RULE
             return self._rules.get(symbols[left] << 32 | symbols[after[left]], NO_RULE)
 
-        heap = sorted((rule_at(left), left) for left in range(size))
-        while heap and heap[0][0] != NO_RULE:
-            rule, left = heapq.heappop(heap)
-            if rule == rule_at(left):
+        def offer(left: int) -> None:
+            if (rule := rule_at(left)) != NO_RULE:
+                heapq.heappush(heap, rule & ~LOW_BITS | left)
+
+        for left in range(size):
+            offer(left)
+        while heap:
+            entry = heapq.heappop(heap)
+            rule = rule_at(left := entry & LOW_BITS)
+            if rule >> 32 == entry >> 32:
                 right = after[left]
-                symbols[left], symbols[right] = rule & 0xFFFFFFFF, -1
+                symbols[left], symbols[right] = rule & LOW_BITS, -1
                 after[left], before[after[right]] = after[right], left
-                heapq.heappush(heap, (rule_at(before[left]), before[left]))
-                heapq.heappush(heap, (rule_at(left), left))
+                offer(before[left])
+                offer(left)
         return [symbol for symbol in symbols if symbol >= 0]
 
+    def _stretches(self, data: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
+        """Offsets that also cut the words between any two bytes that no rule can join."""
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._may_join[data[:-1], data[1:]]
+        is_cut[word_offsets] = True
+        return np.flatnonzero(is_cut)
+
     def merge(self, words: pa.BinaryArray) -> pa.ListArray:
         """The ids of each word: its best-ranked, then leftmost pair merges until none is left.
 
-        Words with equally many symbols take each step together, as the rows of one table.
+        Words fall into stretches that merge independently, which are short even in scripts without
+        spaces. Stretches with equally many symbols take each step together, as rows of one table.
         """
-        data, offsets = flat_bytes(words)
+        data, word_offsets = flat_bytes(words)
+        offsets = self._stretches(data, word_offsets)
         symbols, sizes = self._byte_ids[data], np.diff(offsets)
         merged = np.where(np.repeat(sizes, sizes) == 1, symbols, -1)
-        for word in np.flatnonzero(sizes > LONGEST_IN_STEP):
-            ids = self._merge_long(symbols[offsets[word] : offsets[word + 1]].tolist())
-            merged[offsets[word] : offsets[word] + len(ids)] = ids
+        for long in np.flatnonzero(sizes > LONGEST_IN_STEP):
+            ids = self._merge_long(symbols[offsets[long] : offsets[long + 1]].tolist())
+            merged[offsets[long] : offsets[long] + len(ids)] = ids
 
         starts, table = offsets[:0], np.empty((0, LONGEST_IN_STEP), np.int64)
         for width in range(LONGEST_IN_STEP, 1, -1):
@@ -90,13 +109,13 @@ class Vocabulary:
             best = rules[rows, left]
             done = best == NO_RULE
             merged[starts[done, None] + columns] = table[done]
-            table[rows, left] = best & 0xFFFFFFFF
+            table[rows, left] = best & LOW_BITS
             stays = (columns != left[:, None] + 1) & ~done[:, None]
             starts, table = starts[~done], table[stays].reshape(-1, width - 1)
         merged[starts] = table[:, 0]
 
         kept = merged >= 0
-        return list_array(merged[kept].astype(np.int32), offsets_of(kept)[offsets])
+        return list_array(merged[kept].astype(np.int32), offsets_of(kept)[word_offsets])
 
     def spell(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Null and unknown ids are skipped, broken UTF-8 replaced."""

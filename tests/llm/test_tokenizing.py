@@ -85,6 +85,15 @@ def test_words_of_any_length_merge_exactly(vocabulary, ids_of):
     assert vocabulary.merge(pa.array(words, pa.binary())).to_pylist() == list(map(ids_of, words))
 
 
+def test_unspaced_scripts_merge_exactly_in_short_stretches(vocabulary, ids_of, monkeypatch):
+    random = Random(0)
+    han, kana, thai = range(0x4E00, 0x9FA5), range(0x3041, 0x3097), range(0x0E01, 0x0E2F)
+    words = ["".join(map(chr, random.choices(script, k=20_000))) for script in (han, kana, thai)]
+    monkeypatch.setattr(vocabulary, "_merge_long", lambda _: pytest.fail("a stretch is long"))
+    merged = vocabulary.merge(pa.array([word.encode() for word in words]))
+    assert merged.to_pylist() == list(map(ids_of, words))
+
+
 def test_full_cache_changes_no_ids(definition, ids_of, monkeypatch):
     monkeypatch.setattr(tokenizing, "MOST_CACHED_WORDS", 50)
     small = BatchEncoder(definition)

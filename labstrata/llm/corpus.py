@@ -44,11 +44,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(_row_key(), whole_text())
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Each row of ``docs`` as the struct ``row``, beside the ``findings`` for its ``key``."""
-    # In the type of a stored key, so that what follows can reuse the join's partitioning.
-    key = _row_key().cast(KEY_TYPE).alias("key")
-    return docs.select(key, F.struct("*").alias("row")).join(findings, "key", how)
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row``, beside its ``key``."""
+    return docs.select(_row_key().cast(KEY_TYPE).alias("key"), F.struct("*").alias("row"))
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The ``keyed_rows`` of ``docs``, each beside the ``findings`` for its ``key``, if any."""
+    return keyed_rows(docs).join(findings, "key", "left")
 
 
 def with_text(row: Column, text: Column, columns: list[str]) -> Column:

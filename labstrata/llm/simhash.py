@@ -4,16 +4,16 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from labstrata.llm.corpus import KEY_TYPE, keyed_texts, with_findings
+from labstrata.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts
 from labstrata.llm.hamming import spanning_links
 from labstrata.llm.tasks import map_texts, save_step
 from labstrata.llm.words import Words
 from labstrata.operators.graph import connected_components
-from labstrata.operators.joins import lookup
+from labstrata.operators.joins import lookup, matching, narrowed
 
 SHINGLE_WORDS = 4
 MOST_DIFFERING_BITS = 4
@@ -77,8 +77,13 @@ def drop_near_duplicates(
     That is the row with the smallest id, null last; ties go by a hash of the text, and of repeated
     rows one stays. Null and empty texts form one group.
     """
-    rows = _grouped(docs, shingle_words, most_bits)
-    first = F.min(F.struct(F.isnull("key.doc_id"), "key")).key.alias("key")
-    kept = with_findings(docs, rows.groupBy("group").agg(first).select("key"), "inner")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    keys = _grouped(docs, shingle_words, most_bits).groupBy("group", "key").count()
+    first = F.min(F.struct(F.isnull("key.doc_id"), "key", "count")).alias("first")
+    kept = save_step(keys.groupBy("group").agg(first).select("first.key", "first.count"), "kept")
+
+    rows, repeated = keyed_rows(docs), kept.where("count > 1")
+    chosen = matching(rows, kept.where("count = 1"), ["key"], unique=True)
+    if not repeated.isEmpty():
+        # A row's repeats share its key, so every task reduces its own before they meet.
+        chosen = chosen.union(narrowed(rows, repeated, ["key"]).dropDuplicates(["key"]))
+    return chosen.select("row.*")

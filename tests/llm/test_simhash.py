@@ -111,5 +111,14 @@ def test_one_row_of_each_group_stays(spark, rows):
     assert_columns_pass_through(docs, kept)
 
 
+def test_repeats_of_one_row_are_reduced_before_they_meet(spark, capsys):
+    rows = [*[(None, prose(1, 30))] * 500, (1, prose(2, 30)), *[(2, prose(2, 30))] * 500]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert Counter(row[:2] for row in kept.collect()) == Counter([rows[0], rows[500]])
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "partial_first(row" in plan and "Window" not in plan
+
+
 def test_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()

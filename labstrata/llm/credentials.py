@@ -95,7 +95,7 @@ def _of_rule(values: Sequence[object]) -> Column:
 
 
 def _matches(number: int, rule: Rule) -> Column:
-    """For each match, how far it ends behind the one before it and how long its part is."""
+    """For each match, how far it ends behind the one before it, its length and its part's."""
     pieces = F.arrays_zip(
         F.split("text", rule.pattern).alias("gap"),
         F.regexp_extract_all("text", F.lit(rule.pattern), 0).alias("match"),
@@ -107,6 +107,7 @@ def _matches(number: int, rule: Rule) -> Column:
             F.lit(number).alias("rule"),
             ordinal.alias("ordinal"),
             (F.length(piece.gap) + F.length(piece.match)).alias("advance"),
+            F.length(piece.match).alias("match_length"),
             F.length(piece.part).alias("length"),
         ),
     )
@@ -114,7 +115,7 @@ def _matches(number: int, rule: Rule) -> Column:
 
 
 def _candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Every part's ``key``, ``scope``, ``rule``, ``start`` and ``end``."""
+    """Every part's ``key``, ``scope``, ``rule``, ``start``, ``end`` and ``match_start``."""
     searched = [*rules, _SCOPE_BREAK]
     # Weak identifiers and endpoints need a secret, so a text with only those has nothing to report.
     may_report = reduce(or_, (r.occurs() for r in rules if r.role == SECRET or not r.weak))
@@ -134,7 +135,8 @@ def _candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", F.count_if(is_break).over(Window.partitionBy("key").orderBy("start")))
         .where(~is_break)
-        .select("key", "scope", "rule", "start", "end")
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
+        .select("key", "scope", "rule", "start", "end", "match_start")
     )
 
 
@@ -169,8 +171,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = RE
     """The strong parts of all whole texts, and the weak ones with a partner within ``reach``.
 
     A span has ``doc_id``, its row's ``key``, ``rule`` (its place among the rules), ``kind``,
-    ``role``, ``scope``, ``start`` and ``end`` (code points from 0, the end excluded) and
-    ``partner_starts``, where the parts linked to it start, or null. Spans of different kinds may
+    ``role``, ``scope``, ``start`` and ``end`` (code points from 0, the end excluded),
+    ``partner_starts``, where the parts linked to it start, or null, and ``match_start``, where its
+    rule's whole match starts: for an assigned value, at the name. Spans of different kinds may
     overlap or tie.
 
     Null and empty texts and an empty table have no spans. A row with a null id is scanned like
@@ -187,7 +190,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = RE
             "rule",
             _of_rule([rule.kind for rule in rules]).alias("kind"),
             _of_rule([rule.role for rule in rules]).alias("role"),
-            *("scope", "start", "end", "partner_starts"),
+            *("scope", "start", "end", "partner_starts", "match_start"),
         )
     )
 

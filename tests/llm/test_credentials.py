@@ -27,7 +27,7 @@ STRONG = {
 
 def strong_summary(doc_id, text):
     spans = sorted(
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, shortest)) in enumerate(STRONG.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -52,6 +52,14 @@ def test_report_holds_the_strong_parts_that_plain_searches_find(spark, tmp_path)
     assert all(row.spans.count("hex:") == row.n_hex for row in found)
 
 
+def test_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    rows = [(1, f'\N{ALIEN MONSTER} my_Token = "{HEX}"')]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    [report] = secret_report(spark, str(tmp_path)).collect()
+    assert report.spans == "assign:5:30,hex:14:30"
+    assert report.base_sha256 == sha256(report.spans.encode()).hexdigest()
+
+
 LINKED = {
     "user=alice password=hunter2": {("account", "alice"), ("password", "hunter2")},
     "host: db.example:5432\npwd: hunter2": {("host", "db.example:5432"), ("password", "hunter2")},

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.functions import identifiers as ids
-from labstrata.operators.joins import lookup
+from labstrata.operators.joins import lookup, never_broadcast
 from labstrata.operators.rows import union_all
 from labstrata.plans.model import view
 from labstrata.session import materialize
@@ -87,7 +87,8 @@ def project_costs(usage: DataFrame, analysed: DataFrame, timeline: DataFrame) ->
     projects = timeline.where("is_current = 1").select(*LIBRARY, "project_id")
     pairs = analysed.select(*RUN, *LIBRARY)
     sizes = pairs.groupBy(*RUN).agg(F.expr("count(*) AS libraries"))
-    shares = lookup(lookup(billed, sizes, RUN), lookup(pairs, projects, LIBRARY), RUN)
+    payers = lookup(pairs, never_broadcast(projects), LIBRARY)
+    shares = lookup(lookup(billed, never_broadcast(sizes), RUN), never_broadcast(payers), RUN)
     return shares.groupBy("project_id", "billing_month").agg(
         F.expr("sum(total_cost / coalesce(libraries, 1)) AS total_cost"),
         F.expr("sum(license_cost / coalesce(libraries, 1)) AS license_cost"),

@@ -7,7 +7,7 @@ from labstrata.functions.hashing import hash_key
 from labstrata.functions.parsing import decimal, leading_date
 from labstrata.functions.usage_metadata import pair_value, reference_fields
 from labstrata.operators.cleaning import remove_line_breaks, strip_cells
-from labstrata.operators.joins import lookup
+from labstrata.operators.joins import lookup, never_broadcast
 from labstrata.operators.rows import unreadable_rows
 from labstrata.plans.load import Load
 from labstrata.plans.model import APPEND, incremental
@@ -61,7 +61,9 @@ def usage_history(load: Load, deliveries: DataFrame) -> DataFrame:
     lines = filled_rows(deliveries, USAGE_CELLS).withColumnRenamed("delivered_at", "load_datetime")
     lines = lines.withColumn("usage_hash", hash_key("usage_id", "billing_date"))
     firsts = lines.groupBy("usage_hash").agg(F.min("load_datetime").alias("load_datetime"))
-    if load.stored is not None:
+    if load.stored is None:
+        firsts = never_broadcast(firsts)
+    else:
         firsts = materialize(load.unstored(firsts, ["usage_hash"]), "new-hashes")
     # A semi join would be pushed below the hash, and recompute it while it sorts.
     new = lookup(lines, firsts, firsts.columns, "inner")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from labstrata.functions.hashing import fingerprint, hash_key
 from labstrata.functions.parsing import decimal
 from labstrata.functions.usage_metadata import pair_value, run_reference_part
-from labstrata.operators.joins import lookup, narrowed, salted_lookup
+from labstrata.operators.joins import lookup, narrowed, never_broadcast, salted_lookup
 from labstrata.operators.rows import list_entries, unreadable_rows
 from labstrata.plans.load import Load
 from labstrata.plans.model import APPEND, incremental
@@ -65,7 +65,7 @@ def run_usage(load: Load, history: DataFrame) -> DataFrame:
     lines, execution = _with_execution(history), ["execution_id"]
     charged = lines.where(~F.col("usage_context").isin(*UNCHARGED_CONTEXTS))
     if load.stored is None:
-        runs = _run_of_each_execution(lines)
+        runs = never_broadcast(_run_of_each_execution(lines))
         charged = salted_lookup(charged, runs, execution, ["usage_hash"], "inner")
     else:
         revisited = narrowed(lines, _with_execution(load.news(usage_history)), execution)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labstrata.operators.joins import never_broadcast
 from labstrata.operators.ranking import last_per_key, nulls_first
 
 CHANGE_ORDER = ("cdc_timestamp", "history_id")
@@ -51,7 +52,7 @@ def library_entities(changes: DataFrame, records: DataFrame, every_change=False)
     if not every_change:
         last = F.max("cdc_timestamp").alias("cdc_timestamp")
         pointed_at = pointed_at.groupBy("library_id", "model", "record_id").agg(last)
-    resolved = pointed_at.join(records.drop("model"), "record_id")
+    resolved = pointed_at.join(never_broadcast(records.drop("model")), "record_id")
     return entity_ids(resolved, *change)
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from labstrata.analytics.attribution import project_costs
 from labstrata.marts.files import fastq_files
 from labstrata.operators.joins import lookup, matching, salted_lookup, without
 from labstrata.operators.timeline import with_validity
@@ -18,6 +19,7 @@ from labstrata.staging.usage import usage_history
 from labstrata.streaming.jobs import merge_winners
 from labstrata.vault.costs import run_usage
 from labstrata.vault.hubs import library_hub, object_hub
+from labstrata.vault.metadata_service import library_entities
 from labstrata.vault.objects import event_history, run_ids_in_paths, version_timeline
 from labstrata.warehouse import Layer, Table
 from tests.support import at, frame, settings, values, write_sources
@@ -121,6 +123,16 @@ def test_file_mart_over_the_stored_timeline_is_a_filtered_scan(build, plan_of):
     assert "EqualTo(is_current,1)" in plan and "StringContains(object_key,fastq.)" in plan
 
 
+def test_cost_allocation_broadcasts_no_growing_table(spark, warehouse, awkward_dir, plan_of):
+    build = Build(warehouse, Sources(spark, awkward_dir), at("2026-04-02"))
+    plan = plan_of(build.read(with_shortcuts(project_costs)))
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput.*", plan)
+    # A timeline's cut points are limited in number.
+    assert broadcasts and all("_cuts" in columns for columns in broadcasts)
+    mentions = library_entities(build.read("library_changes"), build.read("metadata_records"))
+    assert "Broadcast" not in plan_of(mentions)
+
+
 def shuffled_stored_scans(plan):
     """The scans of full or merged batches that reach a shuffle before any broadcast join."""
     above = []

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HASH_BYTES = 32
+
 
 def hash_key(*parts: Column | str) -> Column:
     """Hex SHA-256 of the non-null parts, joined without a separator.
@@ -27,3 +29,21 @@ def fingerprint(*columns: str) -> Column:
     """Hex SHA-256 of typed columns that tells null from '' and one column from the next."""
     texts = ", ".join(f"CAST({name} AS string)" for name in columns)
     return F.expr(f"sha2(to_json(array({texts})), 256)")
+
+
+def packed(column: str) -> Column:
+    """A hex hash as its bytes. Shuffles cannot compress hex digits, so this halves their load.
+
+    Any other text is kept behind more bytes than a hash has, so different values stay different.
+    """
+    text = F.col(column)
+    is_hash = text.rlike(rf"^[0-9a-f]{{{2 * HASH_BYTES}}}\z")
+    other = F.concat(F.unhex(F.lit("00" * (HASH_BYTES + 1))), text.cast("binary"))
+    return F.when(is_hash, F.unhex(text)).otherwise(other).alias(column)
+
+
+def unpacked(column: str) -> Column:
+    """The inverse of ``packed``."""
+    is_hash = F.length(column) == HASH_BYTES
+    other = F.substr(column, F.lit(HASH_BYTES + 2)).cast("string")
+    return F.when(is_hash, F.lower(F.hex(column))).otherwise(other).alias(column)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from labstrata.functions import identifiers as ids
 from labstrata.marts.lims import DESCRIPTION_DDL, ID_COLUMNS
+from labstrata.operators.joins import narrowed
 from labstrata.operators.ranking import last_per_key, nulls_first
 from labstrata.operators.rows import list_entries, union_all
 from labstrata.plans.model import rebuilt
@@ -59,9 +60,11 @@ def do_not_sequence(history: DataFrame) -> DataFrame:
     Rows without a library id count as one library.
     """
     alias = F.when(ids.is_library_alias("library_id"), F.col("library_id"))
+    marked = "run RLIKE '(?i)dns' OR comments RLIKE '(?i)dns'"
+    ever_marked = narrowed(history, history.where(marked), ["library_id"])
     return (
-        _latest_rows(history)
-        .where("run RLIKE '(?i)dns' OR comments RLIKE '(?i)dns'")
+        _latest_rows(ever_marked)
+        .where(marked)
         .withColumn("alias_library_id", alias)
         .withColumn("library_id", F.coalesce(ids.library_id("alias_library_id"), "library_id"))
         .withColumnsRenamed(ID_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labstrata.functions import identifiers as ids
 from labstrata.operators.cleaning import SHEET_PLACEHOLDERS, remove_line_breaks, strip_cells
-from labstrata.operators.joins import lookup, matching, without
+from labstrata.operators.joins import lookup, matching, narrowed, without
 from labstrata.operators.ranking import first_per_key, last_per_key, nulls_first
 from labstrata.operators.rows import union_all
 from labstrata.plans.model import rebuilt, sql_view, view
@@ -122,6 +122,8 @@ def external_libraries(register: DataFrame, current: DataFrame, attributes: Data
     """Each library on each outside provider's run that the register lists, in the flat shape."""
     entered = F.expr("date(min(sequenced_at)) AS entered")
     dates = _by_base_library(register).groupBy(*SEQUENCING).agg(entered)
+    current = narrowed(current, register, ["library_id"])
+    attributes = narrowed(attributes, register, ["library_id"])
     flat = lookup(flatten(register, current, attributes), dates, SEQUENCING)
     return flat.withColumn("sequencing_run_date", F.coalesce("entered", "sequencing_run_date"))
 

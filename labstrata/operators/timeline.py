@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labstrata.functions.times import instant
-from labstrata.operators.joins import salted_lookup
+from labstrata.operators.joins import lookup, salted_lookup
 from labstrata.operators.ranking import nulls_last
 from labstrata.operators.rows import union_all
 from labstrata.operators.slicing import with_slices
-from labstrata.session import materialize
+from labstrata.session import COMPACT_FILES, materialize
 
 OPEN_END = datetime(9999, 12, 31)
 
@@ -22,22 +22,25 @@ def with_validity(rows: DataFrame, keys: Sequence[str], ties: Sequence[str]) ->
     Rows follow each other by ``effective_from`` and then ``ties``, nulls last, which together
     must tell a key's rows apart. The last row is current and ends at ``OPEN_END``.
     """
-    placed = rows.withColumn("_position", nulls_last("effective_from", *ties))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_position")
-    following = F.coalesce(F.lead("_position").over(in_slice), "_next_slice_start")
-    is_last = F.isnull("_next")
+    order = ("effective_from", *ties)
+    placed = rows.withColumn("_position", nulls_last(*order))
+    # Ordering by the position would take a second copy of its columns through the shuffle.
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*map(F.asc_nulls_last, order))
+    following = {
+        "_ends_slice": F.isnull(F.lead("_slice").over(in_slice)),
+        "_next_from": F.lead("effective_from").over(in_slice),
+    }
+    is_last = F.col("_ends_slice") & F.isnull("_next_slice_start")
+    end = (
+        F.when(is_last, instant(OPEN_END))
+        .when(F.col("_ends_slice"), F.col("_next_slice_start.effective_from"))
+        .otherwise(F.col("_next_from"))
+    )
     return (
         with_slices(placed, keys, "_position")
-        .withColumn("_next", following)
-        .withColumns(
-            {
-                "effective_to": F.when(is_last, instant(OPEN_END)).otherwise(
-                    F.col("_next.effective_from")
-                ),
-                "is_current": is_last.cast("smallint"),
-            }
-        )
-        .drop("_position", "_is_cut", "_slice", "_next_slice_start", "_next")
+        .withColumns(following)
+        .withColumns({"effective_to": end, "is_current": is_last.cast("smallint")})
+        .drop("_position", "_is_cut", "_slice", "_next_slice_start", *following)
     )
 
 
@@ -53,6 +56,9 @@ def _still_open(
     key_hash = F.xxhash64(*keys).alias("_key")
     touched = new.groupBy(key_hash).agg(F.expr("min(effective_from) AS _since"))
     touched = materialize(touched, "touched-keys")
+    # Most keys of a long backlog are new, so those that are stored may still be few.
+    known = lookup(stored.select(key_hash), touched, ["_key"], "inner")
+    touched = materialize(known.distinct(), "known-keys")
     return (
         stored.select("*", key_hash)
         .transform(salted_lookup, touched, ["_key"], ["effective_from", *ties], "inner")
@@ -71,7 +77,7 @@ def extend_timeline(
     """
     if stored is None:
         return with_validity(new, keys, ties)
-    new = materialize(new, "new-states")
+    new = materialize(new, "new-states", **COMPACT_FILES)
     revisited = _still_open(stored, new, keys, ties).withColumnsRenamed(
         {"effective_to": "_was_until", "is_current": "_was_current"}
     )

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labstrata.functions.hashing import packed, unpacked
 from labstrata.functions.times import instant
 from labstrata.operators.joins import matching, unseen, without
 from labstrata.operators.snapshots import after
@@ -97,5 +98,7 @@ class Load:
         seen = rows.selectExpr(*version, "true AS is_new").union(
             self.stored.selectExpr(*version, "false")
         )
+        seen = seen.select(*map(packed, version), "is_new")
         versions = seen.groupBy(*version).agg(F.expr("every(is_new) AS is_new"))
-        return matching(rows, versions.where("is_new"), parent)
+        parents = versions.where("is_new").select(*parent).distinct()
+        return matching(rows, parents.select(*map(unpacked, parent)), parent, unique=True)

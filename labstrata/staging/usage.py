@@ -7,7 +7,7 @@ from labstrata.functions.hashing import hash_key
 from labstrata.functions.parsing import decimal, leading_date
 from labstrata.functions.usage_metadata import pair_value, reference_fields
 from labstrata.operators.cleaning import remove_line_breaks, strip_cells
-from labstrata.operators.joins import lookup, never_broadcast
+from labstrata.operators.joins import lookup, never_broadcast, unseen
 from labstrata.operators.rows import unreadable_rows
 from labstrata.plans.load import Load
 from labstrata.plans.model import APPEND, incremental
@@ -56,17 +56,20 @@ def usage_history(load: Load, deliveries: DataFrame) -> DataFrame:
     """Usage lines from the first delivery that billed them; later amendments are ignored.
 
     A line is new if its hash is not stored, however old the delivery that brings it. Hashes are
-    compared first, so of the lines themselves only the new ones are cleaned and typed.
+    compared first, so of the lines themselves only the new ones are cleaned and typed. A hash is
+    shuffled as bytes, in half the room of its hex digits.
     """
     lines = filled_rows(deliveries, USAGE_CELLS).withColumnRenamed("delivered_at", "load_datetime")
-    lines = lines.withColumn("usage_hash", hash_key("usage_id", "billing_date"))
+    lines = lines.withColumn("usage_hash", F.unhex(hash_key("usage_id", "billing_date")))
     firsts = lines.groupBy("usage_hash").agg(F.min("load_datetime").alias("load_datetime"))
     if load.stored is None:
         firsts = never_broadcast(firsts)
     else:
-        firsts = materialize(load.unstored(firsts, ["usage_hash"]), "new-hashes")
+        stored = load.stored.select(F.unhex("usage_hash").alias("usage_hash"))
+        firsts = materialize(unseen(firsts, stored, ["usage_hash"]), "new-hashes")
     # A semi join would be pushed below the hash, and recompute it while it sorts.
     new = lookup(lines, firsts, firsts.columns, "inner")
+    new = new.withColumn("usage_hash", F.lower(F.hex("usage_hash")))
     return new.withColumns({**typed_usage(), "record_source": F.lit(USAGE_SOURCE)})
 
 

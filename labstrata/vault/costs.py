@@ -64,6 +64,8 @@ def run_usage(load: Load, history: DataFrame) -> DataFrame:
     """
     lines, execution = _with_execution(history), ["execution_id"]
     charged = lines.where(~F.col("usage_context").isin(*UNCHARGED_CONTEXTS))
+    # Read before the join, so that the long metadata text stays out of its shuffle.
+    charged = charged.withColumn("is_license_cost", F.isnotnull(pair_value("metadata", "license")))
     if load.stored is None:
         runs = never_broadcast(_run_of_each_execution(lines))
         charged = salted_lookup(charged, runs, execution, ["usage_hash"], "inner")
@@ -71,11 +73,8 @@ def run_usage(load: Load, history: DataFrame) -> DataFrame:
         revisited = narrowed(lines, _with_execution(load.news(usage_history)), execution)
         runs = materialize(_run_of_each_execution(revisited), "named-runs")
         charged = lookup(charged, runs, execution, "inner")
-    rows = (
-        charged.withColumn("is_license_cost", F.isnotnull(pair_value("metadata", "license")))
-        .withColumn("workflow_run_hk", hash_key("portal_run_id"))
-        .withColumn("hash_diff", fingerprint(*attributes_of(RUN_USAGE)))
-    )
+    rows = charged.withColumn("workflow_run_hk", hash_key("portal_run_id"))
+    rows = rows.withColumn("hash_diff", fingerprint(*attributes_of(RUN_USAGE)))
     return load.stamp(load.unstored(rows, ["usage_hash"]), USAGE_SOURCE)
 
 

@@ -16,7 +16,7 @@ from labstrata.operators.rows import union_all, unpivot_ids
 from labstrata.operators.timeline import extend_timeline
 from labstrata.plans.load import Load
 from labstrata.plans.model import MERGE, incremental, view
-from labstrata.session import materialize
+from labstrata.session import COMPACT_FILES, materialize
 from labstrata.sources.schemas import text_columns
 from labstrata.staging.lims import logged_ids
 from labstrata.staging.tracking import tracked_ids, tracked_rows
@@ -62,10 +62,12 @@ def _sheet_evidence(entities: Sequence[str], *sheets: DataFrame) -> DataFrame:
     return unpivot_ids(rows, entities, *kept).withColumnRenamed("load_datetime", "effective_from")
 
 
-def _service_evidence(changes: DataFrame, records: DataFrame, every_change: bool) -> DataFrame:
+def _service_evidence(
+    changes: DataFrame, records: DataFrame, every_change: bool, entities: Sequence[str] = ENTITIES
+) -> DataFrame:
     """Mentions in the metadata service, but for external ids that are padded."""
     return (
-        library_entities(changes, records, every_change)
+        library_entities(changes, records, every_change, entities)
         .where(f"NOT {IS_EXTERNAL} OR entity_id = trim(entity_id)")
         .withColumnRenamed("cdc_timestamp", "effective_from")
         .withColumn("record_source", F.lit(SERVICE_SOURCE))
@@ -75,8 +77,7 @@ def _service_evidence(changes: DataFrame, records: DataFrame, every_change: bool
 def _evidence(
     entities: Sequence[str], tracking: DataFrame, lims: DataFrame, *service: DataFrame
 ) -> DataFrame:
-    mentions = _service_evidence(*service, every_change=True)
-    from_service = mentions.where(F.col("entity").isin(*entities))
+    from_service = _service_evidence(*service, every_change=True, entities=entities)
     return union_all([_sheet_evidence(entities, tracking, lims), from_service])
 
 
@@ -102,7 +103,7 @@ def _extend(
     keys = [name for name in ("entity", "library_id") if name in evidence.columns]
     evidence = evidence.withColumnRenamed("entity_id", entity_id).distinct()
     if load.stored is None:
-        stored, new = None, materialize(evidence, "evidence")
+        stored, new = None, materialize(evidence, "evidence", **COMPACT_FILES)
     else:
         stored = load.stored.drop(link, "hash_diff")
         new = load.unstored(evidence, load.target.table.key)

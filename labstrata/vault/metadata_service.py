@@ -1,5 +1,7 @@
 """The metadata service's records, with their record ids resolved to business ids."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +35,13 @@ def entity_ids(records: DataFrame, *keep: str) -> DataFrame:
     return records.selectExpr(*keep, ids).where("entity IS NOT NULL AND entity_id <> ''")
 
 
-def library_entities(changes: DataFrame, records: DataFrame, every_change=False) -> DataFrame:
+def library_entities(
+    changes: DataFrame, records: DataFrame, every_change=False, entities: Sequence[str] = ()
+) -> DataFrame:
     """``(library_id, cdc_timestamp, entity, entity_id)`` for the records that changes point at.
 
     Unless ``every_change`` is wanted, only a library's last mention of a record enters the join.
+    If ``entities`` are named, only the pointers that can lead to one of them do.
     """
     pointers = """inline(array(
         struct('sample' AS model, array(sample_record_id) AS record_ids),
@@ -49,11 +54,15 @@ def library_entities(changes: DataFrame, records: DataFrame, every_change=False)
         .selectExpr(*change, pointers)
         .selectExpr(*change, "model", "explode(record_ids) AS record_id")
     )
+    if entities:
+        external = (F.col("model") == "sample") & F.lit("external_sample_id" in entities)
+        pointed_at = pointed_at.where(F.expr(ENTITY_BY_MODEL).isin(*entities) | external)
     if not every_change:
         last = F.max("cdc_timestamp").alias("cdc_timestamp")
         pointed_at = pointed_at.groupBy("library_id", "model", "record_id").agg(last)
     resolved = pointed_at.join(never_broadcast(records.drop("model")), "record_id")
-    return entity_ids(resolved, *change)
+    mentions = entity_ids(resolved, *change)
+    return mentions.where(F.col("entity").isin(*entities)) if entities else mentions
 
 
 def linked_ids(records: DataFrame, model: str, own: str, linked: str) -> DataFrame:

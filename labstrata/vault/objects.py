@@ -97,14 +97,18 @@ def version_timeline(load: Load, events: DataFrame) -> DataFrame:
     """The states of every object version, each valid until the version's next event.
 
     New events are found by their arrival, not their own time, so late ones take their place too.
+    Hashes are added last, since they follow from the other columns and would weigh on shuffles.
     """
+    hashes = {"s3object_hk": hash_key(*OBJECT_NAME), "hash_diff": fingerprint(*_VERSION_STATE)}
     new = (
-        _keyed(load.due_once(events, "landed_at", ["s3_object_id"]))
+        load.due_once(events, "landed_at", ["s3_object_id"])
         .withColumnsRenamed({"event_time": "effective_from", "is_current_state": "version_active"})
-        .withColumn("hash_diff", fingerprint(*_VERSION_STATE))
         .withColumn("is_deleted", F.expr("CAST(event_type = 'Deleted' AS smallint)"))
     )
-    return extend_timeline(load.stored, load.stamp(new, FILE_SERVICE), VERSION, EVENT_ORDER[1:])
+    new = new.select(*(name for name in new.columns if name in VERSION_TIMELINE.schema.names))
+    stored = None if load.stored is None else load.stored.drop(*hashes)
+    rows = extend_timeline(stored, load.stamp(new, FILE_SERVICE), VERSION, EVENT_ORDER[1:])
+    return rows.withColumns(hashes)
 
 
 @view(LIVE_OBJECTS, ["object_events"])

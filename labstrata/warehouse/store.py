@@ -3,7 +3,8 @@
 Every write puts its rows into a new batch folder, which counts only once it is in the table's
 commit log. Nothing is overwritten or deleted, so a stopped write leaves the table as it was and
 readers are never disturbed. A merge writes just the rows that changed; reading lets them override
-older rows with the same key.
+older rows with the same key. A large merge also lists the keys that it overrides, so that readers
+need not shuffle the table to compare it with rows that were merely added.
 """
 
 import re
@@ -19,15 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from labstrata.operators.constraints import require_columns, require_key
-from labstrata.operators.joins import lookup, matching
+from labstrata.operators.joins import lookup, matching, overlap_filter
 from labstrata.operators.ranking import last_per_key
-from labstrata.operators.rows import literal_rows
-from labstrata.session import materialize
+from labstrata.operators.rows import literal_rows, union_all
+from labstrata.session import COMPACT_FILES, materialize
 from labstrata.warehouse.files import Folder
 from labstrata.warehouse.log import APPEND, FULL, LOG, MERGE, Batch, CommitLog, Summary, in_force
 from labstrata.warehouse.table import Table
 
 WRITE_OPTIONS = {
+    **COMPACT_FILES,
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
     "parquet.bloom.filter.adaptive.enabled": True,
 }
@@ -38,6 +40,9 @@ BATCHES_PER_FOLD = 8
 # Instead of that, the whole table is rewritten if its merged rows have grown to this share of it.
 COMPACT_AFTER_SHARE = 0.2
 SECONDS_TO_OBSERVE = 30
+# A merge of more rows than this lists the keys that it overrides, in a folder that scans skip.
+LARGE_MERGE_ROWS = 10_000
+OVERRIDDEN = "_overridden/keys"
 
 
 def _observed(observation: Observation) -> dict:
@@ -152,7 +157,7 @@ class StoredTable:
         """Add the rows whose key is not stored, leaving stored rows as they are."""
         self._require_columns(rows)
         if self.exists:
-            rows = materialize(rows, "offered")
+            rows = materialize(rows, "offered", **COMPACT_FILES)
             rows = self._by_key(rows, self.with_keys_of(rows), "left_anti")
         self._commit(rows, APPEND, label)
 
@@ -160,9 +165,10 @@ class StoredTable:
         """Add rows with a new key; for stored keys take the ``update`` columns, or all of them."""
         self._require_columns(rows)
         if self.exists and update is not None:
-            key, rows = self.table.key, materialize(rows, "offered")
+            key, rows = self.table.key, materialize(rows, "offered", **COMPACT_FILES)
             kept = f"struct({', '.join(c for c in rows.columns if c not in (*key, *update))})"
-            standing = self.with_keys_of(rows).selectExpr(*key, f"{kept} AS _kept")
+            standing = self._rows(self._batches, self._overlap_with(rows))
+            standing = materialize(standing, "standing").selectExpr(*key, f"{kept} AS _kept")
             rows = (
                 self._by_key(rows, standing, "left")
                 .selectExpr(*key, *update, f"coalesce(_kept, {kept}) AS _kept")
@@ -194,6 +200,24 @@ class StoredTable:
             return lookup(rows, other, self.table.key, how)
         return rows.join(other, list(self.table.key), how)
 
+    def _overlap_with(self, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        return overlap_filter(self._scan(self._batches), rows, self.table.key)
+
+    def _list_overridden_keys(self, batch: Batch) -> None:
+        keys = self._scan([batch]).select(*self.table.key)
+        writer = keys.transform(self._overlap_with(keys)).write
+        writer.parquet(f"{self._path(batch)}/{OVERRIDDEN}")
+
+    def _overridden_keys(self, batches: Sequence[Batch]) -> DataFrame:
+        """The keys that these batches list as overridden, and all keys of those without a list."""
+        lists = {each: self._folder.find(f"batch={each.name}/{OVERRIDDEN}") for each in batches}
+        unlisted = [batch for batch in batches if not lists[batch]]
+        keys = self._scan(unlisted).select(*self.table.key)
+        parts = [keys] if unlisted else []
+        if paths := [path for found in lists.values() for path in found]:
+            parts.append(self.spark.read.schema(keys.schema).parquet(*paths))
+        return union_all(parts)
+
     def _require_columns(self, rows: DataFrame) -> None:
         require_columns(self.table.name, rows.schema, self.table.schema)
         if self.exists:
@@ -229,6 +253,8 @@ class StoredTable:
         size, greatest = self._write(rows, batch)
         if size and self._check_key and self.table.key:
             self._require_key(batch)
+        if batch.mode == MERGE and size > LARGE_MERGE_ROWS:
+            self._list_overridden_keys(batch)
 
         before = Summary(first_label=label) if batch.mode == FULL else self.summary
         for name, time in before.greatest.items():
@@ -280,7 +306,7 @@ class StoredTable:
         rows = narrow(self._scan(settled))
         if merged:
             changes = narrow(self._scan(merged))
-            rows = self._by_key(rows, changes, "left_anti")
+            rows = self._by_key(rows, narrow(self._overridden_keys(merged)), "left_anti")
             if len(merged) > 1:
                 changes = last_per_key(changes, self.table.key, F.col("batch"))
             rows = rows.unionByName(changes)

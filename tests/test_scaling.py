@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -200,3 +202,41 @@ def test_small_micro_batch_shuffles_neither_table_nor_merges(spark, warehouse, s
     assert upsert(2, 10_000)
     assert not upsert(3, 5)
     assert values(target.read(), "step") == {1: 10_000, 2: 9995, 3: 5}
+
+
+def shuffled_columns(plan):
+    """For each shuffle of a formatted plan, the names of the columns that it carries."""
+    inputs = re.findall(r"\) Exchange\nInput.*", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_version_timeline_shuffles_no_derived_column(spark, plan_of):
+    events = frame(spark, SOURCES["object_events"].ddl, [{"s3_object_id": "a"}])
+    timeline = version_timeline.rows(Load(at("2025-01-01")), events)
+    [carried] = [names for names in shuffled_columns(plan_of(timeline)) if "e_tag" in names]
+    assert not carried & {"s3object_hk", "hash_diff", "_position"}
+
+
+def test_stored_hashes_take_little_more_than_their_bytes(spark, warehouse):
+    target = warehouse.open(Table("hashes", Layer.VAULT, "name string"))
+    target.append(spark.range(20_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS name"))
+    assert sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet")) < 800_000
+
+
+def test_table_is_not_shuffled_to_read_a_large_merge_that_mostly_added(spark, warehouse, plan_of):
+    table = Table("latest", Layer.REPLICA, "name string, step int", ("name",), nullable_key=True)
+    target = warehouse.open(table)
+
+    def merge(step, first, last, **options):
+        name = "md5(string(nullif(id, 19999))) AS name"
+        target.merge(spark.range(first, last).selectExpr(name, f"{step} AS step"), **options)
+
+    merge(1, 0, 20_000)
+    merge(2, 19_995, 40_000, update=["step"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "30k"}):
+        assert not shuffled_columns(plan_of(warehouse.open(table).read()))
+    merge(3, 0, 5)
+    merge(4, 39_990, 60_000)
+    expected = {1: 19_990, 2: 19_995, 3: 5, 4: 20_010}
+    assert values(target.read(), "step") == expected
+    assert values(spark.sql(target.as_sql(merged=True)), "step") == expected

@@ -10,8 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labstrata.functions.hashing import packed, unpacked
 from labstrata.marts.workflows import entered_costs
-from labstrata.operators.joins import matching, unseen, without
+from labstrata.operators.joins import matching, unseen
 from labstrata.operators.rows import union_all
 from labstrata.plans.load import Load
 from labstrata.plans.model import REPLACE, Model, incremental
@@ -145,6 +146,39 @@ def _parent_rows(references: Sequence[Reference], read: Callable) -> DataFrame:
     )
 
 
+def _orphans_of(parent: Parent, references: Sequence[Reference], read: Callable) -> DataFrame:
+    """The orphans of all references to one parent, from a single shuffle of packed hashes.
+
+    The parent's rows are grouped along with those of its children, and each table is counted apart.
+    """
+    children = [each for each in references if each.parent == parent]
+    sides = [(parent.model, parent.entity, parent.key)]
+    sides += [(ref.child, ref.entity, ref.value or ref.column or parent.key) for ref in children]
+    mentions = union_all(
+        read(model).selectExpr(entity, value, str(n)).toDF("parent_entity", "missing_hk", "side")
+        for n, (model, entity, value) in enumerate(sides)
+    )
+    per_child = ", ".join(
+        f"'{ref.child.name}', '{ref.column or parent.key}', rows_{n}"
+        for n, ref in enumerate(children, 1)
+    )
+    counts = f"stack({len(children)}, {per_child})"
+    return (
+        mentions.where("missing_hk IS NOT NULL")
+        .select("parent_entity", packed("missing_hk"), "side")
+        .groupBy("parent_entity", "missing_hk")
+        .agg(*(F.expr(f"count_if(side = {n}) AS rows_{n}") for n in range(len(sides))))
+        .where("rows_0 = 0")
+        .select(
+            F.expr(f"{counts} AS (child_table, child_column, child_rows)"),
+            F.lit(parent.model.name).alias("parent_table"),
+            "parent_entity",
+            unpacked("missing_hk"),
+        )
+        .where("child_rows > 0")
+    )
+
+
 def orphan_report(name: str, references: Sequence[Reference]) -> Model:
     """The table of the hashes that ``references`` miss, with the child rows that hold each."""
     ddl = f"{text_columns(ORPHAN)}, child_rows bigint"
@@ -158,14 +192,14 @@ def orphan_report(name: str, references: Sequence[Reference]) -> Model:
         Parents never lose rows, so a later load looks up only new child rows and earlier orphans.
         """
         read = dict(zip(involved, tables, strict=True)).get
-        made, parents = _made_references(references, read), _parent_rows(references, read)
-        count = F.expr("count(*) AS child_rows")
         if load.stored is None:
-            return without(made.groupBy(*ORPHAN).agg(count), parents, PARENT_ROW, unique=True)
+            named = dict.fromkeys(reference.parent for reference in references)
+            return union_all(_orphans_of(parent, references, read) for parent in named)
+        made, parents = _made_references(references, read), _parent_rows(references, read)
         suspects = union_all([_made_references(references, load.news), load.stored])
         missing = unseen(suspects.select(*PARENT_ROW).distinct(), parents, PARENT_ROW)
         orphaned = matching(made, materialize(missing, "missing"), PARENT_ROW, unique=True)
-        return orphaned.groupBy(*ORPHAN).agg(count)
+        return orphaned.groupBy(*ORPHAN).agg(F.expr("count(*) AS child_rows"))
 
     return report
 

@@ -14,6 +14,7 @@ from labstrata.marts.files import fastq_files
 from labstrata.operators.joins import lookup, matching, salted_lookup, without
 from labstrata.operators.timeline import with_validity
 from labstrata.plans.build import Build
+from labstrata.plans.load import Load
 from labstrata.plans.replay import with_shortcuts
 from labstrata.sources.schemas import SOURCES
 from labstrata.sources.tables import Sources
@@ -21,6 +22,7 @@ from labstrata.staging.usage import usage_history
 from labstrata.streaming.jobs import merge_winners
 from labstrata.vault.costs import run_usage
 from labstrata.vault.hubs import library_hub, object_hub
+from labstrata.vault.integrity import OBJECT, Reference, orphan_report
 from labstrata.vault.metadata_service import library_entities
 from labstrata.vault.objects import event_history, run_ids_in_paths, version_timeline
 from labstrata.warehouse import Layer, Table
@@ -210,6 +212,26 @@ def shuffled_columns(plan):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def test_orphans_take_one_shuffle_and_compare_exactly(spark, plan_of):
+    known, lost = (sha256(name).hexdigest() for name in (b"known", b"lost"))
+    # Malformed hashes, made up for the test.
+    malformed = [known.upper(), f"{known}\n", known[:32], "x" * 32, "é", ""]
+    hashes = {
+        object_hub: [known, known, "no hash", None],
+        event_history: [known, lost, lost, "no hash", None, *malformed],
+        version_timeline: [known, lost],
+    }
+    references = [Reference(event_history, OBJECT), Reference(version_timeline, OBJECT)]
+    report = orphan_report("orphans", references)
+    tables = (frame(spark, "s3object_hk string", zip(hashes[model])) for model in report.inputs)
+    with settings(spark, AS_IF_LARGE):
+        orphans = report.rows(Load(at("2025-01-01")), *tables)
+        assert len(shuffled_columns(plan_of(orphans))) == 1
+    expected = [(event_history.name, text, 1) for text in malformed]
+    expected += [(event_history.name, lost, 2), (version_timeline.name, lost, 1)]
+    assert values(orphans, "child_table", "missing_hk", "child_rows") == dict.fromkeys(expected, 1)
+
+
 def test_version_timeline_shuffles_no_derived_column(spark, plan_of):
     events = frame(spark, SOURCES["object_events"].ddl, [{"s3_object_id": "a"}])
     timeline = version_timeline.rows(Load(at("2025-01-01")), events)
